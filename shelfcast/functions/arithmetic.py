@@ -45,3 +45,9 @@ def ratio(numerator: Column, denominator: str | Column) -> Column:
 def relative_change(value: str, base: str) -> Column:
     """``(value - base) / base``, or null where the base is practically 0."""
     return ratio(F.col(value) - F.col(base), base)
+
+
+def pearson(x: str, y: str) -> Column:
+    """A group's correlation of two complete columns. It is null if either is constant, where ``corr`` fails."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -1,0 +1,32 @@
+"""Dropping resent sales rows within the shuffle that the next window needs anyway."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.keys import ROW_KEY
+
+# Forty years of days: a group with more rows than this probably holds a flood of copies.
+_HOT_GROUP_ROWS = 15_000
+_PROBED_SHARE = 0.002
+
+
+def drop_copies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every sales row once, for work that goes on to partition by ``by``, which is two of the key's columns.
+
+    Sorted within such a partition, copies are neighbours, so dropping them costs no shuffle of its own. But a
+    flood of copies would then meet in one task. If there is one, the tasks that read the copies collapse them
+    first. The result is the same either way.
+    """
+    if has_hot_group(rows, by):
+        return rows.dropDuplicates(ROW_KEY)
+    (rest_of_key,) = set(ROW_KEY) - set(by)
+    previous = F.lag(rest_of_key).over(Window.partitionBy(*by).orderBy(rest_of_key))
+    return rows.withColumn("is_copy", previous.eqNullSafe(F.col(rest_of_key))).where("NOT is_copy").drop("is_copy")
+
+
+def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Estimate whether any group is far larger than a calendar, from one scan of the grouping columns."""
+    sizes = rows.select(*by).sample(_PROBED_SHARE, seed=0).groupBy(*by).count()
+    return not sizes.where(F.col("count") > _HOT_GROUP_ROWS * _PROBED_SHARE).isEmpty()

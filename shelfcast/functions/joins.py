@@ -1,4 +1,4 @@
-"""Ways of combining tables that recur across the operators.
+"""Ways of combining and grouping tables that recur across the operators.
 
 Tables that grow with the chain (stores, traffic, dictionaries) are joined without a hint: Spark broadcasts
 them while their measured size allows it, and otherwise shuffles them and splits skewed partitions.
@@ -7,7 +7,7 @@ them while their measured size allows it, and otherwise shuffles them and splits
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null for its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def spread_groups(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group for work that is heavy for its bytes, which Spark would otherwise coalesce into a few tasks."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *by).groupBy(*by)

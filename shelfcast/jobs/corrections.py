@@ -41,7 +41,7 @@ def refresh_changed_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def sales_history_table(inputs: Inputs, folder: str) -> KeyedTable:
     """The stored sales history features, computed from the uncorrected sales if there are none yet."""
-    uncorrected_history = with_sales_history(inputs.sales.select(*ROW_KEY, "sales"))
+    uncorrected_history = with_sales_history(inputs.series.select(*ROW_KEY, "sales"))
     return _open_or_seed(files.child(folder, "sales_history"), uncorrected_history)
 
 

@@ -3,20 +3,21 @@
 import datetime as dt
 import json
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.functions.joins import union_all
+from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.demand import LOG_LINEAR
-from shelfcast.models.horizon import HORIZON_DAYS, forecast_ahead
+from shelfcast.models.horizon import LATEST_BLOCK, REQUESTED_BLOCK, block_features, forecast_block
 from shelfcast.models.matrix import TrainingData
 from shelfcast.models.stages import SEED, Forecaster
-from shelfcast.operators.naive import WEEK, repeat_last_week
-from shelfcast.operators.splits import Timeline
-from shelfcast.session import map_concurrently, run_concurrently
+from shelfcast.operators.naive import repeat_last_week
+from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import scratch_folder, write_forecast_csv, write_table
@@ -37,19 +38,10 @@ def forecast_future_days(spark: SparkSession, data_dir: str, output_dir: str | N
     Saves the model, and writes the future forecasts as CSV.
     """
     inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "forecast")
-    latest = Timeline.of(inputs.as_stored("daily_sales")).last
-    cutoff = latest - dt.timedelta(HORIZON_DAYS)
-    recent = inputs.sales.where(F.col("date") > cutoff)
-    future, backtest = run_concurrently(
-        spark,
-        lambda: forecast_ahead(inputs.sales, inputs.future_days, inputs.stores, inputs.holidays, latest),
-        lambda: forecast_ahead(inputs.sales, recent, inputs.stores, inputs.holidays, cutoff),
-    )
-    stages = [
-        future.forecasts.withColumn("stage", F.lit("future")),
-        backtest.forecasts.join(recent.select(*ROW_KEY, "sales"), ROW_KEY).withColumn("stage", F.lit("backtest")),
-    ]
-    forecasts = union_all(stages).select("stage", "id", *ROW_KEY, "sales", "prediction")
+    described = block_features(inputs.sales, inputs.future_days, inputs.stores, inputs.holidays)
+    future, backtest = map_concurrently(spark, partial(forecast_block, described), [REQUESTED_BLOCK, LATEST_BLOCK])
+    stages = {"future": future, "backtest": backtest}
+    forecasts = union_all(stage.forecasts.select(F.lit(name).alias("stage"), "*") for name, stage in stages.items())
     stored = write_table(forecasts, files.child(output_dir, "forecasts"))
     write_forecast_csv(stored.where(F.col("stage") == "future"), files.child(output_dir, "forecasts_csv"))
     future.model.write().overwrite().save(files.child(output_dir, "horizon_model"))

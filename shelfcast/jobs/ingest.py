@@ -17,26 +17,25 @@ from shelfcast.sources.tables import materialize, scratch_folder, small_table, w
 log = logging.getLogger(__name__)
 
 
-def convert_delivery(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def convert_csv_to_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert a delivery of raw CSV files to typed zstd Parquet, and report on each of the six datasets.
 
-    A dataset such as ``train`` is the file ``train.csv``, the files ``train_*.csv`` or the folder ``train``.
-    One that wasn't delivered is skipped. ``output_dir`` becomes an input folder for the other jobs, and
-    its ``rejected`` tables keep the unreadable lines with their file names and line numbers.
+    In ``data_dir``, a dataset such as ``train`` is the file ``train.csv``, the files ``train_*.csv`` or the
+    folder ``train``; failing those, its lines in the archive table ``csv_lines``. One that wasn't delivered is
+    skipped. ``output_dir`` gets one table per dataset, named as the other jobs expect it, and ``rejected``
+    tables that keep the unreadable lines with their file names and line numbers.
     """
     output_dir = output_dir or scratch_folder(spark, "delivery")
 
     def convert(dataset: str) -> tuple:
-        paths = files.matching(spark, files.child(csv_dir, f"{dataset}{{,.csv,_*.csv}}"))
-        csv_bytes = sum(files.size_in_bytes(spark, path) for path in paths)
-        if not csv_bytes:
-            log.warning("No %s file in %s; skipped", dataset, csv_dir)
+        parsed, table = _parse_dataset(Inputs(spark, data_dir), dataset), DELIVERY_TABLES[dataset]
+        if parsed is None:
+            log.warning("No %s file in %s; skipped", dataset, data_dir)
             return dataset, "skipped", 0, 0, 0, 0, 0, 0
-        table = DELIVERY_TABLES[dataset]
-        counts = _store_records(parse_files(spark, paths, SCHEMAS[table]), table, output_dir)
+        counts = _store_records(parsed, table, output_dir)
         parquet_bytes = files.size_in_bytes(spark, Inputs(spark, output_dir).path(table))
-        log.info("Converted %s from %d to %d bytes", dataset, csv_bytes, parquet_bytes)
-        return dataset, "converted", *counts, csv_bytes, parquet_bytes
+        log.info("Converted %s from %d to %d bytes", dataset, counts.csv_bytes, parquet_bytes)
+        return dataset, "converted", *counts, parquet_bytes
 
     return small_table(
         spark,
@@ -86,8 +85,20 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report
 
 
+def _parse_dataset(delivery: Inputs, dataset: str) -> DataFrame | None:
+    """All parsed lines of a dataset, from its files or else from the archive; None if it has none."""
+    spark, schema = delivery.spark, SCHEMAS[DELIVERY_TABLES[dataset]]
+    found = files.matching(spark, files.child(delivery.folder, f"{dataset}{{,.csv,_*.csv}}"))
+    if paths := [path for path in found if files.size_in_bytes(spark, path)]:
+        return parse_files(spark, paths, schema)
+    if not files.exists(spark, delivery.path("csv_lines")):
+        return None
+    lines = delivery.as_stored("csv_lines").where(F.col("dataset") == dataset)
+    return None if lines.isEmpty() else materialize(parse_lines(lines, schema), "parsed-lines")
+
+
 def _store_records(parsed: DataFrame, table: str, output_dir: str) -> Row:
-    """Write the typed rows and the rejected lines; count the files, both of those, and the coerced dates."""
+    """Write the typed rows and the rejected lines; count the files, both of those, coerced dates and bytes."""
     spark, malformed = parsed.sparkSession, F.col("status") == "malformed"
     accepted, rejected = is_record() & ~malformed, is_record() & malformed
     tally = parsed.agg(
@@ -95,6 +106,7 @@ def _store_records(parsed: DataFrame, table: str, output_dir: str) -> Row:
         F.count_if(accepted),
         F.count_if(rejected).alias("rejected"),
         F.count_if(accepted & (F.col("status") == "bad_date")).alias("coerced"),
+        F.sum("n_bytes").alias("csv_bytes"),
     )
     typed_rows = parsed.where(accepted).select(*SCHEMAS[table].names)
     rejected_lines = parsed.where(rejected).select("file_name", "line_no", "line")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.moments import Moments
 from shelfcast.keys import ROW_KEY
-from shelfcast.models.matrix import FEATURE_SOURCES, FEATURES, TrainingData, drop_warm_up, features_of
+from shelfcast.models.matrix import FEATURE_SOURCES, FEATURES, TrainingData, drop_warm_up
 from shelfcast.models.stages import Standardizer
 from shelfcast.operators.encoding import CategoryCodes
-from shelfcast.operators.features import LAGS, WINDOWS
-from shelfcast.operators.narrowing import narrow_types, value_bounds
+from shelfcast.operators.features import LAGS, WINDOWS, features_of
+from shelfcast.operators.narrowing import narrow_types, numeric_columns, value_bounds
 from shelfcast.operators.panel import MERGED_COLUMNS, in_panel_order, panel_of, with_stores
 from shelfcast.operators.series import flag_outliers
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS
@@ -86,23 +86,50 @@ def cache_model_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return second.rows.withColumns(widened | {"first_hit": F.lit(first.reused), "second_hit": F.lit(second.reused)})
 
 
+def narrow_column_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """Store the panel in the smallest numeric types, and show each column's range, new type and values kept."""
+    panel = materialize(panel_of(Inputs(spark, data_dir)), "panel")
+    bounds = value_bounds(panel, numeric_columns(panel))
+    path = files.child(output_dir or scratch_folder(spark, "narrowing"), "narrow_panel")
+    narrowed = write_table(narrow_types(panel, exclude, bounds), path).select(*bounds)
+    counts = narrowed.agg(*map(F.count, narrowed.columns)).first()
+    report = [
+        (name, *(None if bound is None else float(bound) for bound in bounds[name]), kind, count)
+        for (name, kind), count in zip(narrowed.dtypes, counts)
+    ]
+    ddl = "column_name string, min_value double, max_value double, narrow_type string, n_values bigint"
+    return small_table(spark, report, ddl)
+
+
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the codes of family, city and state, which ``CategoryCodes.load(...).apply`` puts on any rows."""
+    """Store the sales with codes in place of family, city and state; save and return the dictionaries."""
     inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "codes")
-    codes = CategoryCodes.fit(with_stores(inputs.sales, inputs.stores))
-    return codes.save(files.child(output_dir, "category_codes")).table
+    rows = with_stores(inputs.sales, inputs.stores)
+    codes = CategoryCodes.fit(rows).save(files.child(output_dir, "category_codes"))
+    write_table(codes.apply(rows), files.child(output_dir, "encoded_sales"))
+    return codes.table
 
 
 def standardize_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_days: int = BASELINE_HOLDOUT_DAYS
 ) -> DataFrame:
-    """Fit and save feature scaling on the training rows, and show how far the holdout strays from them."""
-    train, holdout = TrainingData.prepare(Inputs(spark, data_dir), output_dir).holdout(holdout_days)
-    scaler = Standardizer.from_moments(Moments.of(train, FEATURES))
-    scaler.write().overwrite().save(files.child(output_dir or scratch_folder(spark, "scaling"), "scaler"))
-    extremes = value_bounds(scaler.transform(holdout), scaler.outputs)
+    """Fit feature scaling on the training rows, and show how far the holdout strays from them.
+
+    Saves the scaler, and stores all rows in their standardized form with the ``split`` they belong to.
+    """
+    output_dir = output_dir or scratch_folder(spark, "scaling")
+    data = TrainingData.prepare(Inputs(spark, data_dir), output_dir)
+    split = data.timeline.holdout(holdout_days)
+    scaler = Standardizer.from_moments(Moments.of(data.matrix.where(split.train.condition), FEATURES))
+    scaler.write().overwrite().save(files.child(output_dir, "scaler"))
+
+    scaled = scaler.transform(data.matrix).select(*ROW_KEY, split.label.alias("split"), "label", *scaler.outputs)
+    stored = write_table(scaled, files.child(output_dir, "standardized"))
+    extremes = value_bounds(stored.where(split.test.condition), scaler.outputs)
     return small_table(
         spark,
-        [(*statistics, *extremes[scaled]) for statistics, scaled in zip(scaler.statistics, scaler.outputs)],
+        [(*statistics, *extremes[name]) for statistics, name in zip(scaler.statistics, scaler.outputs)],
         "feature string, mean double, scale double, holdout_min double, holdout_max double",
     )

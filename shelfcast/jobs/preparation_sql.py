@@ -1,7 +1,7 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
 from shelfcast.plans.modelling_sql import MATRIX, NAMES, listed, standardized
-from shelfcast.plans.shared_sql import FEATURES, KEPT_FEATURES, PANEL, SALES, with_codes, with_outliers
+from shelfcast.plans.shared_sql import FEATURES, KEPT_FEATURES, PANEL, PANEL_NUMBERS, SALES, with_codes, with_outliers
 
 SALES_PANEL = f"SELECT * FROM {PANEL}"
 
@@ -14,6 +14,16 @@ SELECT store_nbr, family_code AS family, date, city_code AS city, state_code AS
 FROM {with_codes(with_outliers(KEPT_FEATURES))}
 """
 
+NARROW_COLUMN_TYPES = f"""
+SELECT column_name, min(value) AS min_value, max(value) AS max_value,
+       CASE WHEN column_name IN ('sales', 'dcoilwtico') THEN 'float'
+            WHEN min_value < -2147483648 OR max_value > 2147483647 THEN 'bigint'
+            WHEN min_value < -32768 OR max_value > 32767 THEN 'int'
+            ELSE 'smallint' END AS narrow_type,
+       count(value) AS n_values
+FROM {PANEL_NUMBERS} GROUP BY column_name
+"""
+
 CATEGORY_CODES = f"""
 SELECT column_name, code, value, count(*) AS n_rows
 FROM (

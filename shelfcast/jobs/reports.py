@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.arithmetic import total
 from shelfcast.functions.joins import union_all
 from shelfcast.keys import ROW_KEY
-from shelfcast.models.matrix import features_of
 from shelfcast.operators import dashboard, influences, profiling
 from shelfcast.operators.cannibalization import cannibal_pairs
+from shelfcast.operators.features import features_of
 from shelfcast.operators.narrowing import numeric_columns, value_bounds
 from shelfcast.operators.panel import panel_of
 from shelfcast.operators.promotions import is_promoted, lift_events, with_baseline
@@ -81,7 +81,7 @@ def promotion_report(
 ) -> DataFrame:
     """Store all cannibalizing pairs and lift events, and report the pairs with the first few events."""
     output_dir = output_dir or scratch_folder(spark, "promotions")
-    promoted = materialize(with_baseline(Inputs(spark, data_dir).sales.drop("id")).where(is_promoted()), "promoted")
+    promoted = materialize(with_baseline(Inputs(spark, data_dir).series.drop("id")).where(is_promoted()), "promoted")
     pairs, events = run_concurrently(
         spark,
         lambda: write_table(cannibal_pairs(promoted), files.child(output_dir, "cannibal_pairs")),
@@ -105,15 +105,18 @@ def promotion_report(
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the dashboard's five tables and replace their contents, but only once all pass their checks."""
-    sales, output_dir = Inputs(spark, data_dir).sales, output_dir or scratch_folder(spark, "dashboard")
-    based = materialize(with_baseline(sales.drop("id")), "baselines")
-    growth = dashboard.family_growth(based)
+    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "dashboard")
+    growth = dashboard.family_growth(inputs.sales)
+
+    def advice() -> DataFrame:
+        return dashboard.recommendations(growth, cannibal_pairs(with_baseline(inputs.series)))
+
     builders = {
-        "kpi_overview": lambda: dashboard.kpi_overview(based),
-        "sales_trend": lambda: dashboard.sales_trend(based),
-        "promo_impact_daily": lambda: dashboard.promo_impact(based),
+        "kpi_overview": lambda: dashboard.kpi_overview(inputs.sales),
+        "sales_trend": lambda: dashboard.sales_trend(inputs.sales),
+        "promo_impact_daily": lambda: dashboard.promo_impact(inputs.sales),
         "top_products": lambda: dashboard.top_products(growth),
-        "stock_recommendations": lambda: dashboard.recommendations(growth, cannibal_pairs(based)),
+        "stock_recommendations": advice,
     }
     checked = map_concurrently(spark, lambda name: checked_records(name, builders[name]()), builders)
     tables = {name: (lambda rows=rows: rows) for name, rows in zip(builders, checked)}

@@ -1,8 +1,9 @@
 """A separate, readable model for every series: trend + seasons + holidays + promotions, in log sales.
 
 The form is that of Taylor and Letham (2018): a trend that may bend at fixed points, Fourier terms for the
-year, and priors that keep rarely seen effects small. Spark gives each series, which the calendar bounds,
-to a task that solves one small weighted least-squares problem.
+year, and priors that keep rarely seen effects small. The last miss fades out over the forecast, so that a
+running stock-out is not ignored. Spark gives each series, which the calendar bounds, to a task that solves one
+small weighted least-squares problem.
 """
 
 import datetime as dt
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import flag, log_units
+from shelfcast.functions.arithmetic import flag, log_units, or_zero
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.holidays import with_locale_holidays
 from shelfcast.operators.panel import with_stores
@@ -31,22 +32,33 @@ _HUBER_LIMIT = 1.345
 # The ridge penalty on each component's coefficients.
 _PENALTIES = {"trend": 0.05, "weekly": 1.0, "yearly": 10.0, "holiday": 2.0, "promotion": 1.0}
 
+COMPONENTS = [*_PENALTIES, "carryover"]
+
 _RESULT_SCHEMA = (
     "store_nbr long, family string, date date, sales double, prediction double, lower double, upper double, "
-    + "".join(f"{component} double, " for component in _PENALTIES)
+    + "".join(f"{component} double, " for component in COMPONENTS)
     + "n_train long"
 )
 
 
-def forecast_each_series(sales: DataFrame, stores: DataFrame, holidays: DataFrame, origin: dt.date) -> DataFrame:
+def family_levels(sales: DataFrame, origin: dt.date, days: int = 28) -> DataFrame:
+    """Each family's mean log sales over the whole chain in the last days up to ``origin``."""
+    recent = sales.where(F.col("date").between(origin - dt.timedelta(days - 1), origin))
+    return recent.groupBy("family").agg(F.avg(log_units("sales")).alias("family_level"))
+
+
+def forecast_each_series(
+    sales: DataFrame, levels: DataFrame, stores: DataFrame, holidays: DataFrame, origin: dt.date
+) -> DataFrame:
     """Fit every series up to ``origin`` and forecast its later rows.
 
-    ``lower`` and ``upper`` bound an 80% interval. The five components add up to ``ln(1 + prediction)``
-    before that is raised to 0. A series without history is forecast at 0.
+    ``lower`` and ``upper`` bound an 80% interval. The ``COMPONENTS`` add up to ``ln(1 + prediction)``
+    before that is raised to 0. A series without history is forecast at its family's level in ``levels``.
     """
-    rows = with_locale_holidays(with_stores(sales, stores), holidays).select(
+    rows = with_locale_holidays(with_stores(sales.join(levels, "family", "left"), stores), holidays).select(
         *ROW_KEY,
         "sales",
+        or_zero("family_level").alias("family_level"),
         F.datediff("date", F.lit(origin)).alias("day"),
         F.when(F.col("date") <= origin, log_units("sales")).alias("label"),
         flag(is_promoted()).alias("promoted"),
@@ -64,10 +76,11 @@ def _forecast_series(series: pa.Table) -> pa.Table:
     component_of = np.repeat(list(parts), [part.shape[1] for part in parts.values()])
 
     penalty = np.array([_PENALTIES[name] for name in component_of])
-    level = np.median(label[known]) if known.any() else 0.0
+    level = np.median(label[known]) if known.any() else series["family_level"][0].as_py()
     weights, noise = _robust_ridge(design[known], label[known] - level, penalty)
     effects = {name: part[ahead] @ weights[component_of == name] for name, part in parts.items()}
     effects["trend"] += level
+    effects["carryover"] = _carryover(label[known] - level - design[known] @ weights, day[known], day[ahead])
 
     score, margin = sum(effects.values()), noise * NormalDist().inv_cdf((1 + COVERAGE) / 2)
     bounds = {"prediction": score, "lower": score - margin, "upper": score + margin}
@@ -107,3 +120,11 @@ def _robust_ridge(design: np.ndarray, target: np.ndarray, penalty: np.ndarray) -
         limit = _HUBER_LIMIT * max(noise, misses.mean(), 1e-9)
         trust = limit / np.maximum(misses, limit)
     return weights, float(noise)
+
+
+def _carryover(misses: np.ndarray, known_days: np.ndarray, days_ahead: np.ndarray) -> np.ndarray:
+    """The last miss, fading as fast as the series' misses have faded from one row to the next."""
+    if not misses.any():
+        return np.zeros(len(days_ahead))
+    persistence = max(misses[1:] @ misses[:-1] / (misses @ misses), 0.0)
+    return misses[-1] * persistence ** (days_ahead - known_days[-1])

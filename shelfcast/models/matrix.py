@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import log_units, or_zero
 from shelfcast.keys import ROW_KEY
 from shelfcast.operators.encoding import CATEGORIES, CategoryCodes
-from shelfcast.operators.features import build_features, feature_columns
+from shelfcast.operators.features import feature_columns, features_of
 from shelfcast.operators.splits import Split, Timeline
 from shelfcast.session import run_concurrently
 from shelfcast.sources import files
@@ -23,11 +23,6 @@ MEASURES = ["onpromotion", *(name for name in feature_columns() if name not in C
 FEATURES = ("store_nbr", *CODE_COLUMNS, *MEASURES)
 
 
-def features_of(inputs: Inputs, **lengths) -> DataFrame:
-    """The feature table of an input folder; ``lengths`` are the ``lags`` and ``windows`` to use."""
-    return build_features(inputs.sales, inputs.stores, inputs.oil, inputs.holidays, inputs.traffic, **lengths)
-
-
 def drop_warm_up(features: DataFrame) -> DataFrame:
     """Drop the rows without a two-week lag, and the yearly lag, which is null for a whole year."""
     return features.drop("sales_lag_365d").where(F.col("sales_lag_14d").isNotNull())

@@ -1,15 +1,18 @@
 """Fitted Spark ML stages, and the interface that all forecasters share."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.moments import Moments
+from shelfcast.sources.tables import checkpointed
 
 SEED = 42
 
@@ -24,6 +27,11 @@ class Forecaster(Protocol):
         """Learn from model matrix rows."""
 
 
+def as_examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    """Checkpointed ``features`` vectors with their ``label``, as Spark ML's estimators take them."""
+    return checkpointed(rows.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+
+
 def adding(**expressions: str) -> SQLTransformer:
     """A stage that adds columns by SQL expressions."""
     columns = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())

@@ -1,5 +1,6 @@
 """Families that take sales from each other: their detrended sales move apart while both are promoted."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import EPSILON, flag, or_zero
 from shelfcast.functions.distributions import t_two_sided
 from shelfcast.functions.graphs import both_directions, connected_components
-from shelfcast.functions.joins import union_all
+from shelfcast.functions.joins import spread_groups, union_all
+from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.operators.promotions import is_promoted, with_baseline
 from shelfcast.sources.tables import materialize
 
 CORRELATION_THRESHOLD = -0.35
 CONFLICT_THRESHOLD = -0.7
+RIVALS = 3
 FAMILIES_PER_BLOCK = 256
 
 _PAIR_SCHEMA = "store_nbr long, family string, partner string, n long, r double"
@@ -47,12 +50,14 @@ def residual_columns(residuals: DataFrame, families: Sequence[str] | None = None
     return wide.toDF(*[f"{name} ({n + 1})" if n else name for name, n in zip(wide.columns, repeats)])
 
 
-def residual_correlations(residuals: DataFrame, families_per_block: int = FAMILIES_PER_BLOCK) -> DataFrame:
-    """Pearson's ``r`` of two families of a store over the ``n`` dates they share, wherever it is defined.
+def residual_correlations(
+    residuals: DataFrame, below: float = math.inf, families_per_block: int = FAMILIES_PER_BLOCK
+) -> DataFrame:
+    """Pearson's ``r`` of two families of a store over the ``n`` dates they share, where it is ``below`` a limit.
 
-    Daily rows are never paired. Each series travels once as a packed vector, and a task correlates a
-    store's vectors as a matrix. A store with a large assortment is cut into blocks of about
-    ``families_per_block`` families and gets a task per two blocks, so no task grows with the store.
+    Daily rows are never paired. Each series travels as one packed vector, a store's vectors are correlated as
+    a matrix, and only the pairs below the limit become rows. A store with a large assortment is cut into
+    blocks of about ``families_per_block`` families with a tile per two blocks, so no group grows with the store.
     """
     packed = residuals.groupBy(*SERIES).agg(
         F.collect_list(F.struct(F.unix_date("date").alias("day"), "residual")).alias("cells")
@@ -65,7 +70,8 @@ def residual_correlations(residuals: DataFrame, families_per_block: int = FAMILI
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     )
-    pairs = tiles.groupBy("store_nbr", "left", "right").applyInArrow(_correlate_tile, _PAIR_SCHEMA)
+    by_tile = spread_groups(tiles, ["store_nbr", "left", "right"])
+    pairs = by_tile.applyInArrow(lambda tile: _correlate_tile(tile, below), _PAIR_SCHEMA)
     ordered = [F.least("family", "partner").alias("family_i"), F.greatest("family", "partner").alias("family_j")]
     return pairs.select("store_nbr", *ordered, "n", "r")
 
@@ -81,8 +87,8 @@ def cannibal_pairs(
     Two shared days always give an r of 1 or -1. Raise ``min_overlap``, or see ``with_significance``, to
     tell such accidents from real effects.
     """
-    correlations = residual_correlations(promoted_residuals(based, promo_threshold))
-    return correlations.where((F.col("r") < correlation_threshold) & (F.col("n") >= min_overlap))
+    pairs = residual_correlations(promoted_residuals(based, promo_threshold), below=correlation_threshold)
+    return pairs.where(F.col("n") >= min_overlap)
 
 
 def with_significance(pairs: DataFrame) -> DataFrame:
@@ -123,32 +129,35 @@ def cannibal_groups(pairs: DataFrame) -> DataFrame:
     return grouped.select(*SERIES, "group_family", "group_size", "n_links")
 
 
-def strongest_rivals(sales: DataFrame, count: int = 3) -> DataFrame:
-    """For each series, the up to ``count`` families of its store with the lowest negative r, as ``rival``."""
-    correlations = residual_correlations(promoted_residuals(with_baseline(sales)))
+def strongest_rivals(sales: DataFrame, count: int = RIVALS) -> DataFrame:
+    """For each series, the up to ``count`` families of its store with the lowest negative r, by ``rank``."""
+    correlations = residual_correlations(promoted_residuals(with_baseline(sales)), below=0)
     # Rounding lets equal correlations tie, so that names decide between them and not floating-point noise.
     negative = correlations.withColumn("r", F.round("r", 9)).where(F.col("r") < 0)
     rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy("r", "rival"))
-    return rivalries(negative).withColumn("rank", rank).where(F.col("rank") <= count).select(*SERIES, "rival")
+    return rivalries(negative).select(*SERIES, "rival", rank.alias("rank")).where(F.col("rank") <= count)
 
 
-def rival_features(sales: DataFrame, rivals: DataFrame) -> DataFrame:
+def rival_features(sales: DataFrame, rivals: DataFrame, count: int = RIVALS) -> DataFrame:
     """Per sales row: its number of rivals, their mean sales 7 days earlier, and whether one is promoted.
 
-    Each rival's rows are readdressed to the rows they inform, and one aggregation gathers the messages.
+    Each rival's rows are readdressed to the rows they inform, and one aggregation gathers the messages. A rival
+    fills the slot of its rank however often it speaks, so ``sales`` may hold copies.
     """
-    rivals = materialize(rivals, "rivals")
+    rivals = materialize(rivals.where(F.col("rank") <= count), "rivals")
     watched = sales.withColumnRenamed("family", "rival").join(rivals, ["store_nbr", "rival"])
-    sold = F.struct(F.date_add("date", 7).alias("date"), F.col("sales"), F.lit(False).alias("promoted"))
+    sold = F.struct(F.date_add("date", WEEK).alias("date"), F.col("sales"), F.lit(False).alias("promoted"))
     promoted = F.struct(F.col("date"), F.lit(None).cast("double").alias("sales"), is_promoted().alias("promoted"))
-    messages = watched.select(*SERIES, F.inline(F.array(sold, promoted))).where("sales IS NOT NULL OR promoted")
+    messages = watched.select(*SERIES, "rank", F.inline(F.array(sold, promoted))).where("sales IS NOT NULL OR promoted")
 
+    slots = [F.max(F.when(F.col("rank") == rank, F.col("sales"))) for rank in range(1, count + 1)]
+    mean_of_slots = F.try_divide(sum(map(or_zero, slots)), sum(flag(slot.isNotNull()) for slot in slots))
     gathered = (
         union_all([sales.select(*ROW_KEY, F.lit(True).alias("exists")), messages])
         .groupBy(*ROW_KEY)
         .agg(
             F.bool_or("exists").alias("exists"),
-            F.avg("sales").alias("rival_sales_lag_7d"),
+            mean_of_slots.alias("rival_sales_lag_7d"),
             flag(F.bool_or("promoted")).alias("rival_on_promotion"),
         )
     )
@@ -157,7 +166,7 @@ def rival_features(sales: DataFrame, rivals: DataFrame) -> DataFrame:
     return counted.select(*ROW_KEY, n_rivals, "rival_sales_lag_7d", "rival_on_promotion")
 
 
-def _correlate_tile(tile: pa.Table) -> pa.Table:
+def _correlate_tile(tile: pa.Table, below: float) -> pa.Table:
     """Correlate the families of a tile's left block with those of its right block."""
     cells = tile["cells"].combine_chunks()
     days, residuals = (field.to_numpy() for field in cells.flatten().flatten())
@@ -176,7 +185,7 @@ def _correlate_tile(tile: pa.Table) -> pa.Table:
 
     family, partner, n, r = map(np.concatenate, zip(*found))
     names = {"family": tile["family"].take(family), "partner": tile["family"].take(partner)}
-    return pa.table({"store_nbr": tile["store_nbr"].take(family), **names, "n": n, "r": r})
+    return pa.table({"store_nbr": tile["store_nbr"].take(family), **names, "n": n, "r": r}).filter(r < below)
 
 
 def _correlate_with(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

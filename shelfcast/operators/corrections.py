@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.windows import series_order
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.features import LAGS, WINDOWS, sales_history_columns, with_sales_history
+from shelfcast.sources.tables import materialize
 
 MERGED_COLUMNS = [*ROW_KEY, "sales", "onpromotion", "report_id", "received_at", "action"]
 
@@ -42,14 +43,15 @@ def merge_changes(merged: DataFrame, reports: DataFrame) -> DataFrame:
     """The rows that ``reports`` add to or replace in a merged table.
 
     A report only replaces what an older report or the original feed said, so reports can be merged again,
-    and in any order.
+    and in any order. While the reports are few enough to broadcast, the merged table is not shuffled.
     """
-    held = merged.select(
+    winners = materialize(latest_reports(reports), "winning-reports")
+    held = merged.join(winners, ROW_KEY, "left_semi").select(
         *ROW_KEY, F.struct("received_at", "report_id").alias("held"), F.col("action").alias("held_action")
     )
     is_newer = F.col("held.report_id").isNull() | (F.struct("received_at", "report_id") > F.col("held"))
     action = F.when(F.col("held_action") != "inserted", "updated").otherwise("inserted")
-    changes = latest_reports(reports).join(held, ROW_KEY, "left").where(is_newer)
+    changes = winners.join(held, ROW_KEY, "left").where(is_newer)
     return changes.withColumn("action", action).select(*MERGED_COLUMNS)
 
 

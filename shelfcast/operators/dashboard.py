@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.functions.arithmetic import EPSILON, or_zero, relative_change, total
 from shelfcast.functions.joins import union_all
-from shelfcast.functions.windows import calendar_order
+from shelfcast.functions.windows import WEEK, calendar_order
 from shelfcast.operators.cannibalization import rivalries
-from shelfcast.operators.naive import WEEK, recent_naive_forecasts, with_seasonal_naive
-from shelfcast.operators.promotions import is_promoted
-from shelfcast.operators.splits import latest_date, within_last
+from shelfcast.operators.naive import recent_naive_forecasts, with_seasonal_naive
+from shelfcast.operators.promotions import BASELINE_ROWS, is_promoted, with_baseline
+from shelfcast.operators.splits import first_of_latest_dates, latest_date, with_lead_in, within_last
 
 PERIOD_DAYS = 30
 
@@ -51,7 +51,7 @@ def kpi_overview(sales: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
 
 def sales_trend(sales: DataFrame, periods: Mapping[str, int] = TREND_PERIODS) -> DataFrame:
     """Total sales against the weekly naive forecast for each period's latest trading days."""
-    start = _first_of_latest_dates(sales, max(periods.values()))
+    start = first_of_latest_dates(sales, max(periods.values()))
     days = (
         with_seasonal_naive(sales.where(F.col("date") >= F.date_sub(start, WEEK)))
         .where(F.col("date") >= start)
@@ -65,12 +65,14 @@ def sales_trend(sales: DataFrame, periods: Mapping[str, int] = TREND_PERIODS) ->
     return shown.select("period", _date_label(), position, "sales", "forecast")
 
 
-def promo_impact(based: DataFrame, dates: int = 14) -> DataFrame:
-    """The latest trading days of ``with_baseline`` rows, split into what promotions gained and the rest."""
+def promo_impact(sales: DataFrame, dates: int = 14) -> DataFrame:
+    """The latest trading days' sales, split into what promotions gained and the rest."""
+    start = first_of_latest_dates(sales, dates)
     has_lift = is_promoted() & relative_change("sales", "baseline").isNotNull()
     gained = total(F.when(has_lift, F.col("residual")))
     return (
-        based.where(F.col("date") >= _first_of_latest_dates(based, dates))
+        with_baseline(with_lead_in(sales, start, BASELINE_ROWS))
+        .where(F.col("date") >= start)
         .groupBy(_date_label())
         .agg((total("sales") - gained).alias("normal_sales"), gained.alias("promotional_sales"))
     )
@@ -126,10 +128,5 @@ def _worded(templates: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.when(F.col("priority") == priority, text) for priority, text in texts.items()])
 
 
-def _first_of_latest_dates(sales: DataFrame, count: int) -> Column:
-    latest = sales.select("date").distinct().orderBy(F.desc("date")).take(count)
-    return F.lit(latest[-1].date if latest else None).cast("date")
-
-
 def _date_label() -> Column:
     return F.col("date").cast("string").alias("date")

@@ -50,7 +50,9 @@ class CategoryCodes:
         """Put the codes in ``<column><suffix>``, by default in place of the text. Null and unseen are -1."""
         order = rows.columns
         for name in columns:
-            codes = self.table.where(F.col("column_name") == name).select(F.col("value").alias(name), "code")
+            # Grouping proves to the optimizer that a value has one code, so it drops the joins nobody reads.
+            dictionary = self.table.where(F.col("column_name") == name)
+            codes = dictionary.groupBy(F.col("value").alias(name)).agg(F.min("code").alias("code"))
             matched = rows.join(codes, name, "left")
             rows = matched.withColumn(name + suffix, F.coalesce("code", F.lit(UNKNOWN_CODE))).drop("code")
         return rows.select(*dict.fromkeys([*order, *rows.columns]))

@@ -21,7 +21,8 @@ from shelfcast.functions.windows import (
 from shelfcast.keys import STORE_DAY
 from shelfcast.operators.holidays import with_holiday_distance, with_national_holiday
 from shelfcast.operators.oil import PRICE, with_oil, with_oil_history
-from shelfcast.operators.panel import with_stores, with_traffic
+from shelfcast.operators.panel import sales_with_traffic, with_stores, with_traffic
+from shelfcast.sources.inputs import Inputs
 
 LAGS = (1, 7, 14, 28)
 WINDOWS = (7, 14, 28)
@@ -146,15 +147,23 @@ def build_features(
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
 ) -> DataFrame:
-    """The feature table of sales or of a merged panel; a source supplies only what the rows lack.
+    """The feature table of sales or of a merged panel; a source supplies only what the rows lack."""
+    counted = rows if traffic is None else with_traffic(rows, traffic)
+    return _with_features(counted, date_features(rows, oil, holidays), stores, lags, windows)
 
-    Rows are shuffled by store-day and then by series while they are still narrow. Store attributes and
-    date features are attached after the last shuffle.
-    """
-    calendar = date_features(rows, oil, holidays)
-    narrow = rows.drop(*[name for name in calendar.columns if name != "date"])
+
+def features_of(inputs: Inputs, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """The feature table of an input folder."""
+    calendar = date_features(inputs.sales, inputs.oil, inputs.holidays)
+    return _with_features(sales_with_traffic(inputs), calendar, inputs.stores, lags, windows)
+
+
+def _with_features(
+    rows: DataFrame, calendar: DataFrame, stores: DataFrame | None, lags: Sequence[int], windows: Sequence[int]
+) -> DataFrame:
+    """Rows are shuffled by store-day and by series while they are narrow; dates and stores are attached after."""
     features = (
-        (narrow if traffic is None else with_traffic(narrow, traffic))
+        rows.drop(*[name for name in calendar.columns if name != "date"])
         .transform(with_other_family_history)
         .transform(with_traffic_history)
         .transform(with_promotion_history)

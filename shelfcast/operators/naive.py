@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import or_zero
-from shelfcast.functions.windows import days_back, rows_back
+from shelfcast.functions.windows import WEEK, days_back, rows_back
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.splits import latest_date, within_last
 
-WEEK = 7
-YEAR = 365
-
 
 def with_seasonal_naive(
     sales: DataFrame, period: int = WEEK, by_rows: bool = False, name: str = "prediction"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.casts import cast_text, is_unreadable
+from shelfcast.functions.copies import drop_copies
 from shelfcast.functions.windows import so_far
 from shelfcast.keys import ROW_KEY, STORE_DAY
 from shelfcast.operators.holidays import with_national_holiday
@@ -35,21 +36,23 @@ def with_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return rows.join(stores.select("store_nbr", *missing), "store_nbr", "left") if missing else rows
 
 
-def with_traffic(rows: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Add the store's ``transactions``, carrying the last count forward over its trading days.
+def filled_traffic(sales: DataFrame, traffic: DataFrame) -> DataFrame:
+    """``transactions`` for each store-day of ``sales``, the last count being carried over those that lack one.
 
     The fill runs on one row per store and day, so a store's window is no longer than the calendar.
     """
-    if "transactions" in rows.columns:
-        return rows
     store_order = so_far(Window.partitionBy("store_nbr").orderBy("date"))
-    filled = (
-        rows.select(*STORE_DAY)
+    return (
+        sales.select(*STORE_DAY)
         .distinct()
         .join(traffic, STORE_DAY, "left")
         .withColumn("transactions", F.last("transactions", ignorenulls=True).over(store_order))
     )
-    return rows.join(filled, STORE_DAY, "left")
+
+
+def with_traffic(rows: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Add the store's filled ``transactions``, unless the rows have them."""
+    return rows if "transactions" in rows.columns else rows.join(filled_traffic(rows, traffic), STORE_DAY, "left")
 
 
 def build_panel(
@@ -59,13 +62,20 @@ def build_panel(
     # Traffic is the only join that may shuffle the sales, so it goes first, while the rows are narrow.
     rows = sales if traffic is None else with_traffic(sales, traffic)
     panel = with_national_holiday(with_oil(with_stores(rows, stores), oil), holidays)
-    added = [name for name in MERGED_COLUMNS if name in panel.columns and name not in sales.columns]
-    return panel.select(*sales.columns, *added)
+    own = [name for name in sales.columns if name not in MERGED_COLUMNS]
+    return panel.select(*own, *[name for name in MERGED_COLUMNS if name in panel.columns])
+
+
+def sales_with_traffic(inputs: Inputs) -> DataFrame:
+    """An input folder's sales with their traffic. One shuffle by store-day drops the copies and serves the join."""
+    sales = drop_copies(inputs.as_stored("daily_sales"), STORE_DAY)
+    counted = sales.join(filled_traffic(inputs.sales, inputs.traffic), STORE_DAY, "left")
+    return counted.select(*sales.columns, "transactions")
 
 
 def panel_of(inputs: Inputs) -> DataFrame:
     """The panel of an input folder."""
-    return build_panel(inputs.sales, inputs.stores, inputs.oil, inputs.holidays, inputs.traffic)
+    return build_panel(sales_with_traffic(inputs), inputs.stores, inputs.oil, inputs.holidays)
 
 
 def in_panel_order(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Deciding on promotions: which ones may run together, and which ones pay."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import EPSILON, or_zero
@@ -17,32 +20,37 @@ def schedule_promotions(candidates: DataFrame, conflicts: DataFrame) -> DataFram
     ``conflicts`` is a ``conflict_matrix``. Adds ``accepted``, and ``blocked_by`` for the refused.
 
     All of a family's candidates in a week share the fate of its best one, and only that one can block
-    others. So the sequential part sees one entry per conflicting family, however many candidates there are.
+    others. So the sequential part only streams through the conflicts between a week's families, however many
+    candidates there are.
     """
     priority = F.struct(F.isnull("volume").alias("unsized"), (-F.col("volume")).alias("falling"), "candidate_id")
     leaders = candidates.groupBy(*STORE_WEEK, "family").agg(F.min(priority).alias("priority"))
-    enemies = conflicts.where("is_conflict").groupBy("family").agg(F.collect_set("other_family").alias("enemies"))
-    queues = (
+    enemies = conflicts.where("is_conflict").select("family", "other_family")
+    refusals = (
         leaders.join(enemies, "family")
-        .groupBy(*STORE_WEEK)
-        .agg(F.sort_array(F.collect_list(F.struct("priority", "family", "enemies"))).alias("queue"))
+        .join(leaders.select(*STORE_WEEK, F.col("family").alias("other_family")), [*STORE_WEEK, "other_family"], "semi")
+        .repartition(*STORE_WEEK)
+        .sortWithinPartitions(*STORE_WEEK, "priority")
+        .select(*STORE_WEEK, "family", "other_family", "priority.candidate_id")
+        .mapInArrow(_refusals, "store_nbr bigint, week_start date, family string, blocked_by bigint")
     )
-    undecided = F.array().cast("array<struct<family: string, leader: bigint, blocked_by: bigint>>")
-    verdicts = queues.select(*STORE_WEEK, F.inline(F.aggregate("queue", undecided, _decide_next)))
-    decided = candidates.join(verdicts, [*STORE_WEEK, "family"], "left")
+    decided = candidates.join(refusals, [*STORE_WEEK, "family"], "left")
     return decided.select(*candidates.columns, F.isnull("blocked_by").alias("accepted"), "blocked_by")
 
 
-def _decide_next(verdicts: Column, entry: Column) -> Column:
-    def blocks(earlier: Column) -> Column:
-        return earlier["blocked_by"].isNull() & F.array_contains(entry["enemies"], earlier["family"])
-
-    verdict = F.struct(
-        entry["family"].alias("family"),
-        entry["priority"]["candidate_id"].alias("leader"),
-        F.get(F.filter(verdicts, blocks), 0)["leader"].alias("blocked_by"),
-    )
-    return F.array_append(verdicts, verdict)
+def _refusals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk the conflicts in order of priority: a family that is still unblocked blocks the other one."""
+    current, blocked = None, set()
+    for batch in batches:
+        decisive = []
+        for row, (*store_week, family, other) in enumerate(zip(*(column.to_pylist() for column in batch.columns[:4]))):
+            if store_week != current:
+                current, blocked = store_week, set()
+            if family not in blocked and other not in blocked:
+                blocked.add(other)
+                decisive.append(row)
+        refused = batch.take(pa.array(decisive, pa.int64())).drop_columns(["family"])
+        yield refused.rename_columns([*STORE_WEEK, "family", "blocked_by"])
 
 
 def net_promo_profit(based: DataFrame, pairs: DataFrame, margins: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import non_negative, or_zero
 from shelfcast.functions.joins import union_all
+from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY, SERIES
-from shelfcast.operators.naive import WEEK
 from shelfcast.operators.splits import latest_date, within_last
 from shelfcast.sources.tables import materialize
 

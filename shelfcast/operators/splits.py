@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.keys import SERIES
+from shelfcast.sources.tables import materialize
+
 # The calendar days held out to judge the baseline models, and to judge the learned ones.
 BASELINE_HOLDOUT_DAYS = 15
 MODEL_HOLDOUT_DAYS = 30
@@ -116,3 +119,24 @@ def latest_date(rows: DataFrame) -> Column:
 def within_last(days: int, latest: Column) -> Column:
     """Whether a row lies in the ``days`` calendar days that end at ``latest``."""
     return F.col("date") > F.date_sub(latest, days)
+
+
+def first_of_latest_dates(rows: DataFrame, count: int) -> Column:
+    """The earliest of the latest ``count`` distinct dates, as a literal; null without rows."""
+    latest = rows.select("date").distinct().orderBy(F.desc("date")).take(count)
+    return F.lit(latest[-1].date if latest else None).cast("date")
+
+
+def with_lead_in(sales: DataFrame, start: Column, rows: int, also: Column | None = None) -> DataFrame:
+    """The sales from ``start`` on, with at least the ``rows`` rows before them in each series that has as many.
+
+    A few more weeks hold those for nearly every series. Older rows are shuffled only for the series where they
+    don't, and where ``also`` asks for them.
+    """
+    date = F.col("date")
+    is_near = date >= F.date_sub(start, 2 * rows)
+    is_short = (F.count_if(date < start) < rows) & (F.max(date) >= start)
+    short = sales.where(is_near).groupBy(*SERIES).agg(is_short.alias("is_short")).where("is_short")
+    wanted = is_near if also is None else is_near | also
+    older = sales.where(~wanted).join(materialize(short, "short-series"), SERIES, "left_semi")
+    return sales.where(wanted).unionByName(older)

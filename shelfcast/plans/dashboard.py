@@ -20,7 +20,7 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 14 trading days' sales, split into normal sales and those gained by promotions."""
-    return dashboard.promo_impact(with_baseline(Inputs(spark, data_dir).sales))
+    return dashboard.promo_impact(Inputs(spark, data_dir).sales)
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -30,5 +30,6 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
 
 def stock_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family, whether to raise stock, cut orders or watch for cannibalization."""
-    sales = Inputs(spark, data_dir).sales
-    return dashboard.recommendations(dashboard.family_growth(sales), cannibal_pairs(with_baseline(sales)))
+    inputs = Inputs(spark, data_dir)
+    pairs = cannibal_pairs(with_baseline(inputs.series))
+    return dashboard.recommendations(dashboard.family_growth(inputs.sales), pairs)

@@ -34,7 +34,8 @@ FROM (
 _GROWTH = f"""(
     SELECT family, coalesce(sum(sales) FILTER (age < 30), 0) AS current_sales,
            sum(sales) FILTER (age BETWEEN 30 AND 59) AS previous,
-           if(previous > 0, 100 * (coalesce(sum(prediction) FILTER (age < 30), 0) - previous) / previous, NULL) AS growth
+           100 * (coalesce(sum(prediction) FILTER (age < 30), 0) - previous) / if(previous > 0, previous, NULL)
+               AS growth
     FROM (SELECT *, {LATEST} - date AS age FROM {WEEKLY_NAIVE}) GROUP BY family HAVING min(age) < 30
 )"""
 

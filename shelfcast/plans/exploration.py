@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.models.matrix import features_of
+from shelfcast.functions.windows import WEEK, YEAR
 from shelfcast.operators import influences, profiling
-from shelfcast.operators.naive import WEEK, YEAR
+from shelfcast.operators.features import features_of
 from shelfcast.operators.narrowing import numeric_columns, value_bounds
 from shelfcast.operators.panel import panel_of
+from shelfcast.operators.promotions import with_baseline
 from shelfcast.operators.sampling import SEED, sample_rows
 from shelfcast.operators.seasonality import autocorrelation, decompose
 from shelfcast.sources.inputs import Inputs
@@ -52,7 +53,7 @@ def sampled_sales_histogram(spark: SparkSession, data_dir: str, size: int = 100_
     sales = Inputs(spark, data_dir).as_stored("daily_sales").dropna(subset="sales")
     counted = profiling.histogram(sample_rows(sales, size, seed), value_bounds(sales, ["sales"]))
     n_sample = F.sum("n").over(Window.partitionBy("column_name"))
-    return counted.select("bin", "bin_low", "bin_high", n_sample.alias("n_sample"), (F.col("n") / n_sample).alias("share"))
+    return counted.withColumns({"n_sample": n_sample, "share": F.col("n") / n_sample}).drop("column_name", "n")
 
 
 def sales_group_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,28 @@ def holiday_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return influences.holiday_anova(inputs.sales, inputs.stores, inputs.holidays)
 
 
+def holiday_lift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far above its trailing baseline each family sells on national, regional, local and ordinary days."""
+    inputs = Inputs(spark, data_dir)
+    return influences.holiday_lift(with_baseline(inputs.series), inputs.stores, inputs.holidays)
+
+
+def disruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each known disruption did to each family's sales, and whether they recovered."""
+    return influences.disruption_impact(Inputs(spark, data_dir).sales)
+
+
+def sales_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each family's sales move with promotions, store traffic and the oil price."""
+    return influences.factor_correlations(panel_of(Inputs(spark, data_dir)))
+
+
+def traffic_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each store's traffic indicates its daily sales."""
+    inputs = Inputs(spark, data_dir)
+    return influences.traffic_vs_sales(inputs.sales, inputs.traffic)
+
+
 def daily_sales_vs_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's total sales per day beside the raw oil price."""
     inputs = Inputs(spark, data_dir)
@@ -81,14 +104,14 @@ def daily_sales_vs_oil(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every series into trend, weekly pattern and remainder."""
-    return decompose(Inputs(spark, data_dir).sales, WEEK)
+    return decompose(Inputs(spark, data_dir).series, WEEK)
 
 
 def yearly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every series into trend, annual pattern and remainder."""
-    return decompose(Inputs(spark, data_dir).sales, YEAR)
+    return decompose(Inputs(spark, data_dir).series, YEAR)
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 28) -> DataFrame:
     """Each series' autocorrelation and partial autocorrelation, to guide the choice of lags."""
-    return autocorrelation(Inputs(spark, data_dir).sales, max_lag)
+    return autocorrelation(Inputs(spark, data_dir).series, max_lag)

@@ -3,7 +3,16 @@
 from itertools import combinations
 
 from shelfcast.models.matrix import MEASURES
-from shelfcast.plans.shared_sql import FEATURES, IS_NATIONAL_HOLIDAY, PANEL_NUMBERS, SALES, SERIES_ORDER
+from shelfcast.plans.features_sql import LOCALE_HOLIDAY_FLAGS
+from shelfcast.plans.shared_sql import (
+    BASELINES,
+    FEATURES,
+    IS_NATIONAL_HOLIDAY,
+    PANEL,
+    PANEL_NUMBERS,
+    SALES,
+    SERIES_ORDER,
+)
 
 _BOX = """
     min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median,
@@ -61,6 +70,43 @@ SELECT coalesce(type, 'non_holiday') AS holiday_type, count(DISTINCT date) AS n_
 FROM {SALES} LEFT JOIN leading_types USING (date) GROUP BY ALL
 """
 
+_HOLIDAY_GROUPS = f"""(
+    SELECT store_nbr, family, date,
+           CASE 1 WHEN is_national_holiday THEN 'national' WHEN is_regional_holiday THEN 'regional'
+                  WHEN is_local_holiday THEN 'local' ELSE 'none' END AS holiday_group
+    FROM ({LOCALE_HOLIDAY_FLAGS})
+)"""
+
+HOLIDAY_LIFT_BY_FAMILY = f"""
+SELECT family, holiday_group, count(*) AS n, avg(sales) AS mean_sales, avg(baseline) AS mean_baseline,
+       if(abs(mean_baseline) > 1e-9, mean_sales / mean_baseline - 1, NULL) AS lift
+FROM {BASELINES} JOIN {_HOLIDAY_GROUPS} USING (store_nbr, family, date)
+WHERE sales IS NOT NULL AND baseline IS NOT NULL GROUP BY family, holiday_group
+"""
+
+DISRUPTION_IMPACT = f"""
+SELECT DATE '2016-04-16' AS start_date, family, avg(sales) FILTER (day < 0) AS mean_before,
+       avg(sales) FILTER (day BETWEEN 0 AND 29) AS mean_during, avg(sales) FILTER (day > 29) AS mean_after,
+       if(abs(mean_before) > 1e-9, mean_during / mean_before - 1, NULL) AS change_during,
+       if(abs(mean_before) > 1e-9, mean_after / mean_before - 1, NULL) AS change_after
+FROM (SELECT *, date - DATE '2016-04-16' AS day FROM {SALES}) WHERE day BETWEEN -30 AND 59 GROUP BY family
+"""
+
+SALES_FACTOR_CORRELATIONS = f"""
+SELECT family, factor, count(*) AS n, nullif(corr(sales, level), 'nan') AS r,
+       nullif(regr_slope(sales, level), 'nan') AS slope
+FROM {PANEL} UNPIVOT (level FOR factor IN (onpromotion, transactions, dcoilwtico))
+WHERE sales IS NOT NULL GROUP BY family, factor
+"""
+
+TRAFFIC_VS_SALES = f"""
+SELECT store_nbr, count(*) AS n_days, nullif(corr(sales, transactions), 'nan') AS r,
+       sum(sales) / nullif(sum(transactions), 0) AS units_per_transaction
+FROM (SELECT store_nbr, date, sum(sales) AS sales FROM {SALES} GROUP BY ALL)
+JOIN (SELECT DISTINCT * FROM store_traffic) USING (store_nbr, date)
+WHERE sales IS NOT NULL AND transactions IS NOT NULL GROUP BY store_nbr
+"""
+
 DAILY_SALES_VS_OIL = f"""
 SELECT date, coalesce(sum(sales), 0) AS total_sales, dcoilwtico
 FROM {SALES} LEFT JOIN oil_prices USING (date) GROUP BY ALL

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.windows import YEAR
 from shelfcast.keys import ROW_KEY
-from shelfcast.models.matrix import TrainingData
+from shelfcast.models.matrix import MEASURES, TrainingData
 from shelfcast.operators.cannibalization import rival_features, strongest_rivals
 from shelfcast.operators.encoding import with_location_means
-from shelfcast.operators.features import LAGS, with_calendar_sales_history
+from shelfcast.operators.features import LAGS, build_features, features_of, with_calendar_sales_history
 from shelfcast.operators.holidays import with_locale_holidays
-from shelfcast.operators.naive import YEAR
-from shelfcast.operators.oil import with_daily_oil
+from shelfcast.operators.leakage import as_known_on, leaking_features
+from shelfcast.operators.oil import PRICE, with_daily_oil
 from shelfcast.operators.panel import with_stores
 from shelfcast.operators.promotions import with_promo_lifecycle
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, latest_date, within_last
@@ -31,7 +32,7 @@ def oil_features_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lags, last year's included, and rolling statistics by calendar days, which gaps don't shift."""
-    sales = Inputs(spark, data_dir).sales.select(*ROW_KEY, "sales")
+    sales = Inputs(spark, data_dir).series.select(*ROW_KEY, "sales")
     return with_calendar_sales_history(sales, lags=(*LAGS, YEAR)).drop("sales")
 
 
@@ -53,10 +54,25 @@ def target_encode_location(spark: SparkSession, data_dir: str, holdout_days: int
 
 def promo_lifecycle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each row stands in its series' promotion cycle."""
-    return with_promo_lifecycle(Inputs(spark, data_dir).sales.select(*ROW_KEY, "onpromotion")).drop("onpromotion")
+    return with_promo_lifecycle(Inputs(spark, data_dir).series.select(*ROW_KEY, "onpromotion")).drop("onpromotion")
 
 
 def rival_family_features(spark: SparkSession, data_dir: str, holdout_days: int = BASELINE_HOLDOUT_DAYS) -> DataFrame:
     """The lagged sales and current promotions of each series' three strongest rivals before the holdout."""
-    sales = Inputs(spark, data_dir).sales
-    return rival_features(sales, strongest_rivals(sales.where(~within_last(holdout_days, latest_date(sales)))))
+    inputs = Inputs(spark, data_dir)
+    training = inputs.series.where(~within_last(holdout_days, latest_date(inputs.sales)))
+    return rival_features(inputs.as_stored("daily_sales"), strongest_rivals(training))
+
+
+def feature_leakage_audit(spark: SparkSession, data_dir: str, holdout_days: int = BASELINE_HOLDOUT_DAYS) -> DataFrame:
+    """Rebuild the features without the holdout's sales, traffic and oil prices, and report which ones change."""
+    inputs = Inputs(spark, data_dir)
+    day = F.date_sub(latest_date(inputs.sales), holdout_days - 1)
+    blind = build_features(
+        as_known_on(inputs.sales, day, "sales"),
+        inputs.stores,
+        as_known_on(inputs.oil, day, PRICE),
+        inputs.holidays,
+        as_known_on(inputs.traffic, day, "transactions"),
+    )
+    return leaking_features(features_of(inputs), blind, day, MEASURES)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.windows import days_back, trailing_mean
+from shelfcast.functions.windows import WEEK, YEAR, days_back, trailing_mean
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators import accuracy, inventory
 from shelfcast.operators.influences import store_type_label
-from shelfcast.operators.naive import WEEK, YEAR, recent_naive_forecasts, repeat_last_week, with_seasonal_naive
+from shelfcast.operators.naive import recent_naive_forecasts, repeat_last_week, with_seasonal_naive
 from shelfcast.operators.panel import with_stores
-from shelfcast.operators.splits import MODEL_HOLDOUT_DAYS, latest_date, within_last
+from shelfcast.operators.splits import MODEL_HOLDOUT_DAYS, latest_date, with_lead_in, within_last
 from shelfcast.sources.inputs import Inputs
 
 
@@ -17,7 +17,7 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str, period: int = WE
     """Predict every row by its series' sales a period before, a year before, and a period of rows before."""
     return (
         Inputs(spark, data_dir)
-        .sales.select(*ROW_KEY, "sales")
+        .series.select(*ROW_KEY, "sales")
         .transform(with_seasonal_naive, period)
         .transform(with_seasonal_naive, YEAR, name="prediction_yearly")
         .transform(with_seasonal_naive, period, by_rows=True, name="prediction_by_rows")
@@ -29,7 +29,7 @@ def forecast_metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five accuracy metrics of the weekly naive forecast: overall, per family and per store type."""
     inputs = Inputs(spark, data_dir)
     dimensions = {"all": F.lit("all"), "family": F.col("family"), "store_type": store_type_label()}
-    return accuracy.accuracy_by_group(with_stores(with_seasonal_naive(inputs.sales), inputs.stores), dimensions)
+    return accuracy.accuracy_by_group(with_stores(with_seasonal_naive(inputs.series), inputs.stores), dimensions)
 
 
 def residual_bias_by_series(spark: SparkSession, data_dir: str, days: int = MODEL_HOLDOUT_DAYS) -> DataFrame:
@@ -38,6 +38,11 @@ def residual_bias_by_series(spark: SparkSession, data_dir: str, days: int = MODE
     return accuracy.residual_bias(recent_naive_forecasts(sales, days, latest_date(sales)))
 
 
+def residuals_by_forecast_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly naive forecast's residuals by the size of the forecast."""
+    return accuracy.residuals_by_level(with_seasonal_naive(Inputs(spark, data_dir).series))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, days: int = MODEL_HOLDOUT_DAYS) -> DataFrame:
     """Rank three rule-based forecasts on the latest days, and flag the biased ones."""
     sales = Inputs(spark, data_dir).sales
@@ -46,7 +51,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str, days: int = MODEL_HOLD
         "naive_365d": days_back("sales", YEAR),
         "mean_28": trailing_mean("sales", 28),
     }
-    holdout = sales.withColumns(rules).where(within_last(days, latest_date(sales)))
+    start = F.date_sub(latest_date(sales), days - 1)
+    a_year_before = F.col("date").between(F.date_sub(start, YEAR), F.date_sub(start, YEAR - days))
+    holdout = with_lead_in(sales, start, 28, also=a_year_before).withColumns(rules).where(F.col("date") >= start)
     scored = holdout.unpivot("sales", list(rules), "model", "prediction").fillna({"prediction": 0.0})
     return accuracy.leaderboard(scored)
 
@@ -63,11 +70,11 @@ def top_series_fit(spark: SparkSession, data_dir: str, count: int = 5, days: int
 def forecast_error_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each family's forecast errors, charging overstock and lost sales at different unit costs."""
     inputs = Inputs(spark, data_dir)
-    return inventory.error_costs(with_seasonal_naive(inputs.sales), inputs.margins)
+    return inventory.error_costs(with_seasonal_naive(inputs.series), inputs.margins)
 
 
 def stock_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that maximizes expected profit for each store, family and future day."""
     inputs = Inputs(spark, data_dir)
     forecasts = repeat_last_week(inputs.sales, inputs.future_days)
-    return inventory.stock_quantities(forecasts, with_seasonal_naive(inputs.sales), inputs.margins)
+    return inventory.stock_quantities(forecasts, with_seasonal_naive(inputs.series), inputs.margins)

@@ -29,6 +29,13 @@ SELECT store_nbr, family, count(*) AS n, avg(sales) AS mean_actual, avg(sales -
 FROM {SCORED} WHERE date > {LATEST} - 30 GROUP BY store_nbr, family
 """
 
+RESIDUALS_BY_FORECAST_LEVEL = f"""
+SELECT floor(log2(greatest(2 * prediction, 1)))::INT AS level, count(*) AS n, avg(prediction) AS mean_prediction,
+       avg(sales - prediction) AS mean_residual, stddev_samp(sales - prediction) AS std_residual,
+       avg((sales > prediction)::INT) AS under_forecast_share
+FROM {SCORED} GROUP BY level
+"""
+
 MODEL_LEADERBOARD = f"""
 WITH holdout AS (
     SELECT b.sales, coalesce(prediction, 0) AS naive_7d, coalesce(prediction_yearly, 0) AS naive_365d,

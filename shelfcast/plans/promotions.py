@@ -9,7 +9,7 @@ from shelfcast.sources.tables import materialize
 
 def promo_lift(spark: SparkSession, data_dir: str, baseline_rows: int = promotions.BASELINE_ROWS) -> DataFrame:
     """How far above its trailing four-week baseline each promoted family sold on each day."""
-    return promotions.promo_lift(Inputs(spark, data_dir).sales, baseline_rows)
+    return promotions.promo_lift(Inputs(spark, data_dir).series, baseline_rows)
 
 
 def lift_by_promo_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def lift_by_promo_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift of each whole promotion run, and the dip in the week after it."""
-    return promotions.promo_episodes(Inputs(spark, data_dir).sales)
+    return promotions.promo_episodes(Inputs(spark, data_dir).series)
 
 
 def promo_residual_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
@@ -67,4 +67,4 @@ def net_promo_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promotions.with_baseline(Inputs(spark, data_dir).sales.drop("id"))
+    return promotions.with_baseline(Inputs(spark, data_dir).series.drop("id"))

@@ -1,17 +1,13 @@
-"""Queries about the state of the sales data: coverage, gaps, spikes, zeros, types and splits."""
+"""Queries about the state of the sales data: coverage, gaps, spikes, zeros and splits."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.keys import ROW_KEY
 from shelfcast.operators import series
-from shelfcast.operators.narrowing import narrow_types, numeric_columns, value_bounds
-from shelfcast.operators.panel import panel_of
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, MODEL_HOLDOUT_DAYS, Timeline
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.tables import materialize, small_table
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +17,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run of missing days inside a series, where lags by rows stop matching the calendar."""
-    return series.series_gaps(Inputs(spark, data_dir).sales)
+    return series.series_gaps(Inputs(spark, data_dir).series)
 
 
 def first_series_extract(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -32,12 +28,12 @@ def first_series_extract(spark: SparkSession, data_dir: str, count: int = 3) ->
 
 def flag_sales_outliers(spark: SparkSession, data_dir: str, multiplier: float = 3.0) -> DataFrame:
     """Flag extreme spikes within each series without removing any row."""
-    return series.flag_outliers(Inputs(spark, data_dir).sales.select(*ROW_KEY, "sales"), multiplier=multiplier)
+    return series.flag_outliers(Inputs(spark, data_dir).series.select(*ROW_KEY, "sales"), multiplier=multiplier)
 
 
 def zero_sales_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag known disruptions and classify each zero as structural, event-driven or intermittent."""
-    return series.classify_zeros(Inputs(spark, data_dir).sales.select(*ROW_KEY, "sales"))
+    return series.classify_zeros(Inputs(spark, data_dir).series.select(*ROW_KEY, "sales"))
 
 
 def zero_share_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +53,3 @@ def temporal_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
         timeline.holdout(MODEL_HOLDOUT_DAYS).label.alias("split_30"),
         timeline.holdout(BASELINE_HOLDOUT_DAYS, earlier_end).label.alias("split_earlier"),
     )
-
-
-def narrow_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the panel's numeric columns, and show each one's range, new type and remaining values."""
-    panel = panel_of(Inputs(spark, data_dir))
-    numbers = materialize(panel.select(*numeric_columns(panel)), "panel")
-    bounds = value_bounds(numbers, numbers.columns)
-    narrowed = narrow_types(numbers, bounds=bounds)
-    counts = narrowed.agg(*map(F.count, narrowed.columns)).first()
-    report = [
-        (name, *(None if bound is None else float(bound) for bound in bounds[name]), kind, count)
-        for (name, kind), count in zip(narrowed.dtypes, counts)
-    ]
-    ddl = "column_name string, min_value double, max_value double, narrow_type string, n_values bigint"
-    return small_table(spark, report, ddl)

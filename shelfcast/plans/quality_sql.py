@@ -1,6 +1,6 @@
 """What the data quality queries return, in DuckDB SQL."""
 
-from shelfcast.plans.shared_sql import LATEST, PANEL_NUMBERS, SALES, SERIES_ORDER, with_outliers
+from shelfcast.plans.shared_sql import LATEST, SALES, SERIES_ORDER, with_outliers
 
 SERIES_COVERAGE = f"""
 SELECT store_nbr, family, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
@@ -45,13 +45,3 @@ SELECT store_nbr, family, date, sales, if(age < 15, 'test', 'train') AS split_15
        if(age < 30, 'test', 'train') AS split_30, if(age < 15, NULL, split_30) AS split_earlier
 FROM (SELECT *, {LATEST} - date AS age FROM {SALES})
 """
-
-NARROW_COLUMN_TYPES = f"""
-SELECT column_name, min(value) AS min_value, max(value) AS max_value,
-       CASE WHEN column_name IN ('sales', 'dcoilwtico') THEN 'float'
-            WHEN min_value < -2147483648 OR max_value > 2147483647 THEN 'bigint'
-            WHEN min_value < -32768 OR max_value > 32767 THEN 'int'
-            ELSE 'smallint' END AS narrow_type,
-       count(value) AS n_values
-FROM {PANEL_NUMBERS} GROUP BY column_name
-"""

@@ -95,7 +95,9 @@ KEPT_FEATURES = f"(FROM {FEATURES} WHERE sales_lag_14d IS NOT NULL)"
 def with_codes(rows: str) -> str:
     """The rows with ``family_code``, ``city_code`` and ``state_code`` by first appearance."""
     names = ("family", "city", "state")
-    firsts = ", ".join(f"min(if({name} IS NULL, NULL, place)) OVER (PARTITION BY {name}) AS {name}_at" for name in names)
+    firsts = ", ".join(
+        f"min(if({name} IS NULL, NULL, place)) OVER (PARTITION BY {name}) AS {name}_at" for name in names
+    )
     codes = ", ".join(
         f"if({name} IS NULL, -1, dense_rank() OVER (ORDER BY {name}_at NULLS LAST) - 1)::INT AS {name}_code"
         for name in names

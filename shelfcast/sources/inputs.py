@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.keys import ROW_KEY, STORE_DAY
+from shelfcast.functions.copies import drop_copies
+from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.schemas import CORE_TABLES, SCHEMAS, SchemaError, check_schema
@@ -30,8 +32,8 @@ CSV_DIALECT = {
 class Inputs:
     """Lazy access to the tables ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    Sources resend rows, so the properties return every row once. Copies collapse in the tasks that read
-    them, before any shuffle, so even a row that was sent millions of times makes no hot partition.
+    Sources resend rows, so the properties return every row once. Even a row that was sent millions of times
+    makes no hot partition: such copies collapse in the tasks that read them, before any shuffle.
     """
 
     spark: SparkSession
@@ -53,8 +55,14 @@ class Inputs:
 
     @property
     def sales(self) -> DataFrame:
+        """The sales for aggregates and for filters, which reach the scan."""
         return self.as_stored("daily_sales").dropDuplicates(ROW_KEY)
 
+    @cached_property
+    def series(self) -> DataFrame:
+        """The same sales for windows over whole series, which then need no further shuffle or sort."""
+        return drop_copies(self.as_stored("daily_sales"), SERIES)
+
     @property
     def future_days(self) -> DataFrame:
         return self.as_stored("future_days").dropDuplicates(ROW_KEY)

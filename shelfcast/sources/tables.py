@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 MANIFEST = "_manifest.json"
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which also becomes the context's checkpoint folder.
 
     Only a local session may leave that setting out, and then gets a temporary folder.
     """
@@ -30,14 +30,25 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-        shared = context.getCheckpointDir()
-    return files.child(shared, f"shelfcast-{context.applicationId}", f"{name}-{uuid.uuid4().hex}")
+        shared = tempfile.mkdtemp(prefix="shelfcast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return shared
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared folder. All those of one application have the same parent."""
+    application = f"shelfcast-{spark.sparkContext.applicationId}"
+    return files.child(shared_folder(spark), application, f"{name}-{uuid.uuid4().hex}")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the zstd Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    """Store ``rows`` as the zstd Parquet table at ``path`` and return that table.
+
+    Only text gets dictionaries. Plain numbers compress as well, and are faster to write and to read.
+    """
+    dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
+    rows.write.mode("overwrite").options(compression="zstd", **dictionaries).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,6 +61,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, name))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` without their lineage, for iterative fits whose every job would otherwise carry the whole plan."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def write_forecast_csv(forecasts: DataFrame, path: str) -> None:
     """Write forecasts in their hand-over format: CSV with the columns ``id`` and ``sales``."""
     forecasts.select("id", F.col("prediction").alias("sales")).write.mode("overwrite").csv(path, header=True)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.functions.arithmetic import total
-from shelfcast.functions.windows import days_back
+from shelfcast.functions.windows import WEEK, days_back
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.accuracy import RMSLE_TARGET
 from shelfcast.operators.inventory import stockout_alerts
-from shelfcast.operators.naive import WEEK, with_seasonal_naive
+from shelfcast.operators.naive import with_seasonal_naive
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.promotions import is_promoted, promo_lift
 from shelfcast.sources import files
