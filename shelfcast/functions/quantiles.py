@@ -30,7 +30,7 @@ def describe_groups(
     quantiles: Mapping[str, float] = QUARTILES,
     max_band_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Per group with non-null values: ``n``, ``mean``, sample ``std``, ``min``, quantiles and ``max``.
+    """Per group with non-null values: ``n``, ``mean``, ``min``, quantiles and ``max``.
 
     Quantile p interpolates linearly between the sorted values around position ``(n - 1) * p``.
     ``max_band_rows`` is the most rows that one task may have to sort; it never affects the result.
@@ -52,8 +52,8 @@ def describe_groups(
     ranked_values = _wanted(_split(bands, values, by, x), by, levels)
 
     found = ranked_values.groupBy(*by).agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
-    moments = coarse_bands.select(*by, "n", "mean", "std", "min", "max").dropDuplicates(list(by))
-    return join_null_safe(moments, found, by).select(*by, "n", "mean", "std", "min", *quantiles, "max")
+    totals = coarse_bands.select(*by, "n", "mean", "min", "max").dropDuplicates(list(by))
+    return join_null_safe(totals, found, by).select(*by, "n", "mean", "min", *quantiles, "max")
 
 
 def _cell_extent() -> list[Column]:
@@ -61,14 +61,9 @@ def _cell_extent() -> list[Column]:
 
 
 def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cells on a logarithmic scale, of which a group has a bounded number, with their group's moments."""
-    cells = values.groupBy(*by, "_coarse").agg(
-        *_cell_extent(), F.sum("_value").alias("_sum"), F.var_pop("_value").alias("_variance")
-    )
+    """Cells on a logarithmic scale, of which a group has a bounded number, with their group's totals."""
+    cells = values.groupBy(*by, "_coarse").agg(*_cell_extent(), F.sum("_value").alias("_sum"))
     group = Window.partitionBy(*by)
-    offset = F.col("_sum") / F.col("_size") - F.col("mean")
-    squares = F.sum(F.col("_size") * (F.col("_variance") + offset * offset)).over(group)
-    spread = F.when(F.col("min") < F.col("max"), squares).otherwise(0.0)
     return cells.withColumns(
         {
             "n": F.sum("_size").over(group),
@@ -77,7 +72,7 @@ def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
             "max": F.max("_high").over(group),
             "_below": F.lit(0).cast("long"),
         }
-    ).withColumn("std", F.sqrt(F.try_divide(spread, F.col("n") - 1)))
+    )
 
 
 def _split(bands: DataFrame, values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:

@@ -5,7 +5,7 @@ in one pass, after which any number of full-batch steps, or an exact solution, n
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -110,17 +110,16 @@ class GradientDescent:
 class Ridge:
     """Ridge regression of ``label`` on named SQL ``terms``, solved exactly after one pass.
 
-    Terms may use the columns that ``helpers`` define. ``penalty`` applies to the standardized terms and
-    doesn't depend on the number of rows.
+    A term may use those before it. ``penalty`` applies to the standardized terms and doesn't depend on the
+    number of rows.
     """
 
     terms: Mapping[str, str]
-    helpers: Mapping[str, str] = field(default_factory=dict)
     penalty: float = 1e-4
 
     def fit(self, train: DataFrame) -> PipelineModel:
         """Learn ``label``; fails if there are no rows."""
-        expansion, names = adding(**self.helpers, **self.terms), list(self.terms)
+        expansion, names = adding(**self.terms), list(self.terms)
         moments = Moments.of(expansion.transform(train), [*names, "label"])
         scale = moments.scale[:-1]
         correlations = moments.covariance[:-1, :-1] / np.outer(scale, scale)

@@ -52,7 +52,7 @@ def filled_traffic(sales: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def with_traffic(rows: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add the store's filled ``transactions``, unless the rows have them."""
-    return rows if "transactions" in rows.columns else rows.join(filled_traffic(rows, traffic), STORE_DAY, "left")
+    return rows if "transactions" in rows.columns else _with_counts(rows, filled_traffic(rows, traffic))
 
 
 def build_panel(
@@ -69,8 +69,7 @@ def build_panel(
 def sales_with_traffic(inputs: Inputs) -> DataFrame:
     """An input folder's sales with their traffic. One shuffle by store-day drops the copies and serves the join."""
     sales = drop_copies(inputs.as_stored("daily_sales"), STORE_DAY)
-    counted = sales.join(filled_traffic(inputs.sales, inputs.traffic), STORE_DAY, "left")
-    return counted.select(*sales.columns, "transactions")
+    return _with_counts(sales, filled_traffic(inputs.sales, inputs.traffic))
 
 
 def panel_of(inputs: Inputs) -> DataFrame:
@@ -81,3 +80,7 @@ def panel_of(inputs: Inputs) -> DataFrame:
 def in_panel_order(rows: DataFrame) -> DataFrame:
     """Order by store, family (if there is one) and date. Only output needs this; no operator does."""
     return rows.orderBy(*[name for name in ROW_KEY if name in rows.columns])
+
+
+def _with_counts(rows: DataFrame, filled: DataFrame) -> DataFrame:
+    return rows.join(filled, STORE_DAY, "left").select(*rows.columns, "transactions")

@@ -20,8 +20,8 @@ _BOX = """
 """
 
 PANEL_DESCRIPTION = f"""
-SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, {_BOX}
-FROM {PANEL_NUMBERS} GROUP BY column_name
+SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value - lowest) AS std, {_BOX}
+FROM (SELECT *, min(value) OVER (PARTITION BY column_name) AS lowest FROM {PANEL_NUMBERS}) GROUP BY column_name
 """
 
 _PAIR_STATISTICS = ", ".join(

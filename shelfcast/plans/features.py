@@ -18,9 +18,9 @@ from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, latest_date, withi
 from shelfcast.sources.inputs import Inputs
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_matrix(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
     """The complete numeric rows and log target that all models train on."""
-    return TrainingData.prepare(Inputs(spark, data_dir)).matrix
+    return TrainingData.prepare(Inputs(spark, data_dir), feature_dir).matrix
 
 
 def oil_features_all_days(spark: SparkSession, data_dir: str) -> DataFrame:

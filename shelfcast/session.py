@@ -20,12 +20,19 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+# A local master's one JVM also runs the tasks, so it needs a larger heap and a collector made for throughput.
+LOCAL_JVM = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+}
+
 MAX_CONCURRENT_ACTIONS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**TUNING, **(settings or {})})
+    jvm = LOCAL_JVM if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("shelfcast").config(map={**TUNING, **jvm, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

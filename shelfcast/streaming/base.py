@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.keys import ROW_KEY, SERIES
+from shelfcast.keys import ROW_KEY
 from shelfcast.operators.promotions import BASELINE_ROWS
 from shelfcast.sources import files
 from shelfcast.sources.incremental import KeyedTable
@@ -119,12 +119,8 @@ class RevisingJob(UpsertJob):
         if self.table.version < 0 or fresh.isEmpty():
             self.table.upsert(self.compute(fresh), version=batch_id)
             return
-        history, anchors = self.ledger.context(fresh, BASELINE_ROWS, self.settled())
-
-        def after_anchor(rows: DataFrame) -> DataFrame:
-            is_open = F.isnull("anchor") | (F.col(self.date_column) > F.col("anchor"))
-            return rows.join(anchors, SERIES).where(is_open).drop("anchor")
-
-        revised = materialize(after_anchor(self.compute(history)), "revised")
-        withdrawn = after_anchor(self.table.read()).join(revised, list(self.key), "left_anti")
+        reach = self.ledger.reach(fresh, BASELINE_ROWS, self.settled())
+        recomputed = self.compute(reach.history(self.ledger.rows()))
+        revised = materialize(reach.revisable(recomputed, self.date_column), "revised")
+        withdrawn = reach.revisable(self.table.read(), self.date_column).join(revised, list(self.key), "left_anti")
         self.table.upsert(revised, withdrawn, batch_id)

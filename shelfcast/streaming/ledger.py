@@ -6,11 +6,13 @@ of a stream is a Parquet table instead, of which a batch reads only the dates th
 
 import datetime as dt
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.joins import union_all
+from shelfcast.functions.windows import series_order
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.sources.incremental import VersionedParts
 from shelfcast.sources.tables import materialize
@@ -30,6 +32,37 @@ def on_dates(dates: Collection[dt.date | None], column: str = "date") -> Column:
     return listed | F.isnull(column) if None in dates else listed
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The series that a batch touches, each with an ``anchor``: a date up to which nothing has changed.
+
+    Anchors lie after ``cutoff``. A series without one has to be recomputed from its start.
+    """
+
+    anchors: DataFrame
+    cutoff: dt.date
+
+    def history(self, rows: DataFrame) -> DataFrame:
+        """The rows that it takes to recompute everything after the anchors."""
+        return self._with_anchor(rows, "date").drop("anchor")
+
+    def revisable(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose date ``column`` lies after their series' anchor."""
+        is_open = F.isnull("anchor") | (F.col(column) > F.col("anchor"))
+        return self._with_anchor(rows, column).where(is_open).drop("anchor")
+
+    @cached_property
+    def _unanchored(self) -> DataFrame | None:
+        series = self.anchors.where(F.isnull("anchor"))
+        return None if series.isEmpty() else materialize(series, "unanchored")
+
+    def _with_anchor(self, rows: DataFrame, column: str) -> DataFrame:
+        recent = rows.where(F.col(column) >= self.cutoff).join(self.anchors, SERIES)
+        if self._unanchored is None:
+            return recent
+        return recent.unionByName(rows.where(F.col(column) < self.cutoff).join(self._unanchored, SERIES))
+
+
 class Ledger:
     """Every row of a stream, once, filed under the batch that first delivered it."""
 
@@ -54,24 +87,16 @@ class Ledger:
             self.parts.write(self.unseen(batch), batch_id)
         return self.parts.read([batch_id]).drop("version")
 
-    def context(self, fresh: DataFrame, rows_before: int, settled: Column) -> tuple[DataFrame, DataFrame]:
-        """What it takes to recompute the series that ``fresh`` rows belong to: their history and anchors.
+    def reach(self, fresh: DataFrame, rows_before: int, settled: Column) -> Reach:
+        """How far back ``fresh`` rows reach, for results that look at up to ``rows_before`` earlier rows.
 
-        A series' ``anchor`` is its last ``settled`` row before its first fresh one; nothing up to that date
-        can have changed. The history holds all rows after the anchor and at least ``rows_before`` up to it.
-        Recent dates nearly always cover that, and older ones are read only for the series where they don't.
+        A series' anchor is its last ``settled`` row before its first fresh one. It only counts if the recent
+        dates hold ``rows_before`` rows up to it, as they nearly always do.
         """
         cutoff = min(dates_of(fresh)) - dt.timedelta(RECENT_DAYS)
         touched = fresh.groupBy(*SERIES).agg(F.min("date").alias("first_fresh"))
         recent = self.rows().where(F.col("date") >= cutoff).join(touched, SERIES)
-
-        anchor = F.max(F.when(settled & (F.col("date") < F.col("first_fresh")), F.col("date")))
-        series = recent.groupBy(*SERIES).agg(anchor.alias("anchor"), F.collect_list("date").alias("dates"))
-        covered = F.size(F.filter("dates", lambda day: day <= F.col("anchor"))) >= rows_before
-        anchors = materialize(series.select(*SERIES, F.when(covered, F.col("anchor")).alias("anchor")), "anchors")
-
-        history = [recent.drop("first_fresh")]
-        uncovered = anchors.where(F.isnull("anchor"))
-        if not uncovered.isEmpty():
-            history.append(self.rows().where(F.col("date") < cutoff).join(uncovered, SERIES, "left_semi"))
-        return union_all(history), anchors
+        numbered = recent.withColumn("position", F.row_number().over(series_order()))
+        may_anchor = settled & (F.col("date") < F.col("first_fresh")) & (F.col("position") >= rows_before)
+        anchors = numbered.groupBy(*SERIES).agg(F.max(F.when(may_anchor, F.col("date"))).alias("anchor"))
+        return Reach(materialize(anchors, "anchors"), cutoff)
