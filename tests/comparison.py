@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Fail unless the result equals that of the SQL."""
     assert_same_rows(result, run_sql(sql, data_dir))
 
