@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     available = commands()
     parser = _parser(available)
     options = parser.parse_args(arguments)
-    command, settings = available[options.command], dict(options.set)
+    command = available[options.command]
+    settings = dict(options.set)
     signature = inspect.signature(command)
     stores_its_own_output = "output_dir" in signature.parameters
     if stores_its_own_output and options.output_dir:

@@ -32,7 +32,8 @@ def t_two_sided(statistic: Column, degrees_of_freedom: Column) -> Column:
 
 def _f_tail(f: np.ndarray, df1: np.ndarray, df2: np.ndarray) -> np.ndarray:
     df2 = np.minimum(df2, _MAX_DEGREES_OF_FREEDOM)
-    x, rest = df2 / (df2 + df1 * f), df1 * f / (df2 + df1 * f)
+    x = df2 / (df2 + df1 * f)
+    rest = df1 * f / (df2 + df1 * f)
     a, b = df2 / 2, df1 / 2
     # The continued fraction converges fast below the mean; the other side follows by symmetry.
     direct = x < (a + 1) / (a + b + 2)

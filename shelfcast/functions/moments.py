@@ -70,7 +70,9 @@ class Moments:
         if not pairs:
             raise ValueError("Cannot fit on a table without rows")
         size = len(columns) + 1
-        counts, mean, covariance = np.zeros(size, dtype=np.int64), np.zeros(size), np.zeros((size, size))
+        counts = np.zeros(size, dtype=np.int64)
+        mean = np.zeros(size)
+        covariance = np.zeros((size, size))
         for pair in pairs:
             covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.co / pair.n
             if pair.a == pair.b:

@@ -31,9 +31,11 @@ def fit_baselines(
     matrix: DataFrame, timeline: Timeline, codes: CategoryCodes, model_dir: str, linear: GradientDescent
 ) -> DataFrame:
     """Save both baselines and the linear model's loss per step, and return their holdout metrics."""
-    spark, split = matrix.sparkSession, timeline.holdout(BASELINE_HOLDOUT_DAYS)
+    spark = matrix.sparkSession
+    split = timeline.holdout(BASELINE_HOLDOUT_DAYS)
     train = matrix.where(split.train.condition)
-    naive, descent = RowShiftNaive(), linear.descend(linear.measure(train))
+    naive = RowShiftNaive()
+    descent = linear.descend(linear.measure(train))
     models = {"seasonal_naive": naive.fit(train), "gd_linear": descent.model}
     run_concurrently(
         spark,
@@ -50,6 +52,7 @@ def gd_linear_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     """Save the baseline linear model with its scaler, and score the 15-day holdout with the reloaded copy."""
     data = TrainingData.prepare(Inputs(spark, data_dir), output_dir)
     train, holdout = data.holdout(BASELINE_HOLDOUT_DAYS)
-    linear, folder = GradientDescent(), files.child(output_dir or scratch_folder(spark, "baselines"), "gd_linear")
+    linear = GradientDescent()
+    folder = files.child(output_dir or scratch_folder(spark, "baselines"), "gd_linear")
     save_model(linear, linear.fit(train), data.codes, folder)
     return load_model(spark, folder).model.transform(holdout).select(*ROW_KEY, "sales", "score", "prediction")

@@ -24,7 +24,8 @@ def merge_sales_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     The first run seeds the table from ``daily_sales``; from then on only changed rows are written. Reports
     that don't say which row they are about are added to ``incomplete_reports``.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "merge")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "merge")
     reports = inputs.as_stored("sales_reports")
     _set_aside(reports.where(~has_complete_key()), files.child(output_dir, "incomplete_reports"))
     table = _open_or_seed(files.child(output_dir, "merged_sales"), uncorrected(inputs.sales))
@@ -34,7 +35,8 @@ def merge_sales_reports(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def refresh_changed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored sales lags and rolling statistics where corrections reach, and return those rows."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "refresh")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "refresh")
     table = sales_history_table(inputs, output_dir)
     return table.upsert(affected_features(table.read(), latest_reports(inputs.as_stored("sales_reports"))))
 

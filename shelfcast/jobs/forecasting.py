@@ -15,8 +15,9 @@ from shelfcast.keys import ROW_KEY
 from shelfcast.models.demand import LOG_LINEAR
 from shelfcast.models.horizon import LATEST_BLOCK, REQUESTED_BLOCK, block_features, forecast_block
 from shelfcast.models.matrix import TrainingData
-from shelfcast.models.stages import SEED, Forecaster
+from shelfcast.models.stages import Forecaster
 from shelfcast.operators.naive import repeat_last_week
+from shelfcast.operators.sampling import SEED
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
@@ -25,7 +26,8 @@ from shelfcast.sources.tables import scratch_folder, write_forecast_csv, write_t
 
 def naive_horizon_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast all requested days by repeating each series' last week, and write them as CSV."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "forecast")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "forecast")
     forecasts = repeat_last_week(inputs.sales, inputs.future_days)
     stored = write_table(forecasts, files.child(output_dir, "naive_forecasts"))
     write_forecast_csv(stored, files.child(output_dir, "naive_forecasts_csv"))
@@ -37,7 +39,8 @@ def forecast_future_days(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Saves the model, and writes the future forecasts as CSV.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "forecast")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "forecast")
     described = block_features(inputs.sales, inputs.future_days, inputs.stores, inputs.holidays)
     future, backtest = map_concurrently(spark, partial(forecast_block, described), [REQUESTED_BLOCK, LATEST_BLOCK])
     stages = {"future": future, "backtest": backtest}
@@ -64,7 +67,8 @@ def weekly_retrain_backtest(
     def replay(week: int) -> DataFrame:
         split = data.timeline.holdout(WEEK, ends[week])
         train, test = data.rows(split)
-        n_train, trained_through = F.lit(split.train.n_rows).cast("long"), F.lit(split.train.last)
+        n_train = F.lit(split.train.n_rows).cast("long")
+        trained_through = F.lit(split.train.last)
         scored = forecaster.fit(train).transform(test)
         labels = {"week": F.lit(week), "n_train": n_train, "trained_through": trained_through}
         return scored.withColumns(labels).select(*ROW_KEY, *labels, "sales", "prediction")

@@ -28,7 +28,8 @@ def convert_csv_to_parquet(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or scratch_folder(spark, "delivery")
 
     def convert(dataset: str) -> tuple:
-        parsed, table = _parse_dataset(Inputs(spark, data_dir), dataset), DELIVERY_TABLES[dataset]
+        parsed = _parse_dataset(Inputs(spark, data_dir), dataset)
+        table = DELIVERY_TABLES[dataset]
         if parsed is None:
             log.warning("No %s file in %s; skipped", dataset, data_dir)
             return dataset, "skipped", 0, 0, 0, 0, 0, 0
@@ -65,7 +66,8 @@ def profile_inputs(spark: SparkSession, data_dir: str, csv_dir: str | None = Non
 
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the six inputs' columns and types, then count repeats, nulls, returns, unmatched keys and holes."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "validation")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "validation")
     found = map_concurrently(spark, lambda table: spark.read.parquet(inputs.path(table)), CORE_TABLES)
     tables = dict(zip(CORE_TABLES, found))
     for table, rows in tables.items():
@@ -87,7 +89,8 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _parse_dataset(delivery: Inputs, dataset: str) -> DataFrame | None:
     """All parsed lines of a dataset, from its files or else from the archive; None if it has none."""
-    spark, schema = delivery.spark, SCHEMAS[DELIVERY_TABLES[dataset]]
+    spark = delivery.spark
+    schema = SCHEMAS[DELIVERY_TABLES[dataset]]
     found = files.matching(spark, files.child(delivery.folder, f"{dataset}{{,.csv,_*.csv}}"))
     if paths := [path for path in found if files.size_in_bytes(spark, path)]:
         return parse_files(spark, paths, schema)
@@ -99,8 +102,10 @@ def _parse_dataset(delivery: Inputs, dataset: str) -> DataFrame | None:
 
 def _store_records(parsed: DataFrame, table: str, output_dir: str) -> Row:
     """Write the typed rows and the rejected lines; count the files, both of those, coerced dates and bytes."""
-    spark, malformed = parsed.sparkSession, F.col("status") == "malformed"
-    accepted, rejected = is_record() & ~malformed, is_record() & malformed
+    spark = parsed.sparkSession
+    malformed = F.col("status") == "malformed"
+    accepted = is_record() & ~malformed
+    rejected = is_record() & malformed
     tally = parsed.agg(
         F.count_distinct("file_name"),
         F.count_if(accepted),

@@ -33,7 +33,8 @@ log = logging.getLogger(__name__)
 
 def build_sales_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merged panel in series order, check that no row was lost, and report its remaining nulls."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "panel")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "panel")
     panel, sales_rows = run_concurrently(
         spark,
         lambda: write_table(in_panel_order(panel_of(inputs)), files.child(output_dir, "panel")),
@@ -76,7 +77,8 @@ def cache_model_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
     ``first_hit`` and ``second_hit`` tell whether each of the two requests found the table ready.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "feature-cache")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "feature-cache")
     first = compact_features(inputs, output_dir)
     wanted = [*ROW_KEY, "city", "state", "sales", "sales_lag_14d", "rolling_mean_28d", "is_outlier"]
     second = compact_features(inputs, output_dir, wanted)
@@ -105,7 +107,8 @@ def narrow_column_types(
 
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales with codes in place of family, city and state; save and return the dictionaries."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "codes")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "codes")
     rows = with_stores(inputs.sales, inputs.stores)
     codes = CategoryCodes.fit(rows).save(files.child(output_dir, "category_codes"))
     write_table(codes.apply(rows), files.child(output_dir, "encoded_sales"))

@@ -59,7 +59,8 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     ``status.json`` says whether the job is running, completed or failed, and what it wrote.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "exploration")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "exploration")
     with _recording_status(spark, output_dir) as outputs:
         rows = write_table(flag_outliers(features_of(inputs)).drop("upper_fence"), files.child(output_dir, "features"))
         tables = {
@@ -105,7 +106,8 @@ def promotion_report(
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the dashboard's five tables and replace their contents, but only once all pass their checks."""
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "dashboard")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "dashboard")
     growth = dashboard.family_growth(inputs.sales)
 
     def advice() -> DataFrame:

@@ -28,8 +28,11 @@ def run_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     if stage not in STAGES:
         raise ValueError(f"Unknown stage '{stage}'; choose one of {', '.join(STAGES)}")
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "stages")
-    previous, origin, report = None, inputs.fingerprint(FEATURE_SOURCES), []
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "stages")
+    previous = None
+    origin = inputs.fingerprint(FEATURE_SOURCES)
+    report = []
     for position, (name, step) in enumerate(zip(STAGES, _steps(inputs, output_dir), strict=True), 1):
         table = get_or_build(spark, files.child(output_dir, name), partial(step, previous), origin)
         report.append((name, position, "reused" if table.reused else "built", table.rows.count()))
@@ -47,14 +50,15 @@ def _steps(inputs: Inputs, output_dir: str) -> list[Callable[[DataFrame], DataFr
         return panel_of(inputs)
 
     def features(stored_panel: DataFrame) -> DataFrame:
-        return build_features(stored_panel, holidays=inputs.holidays)
+        return build_features(stored_panel, holidays=inputs.holidays, hot_store_days=inputs.has_hot_store_day)
 
     def matrix(stored_features: DataFrame) -> DataFrame:
         kept = drop_warm_up(stored_features)
         return to_matrix(kept, CategoryCodes.fit(kept).save(codes_path))
 
     def baselines(stored_matrix: DataFrame) -> DataFrame:
-        codes, model_dir = CategoryCodes.load(inputs.spark, codes_path), files.child(output_dir, "models")
+        codes = CategoryCodes.load(inputs.spark, codes_path)
+        model_dir = files.child(output_dir, "models")
         return fit_baselines(stored_matrix, Timeline.of(stored_matrix), codes, model_dir, GradientDescent())
 
     return [panel, features, matrix, baselines]

@@ -82,13 +82,16 @@ class GradientDescent:
         """Take the steps on the result of ``measure``."""
         size = len(self.features)
         scaler = Standardizer.from_moments(moments.select(self.features))
-        mean, scale = moments.mean.copy(), np.ones(size + 1)
+        mean = moments.mean.copy()
+        scale = np.ones(size + 1)
         if self.standardize:
             mean[:size], scale[:size] = 0, moments.scale[:size]
         products = moments.covariance / np.outer(scale, scale)
         if not self.fit_intercept:
             products += np.outer(mean, mean)
-        gram, with_label, label_square = products[:size, :size], products[:size, size], products[size, size]
+        gram = products[:size, :size]
+        with_label = products[:size, size]
+        label_square = products[size, size]
 
         weights, losses = np.zeros(size), []
         for _ in range(self.steps):
@@ -119,7 +122,8 @@ class Ridge:
 
     def fit(self, train: DataFrame) -> PipelineModel:
         """Learn ``label``; fails if there are no rows."""
-        expansion, names = adding(**self.terms), list(self.terms)
+        expansion = adding(**self.terms)
+        names = list(self.terms)
         moments = Moments.of(expansion.transform(train), [*names, "label"])
         scale = moments.scale[:-1]
         correlations = moments.covariance[:-1, :-1] / np.outer(scale, scale)

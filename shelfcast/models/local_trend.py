@@ -69,7 +69,8 @@ def forecast_each_series(
 
 def _forecast_series(series: pa.Table) -> pa.Table:
     series = series.sort_by("day")
-    day, label = series["day"].to_numpy(), series["label"].to_numpy()
+    day = series["day"].to_numpy()
+    label = series["label"].to_numpy()
     known, ahead = ~np.isnan(label), day > 0
     parts = _regressors(series, day, day[known])
     design = np.column_stack(list(parts.values()))
@@ -82,7 +83,8 @@ def _forecast_series(series: pa.Table) -> pa.Table:
     effects["trend"] += level
     effects["carryover"] = _carryover(label[known] - level - design[known] @ weights, day[known], day[ahead])
 
-    score, margin = sum(effects.values()), noise * NormalDist().inv_cdf((1 + COVERAGE) / 2)
+    score = sum(effects.values())
+    margin = noise * NormalDist().inv_cdf((1 + COVERAGE) / 2)
     bounds = {"prediction": score, "lower": score - margin, "upper": score + margin}
     return pa.table(
         {name: series[name].filter(ahead) for name in (*ROW_KEY, "sales")}

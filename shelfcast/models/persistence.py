@@ -12,7 +12,9 @@ from shelfcast.operators.encoding import CategoryCodes
 from shelfcast.session import run_concurrently
 from shelfcast.sources import files
 
-MODEL, CODES, PARAMS = "model", "category_codes", "params.json"
+MODEL = "model"
+CODES = "category_codes"
+PARAMS = "params.json"
 
 
 class SavedModel(NamedTuple):

@@ -8,9 +8,10 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.skew import spread
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.matrix import FEATURES
-from shelfcast.models.stages import SEED
+from shelfcast.operators.sampling import SEED
 
 _STEP_TYPE = "array<struct<background: array<double>, revealed: int, upcoming: int>>"
 
@@ -30,14 +31,14 @@ def explain_any_model(
     contributions always sum to ``score - base_value``, and are exact for additive models.
 
     Spark expands each row into its walks' steps, scores them with ``model.transform`` and folds them back
-    in the same task; only one row per explained row is shuffled.
+    in the same task, so the steps are never shuffled.
     """
     background = rows.orderBy(*ROW_KEY).select(*features).take(background_rows)
     steps = F.from_json(F.lit(json.dumps(list(_walk_steps(background, seed)))), _STEP_TYPE)
 
     # A key column may also be a feature, so the explained row is tracked under other names.
     tracked = {f"explained_{name}": name for name in ROW_KEY}
-    blended = rows.select("*", F.inline(steps)).selectExpr(
+    blended = spread(rows, ROW_KEY).select("*", F.inline(steps)).selectExpr(
         *[f"{name} AS {alias}" for alias, name in tracked.items()],
         *[f"coalesce(background[{index}], `{name}`) AS `{name}`" for index, name in enumerate(features)],
         "revealed",

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.moments import Moments
 from shelfcast.sources.tables import checkpointed
 
-SEED = 42
-
 
 class Forecaster(Protocol):
     """A model's settings. Fitting gives a ``PipelineModel``, which can be saved and loaded like any other.

@@ -1,29 +1,23 @@
 """Families that take sales from each other: their detrended sales move apart while both are promoted."""
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import EPSILON, flag, or_zero
 from shelfcast.functions.distributions import t_two_sided
 from shelfcast.functions.graphs import both_directions, connected_components
-from shelfcast.functions.joins import spread_groups, union_all
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
+from shelfcast.operators.family_correlations import residual_correlations
 from shelfcast.operators.promotions import is_promoted, with_baseline
 from shelfcast.sources.tables import materialize
 
 CORRELATION_THRESHOLD = -0.35
 CONFLICT_THRESHOLD = -0.7
 RIVALS = 3
-FAMILIES_PER_BLOCK = 256
-
-_PAIR_SCHEMA = "store_nbr long, family string, partner string, n long, r double"
 
 
 def promoted_residuals(based: DataFrame, promo_threshold: int = 0) -> DataFrame:
@@ -50,32 +44,6 @@ def residual_columns(residuals: DataFrame, families: Sequence[str] | None = None
     return wide.toDF(*[f"{name} ({n + 1})" if n else name for name, n in zip(wide.columns, repeats)])
 
 
-def residual_correlations(
-    residuals: DataFrame, below: float = math.inf, families_per_block: int = FAMILIES_PER_BLOCK
-) -> DataFrame:
-    """Pearson's ``r`` of two families of a store over the ``n`` dates they share, where it is ``below`` a limit.
-
-    Daily rows are never paired. Each series travels as one packed vector, a store's vectors are correlated as
-    a matrix, and only the pairs below the limit become rows. A store with a large assortment is cut into
-    blocks of about ``families_per_block`` families with a tile per two blocks, so no group grows with the store.
-    """
-    packed = residuals.groupBy(*SERIES).agg(
-        F.collect_list(F.struct(F.unix_date("date").alias("day"), "residual")).alias("cells")
-    )
-    vectors = materialize(packed.where(F.size("cells") >= 2), "residual-vectors")
-    blocks = vectors.groupBy("store_nbr").agg(F.ceil(F.count("*") / families_per_block).alias("blocks"))
-    tiles = (
-        vectors.join(blocks, "store_nbr")
-        .withColumn("block", F.pmod(F.xxhash64("family"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    )
-    by_tile = spread_groups(tiles, ["store_nbr", "left", "right"])
-    pairs = by_tile.applyInArrow(lambda tile: _correlate_tile(tile, below), _PAIR_SCHEMA)
-    ordered = [F.least("family", "partner").alias("family_i"), F.greatest("family", "partner").alias("family_j")]
-    return pairs.select("store_nbr", *ordered, "n", "r")
-
-
 def cannibal_pairs(
     based: DataFrame,
     promo_threshold: int = 0,
@@ -93,7 +61,8 @@ def cannibal_pairs(
 
 def with_significance(pairs: DataFrame) -> DataFrame:
     """Add each correlation's ``t_stat`` and two-sided ``p_value``, which need at least three days."""
-    freedom, unexplained = F.col("n") - 2, 1 - F.col("r") * F.col("r")
+    freedom = F.col("n") - 2
+    unexplained = 1 - F.col("r") * F.col("r")
     perfect = unexplained < EPSILON
     t_stat = F.when((freedom > 0) & ~perfect, F.col("r") * F.sqrt(F.try_divide(freedom, unexplained)))
     p_value = F.when((freedom > 0) & perfect, 0.0).otherwise(t_two_sided(t_stat, freedom))
@@ -131,7 +100,7 @@ def cannibal_groups(pairs: DataFrame) -> DataFrame:
 
 def strongest_rivals(sales: DataFrame, count: int = RIVALS) -> DataFrame:
     """For each series, the up to ``count`` families of its store with the lowest negative r, by ``rank``."""
-    correlations = residual_correlations(promoted_residuals(with_baseline(sales)), below=0)
+    correlations = residual_correlations(promoted_residuals(with_baseline(sales)), below=0, lowest=count)
     # Rounding lets equal correlations tie, so that names decide between them and not floating-point noise.
     negative = correlations.withColumn("r", F.round("r", 9)).where(F.col("r") < 0)
     rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy("r", "rival"))
@@ -164,38 +133,3 @@ def rival_features(sales: DataFrame, rivals: DataFrame, count: int = RIVALS) ->
     counted = gathered.where(F.col("exists")).join(rivals.groupBy(*SERIES).count(), SERIES, "left")
     n_rivals = or_zero("count").cast("int").alias("n_rivals")
     return counted.select(*ROW_KEY, n_rivals, "rival_sales_lag_7d", "rival_on_promotion")
-
-
-def _correlate_tile(tile: pa.Table, below: float) -> pa.Table:
-    """Correlate the families of a tile's left block with those of its right block."""
-    cells = tile["cells"].combine_chunks()
-    days, residuals = (field.to_numpy() for field in cells.flatten().flatten())
-    calendar, day_index = np.unique(days, return_inverse=True)
-    matrix = np.full((len(cells), len(calendar)), np.nan)
-    matrix[pc.list_parent_indices(cells).to_numpy(), day_index] = residuals
-
-    in_left, in_right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left", "right"))
-    within_block = tile["left"][0] == tile["right"][0]
-    found = [(np.empty(0, int),) * 3 + (np.empty(0),)]
-    for family in in_left:
-        partners = in_right[in_right > family] if within_block else in_right
-        own_days = np.flatnonzero(~np.isnan(matrix[family]))
-        defined, n, r = _correlate_with(matrix[family, own_days], matrix[np.ix_(partners, own_days)])
-        found.append((np.full(len(n), family), partners[defined], n, r))
-
-    family, partner, n, r = map(np.concatenate, zip(*found))
-    names = {"family": tile["family"].take(family), "partner": tile["family"].take(partner)}
-    return pa.table({"store_nbr": tile["store_nbr"].take(family), **names, "n": n, "r": r}).filter(r < below)
-
-
-def _correlate_with(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which rows of ``others`` (NaN where absent) have a defined r with ``own``, and their n and r."""
-    both = np.stack([np.where(np.isnan(others), np.nan, own), others])
-    spans = np.fmax.reduce(both, axis=2) - np.fmin.reduce(both, axis=2)
-    defined = (spans >= EPSILON).all(axis=0)
-    shared = ~np.isnan(others[defined])
-    n = shared.sum(axis=1)
-    both = np.where(shared, both[:, defined], 0.0)
-    x, y = np.where(shared, both - both.sum(axis=2, keepdims=True) / n[:, None], 0.0)
-    r = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    return defined, n, r.clip(-1, 1)

@@ -82,7 +82,8 @@ def family_growth(sales: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """Each current family's period sales, and its forecast in percent above the previous period's sales."""
     latest = latest_date(sales)
     current = within_last(days, latest)
-    forecast, previous = total(F.when(current, F.col("prediction"))), F.sum(F.when(~current, F.col("sales")))
+    forecast = total(F.when(current, F.col("prediction")))
+    previous = F.sum(F.when(~current, F.col("sales")))
     families = recent_naive_forecasts(sales, 2 * days, latest).groupBy("family")
     return (
         families.agg(
@@ -119,7 +120,8 @@ def recommendations(growth: DataFrame, pairs: DataFrame) -> DataFrame:
     by_rivalry = (
         rivalries(pairs).groupBy("family").agg(F.lit("Medium").alias("priority"), F.min("r").alias("evidence"))
     )
-    title, description = _worded(TITLES).alias("title"), _worded(DESCRIPTIONS).alias("description")
+    title = _worded(TITLES).alias("title")
+    description = _worded(DESCRIPTIONS).alias("description")
     return union_all([by_growth, by_rivalry]).select("family", "priority", title, description, "evidence")
 
 

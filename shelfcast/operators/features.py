@@ -6,11 +6,12 @@ rows. History features look strictly backward: none of them uses the sales of it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import flag
 from shelfcast.functions.joins import join_calendar
+from shelfcast.functions.skew import with_group_total
 from shelfcast.functions.windows import (
     days_back,
     full_trailing_mean,
@@ -115,15 +116,15 @@ def with_traffic_history(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transactions_lag_7d", rows_back("transactions", 7))
 
 
-def with_other_family_history(rows: DataFrame) -> DataFrame:
+def with_other_family_history(rows: DataFrame, hot_store_days: bool = False) -> DataFrame:
     """Add what the rest of the store sold 7 rows back in the series, a proxy for cannibalization."""
     if not {"sales", "onpromotion"} <= set(rows.columns):
         return rows
-    rest_of_store = F.sum("sales").over(Window.partitionBy(*STORE_DAY)) - F.col("sales")
     return (
-        rows.withColumn("other_family_sales", rest_of_store)
+        with_group_total(rows, STORE_DAY, "sales", hot_store_days)
+        .withColumn("other_family_sales", F.col("group_total") - F.col("sales"))
         .withColumn("other_family_sales_lag_7d", rows_back("other_family_sales", 7))
-        .drop("other_family_sales")
+        .drop("group_total", "other_family_sales")
     )
 
 
@@ -146,25 +147,34 @@ def build_features(
     traffic: DataFrame | None = None,
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    hot_store_days: bool = False,
 ) -> DataFrame:
-    """The feature table of sales or of a merged panel; a source supplies only what the rows lack."""
+    """The feature table of sales or of a merged panel; a source supplies only what the rows lack.
+
+    Set ``hot_store_days`` if one store's rows of one date may be too many for a task.
+    """
     counted = rows if traffic is None else with_traffic(rows, traffic)
-    return _with_features(counted, date_features(rows, oil, holidays), stores, lags, windows)
+    return _with_features(counted, date_features(rows, oil, holidays), stores, lags, windows, hot_store_days)
 
 
 def features_of(inputs: Inputs, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """The feature table of an input folder."""
     calendar = date_features(inputs.sales, inputs.oil, inputs.holidays)
-    return _with_features(sales_with_traffic(inputs), calendar, inputs.stores, lags, windows)
+    return _with_features(sales_with_traffic(inputs), calendar, inputs.stores, lags, windows, inputs.has_hot_store_day)
 
 
 def _with_features(
-    rows: DataFrame, calendar: DataFrame, stores: DataFrame | None, lags: Sequence[int], windows: Sequence[int]
+    rows: DataFrame,
+    calendar: DataFrame,
+    stores: DataFrame | None,
+    lags: Sequence[int],
+    windows: Sequence[int],
+    hot_store_days: bool,
 ) -> DataFrame:
     """Rows are shuffled by store-day and by series while they are narrow; dates and stores are attached after."""
     features = (
         rows.drop(*[name for name in calendar.columns if name != "date"])
-        .transform(with_other_family_history)
+        .transform(with_other_family_history, hot_store_days)
         .transform(with_traffic_history)
         .transform(with_promotion_history)
         .transform(with_sales_history, lags, windows)

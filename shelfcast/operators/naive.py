@@ -1,23 +1,28 @@
 """Seasonal naive forecasts: the floor that every learned model has to beat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import or_zero
-from shelfcast.functions.windows import WEEK, days_back, rows_back
+from shelfcast.functions.windows import WEEK, days_back
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.splits import latest_date, within_last
 
 
 def with_seasonal_naive(
-    sales: DataFrame, period: int = WEEK, by_rows: bool = False, name: str = "prediction"
+    sales: DataFrame, period: int = WEEK, rows_by: str | None = None, name: str = "prediction"
 ) -> DataFrame:
-    """Predict each row by its series' sales ``period`` days earlier, or that many rows with ``by_rows``."""
+    """Predict each row by its series' sales ``period`` days earlier.
+
+    With ``rows_by``, the period counts rows in the order of that column instead, and no date is needed.
+    """
     if "sales" not in sales.columns:
         raise ValueError("A seasonal naive forecast needs a 'sales' column")
     if period < 1:
         raise ValueError(f"A season must be at least 1 day long, not {period}")
-    return sales.withColumn(name, (rows_back if by_rows else days_back)("sales", period))
+    if rows_by is None:
+        return sales.withColumn(name, days_back("sales", period))
+    return sales.withColumn(name, F.lag("sales", period).over(Window.partitionBy(*SERIES).orderBy(rows_by)))
 
 
 def recent_naive_forecasts(sales: DataFrame, days: int, latest: Column) -> DataFrame:

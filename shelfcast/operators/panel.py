@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.casts import cast_text, is_unreadable
-from shelfcast.functions.copies import drop_copies
 from shelfcast.functions.windows import so_far
 from shelfcast.keys import ROW_KEY, STORE_DAY
 from shelfcast.operators.holidays import with_national_holiday
@@ -68,8 +67,7 @@ def build_panel(
 
 def sales_with_traffic(inputs: Inputs) -> DataFrame:
     """An input folder's sales with their traffic. One shuffle by store-day drops the copies and serves the join."""
-    sales = drop_copies(inputs.as_stored("daily_sales"), STORE_DAY)
-    return _with_counts(sales, filled_traffic(inputs.sales, inputs.traffic))
+    return _with_counts(inputs.store_days, filled_traffic(inputs.sales, inputs.traffic))
 
 
 def panel_of(inputs: Inputs) -> DataFrame:

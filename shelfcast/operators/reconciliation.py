@@ -86,7 +86,8 @@ def _step_towards_target(series: DataFrame, step: float) -> DataFrame:
 
 
 def _chebyshev_steps(lowest: float, highest: float, count: int) -> list[float]:
-    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
+    centre = (highest + lowest) / 2
+    radius = (highest - lowest) / 2
     return [1 / (centre + radius * math.cos(math.pi * (i + 0.5) / count)) for i in range(count)]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.keys import ROW_KEY
 
+# The default seed of everything random in the library.
 SEED = 42
 
 # The shortlist aims this much above the sample size, because the population is only estimated.

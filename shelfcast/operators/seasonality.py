@@ -40,7 +40,8 @@ def decompose(sales: DataFrame, period: int = 7) -> DataFrame:
 def autocorrelation(sales: DataFrame, max_lag: int = 28) -> DataFrame:
     """``acf`` and ``pacf`` by ``lag`` for each varying series with more than twice ``max_lag`` rows."""
     lags = range(1, max_lag + 1)
-    observed, deviation = or_zero("sales"), F.col("deviation")
+    observed = or_zero("sales")
+    deviation = F.col("deviation")
     centred = sales.select(*ROW_KEY, (observed - F.avg(observed).over(_whole_series())).alias("deviation"))
     products = centred.withColumns({f"product_{lag}": deviation * rows_back(deviation, lag) for lag in lags})
     series = products.groupBy(*SERIES).agg(
@@ -63,7 +64,8 @@ def _whole_series():
 
 def _with_trend(rows: DataFrame, period: int) -> DataFrame:
     reach, order = period // 2, series_order()
-    first, last = F.lag("observed", reach).over(order), F.lead("observed", reach).over(order)
+    first = F.lag("observed", reach).over(order)
+    last = F.lead("observed", reach).over(order)
     if period <= _LONGEST_SLIDING_PERIOD:
         span_total = F.sum("observed").over(order.rowsBetween(-reach, reach))
     else:

@@ -77,7 +77,8 @@ def flag_outliers(rows: DataFrame, by: Sequence[str] = SERIES, multiplier: float
         # Groups wider than a series have no size bound, so no single task may hold one.
         groups = describe_groups(rows, "sales", by).select(*by, F.array("q25", "q75").alias("quartiles"))
         rows = join_null_safe(rows, groups, by, "left")
-    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
+    lower = F.col("quartiles")[0]
+    upper = F.col("quartiles")[1]
     fence = upper + multiplier * (upper - lower)
     is_outlier = F.coalesce(F.col("sales") - fence > EPSILON, F.lit(False))
     return rows.withColumns({"upper_fence": fence, "is_outlier": is_outlier}).drop("quartiles")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.keys import SERIES
+from shelfcast.operators.panel import coerce_dates
 from shelfcast.sources.tables import materialize
 
 # The calendar days held out to judge the baseline models, and to judge the learned ones.
@@ -64,7 +65,7 @@ class Timeline:
         """The stretch before ``day``."""
         return self.between(dt.date.min, day - dt.timedelta(1))
 
-    def holdout(self, days: int = 15, end: dt.date | None = None) -> "Split":
+    def holdout(self, days: int, end: dt.date | None = None) -> "Split":
         """Hold out the ``days`` calendar days up to ``end``, by default the latest date; train before them."""
         if days < 1:
             raise ValueError(f"A holdout must be at least 1 day long, not {days}")
@@ -104,9 +105,10 @@ class Split(NamedTuple):
 
 
 def temporal_holdout(
-    rows: DataFrame, days: int = 15, end: dt.date | None = None, column: str = "date"
+    rows: DataFrame, days: int = BASELINE_HOLDOUT_DAYS, end: dt.date | None = None, column: str = "date"
 ) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the holdout rows. Fails if either would be empty."""
+    """The training rows and the holdout rows, by dates that may be text. Fails if either would be empty."""
+    rows = coerce_dates(rows, column)
     split = Timeline.of(rows, column).holdout(days, end)
     return rows.where(split.train.condition), rows.where(split.test.condition)
 

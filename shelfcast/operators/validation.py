@@ -10,7 +10,7 @@ from shelfcast.keys import STORE_DAY
 
 def table_checks(rows: DataFrame) -> DataFrame:
     """``(check_name, n)`` for a table's rows, repeated rows, and nulls in each column."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    copies = _with_copy_counts(rows)
     nulls = [total(F.when(F.isnull(name), F.col("copies"))).alias(f"null_{name}") for name in rows.columns]
     counts = copies.agg(total("copies").alias("rows"), total(F.col("copies") - 1).alias("repeated_rows"), *nulls)
     return _one_row_per_check(counts)
@@ -21,10 +21,11 @@ def sales_checks(sales: DataFrame, stores: DataFrame, oil: DataFrame, traffic: D
 
     The keys are matched once per store-day, and the store x family x day grid is counted, not built.
     """
+    # Reading the copy counts keeps this shuffle the same as that of ``table_checks``, so Spark runs it once.
     store_days = (
-        sales.distinct()
+        _with_copy_counts(sales)
         .groupBy(*STORE_DAY)
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("sales") < 0).alias("negative"))
+        .agg(F.count_if(F.col("copies") > 0).alias("rows"), F.count_if(F.col("sales") < 0).alias("negative"))
     )
     matched = (
         join_calendar(store_days, _keys_of(oil, ["date"], "oil"))
@@ -63,6 +64,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return names.join(profile, "column_name", "left").fillna(0)
 
 
+def _with_copy_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _keys_of(table: DataFrame, key: list[str], marker: str) -> DataFrame:
     return table.select(*key).distinct().withColumn(marker, F.lit(True))
 

@@ -20,7 +20,7 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str, period: int = WE
         .series.select(*ROW_KEY, "sales")
         .transform(with_seasonal_naive, period)
         .transform(with_seasonal_naive, YEAR, name="prediction_yearly")
-        .transform(with_seasonal_naive, period, by_rows=True, name="prediction_by_rows")
+        .transform(with_seasonal_naive, period, rows_by="date", name="prediction_by_rows")
         .fillna({"prediction_by_rows": 0.0})
     )
 

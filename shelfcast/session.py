@@ -12,6 +12,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sales compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so Spark should split the stage instead.

@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.copies import drop_copies
+from shelfcast.functions.skew import drop_copies, has_hot_group
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
+from shelfcast.sources.csv_lines import leaves_quote_open
 from shelfcast.sources.schemas import CORE_TABLES, SCHEMAS, SchemaError, check_schema
 
 log = logging.getLogger(__name__)
@@ -61,34 +62,52 @@ class Inputs:
     @cached_property
     def series(self) -> DataFrame:
         """The same sales for windows over whole series, which then need no further shuffle or sort."""
-        return drop_copies(self.as_stored("daily_sales"), SERIES)
+        delivered = self.as_stored("daily_sales")
+        return drop_copies(delivered, SERIES, hot=has_hot_group(delivered, SERIES))
+
+    @property
+    def store_days(self) -> DataFrame:
+        """The same sales for joins and windows by store and date."""
+        return drop_copies(self.as_stored("daily_sales"), STORE_DAY, hot=self.has_hot_store_day)
+
+    @cached_property
+    def has_hot_store_day(self) -> bool:
+        """Whether some store sent too many rows for one date to leave them to one task."""
+        return has_hot_group(self.as_stored("daily_sales"), STORE_DAY)
 
     @property
     def future_days(self) -> DataFrame:
+        """The days to forecast, with their planned promotions."""
         return self.as_stored("future_days").dropDuplicates(ROW_KEY)
 
     @property
     def traffic(self) -> DataFrame:
+        """Till transactions per store and date."""
         return self.as_stored("store_traffic").dropDuplicates(STORE_DAY)
 
     @property
     def stores(self) -> DataFrame:
+        """Each store's place, format and cluster."""
         return self.as_stored("stores")
 
     @property
     def oil(self) -> DataFrame:
+        """The oil price per date, with its gaps."""
         return self.as_stored("oil_prices")
 
     @property
     def holidays(self) -> DataFrame:
+        """Holidays and events. A date may have several, and the same one more than once."""
         return self.as_stored("holidays_events")
 
     @property
     def margins(self) -> DataFrame:
+        """Each family's prices, cost and salvage value per unit."""
         return self.as_stored("family_margins")
 
     @property
     def promo_candidates(self) -> DataFrame:
+        """The promotions proposed per store and week."""
         return self.as_stored("promo_candidates")
 
 
@@ -99,16 +118,15 @@ class LoadedInput(NamedTuple):
     source: str
 
 
-def read_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read well-formed CSV with a table's declared schema, failing on a record that doesn't fit it.
 
-    A file whose quoted text may hold ``line_breaks`` cannot be split between tasks, so large tables should
-    come as many files or turn that off. Dirty deliveries go through ``sources.csv_lines`` instead.
+    Large files are split between tasks, unless a first scan finds quoted text that continues on another line.
+    Dirty deliveries go through ``sources.csv_lines`` instead.
     """
-    schema = SCHEMAS[table]
-    has_text = any(field.dataType.typeName() == "string" for field in schema)
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=line_breaks and has_text, enforceSchema=False, mode="FAILFAST")
+    has_line_breaks = not spark.read.text(path).where(leaves_quote_open("value")).isEmpty()
+    reader = spark.read.schema(SCHEMAS[table]).options(**CSV_DIALECT)
+    return reader.csv(path, multiLine=has_line_breaks, enforceSchema=False, mode="FAILFAST")
 
 
 def load_input(spark: SparkSession, table: str, parquet_dir: str, csv_dir: str) -> LoadedInput:

@@ -13,8 +13,13 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
-STRING, BOOLEAN, DATE, TIMESTAMP = StringType(), BooleanType(), DateType(), TimestampNTZType()
+BIGINT = LongType()
+INT = IntegerType()
+DOUBLE = DoubleType()
+STRING = StringType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+TIMESTAMP = TimestampNTZType()
 
 
 class SchemaError(ValueError):

@@ -32,7 +32,8 @@ class EnrichedSales(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in self._panel.parts.versions():
-            fresh, inputs = self._panel.unseen(batch), self._inputs
+            fresh = self._panel.unseen(batch)
+            inputs = self._inputs
             self._panel.parts.write(build_panel(fresh, inputs.stores, inputs.oil, inputs.holidays), batch_id)
 
     def result(self) -> DataFrame:

@@ -32,7 +32,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(f.name, "ascending") for f in actual.schema if not (pa.types.is_floating(f.type) or f.type.num_fields)]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    actual = actual.sort_by(order)
+    expected = expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 

@@ -34,7 +34,8 @@ def test_autocorrelation_solves_the_yule_walker_equations(spark, data_dir):
 @pytest.mark.parametrize("period", [4, 5, 40, 41])
 def test_decomposition_recovers_a_planted_trend_and_pattern(spark, period):
     pattern = np.random.default_rng(period).normal(size=period)
-    trend, seasonal = 0.5 * np.arange(3 * period), np.tile(pattern - pattern.mean(), 3)
+    trend = 0.5 * np.arange(3 * period)
+    seasonal = np.tile(pattern - pattern.mean(), 3)
     too_short = series_rows(range(2 * period - 1), family="SHORT")
     sales = sales_table(spark, series_rows((trend + seasonal).tolist()), too_short)
     found = decompose(sales, period).orderBy("date").toPandas()
@@ -45,7 +46,8 @@ def test_decomposition_recovers_a_planted_trend_and_pattern(spark, period):
 
 def test_density_is_close_to_the_sum_over_all_values(spark, data_dir):
     values = read_input(data_dir).sales.dropna().to_numpy()
-    bandwidth, x = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    x = np.linspace(values.min(), values.max(), 200)
     exact = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
     found = exploration.sales_density(spark, data_dir).orderBy("point").toPandas()
     np.testing.assert_allclose(found.x, x)
@@ -70,7 +72,9 @@ def test_anova_matches_its_definition(spark, data_dir):
     rows = run_sql(LOCALE_HOLIDAY_FLAGS, data_dir).to_pandas().merge(read_input(data_dir)).dropna(subset="sales")
     names = ["national", "regional", "local"]
     groups = rows.sales.groupby(np.select([rows[f"is_{name}_holiday"] == 1 for name in names], names, "none"))
-    means, between, within = groups.transform("mean"), groups.ngroups - 1, len(rows) - groups.ngroups
+    means = groups.transform("mean")
+    between = groups.ngroups - 1
+    within = len(rows) - groups.ngroups
     f_stat = (((means - rows.sales.mean()) ** 2).sum() / between) / (((rows.sales - means) ** 2).sum() / within)
     simulated = (np.random.default_rng(0).f(between, within, 1_000_000) > f_stat).mean()
 
@@ -98,7 +102,8 @@ def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, medium
 
 
 def test_a_sample_is_uniform_and_holds_unchanged_rows(spark, medium_dir):
-    population, sample = read_input(medium_dir), exploration.sample_sales_rows(spark, medium_dir).toPandas()
+    population = read_input(medium_dir)
+    sample = exploration.sample_sales_rows(spark, medium_dir).toPandas()
     assert len(sample) == sample.id.nunique() == len(sample.merge(population)) == 50_000
     for rows in (population, sample):
         rows["month"] = pd.to_datetime(rows.date).dt.to_period("M")

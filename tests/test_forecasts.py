@@ -42,7 +42,8 @@ def rmsle_of_last_week(data_dir: str, backtest: pd.DataFrame) -> float:
 
 def test_two_stages_beat_the_naive_forecast_and_the_base_rate(spark, small_dir, feature_dir):
     rows = beside_matrix(modelling.two_stage_forecast(spark, small_dir, feature_dir(small_dir)), small_dir)
-    sold, base_rate = rows.sales > 0, (matrix_of(small_dir).query("age >= 30").sales > 0).mean()
+    sold = rows.sales > 0
+    base_rate = (matrix_of(small_dir).query("age >= 30").sales > 0).mean()
     assert rows.p_sale.between(0, 1).all() and (rows.size_if_sold >= 0).all()
     np.testing.assert_allclose(rows.prediction, rows.p_sale * rows.size_if_sold)
     assert rmsle(rows.sales, rows.prediction) < rmsle(rows.sales, rows.sales_lag_7d)
@@ -89,7 +90,8 @@ def test_the_overfitting_check_scores_both_sides_of_the_split(spark, small_dir,
 
 def test_every_requested_day_is_forecast_and_the_backtest_beats_last_week(spark, medium_dir, tmp_path):
     rows = forecast_future_days(spark, medium_dir, str(tmp_path)).toPandas()
-    future, backtest = rows.query("stage == 'future'"), rows.query("stage == 'backtest'")
+    future = rows.query("stage == 'future'")
+    backtest = rows.query("stage == 'backtest'")
     sales = read_input(medium_dir)
     assert sorted(future.id) == sorted(read_input(medium_dir, "future_days").id) and future.sales.isna().all()
     assert sorted(backtest.id) == sorted(sales.id[sales.date > sales.date.max() - dt.timedelta(16)])

@@ -102,7 +102,8 @@ def test_an_archived_delivery_is_counted_like_pythons_reader_does(spark, medium_
 
 
 def test_a_folder_of_files_is_converted_and_a_rerun_replaces_it(spark, tmp_path):
-    delivery, output = tmp_path / "delivery", tmp_path / "output"
+    delivery = tmp_path / "delivery"
+    output = tmp_path / "output"
     delivery.mkdir()
     (delivery / "oil_1.csv").write_text("date,dcoilwtico\n2017-01-01,50\n\n2017-01-02,high\n")
     (delivery / "oil_2.csv").write_text("date,dcoilwtico\nyesterday,51\n2017-01-01,50\n")

@@ -56,7 +56,8 @@ def test_encoded_rows_decode_to_the_original_text(spark, odd_dir, tmp_path):
 
 def test_standardized_training_rows_average_zero(spark, odd_dir, tmp_path):
     preparation.standardize_features(spark, odd_dir, str(tmp_path))
-    scaler, stored = Standardizer.load(str(tmp_path / "scaler")), pd.read_parquet(tmp_path / "standardized")
+    scaler = Standardizer.load(str(tmp_path / "scaler"))
+    stored = pd.read_parquet(tmp_path / "standardized")
     train = stored[stored.split == "train"][scaler.outputs]
     assert set(stored.split) == {"train", "test"} and set(train.std(ddof=0).round(9)) == {0, 1}
     np.testing.assert_allclose(train.mean(), 0, atol=1e-9)
@@ -75,7 +76,8 @@ def test_baseline_training_saves_its_models_and_reuses_stored_features(spark, od
 
 
 def test_stages_resume_after_a_stop_and_rebuild_after_new_inputs(spark, odd_dir, tmp_path):
-    inputs, output = shutil.copytree(odd_dir, tmp_path / "inputs"), tmp_path / "output"
+    inputs = shutil.copytree(odd_dir, tmp_path / "inputs")
+    output = tmp_path / "output"
 
     def statuses(stage: str) -> list[str]:
         return [row.status for row in run_stages(spark, str(inputs), str(output), stage).collect()]

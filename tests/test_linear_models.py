@@ -24,7 +24,8 @@ def planted():
 
 @pytest.mark.parametrize(("l1", "l2"), [(0, 0), (5, 0), (0, 5), (5, 5)])
 def test_descent_on_moments_equals_descent_on_rows(spark, planted, l1, l2):
-    x, y = planted[["a", "b", "c"]].to_numpy(), planted.label.to_numpy()
+    x = planted[["a", "b", "c"]].to_numpy()
+    y = planted.label.to_numpy()
     weights, losses = np.zeros(3), []
     for _ in range(500):
         misses = x @ weights - y
@@ -62,7 +63,8 @@ def test_a_reloaded_model_scores_raw_features_to_the_last_bit(spark, odd_trainin
     data, linear = odd_training_data, GradientDescent()
     model = linear.fit(data.matrix)
     save_model(linear, model, data.codes, str(tmp_path))
-    before, after = model.transform(data.matrix), load_model(spark, str(tmp_path)).transform(data.features)
+    before = model.transform(data.matrix)
+    after = load_model(spark, str(tmp_path)).transform(data.features)
     assert sorted(after.select(*ROW_KEY, "score").collect()) == sorted(before.select(*ROW_KEY, "score").collect())
 
 
@@ -80,7 +82,8 @@ def test_the_screen_matches_regressions_on_the_rows(spark, odd_dir, odd_training
             others = scaled.drop(columns=name)
             unexplained = ((scaled[name] - others @ np.linalg.lstsq(others, scaled[name])[0]) ** 2).mean()
             vif = 1 / unexplained if unexplained >= 1e-6 else None
-        keep_for_trees, keep_for_linear = bool(zero_shares[name] <= 0.9), bool(vif and vif <= 10)
+        keep_for_trees = bool(zero_shares[name] <= 0.9)
+        keep_for_linear = bool(vif and vif <= 10)
         assert verdict == pytest.approx([zero_shares[name], keep_for_trees, vif, keep_for_linear]), name
 
 

@@ -1,16 +1,17 @@
 """The shape of the physical plans, which decides how the queries behave on a large cluster."""
 
 import re
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions.copies import drop_copies
 from shelfcast.jobs.preparation_sql import FEATURE_TABLE
-from shelfcast.keys import SERIES
 from shelfcast.models.demand import LOG_LINEAR
 from shelfcast.operators.features import features_of
 from shelfcast.plans import dashboard, exploration, features, forecasts, promotions, quality
+from shelfcast.sources.inputs import Inputs
 from tests.comparison import assert_matches_sql
 
 # The JVM interprets methods with more bytecode than this for ever.
@@ -81,7 +82,13 @@ def test_the_widest_generated_methods_can_be_compiled(odd, odd_training_data, pl
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < JIT_LIMIT
 
 
-def test_a_flood_of_copies_collapses_before_the_shuffle(spark, plan_of):
-    flood = spark.range(100_000).selectExpr("id % 2 AS store_nbr", "'TEA' AS family", "DATE '2017-01-01' AS date")
-    _, before_shuffle = plan_of(drop_copies(flood, SERIES)).split("Exchange")
+def test_a_flood_of_copies_meets_no_window_and_changes_no_feature(spark, odd_dir, tmp_path, plan_of):
+    folder = shutil.copytree(odd_dir, tmp_path / "flooded")
+    sales = pq.read_table(folder / "daily_sales.parquet")
+    pq.write_table(sales.take([*range(len(sales)), *[0] * 100_000]), folder / "daily_sales.parquet")
+    flooded = Inputs(spark, str(folder))
+
+    _, before_shuffle = plan_of(flooded.series).split("Exchange")
     assert "Aggregate" in before_shuffle
+    assert "sum(sales" not in plan_of(features_of(flooded))
+    assert_matches_sql(features_of(flooded), FEATURE_TABLE, odd_dir)

@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfcast.operators.cannibalization import promoted_residuals, residual_correlations, with_significance
+from shelfcast.operators.cannibalization import promoted_residuals, rivalries, with_significance
+from shelfcast.operators.family_correlations import residual_correlations
 from shelfcast.operators.promo_planning import schedule_promotions
 from shelfcast.operators.promotions import promo_lift, with_baseline
 from shelfcast.plans import promotions
@@ -55,6 +56,13 @@ def test_cutting_a_store_into_blocks_changes_no_correlation(odd):
     assert_same_rows(residual_correlations(residuals, families_per_block=2), residual_correlations(residuals))
 
 
+def test_tiles_drop_only_pairs_that_cannot_be_the_lowest(odd):
+    residuals = promoted_residuals(with_baseline(odd.series))
+    every, kept = (residual_correlations(residuals, lowest=count, families_per_block=4) for count in (None, 1))
+    assert kept.count() < every.count()
+    assert_same_rows(*[rivalries(pairs).groupBy("store_nbr", "family").min("r") for pairs in (kept, every)])
+
+
 def test_p_values_integrate_the_t_density(spark, data_dir):
     pairs = promotions.cannibal_pair_significance(spark, data_dir).dropna().collect()
     assert pairs
@@ -90,7 +98,8 @@ def test_the_schedule_is_the_greedy_one(spark, data_dir):
 
 def test_a_crowded_week_is_scheduled_across_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    draw, families = random.Random(5), [f"F{n}" for n in range(40)]
+    draw = random.Random(5)
+    families = [f"F{n}" for n in range(40)]
     conflicts = {pair[::step] for pair in draw.sample(list(combinations(families, 2)), 70) for step in (1, -1)}
     proposals = [
         (n, draw.choice([1, 1, 1, 2]), day(1), draw.choice(families), draw.choice([None, 1.0, 2.0, 3.0]))

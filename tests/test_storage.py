@@ -44,7 +44,8 @@ def test_a_stored_table_is_reused_only_while_complete_and_current(spark, tmp_pat
 
 
 def test_a_keyed_table_follows_upserts_and_withdrawals_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), DDL, ["key"], max_changes=3), {}
+    table = KeyedTable(spark, str(tmp_path), DDL, ["key"], max_changes=3)
+    expected = {}
     assert table.read().isEmpty()
     for step, (written, withdrawn) in enumerate([([1, 2, 3], []), ([2, 4], [1]), ([1], [3]), ([], [2]), ([2], [9])]):
         rows = [(key, f"step {step}") for key in written]

@@ -29,7 +29,8 @@ FINAL_RESULTS = {
 
 def deliver_in_files(data_dir: str, table: str, folder: Path) -> str:
     """Cut a table by date into four files. A tenth of the rows come late, and a fifth file only resends rows."""
-    rows, draw = pq.read_table(Path(data_dir, f"{table}.parquet")), random.Random(6)
+    rows = pq.read_table(Path(data_dir, f"{table}.parquet"))
+    draw = random.Random(6)
     cuts = [FIRST_DAY + dt.timedelta(days) for days in (65, 135, 145)]
     due = [sum((date or FIRST_DAY) >= cut for cut in cuts) for date in rows["date"].to_pylist()]
     arrival = [draw.randint(number, 3) if draw.random() < 0.1 else number for number in due]
@@ -51,7 +52,8 @@ def test_a_stream_that_stops_within_a_batch_resumes_to_the_batch_result(spark, o
             raise OSError("the machine went away")
         write_text(session, path, text)
 
-    arrivals, write_text = deliver_in_files(odd_dir, kind.source_table, tmp_path / "arrivals"), files.write_text
+    arrivals = deliver_in_files(odd_dir, kind.source_table, tmp_path / "arrivals")
+    write_text = files.write_text
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
         patch.setattr(files, "write_text", stop_before_the_third_commit)
         new_job().run(arrivals, files_per_batch=1)
@@ -59,7 +61,8 @@ def test_a_stream_that_stops_within_a_batch_resumes_to_the_batch_result(spark, o
 
 
 def test_replaying_a_finished_batch_changes_nothing(spark, odd, tmp_path):
-    job, batch = LatestReports(spark, str(tmp_path)), odd.as_stored("sales_reports")
+    job = LatestReports(spark, str(tmp_path))
+    batch = odd.as_stored("sales_reports")
     for batch_id in (0, 0, 1):
         job.apply_batch(batch, batch_id)
     assert_matches_sql(job.result(), runs_sql.LATEST_REPORTS, odd.folder)
