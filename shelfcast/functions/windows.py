@@ -32,9 +32,9 @@ def so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def rows_back(column: str | Column, rows: int) -> Column:
+def rows_back(column: str, rows: int) -> Column:
     """The series' value ``rows`` rows earlier, whatever the dates."""
-    return F.lag(column, rows).over(series_order())
+    return F.expr(f"lag(`{column}`, {rows:d}) OVER ({SERIES_ORDER_SQL})")
 
 
 def days_back(column: str, days: int) -> Column:
@@ -74,7 +74,7 @@ def with_rolling_stats(rows: DataFrame, column: str, lengths: Sequence[int]) ->
     """Add ``rolling_mean_<n>d`` and the sample ``rolling_std_<n>d`` of each series' n previous rows.
 
     Both are null unless all n rows have a value. Spark aggregates a sliding frame anew for every row, so a
-    length of whole weeks is pooled from lags of one week's statistics instead, which is three times faster.
+    length of whole weeks is pooled from lags of one week's statistics instead, at under half the cost.
     """
     weeks = range(max((n // WEEK for n in lengths if n % WEEK == 0), default=0))
     last_week = dict(zip(("_mean", "_variance"), _sliding_moments(column, WEEK)))
@@ -106,7 +106,10 @@ def with_run_start(rows: DataFrame, condition: Column) -> DataFrame:
 
     A missing day or a null condition breaks a run. Rows outside any run get null.
     """
-    day_in_run = F.when(condition, F.col("date"))
-    continues = F.datediff("date", rows_back(day_in_run, 1)).eqNullSafe(1)
-    starts = rows.withColumn("start_date", F.when(~continues, day_in_run))
-    return starts.withColumn("start_date", F.when(condition, F.max("start_date").over(so_far(series_order()))))
+    continues = F.datediff("date", rows_back("day_in_run", 1)).eqNullSafe(1)
+    return (
+        rows.withColumn("day_in_run", F.when(condition, F.col("date")))
+        .withColumn("start_date", F.when(~continues, F.col("day_in_run")))
+        .withColumn("start_date", F.when(condition, F.max("start_date").over(so_far(series_order()))))
+        .drop("day_in_run")
+    )

@@ -67,6 +67,7 @@ class TrainingData:
 
     @cached_property
     def matrix(self) -> DataFrame:
+        """All rows, as the models take them."""
         return to_matrix(self.features, self.codes)
 
     def rows(self, split: Split) -> tuple[DataFrame, DataFrame]:

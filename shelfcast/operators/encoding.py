@@ -50,13 +50,16 @@ class CategoryCodes:
         """Put the codes in ``<column><suffix>``, by default in place of the text. Null and unseen are -1."""
         order = rows.columns
         for name in columns:
-            # Grouping proves to the optimizer that a value has one code, so it drops the joins nobody reads.
-            dictionary = self.table.where(F.col("column_name") == name)
-            codes = dictionary.groupBy(F.col("value").alias(name)).agg(F.min("code").alias("code"))
-            matched = rows.join(codes, name, "left")
+            matched = rows.join(self._dictionary(name), name, "left")
             rows = matched.withColumn(name + suffix, F.coalesce("code", F.lit(UNKNOWN_CODE))).drop("code")
         return rows.select(*dict.fromkeys([*order, *rows.columns]))
 
+    def _dictionary(self, column: str) -> DataFrame:
+        # Grouping proves that a value has one code, so Spark drops the joins whose codes nobody reads.
+        # Rebalancing afterwards lets it split a dominant value, should the dictionary be too large to broadcast.
+        entries = self.table.where(F.col("column_name") == column)
+        return entries.groupBy(F.col("value").alias(column)).agg(F.min("code").alias("code")).hint("rebalance")
+
 
 def with_location_means(
     sales: DataFrame, stores: DataFrame, is_training: Column, attributes: Sequence[str] = ("city", "state")

@@ -33,9 +33,10 @@ def residual_correlations(
         F.collect_list(F.struct(F.unix_date("date").alias("day"), "residual")).alias("cells")
     )
     vectors = materialize(packed.where(F.size("cells") >= 2), "residual-vectors")
-    blocks = vectors.groupBy("store_nbr").agg(F.ceil(F.count("*") / families_per_block).alias("blocks"))
+    large_stores = vectors.groupBy("store_nbr").count().where(F.col("count") > families_per_block)
     tiles = (
-        vectors.join(blocks, "store_nbr")
+        vectors.join(large_stores, "store_nbr", "left")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / families_per_block), F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("family"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})

@@ -1,6 +1,6 @@
 """Seasonal decomposition and autocorrelation of every series. Both count rows and take null sales as 0."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import or_zero
@@ -43,7 +43,7 @@ def autocorrelation(sales: DataFrame, max_lag: int = 28) -> DataFrame:
     observed = or_zero("sales")
     deviation = F.col("deviation")
     centred = sales.select(*ROW_KEY, (observed - F.avg(observed).over(_whole_series())).alias("deviation"))
-    products = centred.withColumns({f"product_{lag}": deviation * rows_back(deviation, lag) for lag in lags})
+    products = centred.withColumns({f"product_{lag}": deviation * rows_back("deviation", lag) for lag in lags})
     series = products.groupBy(*SERIES).agg(
         ((F.count("*") > 2 * max_lag) & (F.min(deviation) < F.max(deviation))).alias("measurable"),
         F.sum(deviation * deviation).alias("squares"),
@@ -58,7 +58,7 @@ def autocorrelation(sales: DataFrame, max_lag: int = 28) -> DataFrame:
     )
 
 
-def _whole_series():
+def _whole_series() -> WindowSpec:
     return series_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

@@ -12,7 +12,7 @@ from shelfcast.keys import SERIES
 from shelfcast.operators.panel import coerce_dates
 from shelfcast.sources.tables import materialize
 
-# The calendar days held out to judge the baseline models, and to judge the learned ones.
+# The calendar days held out to score the baseline models, and to score the learned ones.
 BASELINE_HOLDOUT_DAYS = 15
 MODEL_HOLDOUT_DAYS = 30
 
@@ -38,18 +38,22 @@ class Timeline:
 
     @property
     def dates(self) -> list[dt.date]:
+        """The dates that have rows, in order."""
         return list(self.rows_per_date)
 
     @property
     def first(self) -> dt.date:
+        """The earliest date; fails if there is none."""
         return self._dates_or_fail()[0]
 
     @property
     def last(self) -> dt.date:
+        """The latest date; fails if there is none."""
         return self._dates_or_fail()[-1]
 
     @property
     def n_rows(self) -> int:
+        """The rows of all its dates."""
         return sum(self.rows_per_date.values())
 
     @property
@@ -88,7 +92,7 @@ class Timeline:
 
     def _dates_or_fail(self) -> list[dt.date]:
         if not self.rows_per_date:
-            raise ValueError("Cannot split by time: no row has a date")
+            raise ValueError("Cannot split by time: there are no rows with a date")
         return self.dates
 
 

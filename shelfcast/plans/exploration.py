@@ -102,9 +102,9 @@ def daily_sales_vs_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     return influences.daily_sales_vs_oil(inputs.sales, inputs.oil)
 
 
-def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every series into trend, weekly pattern and remainder."""
-    return decompose(Inputs(spark, data_dir).series, WEEK)
+def weekly_decomposition(spark: SparkSession, data_dir: str, period: int = WEEK) -> DataFrame:
+    """Split every series into trend, weekly pattern and remainder; ``period`` is a week's trading days."""
+    return decompose(Inputs(spark, data_dir).series, period)
 
 
 def yearly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

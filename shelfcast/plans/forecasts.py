@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.windows import WEEK, YEAR, days_back, trailing_mean
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators import accuracy, inventory
@@ -11,6 +12,7 @@ from shelfcast.operators.naive import recent_naive_forecasts, repeat_last_week,
 from shelfcast.operators.panel import with_stores
 from shelfcast.operators.splits import MODEL_HOLDOUT_DAYS, latest_date, with_lead_in, within_last
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import small_table
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, period: int = WEEK) -> DataFrame:
@@ -44,7 +46,7 @@ def residuals_by_forecast_level(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, days: int = MODEL_HOLDOUT_DAYS) -> DataFrame:
-    """Rank three rule-based forecasts on the latest days, and flag the biased ones."""
+    """Rank three rule-based forecasts on the latest days, and flag the biased ones. All are always listed."""
     sales = Inputs(spark, data_dir).sales
     rules = {
         "naive_7d": days_back("sales", WEEK),
@@ -55,7 +57,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str, days: int = MODEL_HOLD
     a_year_before = F.col("date").between(F.date_sub(start, YEAR), F.date_sub(start, YEAR - days))
     holdout = with_lead_in(sales, start, 28, also=a_year_before).withColumns(rules).where(F.col("date") >= start)
     scored = holdout.unpivot("sales", list(rules), "model", "prediction").fillna({"prediction": 0.0})
-    return accuracy.leaderboard(scored)
+    entrants = small_table(spark, zip(rules), "model string")
+    return accuracy.leaderboard(union_all([scored, entrants]))
 
 
 def top_series_fit(spark: SparkSession, data_dir: str, count: int = 5, days: int = MODEL_HOLDOUT_DAYS) -> DataFrame:

@@ -1,10 +1,11 @@
 """Queries about the state of the sales data: coverage, gaps, spikes, zeros and splits."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.keys import ROW_KEY
+from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators import series
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, MODEL_HOLDOUT_DAYS, Timeline
 from shelfcast.sources.inputs import Inputs
@@ -26,9 +27,16 @@ def first_series_extract(spark: SparkSession, data_dir: str, count: int = 3) ->
     return extract.select(*ROW_KEY, "sales", "onpromotion", "series_rank", "position")
 
 
-def flag_sales_outliers(spark: SparkSession, data_dir: str, multiplier: float = 3.0) -> DataFrame:
-    """Flag extreme spikes within each series without removing any row."""
-    return series.flag_outliers(Inputs(spark, data_dir).series.select(*ROW_KEY, "sales"), multiplier=multiplier)
+def one_series_extract(spark: SparkSession, data_dir: str, store_nbr: int, family: str) -> DataFrame:
+    """Pull out one store's series of one family, with a warning if there is none."""
+    return series.select_series(Inputs(spark, data_dir).sales, store_nbr, family)
+
+
+def flag_sales_outliers(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = SERIES, multiplier: float = 3.0
+) -> DataFrame:
+    """Flag extreme spikes within each series, or other group, without removing any row."""
+    return series.flag_outliers(Inputs(spark, data_dir).series.select(*ROW_KEY, "sales"), by, multiplier)
 
 
 def zero_sales_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:

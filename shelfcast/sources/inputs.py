@@ -46,7 +46,9 @@ class Inputs:
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with its copies, for work that they cannot affect or that must count them."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        schema = SCHEMAS[table]
+        # A partitioned table would otherwise have its partition columns last.
+        return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
     def fingerprint(self, tables: Sequence[str]) -> int:
         """A hash of the tables' file names, sizes and times, which changes when any of them is rewritten."""

@@ -38,7 +38,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
-    def start(self, arrivals: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    def start(self, arrivals: str, files_per_batch: int = 0, every: str = "") -> StreamingQuery:
         """Start or resume on a folder or glob. Without an interval ``every``, it ends once it has caught up."""
         source = self.spark.readStream.schema(SCHEMAS[self.source_table])
         if files_per_batch:
@@ -52,7 +52,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def run(self, arrivals: str, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+    def run(self, arrivals: str, files_per_batch: int = 0, every: str = "") -> DataFrame:
         """Like ``start``, but waits for the end and returns the stored table."""
         self.start(arrivals, files_per_batch, every).awaitTermination()
         return self.result()

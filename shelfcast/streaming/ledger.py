@@ -75,11 +75,11 @@ class Ledger:
         return self.parts.read().drop("version")
 
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's distinct rows that the ledger doesn't hold."""
-        distinct = batch.dropDuplicates(self._key)
-        if not self.parts.versions():
-            return distinct
-        return distinct.join(self.rows().where(on_dates(dates_of(batch))), self._key, "left_anti")
+        """The batch's distinct rows that the ledger doesn't hold, by date so that later reads can skip."""
+        rows = batch.dropDuplicates(self._key)
+        if self.parts.versions():
+            rows = rows.join(self.rows().where(on_dates(dates_of(batch))), self._key, "left_anti")
+        return rows.sortWithinPartitions("date")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the batch's new rows. A replayed batch gets the same rows again."""

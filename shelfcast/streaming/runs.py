@@ -1,47 +1,63 @@
 """The streaming jobs over an input folder, whose tables gain files as data arrives.
 
-Each call takes in the files that ``output_dir`` hasn't seen, and returns the stored table. ``pacing`` is
-passed to ``StreamJob.start``: ``files_per_batch`` limits a batch, and ``every`` keeps the job running.
+Each call takes in the files that ``output_dir`` hasn't seen, and returns the stored table. If given,
+``files_per_batch`` limits a batch, and an interval ``every``, such as "5 minutes", keeps the job running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
+from shelfcast.sources.inputs import Inputs
 from shelfcast.streaming.base import StreamJob
 from shelfcast.streaming.reports import LatestReports
 from shelfcast.streaming.sales import DailyTotals, EnrichedSales, ForecastMonitor, PromoLift, StockoutAlerts
 
 
-def stream_latest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_latest_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Keep the latest correction for every store, family and day."""
-    return _follow(LatestReports(spark, output_dir), data_dir, pacing)
+    return _follow(LatestReports(spark, output_dir), data_dir, files_per_batch, every)
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Keep the daily totals per family current, late and resent rows included."""
-    return _follow(DailyTotals(spark, output_dir), data_dir, pacing)
+    return _follow(DailyTotals(spark, output_dir), data_dir, files_per_batch, every)
 
 
-def stream_enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_enriched_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Append each sales row to a panel table, with its store, oil price and national holiday flag."""
-    return _follow(EnrichedSales(spark, output_dir, data_dir), data_dir, pacing)
+    return _follow(EnrichedSales(spark, output_dir, data_dir), data_dir, files_per_batch, every)
 
 
-def stream_promo_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_promo_lift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Report promotion lift, revising it when late rows change a baseline."""
-    return _follow(PromoLift(spark, output_dir), data_dir, pacing)
+    return _follow(PromoLift(spark, output_dir), data_dir, files_per_batch, every)
 
 
-def stream_forecast_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_forecast_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Watch the naive forecast's weekly error per family, and alert when it misses the target."""
-    return _follow(ForecastMonitor(spark, output_dir), data_dir, pacing)
+    return _follow(ForecastMonitor(spark, output_dir), data_dir, files_per_batch, every)
 
 
-def stream_stockout_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, **pacing) -> DataFrame:
+def stream_stockout_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0, every: str = ""
+) -> DataFrame:
     """Alert on a week or more of zero sales in a series that normally sells."""
-    return _follow(StockoutAlerts(spark, output_dir), data_dir, pacing)
+    return _follow(StockoutAlerts(spark, output_dir), data_dir, files_per_batch, every)
 
 
-def _follow(job: StreamJob, data_dir: str, pacing: dict) -> DataFrame:
-    # The file source takes a folder or a glob. As a glob, the table may also be a single file.
-    return job.run(files.child(data_dir, f"{{{job.source_table}.parquet}}"), **pacing)
+def _follow(job: StreamJob, data_dir: str, files_per_batch: int, every: str) -> DataFrame:
+    arrivals = Inputs(job.spark, data_dir).path(job.source_table)
+    if files.is_file(job.spark, arrivals):
+        # The file source takes no single file, but it takes a pattern that matches one.
+        arrivals = files.child(data_dir, f"{{{job.source_table}.parquet}}")
+    return job.run(arrivals, files_per_batch, every)

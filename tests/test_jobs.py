@@ -16,7 +16,7 @@ from shelfcast.keys import ROW_KEY
 from shelfcast.models.persistence import load_model
 from shelfcast.models.stages import Standardizer
 from shelfcast.operators.features import with_sales_history
-from shelfcast.plans import exploration
+from shelfcast.plans import exploration, forecasts
 from shelfcast.plans.features_sql import MODEL_MATRIX
 from shelfcast.sources.schemas import SchemaError
 from shelfcast.sources.tables import small_table
@@ -150,3 +150,9 @@ def test_the_dashboard_refuses_bad_records(spark, kind, value, message):
     ddl = f"date string, normal_sales {kind}, promotional_sales double"
     with pytest.raises(SchemaError, match=message):
         reports.checked_records("promo_impact_daily", small_table(spark, [("2017-01-01", value, 0.0)], ddl))
+
+
+def test_the_leaderboard_lists_its_models_even_without_sales(spark, odd_dir, tmp_path):
+    unsold = altered_inputs(odd_dir, tmp_path / "inputs", daily_sales=lambda row: None)
+    ranking = forecasts.model_leaderboard(spark, unsold).select("rank", "model", "n")
+    assert sorted(ranking.collect()) == [(1, "mean_28", 0), (2, "naive_365d", 0), (3, "naive_7d", 0)]

@@ -12,6 +12,7 @@ from shelfcast.models.demand import LOG_LINEAR
 from shelfcast.operators.features import features_of
 from shelfcast.plans import dashboard, exploration, features, forecasts, promotions, quality
 from shelfcast.sources.inputs import Inputs
+from shelfcast.streaming import runs, runs_sql
 from tests.comparison import assert_matches_sql
 
 # The JVM interprets methods with more bytecode than this for ever.
@@ -92,3 +93,11 @@ def test_a_flood_of_copies_meets_no_window_and_changes_no_feature(spark, odd_dir
     assert "Aggregate" in before_shuffle
     assert "sum(sales" not in plan_of(features_of(flooded))
     assert_matches_sql(features_of(flooded), FEATURE_TABLE, odd_dir)
+
+
+def test_sales_partitioned_by_date_are_pruned_and_give_the_same_results(spark, odd, tmp_path, plan_of):
+    folder = str(shutil.copytree(odd.folder, tmp_path / "by date", ignore=shutil.ignore_patterns("daily_sales.*")))
+    odd.as_stored("daily_sales").write.partitionBy("date").parquet(Inputs(spark, folder).path("daily_sales"))
+    assert re.search(r"PartitionFilters: .*\(date#\d+ >", plan_of(dashboard.kpi_overview(spark, folder), "formatted"))
+    assert_matches_sql(features_of(Inputs(spark, folder)), FEATURE_TABLE, odd.folder)
+    assert_matches_sql(runs.stream_daily_totals(spark, folder), runs_sql.DAILY_TOTALS, odd.folder)
