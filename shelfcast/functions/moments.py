@@ -68,8 +68,6 @@ class Moments:
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Moments":
         """Measure ``columns`` in one pass. Only one row per pair of columns is collected."""
         pairs = pairwise_moments(rows.withColumn("_row", F.lit(1)), [*columns, "_row"]).collect()
-        if not pairs:
-            raise ValueError("Cannot fit on a table without rows")
         size = len(columns) + 1
         counts = np.zeros(size, dtype=np.int64)
         mean = np.zeros(size)
@@ -83,6 +81,14 @@ class Moments:
             raise ValueError(f"Cannot fit on columns with missing values: {incomplete}")
         return cls(tuple(columns), int(counts[-1]), mean[:-1], covariance[:-1, :-1])
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        share = other.n / max(self.n + other.n, 1)
+        step = other.mean - self.mean
+        within = (1 - share) * self.covariance + share * other.covariance
+        between = share * (1 - share) * np.outer(step, step)
+        return Moments(self.columns, self.n + other.n, self.mean + share * step, within + between)
+
     def select(self, columns: Sequence[str]) -> "Moments":
         """The moments of some of the columns."""
         at = [self.columns.index(name) for name in columns]
@@ -90,7 +96,9 @@ class Moments:
 
     @property
     def varies(self) -> np.ndarray:
-        """Which columns are not constant."""
+        """Which columns are not constant. Fails without rows, and with it every fit."""
+        if not self.n:
+            raise ValueError("Cannot fit on a table without rows")
         return np.diag(self.covariance) > 0
 
     @property

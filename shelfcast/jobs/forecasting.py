@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,12 @@ from shelfcast.functions.joins import union_all
 from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.demand import LOG_LINEAR
-from shelfcast.models.horizon import LATEST_BLOCK, REQUESTED_BLOCK, block_features, forecast_block
+from shelfcast.models.horizon import LATEST_BLOCK, REQUESTED_BLOCK, block_features, forecast_blocks
+from shelfcast.models.linear import fit_expanding
 from shelfcast.models.matrix import TrainingData
 from shelfcast.models.stages import Forecaster
 from shelfcast.operators.naive import repeat_last_week
 from shelfcast.operators.sampling import SEED
-from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import scratch_folder, write_forecast_csv, write_table
@@ -42,7 +41,7 @@ def forecast_future_days(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "forecast")
     described = block_features(inputs.sales, inputs.future_days, inputs.stores, inputs.holidays)
-    future, backtest = map_concurrently(spark, partial(forecast_block, described), [REQUESTED_BLOCK, LATEST_BLOCK])
+    backtest, future = forecast_blocks(described, [LATEST_BLOCK, REQUESTED_BLOCK])
     stages = {"future": future, "backtest": backtest}
     forecasts = union_all(stage.forecasts.select(F.lit(name).alias("stage"), "*") for name, stage in stages.items())
     stored = write_table(forecasts, files.child(output_dir, "forecasts"))
@@ -63,17 +62,21 @@ def weekly_retrain_backtest(
     data = TrainingData.prepare(Inputs(spark, data_dir), output_dir)
     ends = {week: data.timeline.last - dt.timedelta(weeks=weeks - week) for week in range(1, weeks + 1)}
     traded = [week for week, end in ends.items() if data.timeline.between(end - dt.timedelta(WEEK - 1), end).n_rows]
+    splits = [data.timeline.holdout(WEEK, ends[week]) for week in traded]
+    models = fit_expanding(forecaster, data.matrix, [split.train.condition for split in splits])
 
-    def replay(week: int) -> DataFrame:
-        split = data.timeline.holdout(WEEK, ends[week])
-        train, test = data.rows(split)
-        n_train = F.lit(split.train.n_rows).cast("long")
-        trained_through = F.lit(split.train.last)
-        scored = forecaster.fit(train).transform(test)
-        labels = {"week": F.lit(week), "n_train": n_train, "trained_through": trained_through}
-        return scored.withColumns(labels).select(*ROW_KEY, *labels, "sales", "prediction")
-
-    predictions = write_table(union_all(map_concurrently(spark, replay, traded)), files.child(output_dir, "replay"))
+    replayed = [
+        model.transform(data.matrix.where(split.test.condition)).select(
+            *ROW_KEY,
+            F.lit(week).alias("week"),
+            F.lit(split.train.n_rows).cast("long").alias("n_train"),
+            F.lit(split.train.last).alias("trained_through"),
+            "sales",
+            "prediction",
+        )
+        for week, split, model in zip(traded, splits, models)
+    ]
+    predictions = write_table(union_all(replayed), files.child(output_dir, "replay"))
     refits = predictions.groupBy("week", "n_train", "trained_through").agg(
         F.lit(json.dumps(asdict(forecaster))).alias("params"),
         F.lit(getattr(forecaster, "seed", SEED)).alias("seed"),

@@ -4,18 +4,21 @@ A squared-error gradient depends on the rows only through their means and covari
 in one pass, after which any number of full-batch steps, or an exact solution, needs no further scan.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.functions.moments import Moments
 from shelfcast.functions.windows import SERIES_ORDER_SQL
 from shelfcast.models.matrix import FEATURES
-from shelfcast.models.stages import LinearScore, Standardizer, adding, to_sales_units
+from shelfcast.models.stages import Forecaster, LinearScore, Standardizer, adding, to_sales_units
+from shelfcast.session import map_concurrently
 from shelfcast.sources.tables import small_table
 
 
@@ -42,6 +45,22 @@ class RowShiftNaive:
         return PipelineModel([adding(prediction=f"coalesce({earlier}, 0)")])
 
 
+class MomentForecaster(ABC):
+    """A forecaster that needs only the moments of its rows. Those of separate rows add up."""
+
+    @abstractmethod
+    def measure(self, train: DataFrame) -> Moments:
+        """The one pass over the rows."""
+
+    @abstractmethod
+    def solve(self, moments: Moments) -> PipelineModel:
+        """The model for the measured rows."""
+
+    def fit(self, train: DataFrame) -> PipelineModel:
+        """Learn ``label``; fails if there are no rows."""
+        return self.solve(self.measure(train))
+
+
 class Descent(NamedTuple):
     """A fitted model, its weight per feature, and the mean squared error before each step."""
 
@@ -55,7 +74,7 @@ class Descent(NamedTuple):
 
 
 @dataclass(frozen=True)
-class GradientDescent:
+class GradientDescent(MomentForecaster):
     """Linear regression by full-batch gradient descent from zero weights.
 
     For m rows, a step subtracts ``learning_rate * (2 X'(Xw - y) + l2 w + l1 sign(w)) / m``. Without
@@ -70,16 +89,14 @@ class GradientDescent:
     standardize: bool = True
     features: Sequence[str] = FEATURES
 
-    def fit(self, train: DataFrame) -> PipelineModel:
-        """Learn ``label``; fails if there are no rows."""
-        return self.descend(self.measure(train)).model
-
     def measure(self, train: DataFrame) -> Moments:
-        """The one pass over the rows. Its result serves any rate, step count and penalty."""
         return Moments.of(train, [*self.features, "label"])
 
+    def solve(self, moments: Moments) -> PipelineModel:
+        return self.descend(moments).model
+
     def descend(self, moments: Moments) -> Descent:
-        """Take the steps on the result of ``measure``."""
+        """Take the steps on the result of ``measure``, which serves any rate, step count and penalty."""
         size = len(self.features)
         scaler = Standardizer.from_moments(moments.select(self.features))
         mean = moments.mean.copy()
@@ -110,7 +127,7 @@ class GradientDescent:
 
 
 @dataclass(frozen=True)
-class Ridge:
+class Ridge(MomentForecaster):
     """Ridge regression of ``label`` on named SQL ``terms``, solved exactly after one pass.
 
     A term may use those before it. ``penalty`` applies to the standardized terms and doesn't depend on the
@@ -120,15 +137,28 @@ class Ridge:
     terms: Mapping[str, str]
     penalty: float = 1e-4
 
-    def fit(self, train: DataFrame) -> PipelineModel:
-        """Learn ``label``; fails if there are no rows."""
-        expansion = adding(**self.terms)
+    def measure(self, train: DataFrame) -> Moments:
+        return Moments.of(adding(**self.terms).transform(train), [*self.terms, "label"])
+
+    def solve(self, moments: Moments) -> PipelineModel:
         names = list(self.terms)
-        moments = Moments.of(expansion.transform(train), [*names, "label"])
         scale = moments.scale[:-1]
         correlations = moments.covariance[:-1, :-1] / np.outer(scale, scale)
         penalized = correlations + self.penalty * np.eye(len(names))
         weights = np.linalg.solve(penalized, moments.covariance[:-1, -1] / scale) / scale
         intercept = float(moments.mean[-1] - moments.mean[:-1] @ weights)
         score = LinearScore(columns=names, weights=weights.tolist(), intercept=intercept)
-        return PipelineModel([expansion, score, adding(prediction="greatest(expm1(score), 0)")])
+        return PipelineModel([adding(**self.terms), score, adding(prediction="greatest(expm1(score), 0)")])
+
+
+def fit_expanding(forecaster: Forecaster, rows: DataFrame, conditions: Sequence[Column]) -> list[PipelineModel]:
+    """A model for each condition, every one of which admits all rows that the one before it does.
+
+    The fits run side by side, and a ``MomentForecaster`` measures each row only once.
+    """
+    spark = rows.sparkSession
+    if not isinstance(forecaster, MomentForecaster):
+        return map_concurrently(spark, forecaster.fit, map(rows.where, conditions))
+    additions = [conditions[0], *(later & ~earlier for earlier, later in pairwise(conditions))]
+    measured = map_concurrently(spark, forecaster.measure, map(rows.where, additions))
+    return [forecaster.solve(moments) for moments in accumulate(measured)]

@@ -25,7 +25,10 @@ TUNING = {
 # A local master's one JVM also runs the tasks, so it needs a larger heap and a collector made for throughput.
 LOCAL_JVM = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:InitialRAMPercentage=20 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
 }
 
 MAX_CONCURRENT_ACTIONS = 12

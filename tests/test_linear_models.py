@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from shelfcast.keys import ROW_KEY
-from shelfcast.models.linear import GradientDescent, Ridge
+from shelfcast.models.linear import GradientDescent, Ridge, fit_expanding
 from shelfcast.models.matrix import FEATURES
 from shelfcast.models.persistence import load_model, save_model
 from shelfcast.models.sampled_shapley import explain_any_model
@@ -50,6 +51,15 @@ def test_with_an_intercept_both_solvers_reach_least_squares(spark, planted, fore
     np.testing.assert_allclose(scores, design @ np.linalg.lstsq(design, planted.label)[0], atol=1e-9)
 
 
+def test_adding_up_moments_gives_the_models_of_separate_fits(spark, planted):
+    rows = spark.createDataFrame(planted.assign(constant=0.1))
+    linear = GradientDescent(features=["a", "b", "constant"])
+    conditions = [F.col("a") < limit for limit in (0.3, 0.3, 0.6, 1)]
+    for condition, model in zip(conditions, fit_expanding(linear, rows, conditions), strict=True):
+        separate = linear.fit(rows.where(condition))
+        np.testing.assert_allclose(model.transform(rows).toPandas(), separate.transform(rows).toPandas(), rtol=1e-9)
+
+
 def test_fitting_needs_rows_and_scoring_needs_a_fit(spark, planted):
     rows = spark.createDataFrame(planted)
     with pytest.raises(ValueError, match="without rows"):
