@@ -15,6 +15,7 @@ from shelfcast.models.demand import LOG_LINEAR
 from shelfcast.models.horizon import LATEST_BLOCK, REQUESTED_BLOCK, block_features, forecast_blocks
 from shelfcast.models.linear import fit_expanding
 from shelfcast.models.matrix import TrainingData
+from shelfcast.models.persistence import save_stage
 from shelfcast.models.stages import Forecaster
 from shelfcast.operators.naive import repeat_last_week
 from shelfcast.operators.sampling import SEED
@@ -46,7 +47,7 @@ def forecast_future_days(spark: SparkSession, data_dir: str, output_dir: str | N
     forecasts = union_all(stage.forecasts.select(F.lit(name).alias("stage"), "*") for name, stage in stages.items())
     stored = write_table(forecasts, files.child(output_dir, "forecasts"))
     write_forecast_csv(stored.where(F.col("stage") == "future"), files.child(output_dir, "forecasts_csv"))
-    future.model.write().overwrite().save(files.child(output_dir, "horizon_model"))
+    save_stage(spark, future.model, files.child(output_dir, "horizon_model"))
     return stored
 
 

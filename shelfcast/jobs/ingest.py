@@ -1,6 +1,7 @@
 """Getting data in: converting raw deliveries, and checking inputs before anything relies on them."""
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def convert_csv_to_parquet(spark: SparkSession, data_dir: str, output_dir: str |
     skipped. ``output_dir`` gets one table per dataset, named as the other jobs expect it, and ``rejected``
     tables that keep the unreadable lines with their file names and line numbers.
     """
-    output_dir = output_dir or scratch_folder(spark, "delivery")
+    output_dir = _apart_from(data_dir, output_dir or scratch_folder(spark, "delivery"))
 
     def convert(dataset: str) -> tuple:
         parsed = _parse_dataset(Inputs(spark, data_dir), dataset)
@@ -48,10 +49,11 @@ def convert_csv_to_parquet(spark: SparkSession, data_dir: str, output_dir: str |
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the archived sales lines in ``csv_lines``, store them, and give every line's status and values."""
+    output_dir = _apart_from(data_dir, output_dir or scratch_folder(spark, "ingested"))
     schema = SCHEMAS["daily_sales"]
     lines = Inputs(spark, data_dir).as_stored("csv_lines").where((F.col("dataset") == "train") & is_record())
     parsed = materialize(parse_lines(lines, schema), "parsed-lines")
-    _store_records(parsed, "daily_sales", output_dir or scratch_folder(spark, "ingested"))
+    _store_records(parsed, "daily_sales", output_dir)
     return parsed.select("line_id", "status", *schema.names)
 
 
@@ -87,6 +89,13 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report
 
 
+def _apart_from(data_dir: str, output_dir: str) -> str:
+    """The output folder of a job whose tables are named like the inputs, and would replace them."""
+    if posixpath.normpath(data_dir) == posixpath.normpath(output_dir):
+        raise ValueError(f"The output folder must not be the input folder {data_dir}")
+    return output_dir
+
+
 def _parse_dataset(delivery: Inputs, dataset: str) -> DataFrame | None:
     """All parsed lines of a dataset, from its files or else from the archive; None if it has none."""
     spark = delivery.spark

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.moments import Moments
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.matrix import FEATURE_SOURCES, FEATURES, TrainingData, drop_warm_up
+from shelfcast.models.persistence import save_stage
 from shelfcast.models.stages import Standardizer
 from shelfcast.operators.encoding import CategoryCodes
 from shelfcast.operators.features import LAGS, WINDOWS, features_of
@@ -126,7 +127,7 @@ def standardize_features(
     data = TrainingData.prepare(Inputs(spark, data_dir), output_dir)
     split = data.timeline.holdout(holdout_days)
     scaler = Standardizer.from_moments(Moments.of(data.matrix.where(split.train.condition), FEATURES))
-    scaler.write().overwrite().save(files.child(output_dir, "scaler"))
+    save_stage(spark, scaler, files.child(output_dir, "scaler"))
 
     scaled = scaler.transform(data.matrix).select(*ROW_KEY, split.label.alias("split"), "label", *scaler.outputs)
     stored = write_table(scaled, files.child(output_dir, "standardized"))

@@ -4,6 +4,7 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.matrix import to_matrix
@@ -11,6 +12,7 @@ from shelfcast.models.stages import Forecaster
 from shelfcast.operators.encoding import CategoryCodes
 from shelfcast.session import run_concurrently
 from shelfcast.sources import files
+from shelfcast.sources.tables import replaceable
 
 MODEL = "model"
 CODES = "category_codes"
@@ -32,12 +34,17 @@ class SavedModel(NamedTuple):
         return self.model.transform(self.encode(features))
 
 
+def save_stage(spark: SparkSession, stage: MLWritable, path: str) -> None:
+    """Store a fitted stage or pipeline in Spark ML's format, in place of an earlier one."""
+    stage.write().overwrite().save(replaceable(spark, path))
+
+
 def save_model(settings: Forecaster, model: PipelineModel, codes: CategoryCodes, folder: str) -> None:
     """Store a model, its codes, and its settings as JSON."""
     spark = codes.table.sparkSession
     run_concurrently(
         spark,
-        lambda: model.write().overwrite().save(files.child(folder, MODEL)),
+        lambda: save_stage(spark, model, files.child(folder, MODEL)),
         lambda: codes.save(files.child(folder, CODES)),
     )
     files.write_json(spark, files.child(folder, PARAMS), asdict(settings))

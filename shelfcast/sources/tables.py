@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
+# What Spark leaves in the folder of a table or a model, whether or not the write finished.
+_SIGNS_OF_A_WRITE = "{_SUCCESS,_temporary,part-00000*,metadata/_SUCCESS,metadata/_temporary}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which also becomes the context's checkpoint folder.
@@ -42,14 +45,27 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return files.child(shared_folder(spark), application, f"{name}-{uuid.uuid4().hex}")
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, if it is free or holds an earlier write of Spark's. A rerun must never replace anything else."""
+    is_foreign = (
+        files.exists(spark, path)
+        and not files.matching(spark, files.child(path, _SIGNS_OF_A_WRITE))
+        and files.size_in_bytes(spark, path) > 0
+    )
+    if is_foreign:
+        raise FileExistsError(f"{path} holds something other than an earlier result; choose another output folder")
+    return path
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the zstd Parquet table at ``path`` and return that table.
 
     Only text gets dictionaries. Plain numbers compress as well, and are faster to write and to read.
     """
+    spark = rows.sparkSession
     dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    rows.write.mode("overwrite").options(compression="zstd", **dictionaries).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.mode("overwrite").options(compression="zstd", **dictionaries).parquet(replaceable(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -69,7 +85,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def write_forecast_csv(forecasts: DataFrame, path: str) -> None:
     """Write forecasts in their hand-over format: CSV with the columns ``id`` and ``sales``."""
-    forecasts.select("id", F.col("prediction").alias("sales")).write.mode("overwrite").csv(path, header=True)
+    handed_over = forecasts.select("id", F.col("prediction").alias("sales"))
+    handed_over.write.mode("overwrite").csv(replaceable(forecasts.sparkSession, path), header=True)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:

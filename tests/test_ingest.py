@@ -119,6 +119,12 @@ def test_a_folder_of_files_is_converted_and_a_rerun_replaces_it(spark, tmp_path)
     assert (rejected.file_name.split("/")[-1], rejected.line_no, rejected.line) == ("oil_1.csv", 4, "2017-01-02,high")
 
 
+@pytest.mark.parametrize("job", [convert_csv_to_parquet, ingest_sales_csv])
+def test_ingesting_never_writes_over_its_inputs(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="must not be the input folder"):
+        job(spark, str(tmp_path), f"{tmp_path}/")
+
+
 def test_csv_stands_in_for_damaged_parquet_without_changing_a_value(spark, tmp_path, caplog):
     texts = ["a,b", 'say "hi"', '"', "two\nlines", "cr\rlf\r\n", " padded ", " ", "#tag", "back\\slash\\", "麺", "null"]
     rows = [(n, text, text, None, n) for n, text in enumerate(texts)]

@@ -29,6 +29,15 @@ def test_tables_are_zstd_with_dictionaries_for_text(spark, tmp_path):
     assert [(chunk.compression, chunk.has_dictionary_page) for chunk in chunks] == [("ZSTD", False), ("ZSTD", True)]
 
 
+@pytest.mark.parametrize("target", ["letters", "letters/draft.txt"])
+def test_a_write_never_replaces_somebody_elses_files(spark, tmp_path, target):
+    (tmp_path / "letters").mkdir()
+    (tmp_path / "letters" / "draft.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "letters" / "draft.txt").read_text() == "keep me"
+
+
 def test_a_stored_table_is_reused_only_while_complete_and_current(spark, tmp_path):
     path = tmp_path / "table"
 
