@@ -22,9 +22,6 @@ CODE_COLUMNS = [f"{name}_code" for name in CATEGORIES]
 MEASURES = ["onpromotion", *(name for name in feature_columns() if name not in CATEGORIES)]
 FEATURES = ("store_nbr", *CODE_COLUMNS, *MEASURES)
 
-# With fewer rows, a task costs more to start than to run.
-_FEWEST_ROWS_PER_TASK = 20_000
-
 
 def drop_warm_up(features: DataFrame) -> DataFrame:
     """Drop the rows without a two-week lag, and the yearly lag, which is null for a whole year."""
@@ -77,13 +74,6 @@ class TrainingData:
         """A split's training rows and test rows."""
         return self.matrix.where(split.train.condition), self.matrix.where(split.test.condition)
 
-    def training_rows_on_all_cores(self, split: Split) -> DataFrame:
-        """A split's training rows for a fit of many passes. Small tables fill too few files to use every core."""
-        train = self.matrix.where(split.train.condition)
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = 1 + split.train.n_rows // _FEWEST_ROWS_PER_TASK
-        return train.repartition(min(tasks, cores), *ROW_KEY) if tasks < 4 * cores else train
-
     def holdout(self, days: int) -> tuple[DataFrame, DataFrame]:
         """The rows before the last ``days`` calendar days, and the rows in them."""
         return self.rows(self.timeline.holdout(days))
