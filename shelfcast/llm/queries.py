@@ -5,13 +5,35 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import recipe
 from shelfcast.llm.frames import stored, whole_text, word_count
+from shelfcast.llm.jaccard_join import near_duplicate_groups
+from shelfcast.llm.language_id import LanguageModels, with_language
 from shelfcast.llm.line_dedup import keep_bitmaps, with_kept_lines
 from shelfcast.llm.mixing import mix
 from shelfcast.llm.quality_classifier import CompressionClassifier, with_quality
 from shelfcast.llm.quality_rules import DecisionList, with_rule_verdict
+from shelfcast.llm.segmentation import count_words
 from shelfcast.llm.sharding import in_shard_order, with_shard
+from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.tables import quality_labels, read_table
 from shelfcast.llm.text_statistics import with_text_statistics
+from shelfcast.llm.token_counts import with_token_counts
+from shelfcast.llm.url_filter import with_verdict
+from shelfcast.sources.tables import small_table
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    counted = with_token_counts(read_table(spark, data_dir, "documents"), model_path)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked. Names are split into the words that the pages use."""
+    pages = read_table(spark, data_dir, "pages")
+    word_counts = count_words(pages, F.regexp_replace(whole_text("html"), "<[^<>]*>", " "))
+    rules = small_table(spark, recipe.URL_RULES, "host string, path string, verdict string")
+    judged = with_verdict(pages.select("page_id", "url"), rules, word_counts, recipe.SUSPECT_WORDS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +52,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def language_id(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document, its likeliest language. A quarter of the documents are held out of the learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    models = LanguageModels.fit(docs.where(~held_out), model_path)
+    return with_language(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str, corpus_share: float = 1.0, max_epochs: int = 2) -> DataFrame:
     """The corpus rebalanced to the target weights: one row per document and epoch, with words as tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -43,6 +72,11 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_shard_order(with_shard(read_table(spark, data_dir, "documents"), recipe.SHARDS))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str, width: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Per document, the size of its shingle set and the smallest id in its group of near copies."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(width, threshold))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is good. A third of the documents are held out of the learning."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)

@@ -1,10 +1,26 @@
-"""The composition of the training corpus: which sources form which domain, their weights, and the shards."""
+"""The composition of the training corpus: which URLs to take, the domains and their weights, and the shards."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.llm.mixing import Mixture
 
+# Host, start of the path, and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+# Words that give away gambling, adult, pharmacy and advertising sites.
+SUSPECT_WORDS = [
+    "casino", "poker", "bets", "betting", "jackpot", "lottery",
+    "adult", "porn", "xxx", "escort",
+    "pills", "viagra", "payday", "warez", "spam", "ads", "clickbait",
+]
+
 # Sources that aren't listed are crawled from the web.
 CURATED_SOURCES = {
     "reference": ("src1", "src2", "src3"),

@@ -9,6 +9,7 @@ from shelfcast.llm.frames import WHITESPACE
 
 # Per byte value, whether it belongs to a word.
 NOT_WHITESPACE = bytes(chr(byte) not in WHITESPACE for byte in range(256))
+LETTERS = bytes(byte >= 0x80 or chr(byte).isalpha() for byte in range(256))
 ALPHANUMERIC = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
 # The increment and the two multipliers of the SplitMix64 generator.
