@@ -52,8 +52,10 @@ def with_lookup(rows: DataFrame, table: DataFrame, keys: dict[str, Column], name
 
     Null keys match each other, and no column of ``rows`` can be mistaken for one of ``table``.
     """
-    packed = table.select(F.struct("*").alias(name))
-    return rows.join(packed, [key.eqNullSafe(F.col(name)[field]) for field, key in keys.items()], "left")
+    own = {field: unused_name(rows, f"{name}_{field}") for field in keys}
+    keyed = rows.withColumns({own[field]: key for field, key in keys.items()})
+    equal = [F.col(own[field]).eqNullSafe(F.col(name)[field]) for field in keys]
+    return keyed.join(table.select(F.struct("*").alias(name)), equal, "left").drop(*own.values())
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

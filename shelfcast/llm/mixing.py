@@ -56,14 +56,14 @@ class Mixture:
         return F.xxhash64(F.lit(self.seed), epoch, F.col("doc_id").cast("long"))
 
 
-def mix(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
-    """The mixed corpus: each selected row once per ``epoch``, counted from 0, in which it is read.
+def mix(docs: DataFrame, mixture: Mixture, tokens: Column, epoch_column: str | None = "epoch") -> DataFrame:
+    """The mixed corpus: each selected row once for every epoch, counted from 0, in which it is read.
 
     ``tokens`` is a document's size. A leaf stops with the document that reaches its budget, so it overshoots by
     less than that document however long it is; texts are never cut. Null or negative sizes count as 0, and such
     rows go along for free where their leaf's reading passes them. A null in a level is a node of its own.
     Rows of a leaf with the same or no ``doc_id`` tie, and are all counted and taken or left together.
-    An ``epoch`` column is replaced, and an empty table stays empty.
+    The epoch is added or replaced as ``epoch_column``, unless that is ``None``. An empty table stays empty.
 
     Only ids and sizes are shuffled to find where each leaf stops.
     """
@@ -79,7 +79,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
     n_reads = full_epochs + F.when(mixture.rank(full_epochs) <= last_rank, 1).otherwise(0)
     planned = with_lookup(docs, plans, {"path": mixture.leaf()}, plan)
     read = planned.withColumn(epoch, F.explode(F.when(n_reads > 0, F.sequence(F.lit(0), n_reads - 1))))
-    return read.withColumn("epoch", F.col(epoch)).drop(plan, epoch)
+    return (read.withColumn(epoch_column, F.col(epoch)) if epoch_column else read).drop(plan, epoch)
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import recipe
+from shelfcast.llm.decontamination import benchmark_matches, with_contamination
 from shelfcast.llm.frames import stored, whole_text, word_count
 from shelfcast.llm.jaccard_join import near_duplicate_groups
 from shelfcast.llm.language_id import LanguageModels, with_language
@@ -21,6 +22,13 @@ from shelfcast.llm.url_filter import with_verdict
 from shelfcast.sources.tables import small_table
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it leaks benchmark items, which ones, and the strongest evidence."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = with_contamination(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    return judged.select("doc_id", "contaminated", "item_ids", "evidence", "lcs_share")
+
+
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
     counted = with_token_counts(read_table(spark, data_dir, "documents"), model_path)
