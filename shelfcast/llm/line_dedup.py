@@ -18,6 +18,7 @@ from shelfcast.llm.frames import (
 )
 
 _ALL_KEPT = -1
+_FINALISTS = -1
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -36,8 +37,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     # A very common line is spread over many stripes, and only each stripe's first holder meets the others'.
     stripe = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(docs)))
     in_stripes = _with_first_holder(stored(_line_hashes(docs, min_chars), "line-hashes"), stripe)
-    overall = _with_first_holder(in_stripes, F.when(F.col("is_first"), -1).otherwise(F.col("stripe")))
-    return _bitmaps_without(overall.where(~F.col("is_first")))
+    overall = _with_first_holder(in_stripes, F.when(F.col("is_first"), _FINALISTS).otherwise(F.col("stripe")))
+    return _bitmaps_without(overall.where(~F.col("is_first") | (F.col("stripe") != _FINALISTS)))
 
 
 def with_kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
