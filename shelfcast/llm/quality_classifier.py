@@ -3,6 +3,7 @@
 Two zstandard dictionaries are built from labelled documents. The bytes that the good one saves over the bad one,
 per byte of text, become a probability by logistic calibration. A text that only repeats itself collapses under
 either dictionary and shows no difference, so the calibration also sees how far the better dictionary shrinks it.
+Texts are compressed block by block, because a long one would otherwise soon be its own best dictionary.
 """
 
 import zlib
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm.frames import labelled_sample, stored, text_udf, whole_text
 
 COMPRESSION_LEVEL = 3
-BLOCK_CHARS = 1024
+BLOCK_SIZE = 1024
 FOLDS = 3
 
 # Sizes are measured as if every text had this much neutral prose added, which steadies very short ones.
 _NEUTRAL_BYTES, _NEUTRAL_RATIO = 64, 0.4
 _FRAME_BYTES = 9
+# Differences beyond this are clear, and count only by their logarithm.
+_CLEAR_DIFFERENCE = 0.02
 
 
 class Dictionaries(NamedTuple):
@@ -42,7 +45,7 @@ class Dictionaries(NamedTuple):
         bad, good = (_compressed_sizes(texts, dictionary) for dictionary in self)
         lengths = np.array([len(text) for text in texts]) + _NEUTRAL_BYTES
         ratios = (np.minimum(bad, good) + _NEUTRAL_RATIO * _NEUTRAL_BYTES) / lengths
-        return np.column_stack([np.ones(len(texts)), (bad - good) / lengths, ratios])
+        return np.column_stack([np.ones(len(texts)), np.arcsinh((bad - good) / lengths / _CLEAR_DIFFERENCE), ratios])
 
 
 @dataclass(frozen=True)
@@ -72,10 +75,12 @@ class CompressionClassifier:
         texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").where(F.col("text") != "")
         sample = stored(texts.select("label", "text").distinct(), "labelled-texts")
         blocks = [_sampled_blocks(sample.where(F.col("label") == label), max_blocks, seed) for label in (0, 1)]
+        # The scarcer class sets the size of all dictionaries, so that neither wins by being larger.
+        size = min(dictionary_bytes, BLOCK_SIZE + min(sum(len(row.block) for row in rows) for rows in blocks) // 5)
 
         def built_without(fold: int | None) -> Dictionaries:
             usable = ([row.block.encode() for row in rows if row.fold != fold] for rows in blocks)
-            return Dictionaries.build(*usable, dictionary_bytes)
+            return Dictionaries.build(*usable, size)
 
         evidence, is_good = _held_out_evidence(sample, [built_without(fold) for fold in range(FOLDS)])
         return cls(built_without(None), tuple(_calibrated_weights(evidence, is_good).tolist()))
@@ -105,7 +110,7 @@ def keep_good(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
 
 
 def _sampled_blocks(sample: DataFrame, max_blocks: int, seed: int) -> list:
-    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_SIZE}}}"), 0)
     cut = sample.select((F.crc32("text") % FOLDS).alias("fold"), blocks.alias("blocks"))
     rows = cut.select("fold", F.explode("blocks").alias("block"))
     return rows.orderBy(F.xxhash64(F.lit(seed), "block"), "fold").limit(max_blocks).collect()
@@ -123,7 +128,12 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False, write_content_size=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts]) - _FRAME_BYTES
+
+    def compressed_size(text: bytes) -> int:
+        blocks = (text[start : start + BLOCK_SIZE] for start in range(0, len(text), BLOCK_SIZE))
+        return sum(len(compressor.compress(block)) - _FRAME_BYTES for block in blocks)
+
+    return np.array([compressed_size(text) for text in texts])
 
 
 def _held_out_evidence(sample: DataFrame, by_fold: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
