@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null language is a language of its own, and a null source belongs to the web.
     """
-    return mix(docs, recipe.mixture(corpus_share=0.8, max_epochs=1), word_count(whole_text()))
+    return mix(docs, recipe.mixture(corpus_share=0.8, max_epochs=1), word_count(whole_text()), epoch_column=None)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
