@@ -15,6 +15,7 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_FILTER_WORDS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,6 +59,20 @@ def with_lookup(rows: DataFrame, table: DataFrame, keys: dict[str, Column], name
     return keyed.join(table.select(F.struct("*").alias(name)), equal, "left").drop(*own.values())
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows whose ``column`` occurs in ``wanted``, and a few others, without shuffling ``rows``.
+
+    What is broadcast is a hashed bitmap of at most ``_FILTER_WORDS`` words. The more values it has to hold, the more
+    other rows pass, so an exact join must follow.
+    """
+    word, bits = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
+    hashed = F.xxhash64(column)
+    own_word, own_bit = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    marks = wanted.select(own_word.alias(word), own_bit.alias("bit"))
+    bitmap = marks.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(bits))
+    return rows.join(F.broadcast(bitmap), (own_word == F.col(word)) & (F.bit_get(bits, own_bit) == 1), "left_semi")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle, which is its measure of the job's size."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

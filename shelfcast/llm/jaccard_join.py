@@ -7,7 +7,7 @@ Identical texts count once. ``shingle_blocks`` deals the others out over the clu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import stored, unused_name, whole_text, with_lookup
+from shelfcast.llm.frames import probably_among, stored, unused_name, whole_text, with_lookup
 from shelfcast.llm.shingle_blocks import blocks_of, text_key, without_lone_texts
 from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.tile_joins import CHUNK_SHINGLES, block_members, components, link_counts
@@ -65,7 +65,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool, ch
 
     paired = without_lone_texts(texts, docs, similarity)
     nodes = stored(paired.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    found = _rows_of(docs.select("doc_id", "text"), nodes.withColumn("doc_id", F.col("head.doc_id")), "of")
+    wanted = nodes.withColumn("doc_id", F.col("head.doc_id"))
+    found = _rows_of(probably_among(docs.select("doc_id", "text"), wanted, "doc_id"), wanted, "of")
     shingles = similarity.shingles(whole_text()).alias("shingles")
     once = found.select("of.node", "of.size", "of.copies", "text").dropDuplicates(["node"])
     sets = stored(once.select("node", "size", "copies", shingles), "shingle-sets")
