@@ -16,7 +16,12 @@ SLICE_BYTES = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
 _FILTER_WORDS = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -79,14 +84,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and let Spark free the shuffle files behind them at once."""
+    """Compute ``rows`` into the shared folder, in small Arrow batches, and let Spark free their shuffle files."""
     settings = rows.sparkSession.conf
-    previous = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    previous = {setting: settings.get(setting) for setting in _WHILE_STORING}
     try:
+        for setting, value in _WHILE_STORING.items():
+            settings.set(setting, value)
         return materialize(rows, name)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, previous)
+        for setting, value in previous.items():
+            settings.set(setting, value)
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
