@@ -2,26 +2,23 @@
 
 Every passage of the corpus is placed in a latent space and compared by cosine with the passages of the benchmark.
 The text around each close passage is then checked for a long common subsequence with the item and for its answer.
-The texts are read once and never shuffled; later passes read them as two bytes per word.
+The search splits the texts into words once and never shuffles them; later passes read two bytes per word.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.llm.frames import stored, text_udf, unused_name, whole_text, with_fields, with_lookup
-from shelfcast.llm.item_checks import Finding, ItemCheck, Thresholds
-from shelfcast.llm.latent_space import LatentSpace, fit_latent_space
-from shelfcast.llm.passages import CELL_WORDS, Passages, Vocabulary, word_hashes
-
-_PASSAGE_WORDS = 2 * CELL_WORDS
-_MAX_SCORES_AT_ONCE = 1 << 20
+from shelfcast.llm.item_checks import ItemCheck
+from shelfcast.llm.latent_space import fit_latent_space
+from shelfcast.llm.leak_search import LeakSearch, Pieces, Retrieval
+from shelfcast.llm.passages import Vocabulary, word_hashes
 
 _MATCH = pa.struct(
     {
@@ -33,25 +30,7 @@ _MATCH = pa.struct(
         "near_word": pa.int64(),
     }
 )
-_MATCHES_DDL = f"array<struct<{', '.join(f'{field.name}: {field.type}' for field in _MATCH)}>>".replace("int64", "long")
-
-
-@dataclass(frozen=True)
-class Retrieval:
-    """How candidates are found.
-
-    A passage is a candidate for a piece of an item if their cosine is at least ``min_cosine`` times what the piece
-    would reach among unrelated words, and the passage extends along the piece by ``min_extent`` of its length.
-    The benchmark is searched about ``block_bytes`` at a time, which bounds what the tasks are sent and how many
-    pieces share the ``rank`` dimensions. Each block costs its own passes over the corpus.
-    """
-
-    rank: int = 128
-    svd_passes: int = 1
-    min_cosine: float = 0.55
-    min_extent: float = 0.25
-    block_bytes: int = 200_000
-    thresholds: Thresholds = Thresholds()
+_MATCHES_DDL = from_arrow_type(pa.list_(_MATCH)).simpleString()
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
@@ -100,11 +79,10 @@ def _block_matches(docs: DataFrame, items: list[Row], retrieval: Retrieval) -> D
         return docs.limit(0).select(*named, F.inline(F.lit(None).cast(_MATCHES_DDL)))
 
     corpus = stored(docs.select(*named, text_udf(vocabulary.encode, "binary")(whole_text()).alias("terms")), "terms")
-    pieces = [np.array_split(own, math.ceil(len(own) / _PASSAGE_WORDS)) if len(own) else [] for own in terms]
-    queries = Passages.of([piece for own in pieces for piece in own])
-    space = fit_latent_space(corpus, queries, vocabulary, retrieval.rank, retrieval.svd_passes)
+    pieces = Pieces.of(terms)
+    space = fit_latent_space(corpus, pieces.passages, vocabulary, retrieval.rank, retrieval.svd_passes)
     checks = [ItemCheck(*own, space.idf, retrieval.thresholds) for own in zip(terms, answer_terms)]
-    search = _Search(space, queries, [item for item, own in enumerate(pieces) for _ in own], checks, retrieval)
+    search = LeakSearch(space, pieces, checks, retrieval)
     item_ids = [item.item_id for item in items]
 
     def leaked_items(packed: list[bytes]) -> pa.Array:
@@ -116,45 +94,3 @@ def _block_matches(docs: DataFrame, items: list[Row], retrieval: Retrieval) -> D
     # Unless it is marked so, Spark searches twice: once to drop the documents without a match, and once to list them.
     found = text_udf(leaked_items, _MATCHES_DDL).asNondeterministic()("terms")
     return corpus.select("doc_id", "text_hash", F.inline(found))
-
-
-class _Search:
-    """The pieces of a block of items in the latent space, and the checks of the items they belong to."""
-
-    def __init__(
-        self, space: LatentSpace, queries: Passages, items: list[int], checks: list[ItemCheck], retrieval: Retrieval
-    ) -> None:
-        self._term_vectors, self._items, self._checks = space.term_vectors, items, checks
-        places = queries.times(space.term_vectors)
-        self._lengths = np.maximum(np.linalg.norm(places, axis=1), 1e-9)
-        self._extent_along = (places / self._lengths[:, None] ** 2).T.copy()
-        self._min_extent = retrieval.min_extent
-        self._min_cosines = retrieval.min_cosine * np.sqrt(np.count_nonzero(queries.terms(), axis=1) / _PASSAGE_WORDS)
-
-    def best_findings(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[Finding, float, int]]:
-        """By text and item: the strongest finding, with the cosine and the start of the passage that led to it."""
-        closest: dict[tuple[int, int, int, int], tuple[float, int]] = {}
-        for text, piece, cosine, start in self._candidates(texts):
-            item = self._items[piece]
-            length = self._checks[item].length
-            step = max(_PASSAGE_WORDS, length // 2)
-            first = start // step * step
-            stretch = (text, item, max(0, first - length), first + step + CELL_WORDS + length)
-            closest[stretch] = max(closest.get(stretch, (cosine, start)), (cosine, start))
-
-        best: dict[tuple[int, int], tuple[Finding, float, int]] = {}
-        for (text, item, first, last), retrieved in closest.items():
-            if finding := self._checks[item].finding_in(texts[text][first:last]):
-                found = (finding, *retrieved)
-                best[text, item] = max(best.get((text, item), found), found)
-        return best
-
-    def _candidates(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, float, int]]:
-        for passages in Passages.of(texts).batches(_MAX_SCORES_AT_ONCE // max(len(self._items), 256)):
-            places = passages.times(self._term_vectors)
-            extents = places @ self._extent_along
-            rows, pieces = np.divmod(np.flatnonzero(extents >= self._min_extent), len(self._items))
-            cosines = extents[rows, pieces] * self._lengths[pieces] / np.linalg.norm(places, axis=1)[rows]
-            close = cosines >= self._min_cosines[pieces]
-            found = (passages.texts[rows], pieces, np.minimum(cosines, 1), passages.starts[rows])
-            yield from zip(*(values[close].tolist() for values in found))

@@ -18,11 +18,15 @@ from shelfcast.llm.passages import OTHER, Passages, Vocabulary
 
 OVERSAMPLING = 8
 
+# No term counts as rarer, or the words that a widely copied leak lacks would outweigh all those that it has.
+_RAREST_SHARE = 5e-4
+
 
 class LatentSpace(NamedTuple):
-    """Per term, its inverse passage frequency and its vector. A passage lies at the sum of its terms' vectors."""
+    """The terms' weights and vectors, and each direction's strength. A passage lies at the sum of its terms."""
 
     idf: np.ndarray
+    singular_values: np.ndarray
     term_vectors: np.ndarray
 
 
@@ -33,13 +37,13 @@ def fit_latent_space(
 
     ``corpus`` has the encoded ``terms`` of all texts, and is read once for the document frequencies and once for
     each of ``passes``. The benchmark's passages together weigh as much as the corpus's, so that the leading
-    directions tell them apart however large the corpus is. Coordinates are divided by their singular values, which
-    keeps the words that every passage of a language has from dominating the cosines.
+    directions tell them apart however large the corpus is. Directions stronger than that of a single benchmark
+    passage are damped to its strength, which keeps a language's common words from dominating the cosines.
     """
     n_terms = vocabulary.n_terms
-    frequencies = _summed(corpus, vocabulary, (n_terms, 1), _add_frequencies)[:, 0]
-    n_passages = frequencies[OTHER]
-    idf = np.log((n_passages + 2) / (frequencies + 1))[:, None]
+    frequencies = _summed(corpus, vocabulary, (n_terms, 1), _add_frequencies)
+    n_passages = frequencies[OTHER, 0]
+    idf = -np.log(np.clip((frequencies + 2) / (n_passages + 4), _RAREST_SHARE, 0.5))
     idf[OTHER] = 0
 
     def gram_times(thin: np.ndarray) -> Callable[[Passages, np.ndarray], None]:
@@ -51,7 +55,9 @@ def fit_latent_space(
         gram_times(thin)(benchmark, sums)
         return idf * sums / len(benchmark.texts)
 
-    product = of_benchmark(np.random.default_rng(seed).normal(size=(n_terms, min(rank + OVERSAMPLING, n_terms))))
+    gaussian = np.random.default_rng(seed).normal(size=(n_terms, min(rank + OVERSAMPLING, n_terms)))
+    # The benchmark is at hand, so all but the spare directions start from it for free.
+    product = np.hstack([of_benchmark(gaussian[:, :rank]), gaussian[:, rank:]])
     for _ in range(passes):
         basis = np.linalg.qr(product).Q
         of_corpus = idf * _summed(corpus, vocabulary, basis.shape, gram_times(basis)) / max(n_passages, 1)
@@ -61,12 +67,14 @@ def fit_latent_space(
     squares, rotation = np.linalg.eigh(basis.T @ product)
     spanned = squares > 1e-5 * squares[-1]
     directions, singular_values, _ = np.linalg.svd(product @ rotation[:, spanned] / squares[spanned] ** 0.5, False)
-    return LatentSpace(idf[:, 0], (idf * directions[:, :rank] / singular_values[:rank]).astype(np.float32))
+    of_one_passage = np.sqrt(benchmark.times(idf**2).mean() / len(benchmark.texts))
+    damping = of_one_passage / np.maximum(singular_values[:rank], of_one_passage)
+    return LatentSpace(idf[:, 0], singular_values[:rank], (idf * directions[:, :rank] * damping).astype(np.float32))
 
 
 def _add_frequencies(passages: Passages, sums: np.ndarray) -> None:
     """Count the passages that hold each term. All of them are taken to hold ``OTHER``."""
-    terms = passages.terms()
+    terms = np.sort(passages.terms(), axis=1)
     sums[:, 0] += np.bincount(terms[np.diff(terms, prepend=OTHER) != 0], minlength=len(sums))
     sums[OTHER] += len(terms)
 

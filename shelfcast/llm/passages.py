@@ -11,6 +11,7 @@ from shelfcast.llm.words import ALPHANUMERIC, Words, offsets_of, ranges
 
 # A passage is two neighbouring cells, so any run of this many words lies wholly inside one.
 CELL_WORDS = 16
+PASSAGE_WORDS = 2 * CELL_WORDS
 
 # Every word outside the vocabulary is this term, which has no weight and matches nothing.
 OTHER = 0
@@ -77,11 +78,12 @@ class Passages(NamedTuple):
         for start in range(0, len(self.texts), size):
             own = slice(start, start + size)
             firsts = self.first_cells[own]
-            yield Passages(self.cells[firsts[0] : firsts[-1] + 2], firsts - firsts[0], self.texts[own], self.starts[own])
+            cells = self.cells[firsts[0] : firsts[-1] + 2]
+            yield Passages(cells, firsts - firsts[0], self.texts[own], self.starts[own])
 
     def terms(self) -> np.ndarray:
-        """One row of terms per passage, in ascending order."""
-        return np.sort(np.hstack([self.cells[self.first_cells], self.cells[self.first_cells + 1]]), axis=1)
+        """One row of terms per passage."""
+        return np.hstack([self.cells[self.first_cells], self.cells[self.first_cells + 1]])
 
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """The matrix of term counts times ``by_term``. Each cell is summed once for the two passages it is in."""
