@@ -69,7 +69,8 @@ class LanguageModels:
             encoded = words.strings().dictionary_encode()
             lattice = Lattice(pc.utf8_lower(encoded.dictionary).to_pylist(), self.trie)
             uses = encoded.indices.to_numpy()
-            fits = np.array([run_sums(lattice.log_probabilities(own)[uses], words.counts) for own in self.probabilities])
+            by_word = map(lattice.log_probabilities, self.probabilities)
+            fits = np.array([run_sums(own[uses], words.counts) for own in by_word])
             names[readable] = np.array(self.languages, object)[fits.argmax(axis=0)]
             scores[readable] = 1 / np.exp(fits - fits.max(axis=0)).sum(axis=0)
         return struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
