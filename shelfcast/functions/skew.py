@@ -13,14 +13,14 @@ from shelfcast.keys import ROW_KEY
 from shelfcast.sources.tables import materialize
 
 # Forty years of days: a group with more rows holds a flood of copies or an enormous assortment.
-_HOT_GROUP_ROWS = 15_000
+HOT_GROUP_ROWS = 15_000
 _PROBED_SHARE = 0.002
 
 
 def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
     """Estimate whether any group is far larger than a calendar, from one scan of the grouping columns."""
     sizes = rows.select(*by).sample(_PROBED_SHARE, seed=0).groupBy(*by).count()
-    return not sizes.where(F.col("count") > _HOT_GROUP_ROWS * _PROBED_SHARE).isEmpty()
+    return not sizes.where(F.col("count") > HOT_GROUP_ROWS * _PROBED_SHARE).isEmpty()
 
 
 def drop_copies(rows: DataFrame, by: Sequence[str], hot: bool) -> DataFrame:

@@ -1,15 +1,17 @@
 """Training the baseline models: the seasonal naive forecast and the gradient-descent linear model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
+from shelfcast.functions.joins import union_all
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.linear import GradientDescent, RowShiftNaive
 from shelfcast.models.matrix import TrainingData
 from shelfcast.models.persistence import load_model, save_model
 from shelfcast.models.validation import predictions_by_model, split_sizes
 from shelfcast.operators.encoding import CategoryCodes
-from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, Timeline
+from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, Timeline, with_lead_in
 from shelfcast.session import run_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
@@ -43,9 +45,11 @@ def fit_baselines(
         lambda: save_model(linear, models["gd_linear"], codes, files.child(model_dir, "gd_linear")),
         lambda: write_table(descent.loss_curve(spark), files.child(model_dir, "training_loss")),
     )
-    # The naive model looks back across the split, so all rows are scored and the holdout is kept.
-    scored = predictions_by_model(models, matrix).where(split.test.condition)
-    return scored.groupBy("model").agg(*split_sizes(split), *metrics.headline_metrics())
+    # The naive model looks back across the split, so it also gets the rows just before the holdout.
+    recent = with_lead_in(matrix.select(*ROW_KEY, "sales"), F.lit(split.test.first), naive.period)
+    rows = {"seasonal_naive": recent, "gd_linear": matrix}
+    scored = union_all(predictions_by_model({name: models[name]}, rows[name]) for name in models)
+    return scored.where(split.test.condition).groupBy("model").agg(*split_sizes(split), *metrics.headline_metrics())
 
 
 def gd_linear_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

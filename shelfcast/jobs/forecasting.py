@@ -41,7 +41,8 @@ def forecast_future_days(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "forecast")
-    described = block_features(inputs.sales, inputs.future_days, inputs.stores, inputs.holidays)
+    sales = inputs.sales if inputs.has_hot_series else inputs.as_stored("daily_sales")
+    described = block_features(sales, inputs.future_days, inputs.stores, inputs.holidays)
     backtest, future = forecast_blocks(described, [LATEST_BLOCK, REQUESTED_BLOCK])
     stages = {"future": future, "backtest": backtest}
     forecasts = union_all(stage.forecasts.select(F.lit(name).alias("stage"), "*") for name, stage in stages.items())

@@ -14,7 +14,7 @@ from shelfcast.models.stages import Standardizer
 from shelfcast.operators.encoding import CategoryCodes
 from shelfcast.operators.features import LAGS, WINDOWS, features_of
 from shelfcast.operators.narrowing import narrow_types, numeric_columns, value_bounds
-from shelfcast.operators.panel import MERGED_COLUMNS, in_panel_order, panel_of, with_stores
+from shelfcast.operators.panel import MERGED_COLUMNS, ordered_panel_of, panel_of, with_stores
 from shelfcast.operators.series import flag_outliers
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS
 from shelfcast.session import run_concurrently
@@ -38,8 +38,8 @@ def build_sales_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or scratch_folder(spark, "panel")
     panel, sales_rows = run_concurrently(
         spark,
-        lambda: write_table(in_panel_order(panel_of(inputs)), files.child(output_dir, "panel")),
-        inputs.sales.count,
+        lambda: write_table(ordered_panel_of(inputs), files.child(output_dir, "panel")),
+        inputs.count_sales,
     )
     rows, *nulls = panel.agg(F.count("*"), *[F.count_if(F.isnull(name)) for name in MERGED_COLUMNS]).first()
     if rows != sales_rows:

@@ -53,9 +53,12 @@ class TrainingData:
         spark = inputs.spark
         origin = inputs.fingerprint(FEATURE_SOURCES) if folder else None
         folder = folder or scratch_folder(spark, "training-data")
-        features = get_or_build(
-            spark, files.child(folder, "features"), lambda: drop_warm_up(features_of(inputs)), origin
-        )
+
+        def by_date() -> DataFrame:
+            """In this order, Parquet's statistics let a holdout or a fold skip the other dates."""
+            return drop_warm_up(features_of(inputs)).sortWithinPartitions("date")
+
+        features = get_or_build(spark, files.child(folder, "features"), by_date, origin)
 
         def stored_codes() -> CategoryCodes:
             path = files.child(folder, "category_codes")

@@ -159,7 +159,7 @@ def build_features(
 
 def features_of(inputs: Inputs, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """The feature table of an input folder."""
-    calendar = date_features(inputs.sales, inputs.oil, inputs.holidays)
+    calendar = date_features(inputs.store_day_counts, inputs.oil, inputs.holidays)
     return _with_features(sales_with_traffic(inputs), calendar, inputs.stores, lags, windows, inputs.has_hot_store_day)
 
 

@@ -67,7 +67,7 @@ def build_panel(
 
 def sales_with_traffic(inputs: Inputs) -> DataFrame:
     """An input folder's sales with their traffic. One shuffle by store-day drops the copies and serves the join."""
-    return _with_counts(inputs.store_days, filled_traffic(inputs.sales, inputs.traffic))
+    return _with_counts(inputs.store_days, filled_traffic(inputs.store_day_counts, inputs.traffic))
 
 
 def panel_of(inputs: Inputs) -> DataFrame:
@@ -75,6 +75,12 @@ def panel_of(inputs: Inputs) -> DataFrame:
     return build_panel(sales_with_traffic(inputs), inputs.stores, inputs.oil, inputs.holidays)
 
 
+def ordered_panel_of(inputs: Inputs) -> DataFrame:
+    """The same in panel order. Rows are dealt to their ranges while they are narrow, and widened where they lie."""
+    ranged = sales_with_traffic(inputs).repartitionByRange(*ROW_KEY)
+    return in_panel_order(build_panel(ranged, inputs.stores, inputs.oil, inputs.holidays))
+
+
 def in_panel_order(rows: DataFrame) -> DataFrame:
     """Order by store, family (if there is one) and date. Only output needs this; no operator does."""
     return rows.orderBy(*[name for name in ROW_KEY if name in rows.columns])

@@ -1,22 +1,26 @@
 """The input tables of a retail chain, read from a folder."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.skew import drop_copies, has_hot_group
+from shelfcast.functions.joins import union_all
+from shelfcast.functions.skew import HOT_GROUP_ROWS, drop_copies, has_hot_group
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.csv_lines import leaves_quote_open
 from shelfcast.sources.schemas import CORE_TABLES, SCHEMAS, SchemaError, check_schema
+from shelfcast.sources.tables import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +32,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark, Parquet and its codecs say about damaged files, as opposed to a lost executor or a throttled read.
+_SIGNS_OF_DAMAGE = re.compile(
+    "is not a Parquet file|corrupted file|UNABLE_TO_INFER_SCHEMA|ParquetDecodingException|TProtocolException"
+    "|ChecksumException|FAILED_TO_UNCOMPRESS|PARSING_ERROR|ZstdIOException|ZipException"
+)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -61,11 +71,15 @@ class Inputs:
         """The sales for aggregates and for filters, which reach the scan."""
         return self.as_stored("daily_sales").dropDuplicates(ROW_KEY)
 
-    @cached_property
+    @property
     def series(self) -> DataFrame:
         """The same sales for windows over whole series, which then need no further shuffle or sort."""
-        delivered = self.as_stored("daily_sales")
-        return drop_copies(delivered, SERIES, hot=has_hot_group(delivered, SERIES))
+        return drop_copies(self.as_stored("daily_sales"), SERIES, hot=self.has_hot_series)
+
+    @cached_property
+    def has_hot_series(self) -> bool:
+        """Whether some series has too many copies of its rows to leave them to one task."""
+        return has_hot_group(self.as_stored("daily_sales"), SERIES)
 
     @property
     def store_days(self) -> DataFrame:
@@ -75,7 +89,19 @@ class Inputs:
     @cached_property
     def has_hot_store_day(self) -> bool:
         """Whether some store sent too many rows for one date to leave them to one task."""
-        return has_hot_group(self.as_stored("daily_sales"), STORE_DAY)
+        return not self.store_day_counts.where(F.col("count") > HOT_GROUP_ROWS).isEmpty()
+
+    @cached_property
+    def store_day_counts(self) -> DataFrame:
+        """The rows delivered per store and date. It is stored, and stands in for the sales where only keys matter."""
+        return materialize(self.as_stored("daily_sales").groupBy(*STORE_DAY).count(), "store-days")
+
+    def count_sales(self) -> int:
+        """The number of distinct sales rows. Tasks fold a series' dates into bitmaps, so no row is shuffled."""
+        day = F.unix_date("date")
+        bitmaps = self.as_stored("daily_sales").groupBy(*SERIES, F.shiftright(day, 6))
+        folded = bitmaps.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day)).alias("days"))
+        return folded.agg(F.zeroifnull(F.sum(F.bit_count("days")))).first()[0]
 
     @property
     def future_days(self) -> DataFrame:
@@ -123,22 +149,34 @@ class LoadedInput(NamedTuple):
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read well-formed CSV with a table's declared schema, failing on a record that doesn't fit it.
 
-    Large files are split between tasks, unless a first scan finds quoted text that continues on another line.
+    Large files are split between tasks, except those in which a first scan finds quoted text that spans lines.
     Dirty deliveries go through ``sources.csv_lines`` instead.
     """
-    has_line_breaks = not spark.read.text(path).where(leaves_quote_open("value")).isEmpty()
-    reader = spark.read.schema(SCHEMAS[table]).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=has_line_breaks, enforceSchema=False, mode="FAILFAST")
+
+    def read(paths: list[str], multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(SCHEMAS[table]).options(**CSV_DIALECT)
+        return reader.csv(paths, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+
+    by_file = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(leaves_quote_open("value"))).collect()
+    kinds = {has_line_breaks for _, has_line_breaks in by_file}
+    if len(kinds) < 2:
+        return read([path], any(kinds))
+    return union_all(read([unquote(file) for file, own in by_file if own == kind], kind) for kind in kinds)
 
 
 def load_input(spark: SparkSession, table: str, parquet_dir: str, csv_dir: str) -> LoadedInput:
-    """Load ``<table>.parquet`` if it is there and readable, and ``<table>.csv`` otherwise."""
+    """Load ``<table>.parquet`` if it is there and undamaged, and ``<table>.csv`` otherwise.
+
+    Any other failure is raised, since the CSV may be stale and the next attempt may succeed.
+    """
     parquet_path = Inputs(spark, parquet_dir).path(table)
     csv_path = files.child(csv_dir, f"{table}.csv")
     if files.exists(spark, parquet_path):
         try:
-            return LoadedInput(_read_verified_parquet(spark, parquet_path, table), "parquet")
+            return LoadedInput(_read_verified_parquet(Inputs(spark, parquet_dir), table), "parquet")
         except (Py4JJavaError, PySparkException, SchemaError) as error:
+            if not isinstance(error, SchemaError) and not _SIGNS_OF_DAMAGE.search(str(error)):
+                raise
             log.warning("%s is unreadable, falling back to CSV: %.300s", parquet_path, error)
     if not files.exists(spark, csv_path):
         raise FileNotFoundError(f"Input '{table}' has neither a readable {parquet_path} nor {csv_path}")
@@ -151,10 +189,14 @@ def load_inputs(spark: SparkSession, parquet_dir: str, csv_dir: str) -> dict[str
     return dict(zip(CORE_TABLES, loaded))
 
 
-def _read_verified_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    found = spark.read.parquet(path)
+def _read_verified_parquet(inputs: Inputs, table: str) -> DataFrame:
+    spark = inputs.spark
+    found = spark.read.parquet(inputs.path(table))
     check_schema(table, found.schema, SCHEMAS[table])
     rows = found.select(*SCHEMAS[table].names)
-    # Damage behind an intact footer shows only when the pages are decoded.
-    rows.write.format("noop").mode("append").save()
+    # Damage behind an intact footer shows only when the pages are decoded, which the same files need only once.
+    passed = files.child(shared_folder(spark), "shelfcast-verified", str(inputs.fingerprint([table])))
+    if not files.exists(spark, passed):
+        rows.write.format("noop").mode("append").save()
+        files.write_text(spark, passed, inputs.path(table))
     return rows

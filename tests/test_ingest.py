@@ -6,14 +6,16 @@ import math
 import re
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.ingest import convert_csv_to_parquet, ingest_sales_csv, profile_inputs, validate_inputs
 from shelfcast.sources.csv_lines import parse_files, parse_lines
-from shelfcast.sources.inputs import CSV_DIALECT, Inputs, load_input
+from shelfcast.sources.inputs import CSV_DIALECT, Inputs, load_input, read_csv
 from shelfcast.sources.schemas import DELIVERY_TABLES, SCHEMAS, SchemaError, ddl_of
 from shelfcast.sources.tables import small_table
 from tests.builders import read_input
@@ -137,6 +139,31 @@ def test_csv_stands_in_for_damaged_parquet_without_changing_a_value(spark, tmp_p
     assert "unreadable, falling back to CSV" in caplog.text
 
 
+def test_only_a_file_with_line_breaks_is_read_in_one_piece(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "2k"})
+    header = "store_nbr,city,state,type,cluster\n"
+    (tmp_path / "plain file.csv").write_text(header + "1,Alder,North,A,1\n" * 1000)
+    (tmp_path / "broken.csv").write_text(header + '2,"two\nlines",North,A,1\n')
+    rows = read_csv(spark, str(tmp_path), "stores")
+    assert Counter(row.city for row in rows.collect()) == {"Alder": 1000, "two\nlines": 1}
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_damage_behind_an_intact_footer_is_found(spark, odd, tmp_path):
+    content = bytearray(Path(odd.path("daily_sales")).read_bytes())
+    content[4:2000] = bytes(1996)
+    (tmp_path / "daily_sales.parquet").write_bytes(content)
+    (tmp_path / "daily_sales.csv").write_text(",".join(SCHEMAS["daily_sales"].names))
+    assert load_input(spark, "daily_sales", str(tmp_path), str(tmp_path)).source == "csv"
+
+
+def test_a_passing_failure_is_not_taken_for_damage(spark, odd_dir, tmp_path, monkeypatch):
+    (tmp_path / "stores.csv").write_text("store_nbr,city,state,type,cluster")
+    monkeypatch.setattr(Inputs, "fingerprint", lambda *_: spark.sql("SELECT raise_error('executor lost')").collect())
+    with pytest.raises(PySparkException, match="executor lost"):
+        load_input(spark, "stores", odd_dir, str(tmp_path))
+
+
 def test_readable_parquet_is_preferred(spark, odd_dir):
     profile = {(row.table_name, row.column_name): row[2:] for row in profile_inputs(spark, odd_dir).collect()}
     assert profile["stores", "state"] == ("parquet", 4, 1, 2)
