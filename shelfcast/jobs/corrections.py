@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.keys import ROW_KEY
 from shelfcast.operators.corrections import (
-    affected_features,
     has_complete_key,
-    latest_reports,
+    history_changes,
     merge_changes,
+    sales_changes,
     uncorrected,
+    with_corrected_history,
 )
-from shelfcast.operators.features import with_sales_history
+from shelfcast.operators.features import sales_history_columns
 from shelfcast.sources import files
-from shelfcast.sources.incremental import KeyedTable, VersionedParts
+from shelfcast.sources.incremental import KeyedTable, VersionedParts, count_versions
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import ddl_of
 from shelfcast.sources.tables import scratch_folder
@@ -21,41 +22,48 @@ from shelfcast.sources.tables import scratch_folder
 def merge_sales_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert corrections and late reports into the stored sales, the latest report winning.
 
-    The first run seeds the table from ``daily_sales``; from then on only changed rows are written. Reports
-    that don't say which row they are about are added to ``incomplete_reports``.
+    The first run seeds the table from ``daily_sales``; later ones write only the sales that it lacks and the rows
+    that reports change. Reports that don't say which row they are about are added to ``incomplete_reports``.
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "merge")
     reports = inputs.as_stored("sales_reports")
     _set_aside(reports.where(~has_complete_key()), files.child(output_dir, "incomplete_reports"))
-    table = _open_or_seed(files.child(output_dir, "merged_sales"), uncorrected(inputs.sales))
+    first_rows = uncorrected(inputs.sales)
+    table = _table_like(first_rows, files.child(output_dir, "merged_sales"))
+    if table.version < 0:
+        table.replace(first_rows)
+    else:
+        table.upsert(sales_changes(table.read(), inputs.as_stored("daily_sales")))
     table.upsert(merge_changes(table.read(), reports))
     return table.read().drop("received_at")
 
 
 def refresh_changed_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored sales lags and rolling statistics where corrections reach, and return those rows."""
+    """Keep the stored sales lags and rolling statistics current, and return the rows that corrections reach.
+
+    Sales and reports may arrive over any number of runs and in any order, as for ``merge_sales_reports``.
+    """
     inputs = Inputs(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "refresh")
-    table = sales_history_table(inputs, output_dir)
-    return table.upsert(affected_features(table.read(), latest_reports(inputs.as_stored("sales_reports"))))
+    table = sales_history_table(inputs, output_dir or scratch_folder(spark, "refresh"))
+    if table.version < 0:
+        table.replace(with_corrected_history(uncorrected(inputs.series)))
+    else:
+        table.upsert(history_changes(table.read(), sales_changes(table.read(), inputs.as_stored("daily_sales"))))
+    table.upsert(history_changes(table.read(), merge_changes(table.read(), inputs.as_stored("sales_reports"))))
+    return table.read().where("is_affected").select(*ROW_KEY, "sales", *sales_history_columns())
 
 
 def sales_history_table(inputs: Inputs, folder: str) -> KeyedTable:
-    """The stored sales history features, computed from the uncorrected sales if there are none yet."""
-    uncorrected_history = with_sales_history(inputs.series.select(*ROW_KEY, "sales"))
-    return _open_or_seed(files.child(folder, "sales_history"), uncorrected_history)
+    """The stored merged sales with their history features."""
+    return _table_like(with_corrected_history(uncorrected(inputs.sales)), files.child(folder, "sales_history"))
 
 
-def _open_or_seed(path: str, first_rows: DataFrame) -> KeyedTable:
-    ddl = ", ".join(f"{name} {kind}" for name, kind in first_rows.dtypes)
-    table = KeyedTable(first_rows.sparkSession, path, ddl, ROW_KEY)
-    if table.version < 0:
-        table.replace(first_rows)
-    return table
+def _table_like(rows: DataFrame, path: str) -> KeyedTable:
+    return KeyedTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), ROW_KEY)
 
 
 def _set_aside(reports: DataFrame, path: str) -> None:
     kept = VersionedParts(reports.sparkSession, path, ddl_of("sales_reports"))
-    unseen = reports.distinct().join(kept.read(), "report_id", "left_anti")
-    kept.write(unseen, max(kept.versions(), default=-1) + 1)
+    n_versions = count_versions(kept.has)
+    kept.write(reports.distinct().join(kept.read(range(n_versions)), "report_id", "left_anti"), n_versions)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.windows import series_order
+from shelfcast.functions.windows import rows_back, series_order, so_far
 from shelfcast.keys import ROW_KEY, SERIES
-from shelfcast.operators.features import LAGS, WINDOWS, sales_history_columns, with_sales_history
+from shelfcast.operators.features import LAGS, WINDOWS, with_sales_history
 from shelfcast.sources.tables import materialize
 
 MERGED_COLUMNS = [*ROW_KEY, "sales", "onpromotion", "report_id", "received_at", "action"]
@@ -39,6 +39,18 @@ def uncorrected(sales: DataFrame) -> DataFrame:
     return sales.withColumns(untouched).select(*MERGED_COLUMNS)
 
 
+def sales_changes(merged: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows that newly delivered ``sales``, which may hold copies, add to or revise in a merged table.
+
+    Where a report came first its values stay, but it no longer counts as having inserted the row.
+    """
+    was_inserted = F.col("action") == "inserted"
+    unseen = sales.join(merged.where(~was_inserted).select(*ROW_KEY), ROW_KEY, "left_anti").dropDuplicates(ROW_KEY)
+    arrived = materialize(uncorrected(unseen), "arrived-sales")
+    confirmed = merged.where(was_inserted).join(arrived, ROW_KEY, "left_semi").withColumn("action", F.lit("updated"))
+    return arrived.join(confirmed, ROW_KEY, "left_anti").unionByName(confirmed.select(*MERGED_COLUMNS))
+
+
 def merge_changes(merged: DataFrame, reports: DataFrame) -> DataFrame:
     """The rows that ``reports`` add to or replace in a merged table.
 
@@ -55,17 +67,30 @@ def merge_changes(merged: DataFrame, reports: DataFrame) -> DataFrame:
     return changes.withColumn("action", action).select(*MERGED_COLUMNS)
 
 
-def affected_features(
-    sales: DataFrame, corrections: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+def with_corrected_history(
+    merged: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
-    """New sales history for the rows that ``corrections`` set, and for the later rows that look back at them.
+    """Add the sales history, and ``is_affected`` where a report set the row or one that it looks back at."""
+    marked = merged.withColumn("is_affected", _within_reach(F.col("action") != "kept", lags, windows))
+    return with_sales_history(marked, lags, windows)
 
-    Series without a correction are dropped before the shuffle.
-    """
-    touched = sales.join(corrections.select(*SERIES), SERIES, "left_semi")
-    kept = touched.join(corrections, ROW_KEY, "left_anti").select(*ROW_KEY, "sales", F.lit(False).alias("changed"))
-    corrected = kept.unionByName(corrections.select(*ROW_KEY, "sales", F.lit(True).alias("changed")))
 
-    reach = series_order().rowsBetween(-max(*lags, *windows), 0)
-    history = with_sales_history(corrected.withColumn("affected", F.max("changed").over(reach)), lags, windows)
-    return history.where("affected").select(*ROW_KEY, "sales", *sales_history_columns(lags, windows))
+def history_changes(
+    history: DataFrame, changes: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+) -> DataFrame:
+    """New ``with_corrected_history`` rows for merged ``changes``, and for the later rows that look back at them.
+
+    Series without a change are dropped before the shuffle.
+    """
+    changes = materialize(changes, "changes")
+    touched = history.select(*MERGED_COLUMNS).join(changes.select(*SERIES), SERIES, "left_semi")
+    kept = touched.join(changes, ROW_KEY, "left_anti").withColumn("changed", F.lit(False))
+    merged = kept.unionByName(changes.withColumn("changed", F.lit(True)))
+    marked = merged.withColumn("changed", _within_reach(F.col("changed"), lags, windows))
+    return with_corrected_history(marked, lags, windows).where("changed").drop("changed")
+
+
+def _within_reach(condition: Column, lags: Sequence[int], windows: Sequence[int]) -> Column:
+    latest_hit = F.max(F.when(condition, F.col("date"))).over(so_far(series_order()))
+    farthest = F.coalesce(rows_back("date", max(*lags, *windows)), latest_hit)
+    return F.coalesce(latest_hit >= farthest, F.lit(False))

@@ -1,6 +1,6 @@
 """From forecasts to stock: what errors cost, how much to hold, and when shelves seem to be empty."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import EPSILON, non_negative
@@ -9,6 +9,8 @@ from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.accuracy import with_residual
 from shelfcast.operators.promotions import BASELINE_ROWS
 
+STOCKOUT_DAYS = 7
+
 
 def error_costs(scored: DataFrame, margins: DataFrame) -> DataFrame:
     """Per family, overstock priced at cost less salvage value, and lost sales priced at the unit margin."""
@@ -32,16 +34,16 @@ def error_costs(scored: DataFrame, margins: DataFrame) -> DataFrame:
     )
 
 
-def service_levels(margins: DataFrame) -> DataFrame:
-    """Each family's newsvendor ratio: the chance of meeting demand that maximizes expected profit."""
-    at_risk = F.col("unit_price") - F.col("salvage_value")
-    level = F.when(at_risk > 0, F.try_divide(F.col("unit_price") - F.col("unit_cost"), at_risk))
-    return margins.select("family", F.when(level > 1, 1.0).otherwise(non_negative(level)).alias("service_level"))
+def service_level(price: Column) -> Column:
+    """The newsvendor ratio at a selling price: the chance of meeting demand that maximizes expected profit."""
+    at_risk = price - F.col("salvage_value")
+    level = F.when(at_risk > 0, F.try_divide(price - F.col("unit_cost"), at_risk))
+    return F.when(level > 1, 1.0).otherwise(non_negative(level))
 
 
 def stock_quantities(forecasts: DataFrame, past_scored: DataFrame, margins: DataFrame) -> DataFrame:
     """The forecast plus ``safety_units``, the service level's quantile of the series' past errors."""
-    levels = service_levels(margins)
+    levels = margins.select("family", service_level(F.col("unit_price")).alias("service_level"))
     share = F.cume_dist().over(Window.partitionBy(*SERIES).orderBy("residual"))
     safety = (
         with_residual(past_scored)
@@ -57,17 +59,16 @@ def stock_quantities(forecasts: DataFrame, past_scored: DataFrame, margins: Data
     return planned.select(*ROW_KEY, "prediction", "service_level", "safety_units", quantity)
 
 
-def stockout_alerts(sales: DataFrame, min_days: int = 7, min_baseline: float = 1.0) -> DataFrame:
-    """Runs of at least ``min_days`` days of zero sales in a series that sold ``min_baseline`` a day before."""
+def zero_runs(sales: DataFrame) -> DataFrame:
+    """Each unbroken run of days with zero sales, with the series' ``baseline`` before it."""
     days = with_run_start(sales, F.col("sales") == 0).withColumn("before", trailing_mean("sales", BASELINE_ROWS))
-    runs = (
-        days.dropna(subset="start_date")
-        .groupBy(*SERIES, "start_date")
-        .agg(
-            F.max("date").alias("end_date"),
-            F.count("*").cast("int").alias("n_days"),
-            F.min_by("before", "date").alias("baseline"),
-        )
-    )
-    alerts = runs.where((F.col("n_days") >= min_days) & (F.col("baseline") >= min_baseline))
-    return alerts.withColumn("lost_units", F.col("baseline") * F.col("n_days"))
+    runs = days.dropna(subset="start_date").groupBy(*SERIES, "start_date")
+    return runs.agg(F.max("date").alias("end_date"), F.min_by("before", "date").alias("baseline"))
+
+
+def stockout_alerts(runs: DataFrame, min_days: int = STOCKOUT_DAYS, min_baseline: float = 1.0) -> DataFrame:
+    """The ``zero_runs`` of at least ``min_days`` days in a series that sold ``min_baseline`` a day before."""
+    n_days = F.datediff("end_date", "start_date") + 1
+    alerts = runs.where((n_days >= min_days) & (F.col("baseline") >= min_baseline))
+    lost_units = (F.col("baseline") * n_days).alias("lost_units")
+    return alerts.select(*SERIES, "start_date", "end_date", n_days.alias("n_days"), "baseline", lost_units)

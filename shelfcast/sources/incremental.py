@@ -1,10 +1,12 @@
 """Parquet tables that change by numbered versions, so that a stopped update can simply be run again.
 
 A version is a folder that counts only once its marker is written. Earlier versions are never touched:
-an update costs as much as it changes, and readers always see a whole number of updates.
+an update costs as much as it changes, and readers always see a whole number of updates. Versions are
+numbered without gaps, so the latest is found by a few probes, and no growing folder is ever listed.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +20,14 @@ from shelfcast.sources.tables import small_table, write_table
 COMMIT_MARKER = "_committed"
 
 
+def count_versions(is_committed: Callable[[int], bool]) -> int:
+    """How many of the versions 0, 1, 2 and so on are committed, by doubling and then halving."""
+    beyond = 1
+    while is_committed(beyond - 1):
+        beyond *= 2
+    return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda version: not is_committed(version))
+
+
 @dataclass(frozen=True)
 class VersionedParts:
     """An append-only table: the folders ``version=<n>`` below ``path``, with the columns ``ddl``."""
@@ -26,14 +36,12 @@ class VersionedParts:
     path: str
     ddl: str
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        markers = files.matching(self.spark, files.child(self.path, "version=*", COMMIT_MARKER))
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+    def has(self, version: int) -> bool:
+        """Whether a version is committed."""
+        return files.exists(self.spark, files.child(self._folder(version), COMMIT_MARKER))
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some versions, by default all, with their ``version``."""
-        versions = self.versions() if versions is None else versions
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions, with their ``version``."""
         ddl = f"{self.ddl}, version bigint"
         if not versions:
             return small_table(self.spark, [], ddl)
@@ -63,7 +71,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The latest committed version; -1 for a table that was never written."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=-1)
+        return count_versions(lambda version: self._changes.has(version) or self._snapshots.has(version)) - 1
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are small enough to broadcast, the snapshot isn't shuffled."""
@@ -82,18 +90,17 @@ class KeyedTable:
         """Make ``rows`` the whole content."""
         self._snapshots.write(rows, self.version + 1)
 
-    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """Insert or replace ``rows`` and drop the keys in ``withdrawn``, at once. Returns ``rows`` as stored."""
-        version = self.version + 1 if version is None else version
+    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and drop the keys in ``withdrawn``, at once."""
+        version = self.version + 1
         changes = [rows.withColumn("withdrawn", F.lit(False))]
         if withdrawn is not None:
             changes.append(withdrawn.select(*self.key, F.lit(True).alias("withdrawn")))
         self._changes.write(union_all(changes), version)
         if len(self._current_parts()[1]) >= self._max_changes:
             self._snapshots.write(self.read(), version)
-        return self._changes.read([version]).where(~F.col("withdrawn")).drop("withdrawn", "version")
 
     def _current_parts(self) -> tuple[list[int], list[int]]:
-        latest_snapshot = self._snapshots.versions()[-1:]
-        since = max(latest_snapshot, default=-1)
-        return latest_snapshot, [version for version in self._changes.versions() if version > since]
+        latest = self.version
+        since = next((version for version in range(latest, -1, -1) if self._snapshots.has(version)), -1)
+        return [since] if since >= 0 else [], list(range(since + 1, latest + 1))

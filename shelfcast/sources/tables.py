@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 MANIFEST = "_manifest.json"
 
 # What Spark leaves in the folder of a table or a model, whether or not the write finished.
-_SIGNS_OF_A_WRITE = "{_SUCCESS,_temporary,part-00000*,metadata/_SUCCESS,metadata/_temporary}"
+_SIGNS_OF_A_WRITE = "{_SUCCESS,_temporary,part-00000*,*=*/part-*,metadata/_SUCCESS,metadata/_temporary}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,14 +57,15 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the zstd Parquet table at ``path`` and return that table.
 
     Only text gets dictionaries. Plain numbers compress as well, and are faster to write and to read.
     """
     spark = rows.sparkSession
     dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    rows.write.mode("overwrite").options(compression="zstd", **dictionaries).parquet(replaceable(spark, path))
+    writer = rows.write.mode("overwrite").options(compression="zstd", **dictionaries)
+    writer.partitionBy(*partition_by).parquet(replaceable(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,20 +1,20 @@
 """What all streaming jobs share: the file source, restarts, and the two ways of updating a stored table."""
 
+import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.keys import ROW_KEY
-from shelfcast.operators.promotions import BASELINE_ROWS
+from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.sources import files
 from shelfcast.sources.incremental import KeyedTable
 from shelfcast.sources.schemas import SCHEMAS, ddl_of
 from shelfcast.sources.tables import materialize, scratch_folder
-from shelfcast.streaming.ledger import Ledger, dates_of, on_dates
+from shelfcast.streaming.ledger import Ledger, SeriesIndex, dates_of, on_dates
 
 
 class StreamJob(ABC):
@@ -63,7 +63,6 @@ class UpsertJob(StreamJob):
 
     ddl: ClassVar[str]
     key: ClassVar[Sequence[str]]
-    date_column: ClassVar[str] = "date"
     source_key: ClassVar[Sequence[str]] = ROW_KEY
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
@@ -86,6 +85,8 @@ class UpsertJob(StreamJob):
 class AccumulatingJob(UpsertJob):
     """For results that merge, such as sums: a batch's increments are folded into the rows they touch."""
 
+    date_column: ClassVar[str] = "date"
+
     @abstractmethod
     def increments(self, fresh: DataFrame) -> DataFrame:
         """What the fresh rows contribute, in the table's columns and with one row per key."""
@@ -101,26 +102,36 @@ class AccumulatingJob(UpsertJob):
             rows = materialize(rows, "increments")
             nearby = self.table.read().where(on_dates(dates_of(rows, self.date_column), self.date_column))
             rows = self.combine(rows.unionByName(nearby.join(rows, list(self.key), "left_semi")))
-        self.table.upsert(rows, version=batch_id)
+        self.table.upsert(rows)
 
 
 class RevisingJob(UpsertJob):
     """For results that depend on a series' order: the batch operator runs again on the part that changed."""
 
+    rows_before: ClassVar[int]
+
+    def __init__(self, spark: SparkSession, output_dir: str | None):
+        super().__init__(spark, output_dir)
+        self.index = SeriesIndex(spark, files.child(self.output_dir, "series_months"), self.ledger)
+
     @abstractmethod
     def compute(self, sales: DataFrame) -> DataFrame:
-        """The table's rows for some sales."""
+        """The table's rows for whole series."""
+
+    @abstractmethod
+    def revise(self, context: DataFrame, touched: DataFrame, earliest: dt.date) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that fresh sales may have changed, and the rows that take their place.
 
-    def settled(self) -> Column:
-        """Marks the sales rows that no result row reaches across."""
-        return F.lit(True)
+        ``touched`` has each such series' ``first_fresh`` date, the least of which is ``earliest``. ``context`` has
+        their sales from there on, and at least ``rows_before`` earlier rows if there are as many.
+        """
 
     def update(self, fresh: DataFrame, batch_id: int) -> None:
-        if self.table.version < 0 or fresh.isEmpty():
-            self.table.upsert(self.compute(fresh), version=batch_id)
+        self.index.record(fresh, batch_id)
+        if self.table.version < 0 or not (dates := dates_of(fresh)):
+            self.table.upsert(self.compute(fresh))
             return
-        reach = self.ledger.reach(fresh, BASELINE_ROWS, self.settled())
-        recomputed = self.compute(reach.history(self.ledger.rows()))
-        revised = materialize(reach.revisable(recomputed, self.date_column), "revised")
-        withdrawn = reach.revisable(self.table.read(), self.date_column).join(revised, list(self.key), "left_anti")
-        self.table.upsert(revised, withdrawn, batch_id)
+        touched = materialize(fresh.groupBy(*SERIES).agg(F.min("date").alias("first_fresh")), "touched")
+        outdated, revised = self.revise(self.index.context(touched, self.rows_before), touched, min(dates))
+        revised = materialize(revised, "revised")
+        self.table.upsert(revised, withdrawn=outdated.join(revised, list(self.key), "left_anti"))

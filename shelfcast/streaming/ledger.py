@@ -1,24 +1,27 @@
 """What a stream has delivered so far.
 
 Rows come weeks late and none may be dropped, so no watermark could ever expire Spark's state. The memory
-of a stream is a Parquet table instead, of which a batch reads only the dates that it touches.
+of a stream is a Parquet table instead, of which a batch reads only the months that it touches.
 """
 
 import datetime as dt
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.windows import series_order
+from shelfcast.functions.joins import union_all
 from shelfcast.keys import ROW_KEY, SERIES
-from shelfcast.sources.incremental import VersionedParts
-from shelfcast.sources.tables import materialize
+from shelfcast.sources import files
+from shelfcast.sources.incremental import COMMIT_MARKER, count_versions
+from shelfcast.sources.tables import materialize, small_table, write_table
 
-# How far before a batch's first date its series' history is read at first. Only the cost depends on it.
-RECENT_DAYS = 90
+# So many parts of equal size are merged into one, so that n batches are read from about log(n) parts.
+MERGE_FACTOR = 8
+
+# A month that fewer than this share of a batch's series need is read by itself, for a join small enough to broadcast.
+_RARE_SHARE = 0.01
 
 
 def dates_of(rows: DataFrame, column: str = "date") -> set[dt.date | None]:
@@ -32,71 +35,129 @@ def on_dates(dates: Collection[dt.date | None], column: str = "date") -> Column:
     return listed | F.isnull(column) if None in dates else listed
 
 
-@dataclass(frozen=True)
-class Reach:
-    """The series that a batch touches, each with an ``anchor``: a date up to which nothing has changed.
-
-    Anchors lie after ``cutoff``. A series without one has to be recomputed from its start.
-    """
-
-    anchors: DataFrame
-    cutoff: dt.date
-
-    def history(self, rows: DataFrame) -> DataFrame:
-        """The rows that it takes to recompute everything after the anchors."""
-        return self._with_anchor(rows, "date").drop("anchor")
-
-    def revisable(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose date ``column`` lies after their series' anchor."""
-        is_open = F.isnull("anchor") | (F.col(column) > F.col("anchor"))
-        return self._with_anchor(rows, column).where(is_open).drop("anchor")
+def _month() -> Column:
+    return F.trunc("date", "month")
 
-    @cached_property
-    def _unanchored(self) -> DataFrame | None:
-        series = self.anchors.where(F.isnull("anchor"))
-        return None if series.isEmpty() else materialize(series, "unanchored")
 
-    def _with_anchor(self, rows: DataFrame, column: str) -> DataFrame:
-        recent = rows.where(F.col(column) >= self.cutoff).join(self.anchors, SERIES)
-        if self._unanchored is None:
-            return recent
-        return recent.unionByName(rows.where(F.col(column) < self.cutoff).join(self._unanchored, SERIES))
+class BatchLog:
+    """Rows with a ``date``, appended batch by batch and filed by month.
 
+    A part is a folder that holds the batches from one id to another, and counts once its marker is written.
+    """
 
-class Ledger:
-    """Every row of a stream, once, filed under the batch that first delivered it."""
+    def __init__(self, spark: SparkSession, path: str, ddl: str, by_month: bool = True):
+        self._spark, self._path, self._ddl = spark, path, ddl
+        self._partitions = ["month"] if by_month else []
+
+    @property
+    def n_batches(self) -> int:
+        """How many batches are committed, which is also the id of the next."""
+        return count_versions(lambda batch_id: self._has(batch_id, 1))
+
+    def append(self, rows: DataFrame) -> None:
+        """Commit the next batch, after any merge that the last one made due."""
+        batch_id, size = self.n_batches, MERGE_FACTOR
+        while batch_id and batch_id % size == 0:
+            if not self._has(batch_id - size, size):
+                merged = self._read(self._parts(batch_id - size, batch_id))
+                self._write(merged.hint("rebalance", "date"), batch_id - size, size)
+            size *= MERGE_FACTOR
+        self._write(rows, batch_id, 1)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read([self._folder(batch_id, 1)])
+
+    def rows(self, months: Collection[dt.date | None] | None = None) -> DataFrame:
+        """The rows of the months with the given first days, by default all."""
+        return self._read(self._parts(0, self.n_batches), months)
+
+    def rows_on(self, dates: Collection[dt.date | None]) -> DataFrame:
+        """The rows of some dates."""
+        return self.rows({day and day.replace(day=1) for day in dates}).where(on_dates(dates))
+
+    def _parts(self, first: int, end: int) -> list[str]:
+        """The fewest committed parts that hold the batches from ``first`` to just before ``end``."""
+        parts, size = [], 1
+        while size * MERGE_FACTOR <= end - first:
+            size *= MERGE_FACTOR
+        while first < end:
+            if size == 1 or first + size <= end and self._has(first, size):
+                parts.append(self._folder(first, size))
+                first += size
+            else:
+                size //= MERGE_FACTOR
+        return parts
+
+    def _read(self, parts: Sequence[str], months: Collection[dt.date | None] | None = None) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._ddl)
+        rows = union_all(self._spark.read.schema(f"{self._ddl}, month date").parquet(part) for part in parts)
+        return (rows if months is None else rows.where(on_dates(months, "month"))).drop("month")
+
+    def _write(self, rows: DataFrame, first: int, size: int) -> None:
+        filed = rows.to(StructType.fromDDL(self._ddl)).withColumn("month", _month())
+        write_table(filed.sortWithinPartitions("month", "date"), self._folder(first, size), self._partitions)
+        files.write_text(self._spark, files.child(self._folder(first, size), COMMIT_MARKER), "")
+
+    def _has(self, first: int, size: int) -> bool:
+        return files.exists(self._spark, files.child(self._folder(first, size), COMMIT_MARKER))
+
+    def _folder(self, first: int, size: int) -> str:
+        return files.child(self._path, f"version={first}" if size == 1 else f"versions={first}-{first + size - 1}")
+
+
+class Ledger(BatchLog):
+    """Every row of a stream, once, under the batch that first delivered it."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ROW_KEY):
-        self.parts = VersionedParts(spark, path, ddl)
+        super().__init__(spark, path, ddl)
         self._key = list(key)
 
-    def rows(self) -> DataFrame:
-        """Everything delivered so far."""
-        return self.parts.read().drop("version")
-
     def unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's distinct rows that the ledger doesn't hold, by date so that later reads can skip."""
+        """The batch's distinct rows that the ledger doesn't hold. A small batch shuffles none of the ledger."""
         rows = batch.dropDuplicates(self._key)
-        if self.parts.versions():
-            rows = rows.join(self.rows().where(on_dates(dates_of(batch))), self._key, "left_anti")
-        return rows.sortWithinPartitions("date")
+        if not self.n_batches:
+            return rows
+        rows = materialize(rows, "batch")
+        return rows.join(self.rows_on(dates_of(rows)).join(rows, self._key, "left_semi"), self._key, "left_anti")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the batch's new rows. A replayed batch gets the same rows again."""
-        if batch_id not in self.parts.versions():
-            self.parts.write(self.unseen(batch), batch_id)
-        return self.parts.read([batch_id]).drop("version")
+        if batch_id >= self.n_batches:
+            self.append(self.unseen(batch))
+        return self.batch(batch_id)
+
+
+class SeriesIndex:
+    """How many rows each series of a ledger has in each month, which tells how far back to read for it."""
+
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger):
+        self._counts = BatchLog(spark, path, "store_nbr bigint, family string, date date, n bigint", by_month=False)
+        self._ledger = ledger
+
+    def record(self, fresh: DataFrame, batch_id: int) -> None:
+        """Count a batch's new rows, unless it is being replayed."""
+        if batch_id >= self._counts.n_batches:
+            self._counts.append(fresh.groupBy(*SERIES, _month().alias("date")).agg(F.count("*").alias("n")))
 
-    def reach(self, fresh: DataFrame, rows_before: int, settled: Column) -> Reach:
-        """How far back ``fresh`` rows reach, for results that look at up to ``rows_before`` earlier rows.
+    def context(self, touched: DataFrame, rows_before: int) -> DataFrame:
+        """For each ``touched`` series, its rows from ``first_fresh`` on and at least the ``rows_before`` before them.
 
-        A series' anchor is its last ``settled`` row before its first fresh one. It only counts if the recent
-        dates hold ``rows_before`` rows up to it, as they nearly always do.
+        A month is read only if some series needs it, and only those series' rows of it are kept.
         """
-        cutoff = min(dates_of(fresh)) - dt.timedelta(RECENT_DAYS)
-        touched = fresh.groupBy(*SERIES).agg(F.min("date").alias("first_fresh"))
-        recent = self.rows().where(F.col("date") >= cutoff).join(touched, SERIES)
-        numbered = recent.withColumn("position", F.row_number().over(series_order()))
-        may_anchor = settled & (F.col("date") < F.col("first_fresh")) & (F.col("position") >= rows_before)
-        anchors = numbered.groupBy(*SERIES).agg(F.max(F.when(may_anchor, F.col("date"))).alias("anchor"))
-        return Reach(materialize(anchors, "anchors"), cutoff)
+        counted = self._counts.rows().withColumnRenamed("date", "month").join(touched, SERIES)
+        earlier = F.when(F.col("month") < F.trunc("first_fresh", "month"), F.col("n"))
+        since = Window.partitionBy(*SERIES).orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+        months = counted.groupBy(*SERIES, "month").agg(F.sum(F.sum(earlier)).over(since).alias("found"))
+        wanted = materialize(months.where(F.zeroifnull("found") < rows_before), "wanted-months")
+
+        demand = dict(wanted.groupBy("month").count().collect())
+        rare = {month for month, n_series in demand.items() if n_series < _RARE_SHARE * max(demand.values())}
+        reads = [(demand.keys() - rare, wanted)]
+        if rare:
+            reads.append((rare, materialize(wanted.where(on_dates(rare, "month")), "rare-months")))
+        return union_all(
+            self._ledger.rows(read).withColumn("month", _month()).join(needed, [*SERIES, "month"], "left_semi")
+            for read, needed in reads
+        ).drop("month")

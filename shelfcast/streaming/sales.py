@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
@@ -10,15 +10,15 @@ from shelfcast.functions.arithmetic import total
 from shelfcast.functions.windows import WEEK, days_back
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.accuracy import RMSLE_TARGET
-from shelfcast.operators.inventory import stockout_alerts
+from shelfcast.operators.inventory import STOCKOUT_DAYS, stockout_alerts, zero_runs
 from shelfcast.operators.naive import with_seasonal_naive
 from shelfcast.operators.panel import build_panel
-from shelfcast.operators.promotions import is_promoted, promo_lift
+from shelfcast.operators.promotions import BASELINE_ROWS, is_promoted, promo_lift
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import ddl_of
 from shelfcast.streaming.base import AccumulatingJob, RevisingJob, StreamJob
-from shelfcast.streaming.ledger import Ledger, dates_of, on_dates
+from shelfcast.streaming.ledger import Ledger, dates_of
 
 
 class EnrichedSales(StreamJob):
@@ -31,10 +31,10 @@ class EnrichedSales(StreamJob):
         self._inputs = Inputs(spark, data_dir)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self._panel.parts.versions():
+        if batch_id >= self._panel.n_batches:
             fresh = self._panel.unseen(batch)
             inputs = self._inputs
-            self._panel.parts.write(build_panel(fresh, inputs.stores, inputs.oil, inputs.holidays), batch_id)
+            self._panel.append(build_panel(fresh, inputs.stores, inputs.oil, inputs.holidays))
 
     def result(self) -> DataFrame:
         return self._panel.rows()
@@ -65,11 +65,12 @@ class ForecastMonitor(AccumulatingJob):
     def increments(self, fresh: DataFrame) -> DataFrame:
         """A row and the row a week before it are scored by whichever batch completes the two."""
         rows = fresh.withColumn("is_fresh", F.lit(True))
-        earlier_batches = self.ledger.parts.versions()[:-1]
-        if earlier_batches:
-            a_week_away = {day + dt.timedelta(shift) for day in dates_of(fresh) for shift in (-WEEK, WEEK)}
-            partners = self.ledger.parts.read(earlier_batches).drop("version").where(on_dates(a_week_away))
-            rows = rows.unionByName(partners.withColumn("is_fresh", F.lit(False)))
+        if self.table.version >= 0:
+            shifts = (-WEEK, WEEK)
+            dates = {day + dt.timedelta(shift) for day in dates_of(fresh) for shift in shifts}
+            a_week_away = fresh.withColumn("date", F.explode(F.array(*[F.date_add("date", n) for n in shifts])))
+            partners = self.ledger.rows_on(dates).join(a_week_away, ROW_KEY, "left_semi")
+            rows = rows.unionByName(partners.join(fresh, ROW_KEY, "left_anti").withColumn("is_fresh", F.lit(False)))
         scored = with_seasonal_naive(rows).withColumn("is_new", F.col("is_fresh") | days_back("is_fresh", WEEK))
         return (
             scored.where("is_new")
@@ -88,10 +89,18 @@ class PromoLift(RevisingJob):
 
     ddl = "store_nbr bigint, family string, date date, sales double, baseline double, lift double"
     key = ROW_KEY
+    rows_before = BASELINE_ROWS
 
     def compute(self, sales: DataFrame) -> DataFrame:
         return promo_lift(sales).drop("onpromotion")
 
+    def revise(self, context: DataFrame, touched: DataFrame, earliest: dt.date) -> tuple[DataFrame, DataFrame]:
+        def from_first_fresh(events: DataFrame) -> DataFrame:
+            return events.join(touched, SERIES).where(F.col("date") >= F.col("first_fresh")).drop("first_fresh")
+
+        stored = self.table.read().where(F.col("date") >= earliest)
+        return from_first_fresh(stored), from_first_fresh(self.compute(context))
+
 
 class StockoutAlerts(RevisingJob):
     """Likely stock-outs, which late rows may extend, merge or cancel."""
@@ -101,10 +110,24 @@ class StockoutAlerts(RevisingJob):
         "baseline double, lost_units double"
     )
     key = (*SERIES, "start_date")
-    date_column = "start_date"
+    rows_before = STOCKOUT_DAYS + BASELINE_ROWS
 
     def compute(self, sales: DataFrame) -> DataFrame:
-        return stockout_alerts(sales)
+        return stockout_alerts(zero_runs(sales))
+
+    def revise(self, context: DataFrame, touched: DataFrame, earliest: dt.date) -> tuple[DataFrame, DataFrame]:
+        """A run that was long enough before the first fresh row either has its alert, or can never get one.
+
+        Its start and baseline are taken from that alert, so even years of zeros are never read again.
+        """
+
+        def reaching_fresh_rows(runs: DataFrame) -> DataFrame:
+            reaching = runs.join(touched, SERIES).where(F.datediff("first_fresh", "end_date") <= 1)
+            return reaching.withColumn("is_old", F.datediff("first_fresh", "start_date") >= STOCKOUT_DAYS)
 
-    def settled(self) -> Column:
-        return ~F.col("sales").eqNullSafe(0)
+        outdated = reaching_fresh_rows(self.table.read().where(F.col("end_date") >= earliest - dt.timedelta(1)))
+        origin = F.struct("start_date", "baseline")
+        known = outdated.where("is_old").select(*SERIES, origin.alias("known"))
+        runs = reaching_fresh_rows(zero_runs(context)).join(known, SERIES, "left")
+        continued = runs.withColumn("origin", F.when(F.col("is_old"), F.col("known")).otherwise(origin))
+        return outdated, stockout_alerts(continued.select(*SERIES, "end_date", "origin.*"))

@@ -110,10 +110,32 @@ def test_reports_can_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, odd, tmp_path):
-    rebuilt = with_sales_history(corrections.merge_sales_reports(spark, odd.folder).select(*ROW_KEY, "sales"))
+    rebuilt = with_sales_history(corrections.merge_sales_reports(spark, odd.folder))
     for _ in range(2):
         corrections.refresh_changed_features(spark, odd.folder, str(tmp_path))
-        assert_same_rows(corrections.sales_history_table(odd, str(tmp_path)).read(), rebuilt)
+        assert_same_rows(corrections.sales_history_table(odd, str(tmp_path)).read().select(rebuilt.columns), rebuilt)
+
+
+def test_sales_that_arrive_after_their_reports_and_reports_that_come_newest_first(spark, odd, tmp_path):
+    first_delivery = altered_inputs(
+        odd.folder,
+        tmp_path / "first",
+        daily_sales=lambda row: {} if row["date"].day > 12 else None,
+        sales_reports=lambda row: {} if row["received_at"].day == 3 else None,
+    )
+    second_delivery = altered_inputs(
+        odd.folder,
+        tmp_path / "second",
+        daily_sales=lambda row: {} if row["date"].day < 20 else None,
+        sales_reports=lambda row: {} if row["received_at"].day < 3 else None,
+    )
+    for folder in (first_delivery, second_delivery):
+        merged = corrections.merge_sales_reports(spark, folder, str(tmp_path))
+        affected = corrections.refresh_changed_features(spark, folder, str(tmp_path))
+    assert_matches_sql(merged, corrections_sql.MERGED_SALES, odd.folder)
+    assert_matches_sql(affected, corrections_sql.CHANGED_FEATURES, odd.folder)
+    rebuilt = with_sales_history(merged)
+    assert_same_rows(corrections.sales_history_table(odd, str(tmp_path)).read().select(rebuilt.columns), rebuilt)
 
 
 def test_the_exploration_report_holds_the_rows_of_its_queries(spark, odd_dir, tmp_path):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.sources.incremental import KeyedTable
+from shelfcast.sources.incremental import KeyedTable, count_versions
 from shelfcast.sources.tables import get_or_build, materialize, shared_folder, small_table, write_table
 
 DDL = "key int, value string"
@@ -72,3 +72,10 @@ def test_an_unfinished_version_is_invisible_and_is_replaced(spark, tmp_path):
     assert table.read().collect() == [(1, "kept")]
     table.upsert(small_table(spark, [(2, "added")], DDL))
     assert sorted(table.read().collect()) == [(1, "kept"), (2, "added")]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 8, 1000, 100_000])
+def test_versions_are_counted_by_a_few_probes(count):
+    probes = []
+    assert count_versions(lambda version: probes.append(version) or version < count) == count
+    assert len(probes) <= 2 * count.bit_length() + 1

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.sources import files
-from shelfcast.streaming import runs_sql
+from shelfcast.sources.tables import small_table
+from shelfcast.streaming import ledger, runs_sql
 from shelfcast.streaming.reports import LatestReports
 from shelfcast.streaming.sales import DailyTotals, EnrichedSales, ForecastMonitor, PromoLift, StockoutAlerts
 from tests.builders import day, read_input, sales_table, series_rows
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_chain import FIRST_DAY
 
 FINAL_RESULTS = {
@@ -77,9 +78,56 @@ def test_late_rows_merge_and_then_cancel_alerts(spark, tmp_path):
     job = StockoutAlerts(spark, str(tmp_path))
 
     def alerts_after(batch_id: int, arriving: list) -> list:
-        job.apply_batch(sales_table(spark, arriving).selectExpr("0L AS id", "*"), batch_id)
+        job.apply_batch(as_batch(spark, arriving), batch_id)
         return sorted(job.result().select("start_date", "n_days").collect())
 
     assert alerts_after(0, rows[:40] + rows[41:48] + rows[49:]) == [(day(41), 7), (day(49), 7)]
     assert alerts_after(1, [rows[48]]) == [(day(41), 15)]
     assert alerts_after(2, [rows[40]]) == []
+
+
+def as_batch(spark, rows: list):
+    """Rows of ``series_rows`` as they arrive."""
+    return sales_table(spark, rows).selectExpr("0L AS id", "*")
+
+
+@pytest.mark.parametrize("kind", [PromoLift, StockoutAlerts, ForecastMonitor], ids=lambda kind: kind.__name__)
+def test_new_idle_and_long_dead_series_make_a_batch_read_no_old_month(spark, tmp_path, kind):
+    series = [
+        series_rows([3 + n % 5 for n in range(365)], [1 - n % 2 for n in range(365)], family="STEADY"),
+        series_rows([0] * 365, family="NEVER SELLS"),
+        series_rows([5] * 40 + [0] * 325, family="LONG DEAD"),
+        series_rows([7] * 365, [1] * 365, family="NEW")[-1:],
+    ]
+    job = kind(spark, str(tmp_path / "in steps"))
+    job.apply_batch(as_batch(spark, [row for rows in series for row in rows[:-1]]), 0)
+    old_files = list(tmp_path.glob("in steps/ledger/*/month=2017-0*/*.parquet"))
+    for path in old_files:
+        path.write_text("made unreadable for the test")
+    job.apply_batch(as_batch(spark, [rows[-1] for rows in series]), 1)
+
+    at_once = kind(spark, str(tmp_path / "at once"))
+    at_once.apply_batch(as_batch(spark, [row for rows in series for row in rows]), 0)
+    assert old_files and not job.result().isEmpty()
+    assert_same_rows(job.result(), at_once.result())
+
+
+def test_only_a_series_with_a_very_late_row_is_read_from_far_back(spark, tmp_path):
+    rows = [row for store in range(150) for row in series_rows([1] * 365, store=store)]
+    job = PromoLift(spark, str(tmp_path))
+    job.apply_batch(as_batch(spark, rows), 0)
+    first_fresh = [(store, "TEA", day(364 if store else 70)) for store in range(150)]
+    touched = small_table(spark, first_fresh, "store_nbr bigint, family string, first_fresh date")
+    starts = dict(job.index.context(touched, 28).groupBy("store_nbr").agg({"date": "min"}).collect())
+    assert starts == {store: dt.date(2017, 11 if store else 2, 1) for store in range(150)}
+
+
+def test_many_batches_are_read_from_few_parts_and_nothing_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MERGE_FACTOR", 3)
+    monkeypatch.delattr(files, "matching")
+    log = ledger.BatchLog(spark, str(tmp_path), "date date")
+    for batch_id in range(20):
+        log.append(small_table(spark, [(day(-17 * batch_id),)], "date date"))
+    parts = {path.split("/")[-3] for path in log.rows().inputFiles()}
+    assert parts == {"versions=0-8", "versions=9-17", "version=18", "version=19"}
+    assert sorted(log.rows().collect()) == [(day(-17 * batch_id),) for batch_id in reversed(range(20))]
