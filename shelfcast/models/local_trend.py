@@ -19,6 +19,7 @@ from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.holidays import with_locale_holidays
 from shelfcast.operators.panel import with_stores
 from shelfcast.operators.promotions import is_promoted
+from shelfcast.sources.tables import materialize
 
 HOLIDAY_FLAGS = ["is_national_holiday", "is_regional_holiday", "is_local_holiday"]
 COVERAGE = 0.8
@@ -44,7 +45,7 @@ _RESULT_SCHEMA = (
 def family_levels(sales: DataFrame, origin: dt.date, days: int = 28) -> DataFrame:
     """Each family's mean log sales over the whole chain in the last days up to ``origin``."""
     recent = sales.where(F.col("date").between(origin - dt.timedelta(days - 1), origin))
-    return recent.groupBy("family").agg(F.avg(log_units("sales")).alias("family_level"))
+    return materialize(recent.groupBy("family").agg(F.avg(log_units("sales")).alias("family_level")), "family-levels")
 
 
 def forecast_each_series(

@@ -1,9 +1,4 @@
-"""Correlations between the families of each store, without pairing their daily rows.
-
-Each series travels as one packed vector, a store's vectors are correlated as a matrix, and only the pairs that
-were asked for become rows. A store with a large assortment is cut into blocks of families, with a tile for every
-two blocks, so no task's share grows with the store.
-"""
+"""Correlations between the families of each store. Only the pairs that were asked for become rows."""
 
 import math
 
@@ -14,33 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import EPSILON
-from shelfcast.functions.skew import spread
-from shelfcast.keys import SERIES
-from shelfcast.sources.tables import materialize
+from shelfcast.operators.store_tiles import FAMILIES_PER_BLOCK, as_matrices, in_tiles, packed_series, per_tile
 
-_TILE = ["store_nbr", "left", "right"]
 _PAIR_SCHEMA = "store_nbr long, family string, partner string, n long, r double"
 
 
 def residual_correlations(
-    residuals: DataFrame, below: float = math.inf, lowest: int | None = None, families_per_block: int = 256
+    residuals: DataFrame,
+    below: float = math.inf,
+    lowest: int | None = None,
+    families_per_block: int = FAMILIES_PER_BLOCK,
 ) -> DataFrame:
     """Pearson's ``r`` of two families of a store over the ``n`` dates they share, where it is ``below`` a limit.
 
     With ``lowest``, a tile leaves out the pairs that can't be among that many lowest of either family.
     """
-    packed = residuals.groupBy(*SERIES).agg(
-        F.collect_list(F.struct(F.unix_date("date").alias("day"), "residual")).alias("cells")
-    )
-    vectors = materialize(packed.where(F.size("cells") >= 2), "residual-vectors")
-    large_stores = vectors.groupBy("store_nbr").count().where(F.col("count") > families_per_block)
-    tiles = (
-        vectors.join(large_stores, "store_nbr", "left")
-        .withColumn("blocks", F.coalesce(F.ceil(F.col("count") / families_per_block), F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("family"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    )
+    tiles = in_tiles(packed_series(residuals, "residual").where(F.size("cells") >= 2), families_per_block)
 
     def correlate(tile: pa.Table) -> pa.Table:
         family, partner, n, r = _correlate_tile(tile)
@@ -50,19 +34,14 @@ def residual_correlations(
         names = {"family": tile["family"].take(family[wanted]), "partner": tile["family"].take(partner[wanted])}
         return pa.table({"store_nbr": tile["store_nbr"].take(family[wanted]), **names, "n": n[wanted], "r": r[wanted]})
 
-    pairs = spread(tiles, _TILE).groupBy(*_TILE).applyInArrow(correlate, _PAIR_SCHEMA)
+    pairs = per_tile(tiles, correlate, _PAIR_SCHEMA)
     ordered = [F.least("family", "partner").alias("family_i"), F.greatest("family", "partner").alias("family_j")]
     return pairs.select("store_nbr", *ordered, "n", "r")
 
 
 def _correlate_tile(tile: pa.Table) -> tuple[np.ndarray, ...]:
     """For the defined pairs between a tile's left and right block: both row numbers, n and r."""
-    cells = tile["cells"].combine_chunks()
-    days, residuals = (field.to_numpy() for field in cells.flatten().flatten())
-    calendar, day_index = np.unique(days, return_inverse=True)
-    matrix = np.full((len(cells), len(calendar)), np.nan)
-    matrix[pc.list_parent_indices(cells).to_numpy(), day_index] = residuals
-
+    _, matrix = as_matrices(tile)
     in_left, in_right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("left", "right"))
     within_block = tile["left"][0] == tile["right"][0]
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0, int), np.empty(0))]

@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import EPSILON, or_zero
-from shelfcast.keys import ROW_KEY, SERIES
-from shelfcast.operators.cannibalization import rivalries
-from shelfcast.operators.promotions import lift_events
+from shelfcast.functions.arithmetic import EPSILON, non_negative, or_zero
+from shelfcast.keys import ROW_KEY
+from shelfcast.operators.cross_effects import rival_sums
+from shelfcast.operators.promotions import is_promoted
+from shelfcast.sources.tables import materialize
 
 STORE_WEEK = ["store_nbr", "week_start"]
 
@@ -20,62 +21,56 @@ def schedule_promotions(candidates: DataFrame, conflicts: DataFrame) -> DataFram
     ``conflicts`` is a ``conflict_matrix``. Adds ``accepted``, and ``blocked_by`` for the refused.
 
     All of a family's candidates in a week share the fate of its best one, and only that one can block
-    others. So the sequential part only streams through the conflicts between a week's families, however many
-    candidates there are.
+    others. So the sequential part only streams through a week's families, each with its enemies among them,
+    however many candidates there are.
     """
     priority = F.struct(F.isnull("volume").alias("unsized"), (-F.col("volume")).alias("falling"), "candidate_id")
     leaders = candidates.groupBy(*STORE_WEEK, "family").agg(F.min(priority).alias("priority"))
-    enemies = conflicts.where("is_conflict").select("family", "other_family")
+    enemies = conflicts.where("is_conflict").groupBy("family").agg(F.collect_list("other_family").alias("enemies"))
     refusals = (
-        leaders.join(enemies, "family")
-        .join(leaders.select(*STORE_WEEK, F.col("family").alias("other_family")), [*STORE_WEEK, "other_family"], "semi")
+        leaders.withColumn("proposed", F.collect_list("family").over(Window.partitionBy(*STORE_WEEK)))
+        .join(materialize(enemies, "enemies"), "family")
+        .select(*STORE_WEEK, "family", "priority", F.array_intersect("enemies", "proposed").alias("enemies"))
         .repartition(*STORE_WEEK)
         .sortWithinPartitions(*STORE_WEEK, "priority")
-        .select(*STORE_WEEK, "family", "other_family", "priority.candidate_id")
-        .mapInArrow(_refusals, "store_nbr bigint, week_start date, family string, blocked_by bigint")
+        .select(*STORE_WEEK, "family", "enemies", "priority.candidate_id")
+        .mapInArrow(_refusals, "store_nbr bigint, week_start date, blocked_by bigint, family string")
     )
     decided = candidates.join(refusals, [*STORE_WEEK, "family"], "left")
     return decided.select(*candidates.columns, F.isnull("blocked_by").alias("accepted"), "blocked_by")
 
 
 def _refusals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the conflicts in order of priority: a family that is still unblocked blocks the other one."""
+    """Walk each week's families in order of priority: one that is still unblocked blocks its enemies."""
     current, blocked = None, set()
     for batch in batches:
-        decisive = []
-        for row, (*store_week, family, other) in enumerate(zip(*(column.to_pylist() for column in batch.columns[:4]))):
+        blockers, refused = [], []
+        for row, (*store_week, family, enemies) in enumerate(zip(*(part.to_pylist() for part in batch.columns[:4]))):
             if store_week != current:
                 current, blocked = store_week, set()
-            if family not in blocked and other not in blocked:
-                blocked.add(other)
-                decisive.append(row)
-        refused = batch.take(pa.array(decisive, pa.int64())).drop_columns(["family"])
-        yield refused.rename_columns([*STORE_WEEK, "family", "blocked_by"])
+            if family not in blocked:
+                newly_blocked = set(enemies) - blocked
+                blocked |= newly_blocked
+                blockers += [row] * len(newly_blocked)
+                refused += newly_blocked
+        by = batch.select([*STORE_WEEK, "candidate_id"]).take(pa.array(blockers, pa.int64()))
+        named = by.append_column("family", pa.array(refused, batch["family"].type))
+        yield named.rename_columns({"candidate_id": "blocked_by"})
 
 
-def net_promo_profit(based: DataFrame, pairs: DataFrame, margins: DataFrame) -> DataFrame:
-    """Each lift event's margin, less the ordinary margin it replaced and the margin its rivals lost.
+def net_promo_profit(events: DataFrame, based: DataFrame, pairs: DataFrame, margins: DataFrame) -> DataFrame:
+    """Each event's margin, less the ordinary margin it replaced and the margin its rivals lost.
 
-    ``based`` comes from ``with_baseline`` and is read several times. ``veto`` marks events that don't pay.
+    ``based`` has every series' ``sales`` and ``baseline``, and ``events`` are some of its promoted rows. ``veto``
+    marks those that don't pay.
     """
     amounts = margins.select(
         "family",
         (F.col("unit_price") - F.col("unit_cost")).alias("unit_margin"),
         (F.col("promo_price") - F.col("unit_cost")).alias("promo_unit_margin"),
     )
-    events = lift_events(based)
-    losses = (
-        based.where(F.col("residual") < 0)
-        .join(amounts, "family")
-        .select(*ROW_KEY, (-F.col("residual") * F.col("unit_margin")).alias("lost_margin"))
-        .withColumnRenamed("family", "rival")
-    )
-    cannibalized = (
-        events.join(rivalries(pairs), SERIES)
-        .join(losses, ["store_nbr", "rival", "date"])
-        .groupBy(*ROW_KEY)
-        .agg(F.sum("lost_margin").alias("lost_margin"))
-    )
+    lost_margin = non_negative(F.col("baseline") - F.col("sales")) * F.col("unit_margin")
+    cannibalized = rival_sums(based.join(amounts, "family", "left"), pairs, lost_margin, is_promoted())
     valued = (
         events.join(cannibalized, ROW_KEY, "left")
         .join(amounts, "family", "left")
@@ -83,7 +78,7 @@ def net_promo_profit(based: DataFrame, pairs: DataFrame, margins: DataFrame) ->
             *ROW_KEY,
             (F.col("promo_unit_margin") * F.col("sales")).alias("promo_margin"),
             (F.col("unit_margin") * F.col("baseline")).alias("baseline_margin"),
-            or_zero("lost_margin").alias("cannibalized_margin"),
+            or_zero("rival_sum").alias("cannibalized_margin"),
         )
     )
     net_profit = F.col("promo_margin") - F.col("baseline_margin") - F.col("cannibalized_margin")

@@ -6,6 +6,7 @@ are solved by a few passes of aggregating and joining, so no summing matrix is e
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shelfcast.functions.joins import union_all
 from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.splits import latest_date, within_last
+from shelfcast.session import map_concurrently
 from shelfcast.sources.tables import materialize
 
 # The levels above a series, and the columns that identify one of their forecasts.
@@ -57,13 +59,14 @@ def reconcile(base: DataFrame, passes: int = 6) -> DataFrame:
     series = base.where(F.col("level") == "series").select(
         *ROW_KEY, non_negative("base_forecast").alias("volume"), F.lit(1.0).alias("factor")
     )
-    fitted = series.withColumn("target", F.lit(1.0))
-    for level, key in UPPER_LEVELS.items():
-        own = base.where(F.col("level") == level).select(*key, "base_forecast")
-        sums = series.groupBy(*key).agg(F.sum("volume").alias("summed")).join(own, key, "left")
-        ratios = sums.select(*key, F.coalesce(F.try_divide("base_forecast", "summed"), F.lit(1.0)).alias("ratio"))
-        fitted = fitted.join(ratios, key).withColumn("target", F.col("target") + F.col("ratio")).drop("ratio")
 
+    def ratios(level: str, key: list[str]) -> DataFrame:
+        own = F.max(F.when(F.col("level") == level, F.col("base_forecast")))
+        summed = F.sum(F.when(F.col("level") == "series", non_negative("base_forecast")))
+        groups = base.where(F.col("level").isin("series", level)).groupBy(*key)
+        return groups.agg(F.coalesce(F.try_divide(own, summed), F.lit(1.0)).alias("value"))
+
+    fitted = _with_upper_values(series, ratios).withColumn("target", 1 + F.col("upper_sum")).drop("upper_sum")
     for step in _chebyshev_steps(1, 1 + len(UPPER_LEVELS), passes):
         fitted = _step_towards_target(materialize(fitted, "factors"), step)
 
@@ -77,12 +80,25 @@ def reconcile(base: DataFrame, passes: int = 6) -> DataFrame:
 
 
 def _step_towards_target(series: DataFrame, step: float) -> DataFrame:
-    rows = series.withColumn("gap", F.col("target") - F.col("factor"))
     mean_factor = F.coalesce(F.try_divide(F.sum(F.col("volume") * F.col("factor")), F.sum("volume")), F.lit(1.0))
-    for key in UPPER_LEVELS.values():
-        means = series.groupBy(*key).agg(mean_factor.alias("mean"))
-        rows = rows.join(means, key).withColumn("gap", F.col("gap") - F.col("mean")).drop("mean")
-    return rows.withColumn("factor", F.col("factor") + step * F.col("gap")).drop("gap")
+    rows = _with_upper_values(series, lambda _, key: series.groupBy(*key).agg(mean_factor.alias("value")))
+    gap = F.col("target") - F.col("factor") - F.col("upper_sum")
+    return rows.withColumn("factor", F.col("factor") + step * gap).drop("upper_sum")
+
+
+def _with_upper_values(series: DataFrame, values_of: Callable[[str, list[str]], DataFrame]) -> DataFrame:
+    """Add ``upper_sum``, the sum of a ``value`` of the row's store, family and chain.
+
+    The values are stored first, so that Spark knows how small they are and needn't shuffle the series by date.
+    """
+
+    def stored(level: str) -> DataFrame:
+        return materialize(values_of(level, UPPER_LEVELS[level]), f"{level}-values")
+
+    rows = series.withColumn("upper_sum", F.lit(0.0))
+    for key, values in zip(UPPER_LEVELS.values(), map_concurrently(series.sparkSession, stored, UPPER_LEVELS)):
+        rows = rows.join(values, key).withColumn("upper_sum", F.col("upper_sum") + F.col("value")).drop("value")
+    return rows
 
 
 def _chebyshev_steps(lowest: float, highest: float, count: int) -> list[float]:

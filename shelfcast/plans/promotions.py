@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import cannibalization, promo_planning, promotions
+from shelfcast.operators import cannibalization, cross_effects, promo_planning, promotions
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import materialize
 
@@ -63,7 +63,12 @@ def net_promo_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promoted day's profit after the margin it replaces and the margin it takes from rivals."""
     based = materialize(_baselines(spark, data_dir), "baselines")
     pairs = cannibalization.cannibal_pairs(based)
-    return promo_planning.net_promo_profit(based, pairs, Inputs(spark, data_dir).margins)
+    return promo_planning.net_promo_profit(promotions.lift_events(based), based, pairs, Inputs(spark, data_dir).margins)
+
+
+def cross_promo_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each unpromoted family loses or gains while another is promoted in its store."""
+    return cross_effects.cross_promo_effects(_baselines(spark, data_dir))
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:

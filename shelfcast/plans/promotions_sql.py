@@ -85,3 +85,13 @@ SELECT store_nbr, family, date, (promo_price - unit_cost) * sales AS promo_margi
        promo_margin - baseline_margin - cannibalized_margin AS net_profit, net_profit <= 1e-9 AS veto
 FROM ({PROMO_LIFT}) LEFT JOIN family_margins USING (family) LEFT JOIN losses USING (store_nbr, family, date)
 """
+
+CROSS_PROMO_EFFECTS = f"""
+WITH days AS (SELECT *, sales - baseline AS residual FROM {BASELINES} WHERE residual IS NOT NULL)
+SELECT p.family AS promoted_family, a.family AS affected_family, count(*) AS n, count(DISTINCT store_nbr) AS n_stores,
+       sum(p.residual) AS lift_units, sum(a.residual) AS affected_units, lift_units + affected_units AS net_units,
+       if(abs(sum(a.baseline)) > 1e-9, affected_units / sum(a.baseline), NULL) AS affected_change
+FROM days p JOIN days a USING (store_nbr, date)
+WHERE p.onpromotion > 0 AND a.onpromotion = 0
+GROUP BY p.family, a.family
+"""

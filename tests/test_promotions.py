@@ -6,11 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.operators.cannibalization import promoted_residuals, rivalries, with_significance
+from shelfcast.operators.cannibalization import cannibal_pairs, promoted_residuals, rivalries, with_significance
+from shelfcast.operators.cross_effects import cross_promo_effects, rival_sums
 from shelfcast.operators.family_correlations import residual_correlations
 from shelfcast.operators.promo_planning import schedule_promotions
-from shelfcast.operators.promotions import promo_lift, with_baseline
+from shelfcast.operators.promotions import is_promoted, promo_lift, with_baseline
 from shelfcast.plans import promotions
 from shelfcast.plans.promotions_sql import PROMO_CONFLICT_MATRIX
 from shelfcast.sources.inputs import Inputs
@@ -56,6 +58,13 @@ def test_cutting_a_store_into_blocks_changes_no_correlation(odd):
     assert_same_rows(residual_correlations(residuals, families_per_block=2), residual_correlations(residuals))
 
 
+def test_cutting_a_store_into_blocks_changes_no_sum_across_families(odd):
+    based = with_baseline(odd.series)
+    assert_same_rows(cross_promo_effects(based, families_per_block=2), cross_promo_effects(based))
+    arguments = based, cannibal_pairs(based, correlation_threshold=0.5), F.abs("sales"), is_promoted()
+    assert_same_rows(rival_sums(*arguments, families_per_block=2), rival_sums(*arguments))
+
+
 def test_tiles_drop_only_pairs_that_cannot_be_the_lowest(odd):
     residuals = promoted_residuals(with_baseline(odd.series))
     every, kept = (residual_correlations(residuals, lowest=count, families_per_block=4) for count in (None, 1))

@@ -83,6 +83,7 @@ STATED_IN_SQL = {
     promotions.cannibal_groups: promotions_sql.CANNIBAL_GROUPS,
     promotions.promo_conflict_matrix: promotions_sql.PROMO_CONFLICT_MATRIX,
     promotions.net_promo_profit: promotions_sql.NET_PROMO_PROFIT,
+    promotions.cross_promo_effects: promotions_sql.CROSS_PROMO_EFFECTS,
     forecasts.seasonal_naive_forecast: forecasts_sql.SEASONAL_NAIVE_FORECAST,
     forecasts.forecast_metrics_by_group: forecasts_sql.FORECAST_METRICS_BY_GROUP,
     forecasts.residual_bias_by_series: forecasts_sql.RESIDUAL_BIAS_BY_SERIES,
