@@ -1,21 +1,26 @@
 """Queries that derive features for every sales row."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.windows import YEAR
+from shelfcast.functions.joins import union_all
+from shelfcast.functions.windows import WEEK, YEAR
 from shelfcast.keys import ROW_KEY
-from shelfcast.models.matrix import MEASURES, TrainingData
+from shelfcast.models.matrix import FEATURES, TrainingData
 from shelfcast.operators.cannibalization import rival_features, strongest_rivals
-from shelfcast.operators.encoding import with_location_means
+from shelfcast.operators.encoding import CategoryCodes, with_location_means
 from shelfcast.operators.features import LAGS, build_features, features_of, with_calendar_sales_history
 from shelfcast.operators.holidays import with_locale_holidays
-from shelfcast.operators.leakage import as_known_on, leaking_features
+from shelfcast.operators.leakage import as_known_on, leaking_features, worst_verdicts
 from shelfcast.operators.oil import PRICE, with_daily_oil
 from shelfcast.operators.panel import with_stores
 from shelfcast.operators.promotions import with_promo_lifecycle
-from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, latest_date, within_last
+from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS, Timeline, latest_date, within_last
+from shelfcast.session import map_concurrently
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import materialize
 
 
 def model_matrix(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
@@ -65,14 +70,28 @@ def rival_family_features(spark: SparkSession, data_dir: str, holdout_days: int
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str, holdout_days: int = BASELINE_HOLDOUT_DAYS) -> DataFrame:
-    """Rebuild the features without the holdout's sales, traffic and oil prices, and report which ones change."""
+    """Rebuild the model features as they were known on past mornings, and report which ones then differ.
+
+    The mornings are the holdout's first seven, since a source may be silent on some weekdays, and that of the
+    first oil quote, before which prices can only have been filled from the future.
+    """
     inputs = Inputs(spark, data_dir)
-    day = F.date_sub(latest_date(inputs.sales), holdout_days - 1)
-    blind = build_features(
-        as_known_on(inputs.sales, day, "sales"),
-        inputs.stores,
-        as_known_on(inputs.oil, day, PRICE),
-        inputs.holidays,
-        as_known_on(inputs.traffic, day, "transactions"),
-    )
-    return leaking_features(features_of(inputs), blind, day, MEASURES)
+    timeline = Timeline.of(inputs.store_day_counts)
+    first_held_out = timeline.last - dt.timedelta(holdout_days - 1)
+    first_quote = inputs.oil.dropna().agg(F.min("date")).first()[0] or timeline.first
+    mornings = {first_quote, *(first_held_out + dt.timedelta(days) for days in range(WEEK))}
+
+    def with_codes(features: DataFrame, sales: DataFrame) -> DataFrame:
+        return CategoryCodes.fit(with_stores(sales, inputs.stores)).apply(features, suffix="_code")
+
+    full = materialize(with_codes(features_of(inputs), inputs.as_stored("daily_sales")), "features")
+
+    def audit(morning: dt.date) -> DataFrame:
+        day = F.lit(morning)
+        sales = as_known_on(full.select(*ROW_KEY, "sales", "onpromotion"), day, "sales")
+        oil, traffic = as_known_on(inputs.oil, day, PRICE), as_known_on(inputs.traffic, day, "transactions")
+        hot = inputs.has_hot_store_day
+        blind = build_features(sales, inputs.stores, oil, inputs.holidays, traffic, hot_store_days=hot)
+        return materialize(leaking_features(full, with_codes(blind, sales), day, FEATURES), "audit")
+
+    return worst_verdicts(union_all(map_concurrently(spark, audit, mornings)))
