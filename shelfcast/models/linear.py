@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfcast.functions.moments import Moments
 from shelfcast.functions.windows import SERIES_ORDER_SQL
 from shelfcast.models.matrix import FEATURES
-from shelfcast.models.stages import Forecaster, LinearScore, Standardizer, adding, to_sales_units
+from shelfcast.models.stages import Forecaster, LinearScore, Standardizer, adding, adding_many, to_sales_units
 from shelfcast.session import map_concurrently
 from shelfcast.sources.tables import small_table
 
@@ -138,7 +138,7 @@ class Ridge(MomentForecaster):
     penalty: float = 1e-4
 
     def measure(self, train: DataFrame) -> Moments:
-        return Moments.of(adding(**self.terms).transform(train), [*self.terms, "label"])
+        return Moments.of(adding_many(self.terms).transform(train), [*self.terms, "label"])
 
     def solve(self, moments: Moments) -> PipelineModel:
         names = list(self.terms)
@@ -148,7 +148,7 @@ class Ridge(MomentForecaster):
         weights = np.linalg.solve(penalized, moments.covariance[:-1, -1] / scale) / scale
         intercept = float(moments.mean[-1] - moments.mean[:-1] @ weights)
         score = LinearScore(columns=names, weights=weights.tolist(), intercept=intercept)
-        return PipelineModel([adding(**self.terms), score, adding(prediction="greatest(expm1(score), 0)")])
+        return PipelineModel([adding_many(self.terms), score, adding(prediction="greatest(expm1(score), 0)")])
 
 
 def fit_expanding(forecaster: Forecaster, rows: DataFrame, conditions: Sequence[Column]) -> list[PipelineModel]:

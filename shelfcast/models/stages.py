@@ -1,6 +1,6 @@
 """Fitted Spark ML stages, and the interface that all forecasters share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
@@ -36,6 +36,15 @@ def adding(**expressions: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
+def adding_many(expressions: Mapping[str, str]) -> SQLTransformer:
+    """Like ``adding``, but in generated code of its own, as the JVM never compiles a method that grows too long.
+
+    Coalescing to more partitions than there are moves no row, and ends the generated stage before it.
+    """
+    statement = adding(**expressions).getStatement()
+    return SQLTransformer(statement=statement.replace("__THIS__", "(SELECT /*+ COALESCE(10000000) */ * FROM __THIS__)"))
+
+
 def to_sales_units() -> SQLTransformer:
     """The stage that turns a ``score`` of log sales into a ``prediction``, without clipping it."""
     return adding(prediction="expm1(score)")

@@ -1,18 +1,24 @@
 """Forecasters without a fixed answer: accuracy on held-out days, and what they must not know."""
 
 import datetime as dt
+import re
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.forecasting import forecast_future_days, naive_horizon_forecast, weekly_retrain_backtest
+from shelfcast.jobs.planning import plan_stock_and_promotions
 from shelfcast.keys import ROW_KEY, SERIES
+from shelfcast.models.demand import LOG_LINEAR, PROMOTION_BLIND
 from shelfcast.models.local_trend import COMPONENTS, family_levels, forecast_each_series
+from shelfcast.models.matrix import FEATURES
 from shelfcast.plans import modelling
 from shelfcast.plans.features_sql import MODEL_MATRIX
+from shelfcast.plans.promotions_sql import CANNIBAL_PAIRS
 from tests.builders import altered_inputs, day, read_input, rmsle, sales_table, series_rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -81,11 +87,91 @@ def test_each_weekly_model_learns_only_from_earlier_weeks(spark, small_dir, tmp_
 
 
 def test_the_overfitting_check_scores_both_sides_of_the_split(spark, small_dir, feature_dir):
-    report = {row.model: row for row in modelling.overfitting_check(spark, small_dir, feature_dir(small_dir)).collect()}
+    check = modelling.overfitting_check(spark, small_dir, feature_dir(small_dir), n_estimators=4)
+    report = {row.model: row for row in check.collect()}
     sides = [matrix_of(small_dir).query(side) for side in ("age >= 30", "age < 30")]
     train, holdout = (rmsle(rows.sales, rows.sales_lag_7d) for rows in sides)
     assert report["seasonal_naive"][1:] == pytest.approx((*map(len, sides), train, holdout, holdout - train))
-    assert report["log_linear"].holdout_rmsle < holdout
+    assert max(report[name].holdout_rmsle for name in ("log_linear", "depthwise", "leaf_limited")) < holdout
+    assert report["gd_linear_with_intercept"].train_rmsle < report["gd_linear"].train_rmsle
+
+
+@pytest.mark.parametrize("model, blind_to", [(LOG_LINEAR, ()), (PROMOTION_BLIND, "onpromotion")])
+def test_the_log_linear_models_take_in_all_their_features(model, blind_to):
+    used = set(re.findall(r"\w+", " ".join(model.terms.values())))
+    assert used & set(FEATURES) == {name for name in FEATURES if not name.startswith(blind_to)}
+
+
+@pytest.mark.parametrize("effect", ["int(store_nbr = 2)", "int(city_code = 1)", "cos(2 * pi() * week_of_year / 52)"])
+def test_an_effect_planted_in_a_feature_is_found(odd_training_data, effect):
+    selling = odd_training_data.matrix.where("rolling_mean_14d > 5")
+    planted = selling.withColumn("label", F.expr(f"ln(1 + rolling_mean_14d) + 0.5 * {effect}"))
+    scored = LOG_LINEAR.fit(planted).transform(planted)
+    unexplained, of_effect = scored.agg(F.expr("stddev(label - score)"), F.expr(f"stddev(0.5D * {effect})")).first()
+    assert unexplained < 0.1 * of_effect
+
+
+@pytest.mark.parametrize("forecast", [modelling.two_stage_forecast, modelling.quantile_forecast])
+def test_holdout_sales_never_influence_the_models(spark, odd_dir, tmp_path, feature_dir, forecast):
+    first_day = read_input(odd_dir).date.max() - dt.timedelta(29)
+
+    def changed(row: dict) -> dict:
+        """Nulls stay, because they decide which rows the matrix has and so how categories are numbered."""
+        return {"sales": 999.0} if row["date"] >= first_day and row["sales"] is not None else {}
+
+    changed_dir = altered_inputs(odd_dir, tmp_path / "inputs", daily_sales=changed)
+    forecasts = [
+        forecast(spark, folder, feature_dir(folder)).where(f"date = '{first_day}'").drop("sales").toPandas()
+        for folder in (odd_dir, changed_dir)
+    ]
+    pd.testing.assert_frame_equal(*[rows.set_index(ROW_KEY).sort_index() for rows in forecasts], rtol=1e-3, atol=1e-3)
+
+
+def test_no_promoted_row_teaches_the_baseline(spark, odd_dir, tmp_path, feature_dir):
+    last_day = read_input(odd_dir).date.max()
+
+    def inflated(row: dict) -> dict:
+        return {"sales": 1e9} if row["date"] == last_day and row["onpromotion"] else {}
+
+    folders = odd_dir, altered_inputs(odd_dir, tmp_path / "inputs", daily_sales=inflated)
+    lifts = [modelling.promo_lift_learned_baseline(spark, folder, feature_dir(folder)) for folder in folders]
+    assert not lifts[1].where("sales = 1e9").isEmpty()
+    assert_same_rows(*[rows.select(*ROW_KEY, "baseline") for rows in lifts])
+
+
+def test_the_plan_cancels_what_does_not_pay_and_stocks_for_the_rest(spark, medium_dir, tmp_path):
+    plan = plan_stock_and_promotions(spark, medium_dir, str(tmp_path)).toPandas()
+    sales, requested = read_input(medium_dir), read_input(medium_dir, "future_days")
+    assert len(plan) == len(plan.merge(requested)) == len(requested)
+    assert (plan[["base_demand", "planned_demand", "final_demand"]] >= 0).all(axis=None)
+    recent_mean = sales.sales[sales.date > sales.date.max() - dt.timedelta(28)].mean()
+    assert plan.planned_demand.mean() == pytest.approx(recent_mean, rel=0.3)
+
+    plan = plan.merge(read_input(medium_dir, "family_margins"), how="left").eval("margin = unit_price - unit_cost")
+    by_row = plan.set_index(ROW_KEY)
+    losses = ((by_row.base_demand - by_row.planned_demand).clip(0) * by_row.margin).fillna(0).to_dict()
+    pairs = run_sql(CANNIBAL_PAIRS, medium_dir).to_pandas()[["store_nbr", "family_i", "family_j"]].to_numpy()
+    rivals = pd.DataFrame([*pairs, *pairs[:, [0, 2, 1]]]).groupby([0, 1])[2].agg(list).to_dict()
+    promoted = plan.query("onpromotion > 0")
+    taken = [
+        sum(losses.get((store, rival, date), 0) for rival in rivals.get((store, family), ()))
+        for store, family, date in promoted[ROW_KEY].values
+    ]
+    expected = promoted.eval("(promo_price - unit_cost) * planned_demand - margin * base_demand") - taken
+    np.testing.assert_allclose(promoted.net_profit, expected, atol=1e-6)
+    assert plan.veto.count() == expected.count()
+    assert 0.4 < promoted.base_demand.sum() / promoted.planned_demand.sum() < 0.95
+
+    vetoed = plan.net_profit <= 1e-9
+    assert len(pd.read_parquet(tmp_path / "cancellations")) == vetoed.sum() > 0
+    assert plan.final_demand[vetoed].sum() < plan.planned_demand[vetoed].sum()
+    untouched = plan[~vetoed.groupby([plan.store_nbr, plan.date]).transform("any")]
+    assert len(untouched) and untouched.final_demand.equals(untouched.planned_demand)
+    price = plan.promo_price.where((plan.onpromotion > 0) & ~vetoed, plan.unit_price)
+    level = ((price - plan.unit_cost) / (price - plan.salvage_value)).clip(0, 1).where(price > plan.salvage_value)
+    np.testing.assert_allclose(plan.service_level, level)
+    assert plan.quantity.isna().equals(level.isna())
+    assert 0.5 < plan.quantity.sum() / plan.final_demand[level.notna()].sum() < 1.5
 
 
 def test_every_requested_day_is_forecast_and_the_backtest_beats_last_week(spark, medium_dir, tmp_path):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.preparation_sql import FEATURE_TABLE
 from shelfcast.models.demand import LOG_LINEAR
 from shelfcast.operators.features import features_of
-from shelfcast.plans import dashboard, exploration, features, forecasts, promotions, quality
+from shelfcast.plans import dashboard, exploration, features, forecasts, modelling, promotions, quality
+from shelfcast.sources import tables
 from shelfcast.sources.inputs import Inputs
 from shelfcast.streaming import runs, runs_sql
 from tests.comparison import assert_matches_sql
@@ -70,9 +71,43 @@ def test_features_broadcast_only_calendars_and_shuffle_by_series_once(odd, plan_
     assert_matches_sql(features_of(odd), FEATURE_TABLE, odd.folder)
 
 
-def test_a_model_that_ignores_the_codes_is_scored_without_joins(odd_training_data, plan_of):
-    matrix = odd_training_data.matrix
-    assert "Join" not in plan_of(LOG_LINEAR.fit(matrix).transform(matrix).select("prediction"))
+def test_codes_that_nobody_reads_cost_no_join(odd_training_data, plan_of):
+    assert "Join" not in plan_of(odd_training_data.matrix.select("sales", "sales_lag_7d"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.per_series_trend_forecast,
+        modelling.reconcile_forecast_hierarchy,
+        promotions.net_promo_profit,
+        promotions.promo_schedule,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_join_shuffles_by_family_or_date_alone(spark, medium_dir, plan_of, configure, monkeypatch, query):
+    def recorded(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    plans, write_table = [], tables.write_table
+    monkeypatch.setattr(tables, "write_table", recorded)
+    # Between the sizes of the tables per family and date, and those of the tables per store and family.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "15k"})
+    plans.append(plan_of(query(spark, medium_dir)))
+    shuffled_keys = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[([^]]*)\]", "".join(plans))
+    assert all("store_nbr" in keys and "rival" not in keys for keys in shuffled_keys)
+
+
+def test_the_features_read_the_sales_once(odd, plan_of):
+    assert plan_of(features_of(odd), "formatted").count("daily_sales.parquet") == 1
+
+
+def test_stored_features_lie_in_date_order_and_a_holdout_filters_in_the_scan(odd_training_data, plan_of):
+    _, holdout = odd_training_data.holdout(15)
+    assert "GreaterThanOrEqual(date" in plan_of(holdout, "formatted")
+    for path in odd_training_data.features.inputFiles():
+        assert pq.read_table(path)["date"].to_pandas().is_monotonic_increasing
 
 
 def test_the_widest_generated_methods_can_be_compiled(odd, odd_training_data, plan_of, configure):
