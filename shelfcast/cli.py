@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,9 @@ from shelfcast.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """By name, every public function of the queries and jobs that takes a session and an input folder."""
-    modules = [
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """By name, the public functions that take a session and an input folder, by default of all queries and jobs."""
+    modules = modules or [
         importlib.import_module(found.name)
         for package in (jobs, plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -35,9 +36,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one command and show the start of its result."""
-    available = commands()
+    available = commands(modules)
     parser = _parser(available)
     options = parser.parse_args(arguments)
     command = available[options.command]
