@@ -125,11 +125,21 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def hash_sample(rows: DataFrame, by: str, max_rows: int, seed: int) -> DataFrame:
+    """The at most ``max_rows`` rows with the lowest seeded hash of a column.
+
+    A count sets a hash limit that only slightly more rows pass, so what is gathered doesn't grow with the partitions.
+    """
+    draw = F.xxhash64(F.lit(seed), by)
+    share = (1.1 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """A uniform, repeatable sample ``(doc_id, label)`` of at most ``max_rows`` of the documents that have a label.
 
     Labels other than 0 and 1 are ignored, and a document that is given both counts as 0.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    return present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    present = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    return hash_sample(present, "doc_id", max_rows, seed)

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import labelled_sample, stored, text_udf, whole_text
+from shelfcast.llm.frames import hash_sample, labelled_sample, stored, text_udf, whole_text
 
 COMPRESSION_LEVEL = 3
 BLOCK_SIZE = 1024
@@ -112,8 +112,7 @@ def keep_good(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
 def _sampled_blocks(sample: DataFrame, max_blocks: int, seed: int) -> list:
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_SIZE}}}"), 0)
     cut = sample.select((F.crc32("text") % FOLDS).alias("fold"), blocks.alias("blocks"))
-    rows = cut.select("fold", F.explode("blocks").alias("block"))
-    return rows.orderBy(F.xxhash64(F.lit(seed), "block"), "fold").limit(max_blocks).collect()
+    return hash_sample(cut.select("fold", F.explode("blocks").alias("block")), "block", max_blocks, seed).collect()
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
