@@ -1,9 +1,11 @@
 """From raw documents to training shards: drop junk, near copies and benchmark leaks, then mix and shard.
 
-Every stage takes all that the one before it kept, and all but the last return their input's columns. Odd rows are
-treated as the stage's operator describes: none of them fails a stage, and an empty table stays empty.
+Every stage takes all that the one before it kept, and reads whole texts however long. All but the last return their
+input's columns, including extra ones of any name, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import recipe
@@ -12,15 +14,17 @@ from shelfcast.llm.frames import stored, whole_text, word_count
 from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.mixing import mix
 from shelfcast.llm.quality_classifier import CompressionClassifier, keep_good
-from shelfcast.llm.sharding import in_shard_order, with_shard
+from shelfcast.llm.sharding import in_shard_order, with_shard, write_shards
 from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.tables import quality_labels, read_table
+from shelfcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier learned from the folder's quality labels finds good.
 
-    Only the text counts, so repeated rows share their fate. A null text is judged like an empty one.
+    Only the text counts, so other columns may be null and repeated rows share their fate. A null text is judged
+    like an empty one, and a score of exactly one half keeps.
     """
     return keep_good(docs, CompressionClassifier.fit(docs, quality_labels(spark, sf_dir)))
 
@@ -28,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose five-word shingles overlap by 80% or more.
 
-    A repeated row stays once. Null and empty texts are nobody's copies, and stay.
+    A repeated row stays once, and a null id comes last. Null and empty texts are nobody's copies, and stay.
     """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
@@ -36,7 +40,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that copy, reword or quote an item of the folder's benchmark, with or without an id.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and repeated rows share their fate.
     """
     return drop_contaminated(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
@@ -44,13 +48,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the 80% of the words that come closest to the target weights, using no row twice.
 
-    A null language is a language of its own, and a null source belongs to the web.
+    A null language is a language of its own, and a null source belongs to the web. Null and empty texts cost
+    nothing. A source's rows with the same or no id are taken or left together.
     """
     return mix(docs, recipe.mixture(corpus_share=0.8, max_epochs=1), word_count(whole_text()), epoch_column=None)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``slot`` and ``shard``, and lay all rows out shard by shard."""
+    """Add or replace ``slot`` and ``shard``, and lay all rows out shard by shard.
+
+    Rows with the same id land together whatever their texts, and a row without an id is placed by its text.
+    """
     return in_shard_order(with_shard(docs, recipe.SHARDS))
 
 
@@ -69,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, write a folder per shard and show the manifest."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder or URI that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder or URI for the shards and their manifest")
+    parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    options = parser.parse_args()
+    write_shards(run(build_session(options.master), options.data_dir), options.output_dir).orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
