@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import text_udf, whole_text
 from shelfcast.llm.transducer import PADDING, START, Transducer
-from shelfcast.llm.vocabulary import load_model, text_pieces
+from shelfcast.llm.vocabulary import SPACE_MARK, load_model, text_pieces
 from shelfcast.llm.words import offsets_of
 
-# A prime, so that the chunks of a periodic text begin in all of its phases.
-CHUNK_CHARS = 251
 LOOK_BACK_CHARS = 24
-MAX_CACHED_STATES = 250_000
 
 # Texts that a model which normalises, trims, lacks byte fallback or isn't BPE would count differently.
 _PROBES = [" Two  spaces,\ta tab\r\nand ﬁ１２ ", "unbelievably counterrevolutionaries \U00010348", "-" * 45]
@@ -34,6 +31,32 @@ class StateMaps(NamedTuple):
     following: np.ndarray
 
 
+class TokenCounter:
+    """Counts tokens in bounded memory.
+
+    ``chunk_chars`` is best a prime, so that the chunks of a periodic text begin in all of its phases. A text is
+    read ``step_chars`` at a time, and the compiled transitions are dropped once they pass ``max_states``.
+    """
+
+    def __init__(
+        self, scores: dict[str, float], chunk_chars: int = 251, step_chars: int = 1 << 19, max_states: int = 250_000
+    ) -> None:
+        self._scores, self._transducer = scores, Transducer(scores)
+        self._chunk_chars, self._step_chars, self._max_states = chunk_chars, step_chars, max_states
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        counts, pending = [0] * len(texts), [SPACE_MARK if text else "" for text in texts]
+        for start in range(0, max(map(len, texts), default=0), self._step_chars):
+            if len(self._transducer.pending) > self._max_states:
+                self._transducer = Transducer(self._scores)
+            rows = [row for row, text in enumerate(texts) if len(text) > start]
+            parts = [pending[row] + texts[row][start : start + self._step_chars] for row in rows]
+            for row, emitted, rest in zip(rows, *_read(self._transducer, parts, self._chunk_chars)):
+                counts[row], pending[row] = counts[row] + int(emitted), rest
+        return [count + self._transducer.final_count(rest) for count, rest in zip(counts, pending)]
+
+
 def with_token_counts(docs: DataFrame, model_path: str | None = None, max_tokens: int = 4096) -> DataFrame:
     """Add ``n_bytes`` of UTF-8, ``n_tokens`` and ``over_limit``, which is true above ``max_tokens``.
 
@@ -43,33 +66,30 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None, max_tokens
     """
     model = load_model(model_path)
     scores = text_pieces(model)
-    if count_tokens(Transducer(scores), _PROBES).tolist() != [len(model.encode(probe)) for probe in _PROBES]:
+    if TokenCounter(scores).count(_PROBES) != [len(model.encode(probe)) for probe in _PROBES]:
         raise ValueError("Only BPE models with byte fallback and without normalisation can be compiled")
     # A worker keeps its copy of a broadcast from task to task, and with it the transitions that it has compiled.
     per_worker = docs.sparkSession.sparkContext.broadcast({"scores": scores})
 
     def token_count(texts: list[bytes]) -> pa.Array:
         kept = per_worker.value
-        if "transducer" not in kept or len(kept["transducer"].pending) > MAX_CACHED_STATES:
-            kept["transducer"] = Transducer(kept["scores"])
-        return pa.array(count_tokens(kept["transducer"], [text.decode() for text in texts]))
+        if "counter" not in kept:
+            kept["counter"] = TokenCounter(kept["scores"])
+        return pa.array(kept["counter"].count([text.decode() for text in texts]), pa.int64())
 
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     n_tokens = text_udf(token_count, "bigint")(whole_text())
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens, "over_limit": n_tokens > max_tokens})
 
 
-def count_tokens(transducer: Transducer, texts: list[str], chunk_chars: int = CHUNK_CHARS) -> np.ndarray:
-    """The number of tokens of each text."""
+def _read(transducer: Transducer, texts: list[str], chunk_chars: int) -> tuple[np.ndarray, list[str]]:
+    """Per text, the tokens that are final at its end, and the characters still pending."""
     borders = offsets_of(np.array([len(text) // chunk_chars + 1 for text in texts]))
     symbols = np.full(borders[-1] * chunk_chars, PADDING, np.uint16)
     for text, start in zip(texts, borders * chunk_chars):
-        if text:
-            symbols[start : start + 1 + len(text)] = transducer.symbols(f" {text}")
+        symbols[start : start + len(text)] = transducer.symbols(text)
     whole = _composed(_state_maps(transducer, symbols.reshape(-1, chunk_chars), borders))
-    first_chunks = borders[:-1]
-    owed = [transducer.final_count(transducer.pending[state]) for state in whole.exits[first_chunks]]
-    return whole.emitted[first_chunks] + np.array(owed, np.int64)
+    return whole.emitted[borders[:-1]], [transducer.pending[state] for state in whole.exits[borders[:-1]]]
 
 
 def _state_maps(transducer: Transducer, chunks: np.ndarray, borders: np.ndarray) -> StateMaps:

@@ -1,14 +1,13 @@
 """The compiled transducer counts exactly the tokens that the tokenizer's own library gives."""
 
 import random
+from functools import cache, partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import token_counts
-from shelfcast.llm.token_counts import count_tokens, with_token_counts
-from shelfcast.llm.transducer import Transducer
+from shelfcast.llm.token_counts import TokenCounter, with_token_counts
 from shelfcast.llm.vocabulary import SPACE_MARK, load_model, text_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, values, with_clashing_columns
 
@@ -19,8 +18,9 @@ def model():
 
 
 @pytest.fixture(scope="module")
-def transducer(model):
-    return Transducer(text_pieces(model))
+def counter(model):
+    """Gives the counter with some settings."""
+    return cache(partial(TokenCounter, text_pieces(model)))
 
 
 def library_counts(model, texts: list) -> list[int]:
@@ -29,20 +29,20 @@ def library_counts(model, texts: list) -> list[int]:
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(texts=st.lists(st.text() | st.text("ab -=\r\n▁ing"), max_size=4), chunk_chars=st.integers(2, 40))
-def test_any_text_in_chunks_of_any_length(model, transducer, texts, chunk_chars):
-    assert count_tokens(transducer, texts, chunk_chars).tolist() == library_counts(model, texts)
+def test_any_text_in_chunks_of_any_length(model, counter, texts, chunk_chars):
+    assert counter(chunk_chars).count(texts) == library_counts(model, texts)
 
 
-def test_pieces_glued_together_without_spaces(model, transducer):
+def test_pieces_glued_together_without_spaces(model, counter):
     draw, pieces = random.Random(0), [piece.replace(SPACE_MARK, "") for piece in text_pieces(model)]
     texts = ["".join(draw.choice(pieces) * draw.choice([1, 1, 7]) for _ in range(80)) for _ in range(25)]
-    assert count_tokens(transducer, texts, chunk_chars=13).tolist() == library_counts(model, texts)
+    assert counter(chunk_chars=13).count(texts) == library_counts(model, texts)
 
 
 @pytest.mark.parametrize("unit", [" ", "-", "=", "a", "ab", "\r", "the"])
-def test_a_long_run_whose_phase_cannot_be_guessed_from_nearby_characters(model, transducer, unit):
+def test_a_long_run_whose_phase_cannot_be_guessed_from_nearby_characters(model, counter, unit):
     texts = [unit * 3001, "x" + unit * 2999 + "y"]
-    assert count_tokens(transducer, texts).tolist() == library_counts(model, texts)
+    assert counter().count(texts) == library_counts(model, texts)
 
 
 def test_odd_and_long_texts_and_special_strings(spark, model):
@@ -60,11 +60,9 @@ def test_the_limit_itself_is_allowed_whatever_the_ids_and_other_columns(spark):
     assert with_token_counts(docs.limit(0)).collect() == []
 
 
-def test_a_full_cache_of_states_starts_afresh(spark, model, monkeypatch):
-    monkeypatch.setattr(token_counts, "MAX_CACHED_STATES", 10)
-    texts = [prose(random.Random(seed), 2000) * 50 for seed in range(3)]
-    counted = with_token_counts(documents(spark, texts).coalesce(1))
-    assert values(counted, "doc_id", "n_tokens") == list(enumerate(library_counts(model, texts)))
+def test_a_long_text_is_read_in_steps_across_which_the_states_are_dropped(model, counter):
+    texts = ["".join(random.Random(0).choices("abcdeABC+/= ", k=5000)), " " * 3000, "short"]
+    assert counter(step_chars=777, max_states=10).count(texts) == library_counts(model, texts)
 
 
 def test_a_model_that_the_transducer_would_miscount_is_refused(spark, monkeypatch):
