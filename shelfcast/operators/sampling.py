@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.keys import ROW_KEY
+from shelfcast.sources.tables import materialize
 
 # The default seed of everything random in the library.
 SEED = 42
@@ -14,20 +15,28 @@ SEED = 42
 _SHORTLIST_MARGIN = 1.3
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int = SEED, key: Sequence[str] = ROW_KEY) -> DataFrame:
+def estimated_population(key: Sequence[str] = ROW_KEY) -> Column:
+    """About how many different rows there are."""
+    return F.approx_count_distinct(F.xxhash64(*key))
+
+
+def sample_rows(
+    rows: DataFrame, size: int, seed: int = SEED, key: Sequence[str] = ROW_KEY, population: int | None = None
+) -> DataFrame:
     """Exactly ``size`` different rows, or all if there are no more. ``rows`` may hold copies.
 
     The sample is the rows with the lowest seeded hashes of their keys, so it doesn't depend on order,
-    partitioning or copies. A threshold on the hash discards nearly all others in the scan itself.
+    partitioning or copies. A threshold on the hash discards nearly all others in the scan itself. Passing the
+    ``estimated_population`` saves a scan.
     """
     if size < 1:
         raise ValueError(f"A sample needs at least 1 row, not {size}")
     draw = F.xxhash64(F.lit(seed), *key)
-    population = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    population = population or rows.agg(estimated_population(key)).first()[0]
     share = _SHORTLIST_MARGIN * size / max(population, 1)
     while share < 1:
-        shortlist = rows.where(draw < int((share - 0.5) * 2**64))
-        if shortlist.select(*key).distinct().count() >= size:
+        shortlist = materialize(rows.where(draw < int((share - 0.5) * 2**64)).dropDuplicates(list(key)), "shortlist")
+        if shortlist.count() >= size:
             rows = shortlist
             break
         share *= 2

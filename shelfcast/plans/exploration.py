@@ -9,7 +9,7 @@ from shelfcast.operators.features import features_of
 from shelfcast.operators.narrowing import numeric_columns, value_bounds
 from shelfcast.operators.panel import panel_of
 from shelfcast.operators.promotions import with_baseline
-from shelfcast.operators.sampling import SEED, sample_rows
+from shelfcast.operators.sampling import SEED, estimated_population, sample_rows
 from shelfcast.operators.seasonality import autocorrelation, decompose
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import materialize
@@ -51,7 +51,8 @@ def sample_sales_rows(spark: SparkSession, data_dir: str, size: int = 50_000, se
 def sampled_sales_histogram(spark: SparkSession, data_dir: str, size: int = 100_000, seed: int = SEED) -> DataFrame:
     """Each sales bin's share, estimated from a uniform sample without shuffling the table."""
     sales = Inputs(spark, data_dir).as_stored("daily_sales").dropna(subset="sales")
-    counted = profiling.histogram(sample_rows(sales, size, seed), value_bounds(sales, ["sales"]))
+    population, *bounds = sales.agg(estimated_population(), F.min("sales"), F.max("sales")).first()
+    counted = profiling.histogram(sample_rows(sales, size, seed, population=population), {"sales": tuple(bounds)})
     n_sample = F.sum("n").over(Window.partitionBy("column_name"))
     return counted.withColumns({"n_sample": n_sample, "share": F.col("n") / n_sample}).drop("column_name", "n")
 
