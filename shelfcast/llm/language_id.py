@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import as_bytes, slices, stored, struct_array, text_udf, whole_text, with_fields
+from shelfcast.llm.frames import SLICE_BYTES, as_bytes, slices, stored, struct_array, text_udf, whole_text, with_fields
 from shelfcast.llm.lattice import MIN_PROBABILITY, Lattice, PieceTrie
 from shelfcast.llm.vocabulary import load_model, text_pieces
 from shelfcast.llm.words import LETTERS, Words, run_sums
@@ -25,7 +25,7 @@ MAX_LANGUAGES = 500
 # The share of each language's probability that is borrowed from all languages together.
 _POOLED_SHARE = 0.01
 # A slice's distinct words are scored once, so larger slices than usual save work.
-_SLICE_BYTES = 2 << 20
+_TEXT_SLICE_BYTES = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class LanguageModels:
     def _expected_counts(self, words: DataFrame) -> np.ndarray:
         def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros_like(self.probabilities)
-            for part in (batch[rows] for batch in batches for rows in slices(batch["word"])):
+            for part in _gathered(batches):
                 for name in pc.unique(part["lang"]).to_pylist():
                     own, language = part.filter(pc.equal(part["lang"], name)), self.languages.index(name)
                     lattice = Lattice(own["word"].to_pylist(), self.trie)
@@ -98,16 +98,28 @@ def with_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     A null text, one without a letter, and any text if no language was learned, is ``und`` with a score of 0.
     Ties go to the first language in the alphabet. Ids may be null or repeated, and the table empty.
     """
-    predict = text_udf(models.predict, "struct<lang_pred: string, score: double>", _SLICE_BYTES)
+    predict = text_udf(models.predict, "struct<lang_pred: string, score: double>", _TEXT_SLICE_BYTES)
     return with_fields(docs, predict(whole_text()), ["lang_pred", "score"])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches of short words joined to about a slice's size, since each lattice has a fixed cost."""
+    pending: list[pa.RecordBatch] = []
+    for part in (batch[rows] for batch in batches for rows in slices(batch["word"])):
+        pending.append(part)
+        if sum(waiting["word"].nbytes for waiting in pending) >= SLICE_BYTES:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages, texts = batch.columns
         for language in pc.unique(languages):
             own = texts.filter(pc.equal(languages, language))
-            for rows in slices(own, _SLICE_BYTES):
+            for rows in slices(own, _TEXT_SLICE_BYTES):
                 words = Words.of([text.lower() for text in as_bytes(own[rows])], LETTERS)
                 distinct, counts = words.strings().value_counts().flatten()
                 lowered = pc.utf8_lower(distinct).cast(texts.type)
