@@ -23,12 +23,12 @@ SUSPECT_WORDS = [
 
 # Sources that aren't listed are crawled from the web.
 CURATED_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedias": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6", "src7", "src8"),
 }
 
 WEIGHTS = {
-    "domain": {"web": 5, "books": 3, "reference": 2},
+    "domain": {"web": 5, "books": 3, "encyclopedias": 2},
     "lang": {"en": 8, "de": 3, "fr": 3, "es": 3},
 }
 

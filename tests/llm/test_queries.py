@@ -84,7 +84,7 @@ def test_quality_of_held_out_documents(beside_documents):
 def test_the_mix_meets_the_domain_weights(spark, medium_dir):
     rows = queries.source_mix(spark, medium_dir).toPandas()
     shares = rows.groupby("domain").n_tokens.sum() / rows.n_tokens.sum()
-    assert shares.to_dict() == pytest.approx({"web": 0.5, "books": 0.3, "reference": 0.2}, abs=0.03)
+    assert shares.to_dict() == pytest.approx({"web": 0.5, "books": 0.3, "encyclopedias": 0.2}, abs=0.03)
     assert set(rows.epoch) == {0, 1} and not rows.duplicated(["doc_id", "epoch"]).any()
 
 
