@@ -25,10 +25,11 @@ def near_duplicate_groups(
     exactly on the threshold is linked. Repeated rows are copies like any other. A row without an id links others
     as usual, and a group without any id has a null one. Other columns are ignored; an empty table stays empty.
     """
-    rows = _grouped_rows(docs, similarity, count_links, chunk_shingles)
+    rows = _fingerprints(docs, similarity)
+    grouped = rows.join(_text_groups(docs, rows, similarity, count_links, chunk_shingles), "digest")
     component_id = F.when(F.col("size") > 0, F.col("head.doc_id")).otherwise(F.col("doc_id"))
     links = ["n_links"] if count_links else []
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"), *links)
+    return grouped.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"), *links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -38,11 +39,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     the smaller digest stays. Texts without words are in no group and all stay. Of rows that are equal in id and
     text, one stays.
     """
-    rows = _grouped_rows(docs, similarity, False, CHUNK_SHINGLES)
-    heads = rows.where("size = 0 or doc_id <=> head.doc_id and digest = head.digest")
-    winners, found = stored(heads.groupBy("doc_id", "digest").count(), "winners"), unused_name(docs, "winner")
-    kept = _rows_of(docs, winners, found)
-    has_repeats = not winners.where(F.col("count") > 1).isEmpty()
+    rows, found = _fingerprints(docs, similarity), unused_name(docs, "winner")
+    heads = _text_groups(docs, rows, similarity, False, CHUNK_SHINGLES).where("digest = head.digest")
+    wordless = rows.where(F.col("size") == 0).select("doc_id", "digest")
+    kept = _rows_of(docs, stored(heads.select("head.doc_id", "digest").union(wordless).distinct(), "winners"), found)
+    has_repeats = not rows.groupBy("doc_id", "digest").count().where(F.col("count") > 1).isEmpty()
     return (kept.dropDuplicates([found]) if has_repeats else kept).drop(found)
 
 
@@ -56,10 +57,15 @@ def _rows_of(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
     return matched.where(F.col(name).isNotNull())
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool, chunk_shingles: int) -> DataFrame:
-    """Per row: its id, digest and set size, and as ``head`` the id and digest of its group's first row."""
+def _fingerprints(docs: DataFrame, similarity: Similarity) -> DataFrame:
     size = similarity.set_size(whole_text()).alias("size")
-    rows = stored(docs.select("doc_id", _digest().alias("digest"), text_key().alias("key"), size), "fingerprints")
+    return stored(docs.select("doc_id", _digest().alias("digest"), text_key().alias("key"), size), "fingerprints")
+
+
+def _text_groups(
+    docs: DataFrame, rows: DataFrame, similarity: Similarity, count_links: bool, chunk_shingles: int
+) -> DataFrame:
+    """Per distinct text among the fingerprinted ``rows``: its ``digest``, and as ``head`` its group's first row."""
     head = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "digest")).alias("head")
     texts = rows.groupBy("key", "digest", "size").agg(head, F.count("*").alias("copies"))
 
@@ -82,4 +88,4 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool, ch
         groups = groups.join(counted, "digest", "left")
         n_links = F.when(F.col("size") > 0, F.zeroifnull("n_links") + F.col("copies") - 1).otherwise(0)
         results.append(n_links.alias("n_links"))
-    return rows.join(stored(groups.select("digest", *results), "text-groups"), "digest")
+    return stored(groups.select("digest", *results), "text-groups")
