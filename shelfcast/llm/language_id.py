@@ -25,7 +25,8 @@ MAX_LANGUAGES = 500
 # The share of each language's probability that is borrowed from all languages together.
 _POOLED_SHARE = 0.01
 # A slice's distinct words are scored once, so larger slices than usual save work.
-_TEXT_SLICE_BYTES = 2 * SLICE_BYTES
+_TEXT_SLICE_BYTES = 12 * SLICE_BYTES
+_LATTICE_BYTES = 3 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,17 @@ class LanguageModels:
         if readable and self.languages:
             words = Words.of([texts[row].lower() for row in readable], LETTERS)
             encoded = words.strings().dictionary_encode()
-            lattice = Lattice(pc.utf8_lower(encoded.dictionary).to_pylist(), self.trie)
-            uses = encoded.indices.to_numpy()
-            by_word = map(lattice.log_probabilities, self.probabilities)
-            fits = np.array([run_sums(own[uses], words.counts) for own in by_word])
+            distinct, uses = pc.utf8_lower(encoded.dictionary), encoded.indices.to_numpy()
+            by_word = np.hstack([self._log_probabilities(distinct[some]) for some in slices(distinct, _LATTICE_BYTES)])
+            fits = np.array([run_sums(own[uses].astype(float), words.counts) for own in by_word])
             names[readable] = np.array(self.languages, object)[fits.argmax(axis=0)]
             scores[readable] = 1 / np.exp(fits - fits.max(axis=0)).sum(axis=0)
         return struct_array(lang_pred=pa.array(names, pa.string()), score=scores)
 
+    def _log_probabilities(self, words: pa.Array) -> np.ndarray:
+        lattice = Lattice(words.to_pylist(), self.trie)
+        return np.array([lattice.log_probabilities(own).astype(np.float32) for own in self.probabilities])
+
     def _expected_counts(self, words: DataFrame) -> np.ndarray:
         def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros_like(self.probabilities)
