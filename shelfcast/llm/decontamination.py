@@ -2,11 +2,13 @@
 
 Every passage of the corpus is placed in a latent space and compared by cosine with the passages of the benchmark.
 The text around each close passage is then checked for a long common subsequence with the item and for its answer.
-The search splits the texts into words once and never shuffles them; later passes read two bytes per word.
+The search splits the texts into words once and never shuffles them; later passes read only the words' numbers.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.llm.frames import stored, text_udf, unused_name, whole_text, with_fields, with_lookup
 from shelfcast.llm.item_checks import ItemCheck
-from shelfcast.llm.latent_space import fit_latent_space
+from shelfcast.llm.latent_space import fit_latent_space, passage_frequencies
 from shelfcast.llm.leak_search import LeakSearch, Pieces, Retrieval
-from shelfcast.llm.passages import Vocabulary, word_hashes
+from shelfcast.llm.passages import Subvocabulary, Vocabulary, word_hashes
 
 _MATCH = pa.struct(
     {
@@ -33,6 +35,18 @@ _MATCH = pa.struct(
 _MATCHES_DDL = from_arrow_type(pa.list_(_MATCH)).simpleString()
 
 
+class _EncodedItem(NamedTuple):
+    item_id: int | None
+    text: bytes
+    answer: bytes
+
+
+class _EncodedCorpus(NamedTuple):
+    rows: DataFrame
+    vocabulary: Vocabulary
+    frequencies: np.ndarray
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
     """One row per document and item that it leaks, with the strongest evidence for that.
 
@@ -47,9 +61,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieva
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 1)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / retrieval.block_bytes)
-    blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block).distinct() for block in range(n_blocks))
-    return reduce(DataFrame.union, (_block_matches(docs, block.collect(), retrieval) for block in blocks))
+    n_volumes = math.ceil(n_bytes / retrieval.volume_bytes)
+
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    matches = named.limit(0).select("doc_id", "text_hash", F.inline(F.lit(None).cast(_MATCHES_DDL)))
+    for volume in range(n_volumes):
+        held = items.where(F.pmod(F.xxhash64("*"), F.lit(n_volumes)) == volume).distinct().collect()
+        matches = reduce(DataFrame.union, _matches_by_block(named, held, retrieval), matches)
+    return matches
 
 
 def with_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,20 +89,32 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return found.where(F.col(leak).isNull()).drop(leak)
 
 
-def _block_matches(docs: DataFrame, items: list[Row], retrieval: Retrieval) -> DataFrame:
-    texts, answers = ([item[name].encode() for item in items] for name in ("text", "answer"))
+def _matches_by_block(docs: DataFrame, volume: list[Row], retrieval: Retrieval) -> Iterator[DataFrame]:
+    """Encode the texts and count their terms once, for all the blocks of a volume."""
+    volume = sorted(volume, key=lambda item: (item.text, item.answer))
+    texts, answers = ([item[name].encode() for item in volume] for name in ("text", "answer"))
     vocabulary = Vocabulary(np.unique(word_hashes(texts + answers)[0]))
-    terms, answer_terms = (vocabulary.decode(vocabulary.encode(part).to_pylist()) for part in (texts, answers))
-    named = ["doc_id", F.xxhash64("text").alias("text_hash")]
-    if not any(map(len, terms)):
-        return docs.limit(0).select(*named, F.inline(F.lit(None).cast(_MATCHES_DDL)))
-
-    corpus = stored(docs.select(*named, text_udf(vocabulary.encode, "binary")(whole_text()).alias("terms")), "terms")
-    pieces = Pieces.of(terms)
-    space = fit_latent_space(corpus, pieces.passages, vocabulary, retrieval.rank, retrieval.svd_passes)
+    encoded = (vocabulary.encode(part).to_pylist() for part in (texts, answers))
+    items = [item for item in map(_EncodedItem, [item.item_id for item in volume], *encoded) if item.text]
+    if not items:
+        return
+
+    terms = text_udf(vocabulary.encode, "binary")(whole_text())
+    rows = stored(docs.select("doc_id", "text_hash", terms.alias("terms")), "terms")
+    corpus = _EncodedCorpus(rows, vocabulary, passage_frequencies(rows, vocabulary))
+    n_blocks = min(math.ceil(sum(map(len, texts + answers)) / retrieval.block_bytes), len(items))
+    for block in range(n_blocks):
+        yield stored(_block_matches(corpus, items[block::n_blocks], retrieval), "matches")
+
+
+def _block_matches(corpus: _EncodedCorpus, items: list[_EncodedItem], retrieval: Retrieval) -> DataFrame:
+    item_ids, texts, answers = map(list, zip(*items))
+    vocabulary = Subvocabulary(corpus.vocabulary, texts + answers)
+    terms, answer_terms = vocabulary.decode(texts), vocabulary.decode(answers)
+    pieces, counts = Pieces.of(terms), corpus.frequencies[vocabulary.terms]
+    space = fit_latent_space(corpus.rows, pieces.passages, vocabulary, counts, retrieval.rank, retrieval.svd_passes)
     checks = [ItemCheck(*own, space.idf, retrieval.thresholds) for own in zip(terms, answer_terms)]
     search = LeakSearch(space, pieces, checks, retrieval)
-    item_ids = [item.item_id for item in items]
 
     def leaked_items(packed: list[bytes]) -> pa.Array:
         matches: list[list[tuple]] = [[] for _ in packed]
@@ -93,4 +124,4 @@ def _block_matches(docs: DataFrame, items: list[Row], retrieval: Retrieval) -> D
 
     # Unless it is marked so, Spark searches twice: once to drop the documents without a match, and once to list them.
     found = text_udf(leaked_items, _MATCHES_DDL).asNondeterministic()("terms")
-    return corpus.select("doc_id", "text_hash", F.inline(found))
+    return corpus.rows.select("doc_id", "text_hash", F.inline(found))

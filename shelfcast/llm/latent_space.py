@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import as_bytes, slices
-from shelfcast.llm.passages import OTHER, Passages, Vocabulary
+from shelfcast.llm.passages import OTHER, Passages, Subvocabulary, Vocabulary
 
 OVERSAMPLING = 8
 
@@ -30,18 +30,28 @@ class LatentSpace(NamedTuple):
     term_vectors: np.ndarray
 
 
+def passage_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """A column with the number of the corpus's passages that hold each term. That of ``OTHER`` counts them all."""
+    return _summed(corpus, vocabulary, (vocabulary.n_terms, 1), _add_frequencies)
+
+
 def fit_latent_space(
-    corpus: DataFrame, benchmark: Passages, vocabulary: Vocabulary, rank: int, passes: int = 1, seed: int = 0
+    corpus: DataFrame,
+    benchmark: Passages,
+    vocabulary: Vocabulary | Subvocabulary,
+    frequencies: np.ndarray,
+    rank: int,
+    passes: int = 1,
+    seed: int = 0,
 ) -> LatentSpace:
-    """The ``rank`` leading singular directions of all passages.
+    """The ``rank`` leading singular directions of all passages, given the terms' ``passage_frequencies``.
 
-    ``corpus`` has the encoded ``terms`` of all texts, and is read once for the document frequencies and once for
-    each of ``passes``. The benchmark's passages together weigh as much as the corpus's, so that the leading
-    directions tell them apart however large the corpus is. Directions stronger than that of a single benchmark
-    passage are damped to its strength, which keeps a language's common words from dominating the cosines.
+    ``corpus`` has the encoded ``terms`` of all texts, and is read once for each of ``passes``. The benchmark's
+    passages together weigh as much as the corpus's, so that the leading directions tell them apart however large
+    the corpus is. Directions stronger than that of a single benchmark passage are damped to its strength, which
+    keeps a language's common words from dominating the cosines.
     """
     n_terms = vocabulary.n_terms
-    frequencies = _summed(corpus, vocabulary, (n_terms, 1), _add_frequencies)
     n_passages = frequencies[OTHER, 0]
     idf = -np.log(np.clip((frequencies + 2) / (n_passages + 4), _RAREST_SHARE, 0.5))
     idf[OTHER] = 0
@@ -73,14 +83,16 @@ def fit_latent_space(
 
 
 def _add_frequencies(passages: Passages, sums: np.ndarray) -> None:
-    """Count the passages that hold each term. All of them are taken to hold ``OTHER``."""
     terms = np.sort(passages.terms(), axis=1)
     sums[:, 0] += np.bincount(terms[np.diff(terms, prepend=OTHER) != 0], minlength=len(sums))
     sums[OTHER] += len(terms)
 
 
 def _summed(
-    corpus: DataFrame, vocabulary: Vocabulary, shape: tuple[int, int], add: Callable[[Passages, np.ndarray], None]
+    corpus: DataFrame,
+    vocabulary: Vocabulary | Subvocabulary,
+    shape: tuple[int, int],
+    add: Callable[[Passages, np.ndarray], None],
 ) -> np.ndarray:
     """What ``add`` accumulates over all passages of the corpus, in a matrix with a row per term."""
     names = [f"c{column}" for column in range(shape[1])]

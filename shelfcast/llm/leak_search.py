@@ -21,14 +21,18 @@ class Retrieval:
 
     A passage is a candidate for a piece of an item if their cosine is at least ``min_cosine`` times what the piece
     would reach among unrelated words, and if it holds ``min_extent`` of the piece's weight, both in the latent space
-    and word by word. The benchmark is searched about ``block_bytes`` at a time, which bounds what the tasks are sent
-    and how many pieces share the ``rank`` dimensions. Each block costs its own passes over the corpus.
+    and word by word.
+
+    The benchmark is held in memory in volumes of about ``volume_bytes``, and the texts are read once per volume.
+    A volume is searched in blocks of about ``block_bytes``, which bounds what the tasks are sent and how many pieces
+    share the ``rank`` dimensions. Each block costs its own passes over the encoded terms, but none over the texts.
     """
 
     rank: int = 128
     svd_passes: int = 1
     min_cosine: float = 0.45
     min_extent: float = 0.2
+    volume_bytes: int = 16_000_000
     block_bytes: int = 200_000
     thresholds: Thresholds = Thresholds()
 

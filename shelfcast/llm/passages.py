@@ -53,6 +53,20 @@ class Vocabulary(NamedTuple):
         return [np.frombuffer(text, dtype) for text in packed]
 
 
+class Subvocabulary:
+    """The terms that some encoded texts use, numbered anew. It reads whatever the whole vocabulary encoded."""
+
+    def __init__(self, whole: Vocabulary, packed: list[bytes]) -> None:
+        self.terms = np.unique(np.concatenate([[OTHER], *whole.decode(packed)]))
+        self.n_terms, self._whole = len(self.terms), whole
+        self._numbers = np.full(whole.n_terms, OTHER, np.min_scalar_type(self.n_terms))
+        self._numbers[self.terms] = np.arange(self.n_terms)
+
+    def decode(self, packed: list[bytes]) -> list[np.ndarray]:
+        """The terms of encoded texts by their new numbers, and ``OTHER`` for those that have none."""
+        return [self._numbers.take(terms) for terms in self._whole.decode(packed)]
+
+
 class Passages(NamedTuple):
     """Rows of ``CELL_WORDS`` terms and, per passage, its first cell, its text and its first word in that text."""
 

@@ -69,11 +69,13 @@ class CompressionClassifier:
 
         Each dictionary is built from at most ``max_blocks`` blocks drawn from anywhere in the sample's texts.
         Calibration sees every sampled text whole, through dictionaries built without it and its copies.
+        Of several texts under one id only the first in sort order is taken, so repeated ids can't swell the sample.
         Null and empty texts teach nothing. With one class or none, every text gets the smoothed share of good ones.
         """
         chosen = F.broadcast(labelled_sample(docs, labels, max_labelled, seed))
         texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").where(F.col("text") != "")
-        sample = stored(texts.select("label", "text").distinct(), "labelled-texts")
+        one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        sample = stored(one_per_id.select("label", "text").distinct(), "labelled-texts")
         blocks = [_sampled_blocks(sample.where(F.col("label") == label), max_blocks, seed) for label in (0, 1)]
         # The scarcer class sets the size of all dictionaries, so that neither wins by being larger.
         size = min(dictionary_bytes, BLOCK_SIZE + min(sum(len(row.block) for row in rows) for rows in blocks) // 5)

@@ -59,10 +59,11 @@ def with_shard(
 def in_shard_order(placed: DataFrame) -> DataFrame:
     """The rows of ``with_shard`` shard by shard, and within one by slot, which is a seeded shuffle.
 
-    Partitions are ranges of that order, so a shard of any size is spread over as many tasks as it needs.
+    Partitions are ranges of that order, so a shard of any size is spread over as many tasks as it needs. Rows that
+    tie in it are told apart by the partition they come from, so that even one very common id is spread.
     """
     order = ["shard", "slot", F.xxhash64("slot", "doc_id")]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:

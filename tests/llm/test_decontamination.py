@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import benchmark_matches, drop_contaminated, with_contamination
 from shelfcast.llm.item_checks import ItemCheck, Thresholds
-from shelfcast.llm.latent_space import fit_latent_space
+from shelfcast.llm.latent_space import fit_latent_space, passage_frequencies
 from shelfcast.llm.leak_search import Retrieval
-from shelfcast.llm.passages import Passages, Vocabulary, word_hashes
+from shelfcast.llm.passages import Passages, Subvocabulary, Vocabulary, word_hashes
 from shelfcast.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, values, with_clashing_columns, words
 
@@ -49,7 +50,8 @@ def test_the_randomised_svd_converges_to_the_exact_one(spark):
     vocabulary = Vocabulary(np.unique(word_hashes([text.encode() for text in texts])[0]))
     terms = encoded(vocabulary, texts)
     corpus = small_table(spark, [(own.tobytes(),) for own in terms[10:]], "terms binary").repartition(3)
-    space = fit_latent_space(corpus, Passages.of(terms[:10]), vocabulary, rank=6, passes=4)
+    frequencies = passage_frequencies(corpus, vocabulary)
+    space = fit_latent_space(corpus, Passages.of(terms[:10]), vocabulary, frequencies, rank=6, passes=4)
 
     def counts(sequences: list) -> np.ndarray:
         return np.array([np.bincount(row, minlength=vocabulary.n_terms) for row in Passages.of(sequences).terms()])
@@ -63,8 +65,35 @@ def test_the_randomised_svd_converges_to_the_exact_one(spark):
     np.testing.assert_allclose(abs(directions[:6, 1:] @ found) / np.linalg.norm(found, axis=0), np.eye(6), atol=0.01)
 
 
-@pytest.mark.parametrize("block_bytes", [200_000, 9000], ids=["one block", "several blocks"])
-def test_planted_leaks_are_found_and_clean_documents_left_alone(spark, block_bytes):
+def test_a_part_of_a_large_vocabulary_reads_texts_as_if_it_had_encoded_them():
+    all_words, item, text = " ".join(f"w{n}" for n in range(70_000)).encode(), b"w7 w69999 w300", b"w300 w8 new w7"
+    whole, own = (Vocabulary(np.unique(word_hashes([known])[0])) for known in (all_words, item))
+    part = Subvocabulary(whole, whole.encode([item]).to_pylist())
+    assert part.n_terms == own.n_terms
+    np.testing.assert_array_equal(part.decode(whole.encode([text]).to_pylist()), encoded(own, [text.decode()]))
+
+
+def test_more_blocks_cost_no_more_reads_of_the_texts(spark):
+    draw = random.Random(6)
+    items = [words(draw, 50) for _ in range(12)]
+    docs = documents(spark, [embedded(draw, item) for item in items])
+
+    def texts_read(retrieval: Retrieval) -> int:
+        reads = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+        matches = benchmark_matches(docs.withColumn("text", counted("text")), benchmark_of(spark, items), retrieval)
+        assert values(matches, "doc_id", "item_id") == [(n, n) for n in range(len(items))]
+        return reads.value
+
+    assert texts_read(Retrieval(block_bytes=1000)) == texts_read(Retrieval()) == len(items)
+
+
+@pytest.mark.parametrize(
+    "retrieval",
+    [Retrieval(), Retrieval(block_bytes=9000), Retrieval(volume_bytes=12_000, block_bytes=6000)],
+    ids=["one block", "several blocks", "several volumes"],
+)
+def test_planted_leaks_are_found_and_clean_documents_left_alone(spark, retrieval):
     draw = random.Random(1)
     items = [words(draw, draw.randint(45, 90)) for _ in range(40)]
     kinds = {
@@ -75,7 +104,7 @@ def test_planted_leaks_are_found_and_clean_documents_left_alone(spark, block_byt
     }
     planted = [(kind, item) for kind in kinds for item in range(len(items))]
     texts = [embedded(draw, kinds[kind](items[item])) for kind, item in planted]
-    matches = benchmark_matches(documents(spark, texts), benchmark_of(spark, items), Retrieval(block_bytes=block_bytes))
+    matches = benchmark_matches(documents(spark, texts), benchmark_of(spark, items), retrieval)
     found = values(matches, "doc_id", "item_id", "evidence")
     assert [row[:2] for row in found] == [(n, item) for n, (kind, item) in enumerate(planted) if kind]
     assert sum(evidence == planted[n][0] for n, _, evidence in found) >= 0.95 * len(found)

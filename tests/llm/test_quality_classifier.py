@@ -74,6 +74,12 @@ def test_without_both_classes_every_text_gets_the_smoothed_base_rate(spark, text
     assert values(scored, "score", "predicted") == [pytest.approx(expected)]
 
 
+def test_an_id_on_many_different_texts_is_one_example(spark):
+    docs = documents(spark, [f"text {n}" for n in range(300)], [0] * 300)
+    classifier = CompressionClassifier.fit(docs, small_table(spark, [(0, 1)], LABELS_DDL))
+    assert values(with_quality(docs.limit(1), classifier), "score") == [(pytest.approx(2 / 3),)]
+
+
 def test_the_labelled_sample_is_bounded_and_holds_only_present_documents(spark):
     labels = small_table(spark, [(n, 1) for n in range(1000)] + [(3, 0), (4, 7)], LABELS_DDL)
     docs = documents(spark, ["text"] * 50)

@@ -37,6 +37,17 @@ def test_documents_go_evenly_to_the_owner_of_their_slot_without_a_shuffle(spark,
     assert "BroadcastHashJoin" in plan and not re.search("partitioning|Python|Arrow|Pandas|RDD", plan)
 
 
+@pytest.mark.parametrize("common_id", ["7", "NULL"])
+def test_an_id_on_a_third_of_all_rows_stays_in_one_shard_but_not_in_one_task(spark, configure, common_id):
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(12_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {common_id}, id) AS doc_id", "'a' AS text")
+    rows = in_shard_order(with_shard(docs, range(4), table_size=401)).selectExpr("*", "spark_partition_id() AS task")
+    placed = rows.collect()
+    assert max(Counter(row.task for row in placed).values()) < 1500
+    assert len({(row.doc_id, row.shard) for row in placed}) == len({row.doc_id for row in placed})
+    assert [row.shard for row in placed] == sorted(row.shard for row in placed)
+
+
 def test_odd_rows_read_back_from_their_shards(spark, tmp_path):
     ids = [*range(len(ODD_TEXTS)), 0, *[None] * (len(ODD_TEXTS) - 1)]
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, ids), "slot", "shard", "table_slot")
