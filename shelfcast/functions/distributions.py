@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 _FRACTION_DEPTH = 200
 
-# Beyond this the F distribution is within 1e-7 of its limit, while log-gamma differences lose more.
-_MAX_DEGREES_OF_FREEDOM = 2e7
+# From here on Stirling's series is more precise than a difference of two log-gamma values.
+_STIRLING_FROM = 1000
 
 
 def f_upper_tail(statistic: Column, df_numerator: Column, df_denominator: Column) -> Column:
@@ -31,7 +31,6 @@ def t_two_sided(statistic: Column, degrees_of_freedom: Column) -> Column:
 
 
 def _f_tail(f: np.ndarray, df1: np.ndarray, df2: np.ndarray) -> np.ndarray:
-    df2 = np.minimum(df2, _MAX_DEGREES_OF_FREEDOM)
     x = df2 / (df2 + df1 * f)
     rest = df1 * f / (df2 + df1 * f)
     a, b = df2 / 2, df1 / 2
@@ -42,13 +41,28 @@ def _f_tail(f: np.ndarray, df1: np.ndarray, df2: np.ndarray) -> np.ndarray:
 
 
 def _incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray, one_minus_x: np.ndarray) -> np.ndarray:
-    """The regularized incomplete beta function, by the continued fraction of DLMF 8.17.22."""
-    fraction = np.ones_like(x)
-    for m in range(_FRACTION_DEPTH, -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        fraction = 1 + odd / (1 + even / fraction)
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    log_beta = log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+    """The regularized incomplete beta function, by the continued fraction of DiDonato and Morris (1992).
+
+    That form never subtracts ``x`` from 1, so it stays precise at any number of degrees of freedom.
+    """
+    gap = a * one_minus_x - b * x + 1
+    tail = np.zeros_like(x)
+    for m in range(_FRACTION_DEPTH, 0, -1):
+        shared = m * (b - m) * x / (a + 2 * m - 1)
+        numerator = shared * (a + m - 1) * (a + b + m - 1) * x / (a + 2 * m - 1)
+        tail = numerator / (m + shared + (a + m) * (gap + m * (1 + one_minus_x)) / (a + 2 * m + 1) + tail)
+    log_powers = a * _log_share(x, one_minus_x) + b * _log_share(one_minus_x, x)
+    return np.exp(log_powers - np.vectorize(_log_beta, otypes=[float])(a, b)) / (a * gap / (a + 1) + tail)
+
+
+def _log_share(share: np.ndarray, rest: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
-        return np.exp(a * np.log(x) + b * np.log(one_minus_x) - log_beta) / (a * fraction)
+        return np.where(share < rest, np.log(share), np.log1p(-rest))
+
+
+def _log_beta(a: float, b: float) -> float:
+    small, large = sorted((a, b))
+    if large < _STIRLING_FROM:
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    growth = (large - 0.5) * math.log1p(small / large) + small * (math.log(a + b) - 1)
+    return math.lgamma(small) - growth + small / (12 * large * (a + b))
