@@ -36,9 +36,13 @@ def residual_lists(residuals: DataFrame) -> DataFrame:
 def residual_columns(residuals: DataFrame, families: Sequence[str] | None = None) -> DataFrame:
     """The same matrix with one column per family, by default all of them, and null where there is no cell.
 
+    Naming ``families`` reads only their series, and gives the days on which one of them has a cell. That is how to
+    take an assortment beyond ``spark.sql.pivotMaxValues`` columns, slice by slice.
     Spark's column names ignore case, so a name that only differs in case from an earlier one gets a number.
     """
-    wide = residuals.groupBy(*STORE_DAY).pivot("family", families and list(families)).avg("residual")
+    named = list(dict.fromkeys(families or ())) or None
+    cells = residuals.where(F.col("family").isin(named)) if named else residuals
+    wide = cells.groupBy(*STORE_DAY).pivot("family", named).avg("residual")
     folded = [name.lower() for name in wide.columns]
     repeats = [folded[:position].count(name) for position, name in enumerate(folded)]
     return wide.toDF(*[f"{name} ({n + 1})" if n else name for name, n in zip(wide.columns, repeats)])

@@ -22,10 +22,17 @@ def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_episodes(Inputs(spark, data_dir).series)
 
 
-def promo_residual_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
-    """Each store's detrended promoted sales as one row per date: in lists, or ``wide`` by family."""
+def promo_residual_matrix(
+    spark: SparkSession, data_dir: str, wide: bool = False, families: list[str] | None = None
+) -> DataFrame:
+    """Each store's detrended promoted sales as one row per date: in lists, or ``wide`` by family.
+
+    With ``families`` it is the wide form of those alone.
+    """
     residuals = cannibalization.promoted_residuals(_baselines(spark, data_dir))
-    return cannibalization.residual_columns(residuals) if wide else cannibalization.residual_lists(residuals)
+    if wide or families:
+        return cannibalization.residual_columns(residuals, families)
+    return cannibalization.residual_lists(residuals)
 
 
 def cannibal_pairs(

@@ -98,6 +98,17 @@ def test_the_wide_matrix_holds_the_cells_of_the_lists(spark, odd_dir):
         assert cells == dict(zip(lists[row[:2]].families, lists[row[:2]].residuals))
 
 
+def test_named_families_are_pivoted_whatever_the_pivot_limit(spark, odd_dir, configure):
+    configure({"spark.sql.pivotMaxValues": "1"})
+    lists = promotions.promo_residual_matrix(spark, odd_dir).collect()
+    cells = {row[:2]: dict(zip(row.families, row.residuals)) for row in lists}
+    named = sorted({family for row in lists for family in row.families})[:2]
+    expected = {key: tuple(map(found.get, named)) for key, found in cells.items() if found.keys() & named}
+    wide = promotions.promo_residual_matrix(spark, odd_dir, families=named)
+    assert len(named) == 2
+    assert {row[:2]: row[2:] for row in wide.collect()} == expected
+
+
 def test_the_schedule_is_the_greedy_one(spark, data_dir):
     matrix = run_sql(PROMO_CONFLICT_MATRIX, data_dir).to_pylist()
     conflicts = {(row["family"], row["other_family"]) for row in matrix if row["is_conflict"]}
