@@ -3,7 +3,7 @@
 Both steps are exact filters: they can keep a text that has no partner, but never lose one that has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,17 @@ from shelfcast.llm.frames import as_bytes, slices, stored, whole_text
 from shelfcast.llm.shingles import Sets, Similarity, opens_run
 from shelfcast.llm.words import run_sums
 
+# A task sorts about this many signatures at a time.
+_BUCKET_SIGNATURES = 1 << 20
+
+# A signature's holder is a text's key followed by two bits that say which of the text's cuts it comes from.
+_ONLY_CUT, _FINE_CUT, _COARSE_CUT = range(3)
+_SEVERAL_HOLDERS = -1
+
 
 def text_key() -> Column:
-    """A short name for a text. Two texts that share it only weaken the filter."""
-    return F.xxhash64(whole_text())
+    """A name of 61 bits for a text. Two texts that share it only weaken the filter."""
+    return F.shiftrightunsigned(F.xxhash64(whole_text()), 3)
 
 
 def without_lone_texts(texts: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -27,20 +34,10 @@ def without_lone_texts(texts: DataFrame, docs: DataFrame, similarity: Similarity
     spoils one group. A text with more groups than that whose content no other text has is therefore alone. Two
     sets are compared by the groups of the smaller, so a set is also cut as coarsely as its smallest partner is.
     """
-
-    def signed_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, contents in (batch[rows].columns for batch in batches for rows in slices(batch[1])):
-            yield from _signed_groups(keys.to_numpy(), similarity.sets(as_bytes(contents)), similarity)
-
-    schema = "signature bigint, key bigint, n_cuts tinyint, is_coarse boolean"
-    groups = docs.select(text_key(), whole_text()).mapInArrow(signed_groups, schema)
-    holder = [F.min(name).alias(name) for name in ("key", "n_cuts", "is_coarse")]
-    private = groups.groupBy("signature").agg(*holder, F.max("key").alias("last")).where("key = last")
-    fine, coarse = F.count_if(~F.col("is_coarse")), F.count_if("is_coarse")
-    fewest = F.least(fine, F.when(F.max("n_cuts") > 1, coarse))
-    counted = texts.join(private.groupBy("key").agg(fewest.alias("n_private")), "key", "left")
-
     part, whole = similarity.ratio
+    n_signatures = texts.agg(F.sum(F.col("size") * 3 * (whole - part) / part + 3)).first()[0] or 0
+    private = _private_groups(docs, similarity, n_buckets=1 + int(n_signatures // _BUCKET_SIGNATURES))
+    counted = texts.join(private, "key", "left")
     has_own_key = F.count("*").over(Window.partitionBy("key")) == 1
     is_alone = has_own_key & (F.zeroifnull("n_private") * part > F.col("size") * (whole - part))
     return counted.withColumn("is_alone", is_alone).where("size > 0 and not is_alone").select(texts.columns)
@@ -87,19 +84,91 @@ def _magnitude(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _signed_groups(keys: np.ndarray, sets: Sets, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _private_groups(docs: DataFrame, similarity: Similarity, n_buckets: int) -> DataFrame:
+    """``(key, n_private)``: how many of a text's groups no other text has, in the cut where they are fewest.
+
+    A text has hundreds of groups, so they are shuffled in packs, first by signature and then by text.
+    """
+
+    def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[rows].columns for batch in batches for rows in slices(batch[1]))
+        signed = (_signed_groups(keys.to_numpy(), as_bytes(contents), similarity) for keys, contents in pieces)
+        for groups in _gathered(signed):
+            signatures, holders = _sole_holders(*groups)
+            yield _packed(n_buckets, signatures=signatures, holders=holders)
+
+    def by_text(bucket: pa.Table) -> pa.Table:
+        _, holders = _sole_holders(_unpacked(bucket["signatures"]), _unpacked(bucket["holders"]))
+        return pa.table(_packed(n_buckets, holders=np.sort(holders[holders != _SEVERAL_HOLDERS])))
+
+    def counted(bucket: pa.Table) -> pa.Table:
+        holders, n_groups = np.unique(_unpacked(bucket["holders"]), return_counts=True)
+        keys, text = np.unique(holders >> 2, return_inverse=True)
+        by_cut = np.zeros((3, len(keys)), np.int64)
+        by_cut[holders & 3, text] = n_groups
+        return pa.table({"key": keys, "n_private": by_cut[_ONLY_CUT] + by_cut[[_FINE_CUT, _COARSE_CUT]].min(axis=0)})
+
+    schema = "bucket bigint, signatures binary, holders binary"
+    packs = docs.select(text_key(), whole_text()).mapInArrow(by_signature, schema)
+    private = packs.groupBy("bucket").applyInArrow(by_text, "bucket bigint, holders binary")
+    return private.groupBy("bucket").applyInArrow(counted, "key bigint, n_private bigint")
+
+
+def _signed_groups(keys: np.ndarray, texts: list[bytes], similarity: Similarity) -> np.ndarray:
+    """Two rows: the non-negative signature of every group of the texts, and its holder."""
     part, whole = similarity.ratio
 
     def group_bits(sizes: np.ndarray) -> np.ndarray:
         return np.ceil(np.log2(1.25 * sizes * (whole - part) / part + 2)).astype(np.uint64)
 
-    fine, coarse = group_bits(sets.sizes), group_bits(-(-sets.sizes * part // whole))
-    n_cuts = (1 + (coarse < fine)).astype(np.int8)
-    for cut, bits in enumerate((fine, coarse)):
-        sizes = sets.sizes * (n_cuts > cut)
-        shingles, bits = sets.members[np.repeat(n_cuts > cut, sets.sizes)], np.repeat(bits, sizes)
+    def signed(chosen: np.ndarray, bits: np.ndarray, cut: np.ndarray | int) -> np.ndarray:
+        sizes = sets.sizes * chosen
+        shingles, bits = sets.members[np.repeat(chosen, sets.sizes)], np.repeat(bits, sizes)
         opens_group = opens_run(shingles >> (64 - bits), sizes)
         firsts, n_groups = np.flatnonzero(opens_group), run_sums(opens_group, sizes)
-        signatures = (np.add.reduceat(shingles, firsts) + bits[firsts]).view(np.int64)
-        columns = [signatures, np.repeat(keys, n_groups), np.repeat(n_cuts, n_groups), np.full(len(firsts), cut > 0)]
-        yield pa.record_batch(columns, ["signature", "key", "n_cuts", "is_coarse"])
+        signatures = (np.add.reduceat(shingles, firsts) + bits[firsts]).view(np.int64) & np.iinfo(np.int64).max
+        return np.stack([signatures, np.repeat(keys << 2 | cut, n_groups)])
+
+    sets = similarity.sets(texts)
+    fine, coarse = group_bits(sets.sizes), group_bits(-(-sets.sizes * part // whole))
+    first_cut = np.where(coarse < fine, _FINE_CUT, _ONLY_CUT)
+    return np.hstack([signed(sets.sizes > 0, fine, first_cut), signed(coarse < fine, coarse, _COARSE_CUT)])
+
+
+def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Signed groups, joined into runs of about ``_BUCKET_SIGNATURES``."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += piece.shape[1]
+        if size >= _BUCKET_SIGNATURES:
+            yield np.hstack(held)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
+
+
+def _sole_holders(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct signatures in ascending order, each with its one holder or ``_SEVERAL_HOLDERS``."""
+    order = np.argsort(signatures)
+    signatures, holders = signatures[order], holders[order]
+    is_new = np.diff(signatures, prepend=-1) > 0
+    distinct, sole = signatures[is_new], holders[is_new]
+    contested = signatures[1:][~is_new[1:] & (holders[1:] != holders[:-1])]
+    sole[np.searchsorted(distinct, contested)] = _SEVERAL_HOLDERS
+    return distinct, sole
+
+
+def _packed(n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``bucket``, a range of the ascending 63-bit hashes in the first column, with each column's bytes."""
+    buckets = (next(iter(columns.values())) >> 32) * n_buckets >> 31
+    borders = np.flatnonzero(np.diff(buckets, prepend=-1, append=n_buckets))
+    packs = {
+        name: pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, *map(pa.py_buffer, (8 * borders, own))])
+        for name, own in columns.items()
+    }
+    return pa.record_batch({"bucket": buckets[borders[:-1]]} | {name: packs[name].cast(pa.binary()) for name in packs})
+
+
+def _unpacked(packs: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist()), np.int64)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -12,8 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.sources import files
 from shelfcast.sources.schemas import SCHEMAS
-from shelfcast.sources.tables import small_table
+from shelfcast.sources.tables import shared_folder, small_table
 
 SALES_DDL = "store_nbr bigint, family string, date date, sales double, onpromotion int"
 
@@ -63,3 +65,30 @@ def altered_inputs(data_dir: str, folder: Path, **changes: Callable[[dict], dict
 def rmsle(actual: pd.Series, predicted: pd.Series) -> float:
     """Root mean squared logarithmic error, with negatives as 0."""
     return float(np.sqrt(((np.log1p(actual.clip(lower=0)) - np.log1p(predicted.clip(lower=0))) ** 2).mean()))
+
+
+def stages_of(spark: SparkSession, action: Callable) -> list:
+    """Run an action and return Spark's records of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable) -> int:
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def shared_bytes(spark: SparkSession, action: Callable) -> int:
+    """How many bytes an action leaves in the shared folder."""
+    folder = shared_folder(spark)
+    before = files.size_in_bytes(spark, folder)
+    action()
+    return files.size_in_bytes(spark, folder) - before

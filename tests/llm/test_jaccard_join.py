@@ -7,10 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfcast.llm import tile_joins
+from shelfcast.llm import shingle_blocks, tile_joins
 from shelfcast.llm.count_tree import CountTree, count_vectors
 from shelfcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from shelfcast.llm.shingles import Sets, Similarity
+from tests.builders import shuffled_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, values, with_clashing_columns, words
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -108,6 +109,23 @@ def test_a_huge_group_of_near_copies_costs_tiles_in_proportion_to_its_size(spark
     assert max(tiles) < 100 and sum(tiles) < 5 * len(texts)
 
 
+def test_lone_texts_are_set_aside_without_shuffling_a_row_per_group(spark):
+    draw, similarity = random.Random(3), Similarity()
+    texts = [" ".join(words(draw, 700)) for _ in range(100)]
+    docs = documents(spark, [*texts, texts[0] + " more"])
+    sized = docs.select("doc_id", shingle_blocks.text_key().alias("key"), similarity.set_size("text").alias("size"))
+    paired = shingle_blocks.without_lone_texts(sized, docs, similarity)
+    assert values(paired, "doc_id") == [(0,), (100,)]
+    assert shuffled_rows(spark, paired.collect) < 10 * len(texts)
+
+
+def test_signatures_in_many_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_blocks, "_BUCKET_SIGNATURES", 500)
+    texts = tangled_corpus(4)
+    found = near_duplicate_groups(documents(spark, texts), Similarity(), count_links=True)
+    assert values(found, *COLUMNS) == by_all_pairs(texts, list(range(len(texts))), Similarity())
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, []), Similarity(), count_links=True).collect() == []
 
