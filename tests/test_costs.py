@@ -2,7 +2,11 @@
 
 import threading
 
+from pyspark.sql import functions as F
+
+from shelfcast.models.stages import as_examples
 from shelfcast.plans import features
+from tests.builders import shared_bytes
 
 
 def test_the_audit_rebuilds_one_morning_at_a_time_and_frees_its_shuffles(spark, odd_dir, monkeypatch):
@@ -15,3 +19,8 @@ def test_the_audit_rebuilds_one_morning_at_a_time_and_frees_its_shuffles(spark,
     monkeypatch.setattr(features, "materialize", recorded)
     features.feature_leakage_audit(spark, odd_dir)
     assert writes == [(threading.get_ident(), "true")] * 9
+
+
+def test_examples_for_an_estimator_are_not_stored(spark):
+    rows = spark.range(1000).selectExpr("double(id) AS x")
+    assert shared_bytes(spark, lambda: as_examples(rows, ["x"], F.col("x")).count()) == 0
