@@ -4,6 +4,7 @@ import threading
 
 from pyspark.sql import functions as F
 
+from shelfcast.models import boosting, validation
 from shelfcast.models.stages import as_examples
 from shelfcast.plans import features
 from tests.builders import shared_bytes
@@ -24,3 +25,11 @@ def test_the_audit_rebuilds_one_morning_at_a_time_and_frees_its_shuffles(spark,
 def test_examples_for_an_estimator_are_not_stored(spark):
     rows = spark.range(1000).selectExpr("double(id) AS x")
     assert shared_bytes(spark, lambda: as_examples(rows, ["x"], F.col("x")).count()) == 0
+
+
+def test_no_tree_is_grown_after_the_patience_has_run_out(odd_training_data, monkeypatch):
+    errors = [3, 2, 4, 5, *[1] * 8]
+    monkeypatch.setattr(validation, "errors_by_tree_count", lambda model, _: errors[: model.stages[1].getNumTrees])
+    settings = boosting.DepthwiseTrees(len(errors), max_depth=1)
+    model, curve = validation.grow_until_no_gain(settings, *odd_training_data.holdout(30), patience=2)
+    assert curve == errors[:4] and model.stages[1].getNumTrees == 4
