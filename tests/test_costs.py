@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import boosting, validation
 from shelfcast.models.stages import as_examples
-from shelfcast.plans import features
-from tests.builders import shared_bytes
+from shelfcast.plans import exploration, features
+from tests.builders import read_input, shared_bytes, shuffled_rows
 
 
 def test_the_audit_rebuilds_one_morning_at_a_time_and_frees_its_shuffles(spark, odd_dir, monkeypatch):
@@ -33,3 +33,9 @@ def test_no_tree_is_grown_after_the_patience_has_run_out(odd_training_data, monk
     settings = boosting.DepthwiseTrees(len(errors), max_depth=1)
     model, curve = validation.grow_until_no_gain(settings, *odd_training_data.holdout(30), patience=2)
     assert curve == errors[:4] and model.stages[1].getNumTrees == 4
+
+
+def test_holiday_lift_shuffles_the_sales_once_however_many_stores_there_are(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lift = exploration.holiday_lift_by_family(spark, small_dir)
+    assert shuffled_rows(spark, lift.collect) < 2 * len(read_input(small_dir))
