@@ -1,14 +1,19 @@
 """Families that take sales from each other: their detrended sales move apart while both are promoted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import EPSILON, flag, or_zero
+from shelfcast.functions.arithmetic import EPSILON
 from shelfcast.functions.distributions import t_two_sided
 from shelfcast.functions.graphs import both_directions, connected_components
 from shelfcast.functions.joins import union_all
+from shelfcast.functions.skew import spread
 from shelfcast.functions.windows import WEEK
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.operators.family_correlations import residual_correlations
@@ -19,6 +24,8 @@ CORRELATION_THRESHOLD = -0.35
 CONFLICT_THRESHOLD = -0.7
 RIVALS = 3
 
+_SERIES_PER_BATCH = 32
+
 
 def promoted_residuals(based: DataFrame, promo_threshold: int = 0) -> DataFrame:
     """The promoted rows of ``with_baseline`` that have a residual."""
@@ -114,26 +121,50 @@ def strongest_rivals(sales: DataFrame, count: int = RIVALS) -> DataFrame:
 def rival_features(sales: DataFrame, rivals: DataFrame, count: int = RIVALS) -> DataFrame:
     """Per sales row: its number of rivals, their mean sales 7 days earlier, and whether one is promoted.
 
-    Each rival's rows are readdressed to the rows they inform, and one aggregation gathers the messages. A rival
-    fills the slot of its rank however often it speaks, so ``sales`` may hold copies.
+    Each series travels as one packed vector to the series whose rival it is. ``sales`` may hold copies.
     """
-    rivals = materialize(rivals.where(F.col("rank") <= count), "rivals")
-    watched = sales.withColumnRenamed("family", "rival").join(rivals, ["store_nbr", "rival"])
-    sold = F.struct(F.date_add("date", WEEK).alias("date"), F.col("sales"), F.lit(False).alias("promoted"))
-    promoted = F.struct(F.col("date"), F.lit(None).cast("double").alias("sales"), is_promoted().alias("promoted"))
-    messages = watched.select(*SERIES, "rank", F.inline(F.array(sold, promoted))).where("sales IS NOT NULL OR promoted")
-
-    slots = [F.max(F.when(F.col("rank") == rank, F.col("sales"))) for rank in range(1, count + 1)]
-    mean_of_slots = F.try_divide(sum(map(or_zero, slots)), sum(flag(slot.isNotNull()) for slot in slots))
-    gathered = (
-        union_all([sales.select(*ROW_KEY, F.lit(True).alias("exists")), messages])
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.bool_or("exists").alias("exists"),
-            mean_of_slots.alias("rival_sales_lag_7d"),
-            flag(F.bool_or("promoted")).alias("rival_on_promotion"),
-        )
+    values = F.col("sales").cast("double").alias("sales"), is_promoted().alias("promoted")
+    cells = F.sort_array(F.collect_set(F.struct(F.unix_date("date").alias("day"), *values)))
+    packed = F.struct(*[cells[name].alias(name) for name in ("day", "sales", "promoted")])
+    vectors = materialize(sales.groupBy(*SERIES).agg(packed.alias("cells")), "series-vectors")
+    watched = (
+        vectors.withColumnRenamed("family", "rival")
+        .join(materialize(rivals.where(F.col("rank") <= count), "rivals"), ["store_nbr", "rival"])
+        .select(*SERIES, "rank", "cells.*")
+    )
+    own = vectors.select(*SERIES, F.lit(0).alias("rank"), "cells.day")
+    in_order = spread(union_all([own, watched]), SERIES).sortWithinPartitions(*SERIES, "rank")
+    keys = ", ".join(f"{name} {kind}" for name, kind in sales.select(*ROW_KEY).dtypes)
+    return in_order.mapInArrow(_informed, f"{keys}, n_rivals int, rival_sales_lag_7d double, rival_on_promotion int")
+
+
+def _informed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each series' vector followed by those of its rivals, the series' daily rows."""
+    vectors = (
+        (key, batch.slice(row, 1))
+        for batch in batches
+        for row, key in enumerate(zip(*(batch[name].to_pylist() for name in SERIES)))
     )
-    counted = gathered.where(F.col("exists")).join(rivals.groupBy(*SERIES).count(), SERIES, "left")
-    n_rivals = or_zero("count").cast("int").alias("n_rivals")
-    return counted.select(*ROW_KEY, n_rivals, "rival_sales_lag_7d", "rival_on_promotion")
+    groups = ([vector for _, vector in group] for _, group in groupby(vectors, itemgetter(0)))
+    series = (_daily_rows(own, rivals) for own, *rivals in groups if own["rank"][0].as_py() == 0)
+    while some := list(islice(series, _SERIES_PER_BATCH)):
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+
+def _daily_rows(own: pa.RecordBatch, rivals: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    days = own["day"].flatten().to_numpy()
+    totals, n_known, promoted = np.zeros(len(days)), np.zeros(len(days)), np.zeros(len(days), np.int32)
+    for rival in rivals:
+        its_days, sales = rival["day"].flatten(), rival["sales"].flatten()
+        _, here, there = np.intersect1d(days, its_days.filter(sales.is_valid()).to_numpy() + WEEK, return_indices=True)
+        totals[here] += sales.drop_null().to_numpy()[there]
+        n_known[here] += 1
+        promoted |= np.isin(days, its_days.filter(rival["promoted"].flatten()).to_numpy())
+    columns = {
+        **{name: pa.repeat(own[name][0], len(days)) for name in SERIES},
+        "date": pa.array(days, pa.date32()),
+        "n_rivals": np.full(len(days), len(rivals), np.int32),
+        "rival_sales_lag_7d": pa.array(totals / np.maximum(n_known, 1), mask=n_known == 0),
+        "rival_on_promotion": promoted,
+    }
+    return pa.record_batch(columns).filter(np.append(True, np.diff(days) > 0))

@@ -72,7 +72,7 @@ def rival_family_features(spark: SparkSession, data_dir: str, holdout_days: int
     """The lagged sales and current promotions of each series' three strongest rivals before the holdout."""
     inputs = Inputs(spark, data_dir)
     training = inputs.series.where(~within_last(holdout_days, latest_date(inputs.sales)))
-    return rival_features(inputs.as_stored("daily_sales"), strongest_rivals(training))
+    return rival_features(inputs.series, strongest_rivals(training))
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str, holdout_days: int = BASELINE_HOLDOUT_DAYS) -> DataFrame:

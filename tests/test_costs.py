@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import boosting, validation
 from shelfcast.models.stages import as_examples
+from shelfcast.operators.cannibalization import rival_features
 from shelfcast.plans import exploration, features
-from tests.builders import read_input, shared_bytes, shuffled_rows
+from shelfcast.sources.tables import small_table
+from tests.builders import read_input, sales_table, series_rows, shared_bytes, shuffled_rows
 
 
 def test_the_audit_rebuilds_one_morning_at_a_time_and_frees_its_shuffles(spark, odd_dir, monkeypatch):
@@ -39,3 +41,12 @@ def test_holiday_lift_shuffles_the_sales_once_however_many_stores_there_are(spar
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     lift = exploration.holiday_lift_by_family(spark, small_dir)
     assert shuffled_rows(spark, lift.collect) < 2 * len(read_input(small_dir))
+
+
+def test_rivals_travel_as_whole_series(spark):
+    families = ["TEA", "JAM", "OIL"]
+    sales = sales_table(spark, *[series_rows([2.0] * 500, family=name) for name in families])
+    pairs = [(1, name, rival, n) for name in families for n, rival in enumerate(sorted({*families} - {name}), 1)]
+    rivals, found = small_table(spark, pairs, "store_nbr bigint, family string, rival string, rank int"), []
+    assert shuffled_rows(spark, lambda: found.extend(rival_features(sales, rivals).collect())) < 100
+    assert len(found) == 1500 and sum(row.rival_sales_lag_7d == 2 for row in found) == 3 * 493
