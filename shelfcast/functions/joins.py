@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 20
+
 
 def join_calendar(rows: DataFrame, per_date: DataFrame) -> DataFrame:
     """Left-join a table with at most one row per date. The calendar bounds its size, so it is broadcast."""
@@ -26,3 +28,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null for its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those whose key may occur in ``wanted``, and those whose key surely doesn't.
+
+    What is broadcast is a hashed bitmap of at most ``_FILTER_WORDS`` words. The more keys it has to hold, the more
+    other rows are among the first, so an exact join must follow.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS))
+    places = [F.pmod(F.shiftright(hashed, shift), F.lit(64)).cast("int") for shift in (0, 6)]
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    keys = wanted.select(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))

@@ -29,7 +29,7 @@ def merge_sales_reports(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_dir or scratch_folder(spark, "merge")
     reports = inputs.as_stored("sales_reports")
     _set_aside(reports.where(~has_complete_key()), files.child(output_dir, "incomplete_reports"))
-    first_rows = uncorrected(inputs.sales)
+    first_rows = uncorrected(inputs.series)
     table = _table_like(first_rows, files.child(output_dir, "merged_sales"))
     if table.version < 0:
         table.replace(first_rows)

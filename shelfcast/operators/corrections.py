@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import split_by_keys
 from shelfcast.functions.windows import rows_back, series_order, so_far
 from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators.features import LAGS, WINDOWS, with_sales_history
@@ -55,10 +56,11 @@ def merge_changes(merged: DataFrame, reports: DataFrame) -> DataFrame:
     """The rows that ``reports`` add to or replace in a merged table.
 
     A report only replaces what an older report or the original feed said, so reports can be merged again,
-    and in any order. While the reports are few enough to broadcast, the merged table is not shuffled.
+    and in any order. Of the merged table, only rows that a report may concern are ever shuffled.
     """
     winners = materialize(latest_reports(reports), "winning-reports")
-    held = merged.join(winners, ROW_KEY, "left_semi").select(
+    reported, _ = split_by_keys(merged, winners, ROW_KEY)
+    held = reported.join(winners, ROW_KEY, "left_semi").select(
         *ROW_KEY, F.struct("received_at", "report_id").alias("held"), F.col("action").alias("held_action")
     )
     is_newer = F.col("held.report_id").isNull() | (F.struct("received_at", "report_id") > F.col("held"))

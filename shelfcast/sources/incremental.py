@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.joins import union_all
+from shelfcast.functions.joins import split_by_keys, union_all
 from shelfcast.sources import files
 from shelfcast.sources.tables import small_table, write_table
 
 COMMIT_MARKER = "_committed"
 
+# Changes of up to this size are simply broadcast.
+_FEW_CHANGES_BYTES = 100_000
+
 
 def count_versions(is_committed: Callable[[int], bool]) -> int:
     """How many of the versions 0, 1, 2 and so on are committed, by doubling and then halving."""
@@ -47,6 +50,10 @@ class VersionedParts:
             return small_table(self.spark, [], ddl)
         return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, versions))
 
+    def size_in_bytes(self, versions: Sequence[int]) -> int:
+        """The stored size of some versions."""
+        return sum(files.size_in_bytes(self.spark, self._folder(version)) for version in versions)
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as ``version``, replacing what an unfinished attempt left."""
         write_table(rows.to(StructType.fromDDL(self.ddl)), self._folder(version))
@@ -74,13 +81,15 @@ class KeyedTable:
         return count_versions(lambda version: self._changes.has(version) or self._snapshots.has(version)) - 1
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes are small enough to broadcast, the snapshot isn't shuffled."""
+        """The current rows. Of the snapshot, only rows that a change may concern are ever shuffled."""
         latest_snapshot, pending = self._current_parts()
         snapshot = self._snapshots.read(latest_snapshot).drop("version")
         if not pending:
             return snapshot
         changes = self._changes.read(pending)
-        unchanged = snapshot.join(changes, self.key, "left_anti")
+        is_small = self._changes.size_in_bytes(pending) <= _FEW_CHANGES_BYTES
+        doubtful, *untouched = [snapshot] if is_small else split_by_keys(snapshot, changes, self.key)
+        unchanged = union_all([doubtful.join(changes, self.key, "left_anti"), *untouched])
         if len(pending) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1)

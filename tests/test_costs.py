@@ -4,10 +4,13 @@ import threading
 
 from pyspark.sql import functions as F
 
+from shelfcast.keys import ROW_KEY
 from shelfcast.models import boosting, validation
 from shelfcast.models.stages import as_examples
 from shelfcast.operators.cannibalization import rival_features
+from shelfcast.operators.corrections import merge_changes, uncorrected
 from shelfcast.plans import exploration, features
+from shelfcast.sources import incremental
 from shelfcast.sources.tables import small_table
 from tests.builders import read_input, sales_table, series_rows, shared_bytes, shuffled_rows
 
@@ -50,3 +53,16 @@ def test_rivals_travel_as_whole_series(spark):
     rivals, found = small_table(spark, pairs, "store_nbr bigint, family string, rival string, rank int"), []
     assert shuffled_rows(spark, lambda: found.extend(rival_features(sales, rivals).collect())) < 100
     assert len(found) == 1500 and sum(row.rival_sales_lag_7d == 2 for row in found) == 3 * 493
+
+
+def test_a_merge_shuffles_only_the_rows_that_reports_concern(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(incremental, "_FEW_CHANGES_BYTES", 0)
+    first = uncorrected(sales_table(spark, series_rows([1.0] * 2000)))
+    stamps = {"report_id": F.expr("1L"), "received_at": F.expr("timestamp_ntz '2023-01-01 00:00:00'")}
+    reports = sales_table(spark, series_rows([5.0] * 10)).withColumns(stamps)
+    table = incremental.KeyedTable(spark, str(tmp_path), ", ".join(map(" ".join, first.dtypes)), ROW_KEY)
+    table.replace(first)
+    assert shuffled_rows(spark, lambda: table.upsert(merge_changes(table.read(), reports))) < 200
+    assert shuffled_rows(spark, table.read().collect) < 200
+    assert table.read().agg(F.count("*"), F.sum("sales")).first() == (2000, 2040)
