@@ -30,7 +30,7 @@ def sales_histogram(spark: SparkSession, data_dir: str, bins: int = profiling.BI
     """Count sales and promotion sizes in equal-width bins."""
     inputs = Inputs(spark, data_dir)
     bounds = value_bounds(inputs.as_stored("daily_sales"), ["sales", "onpromotion"])
-    return profiling.histogram(inputs.sales, bounds, bins)
+    return profiling.histogram(inputs.series, bounds, bins)
 
 
 def sales_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,8 @@ def test_a_merge_shuffles_only_the_rows_that_reports_concern(spark, tmp_path, co
     assert shuffled_rows(spark, lambda: table.upsert(merge_changes(table.read(), reports))) < 200
     assert shuffled_rows(spark, table.read().collect) < 200
     assert table.read().agg(F.count("*"), F.sum("sales")).first() == (2000, 2040)
+
+
+def test_the_histogram_holds_no_hash_table_of_sales_rows(spark, odd_dir, capsys):
+    exploration.sales_histogram(spark, odd_dir).explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line and "store_nbr" in line]
