@@ -82,12 +82,14 @@ def history_changes(
 ) -> DataFrame:
     """New ``with_corrected_history`` rows for merged ``changes``, and for the later rows that look back at them.
 
-    Series without a change are dropped before the shuffle.
+    Most series without a change are dropped before the one shuffle, after which a change follows the row it replaces.
     """
     changes = materialize(changes, "changes")
-    touched = history.select(*MERGED_COLUMNS).join(changes.select(*SERIES), SERIES, "left_semi")
-    kept = touched.join(changes, ROW_KEY, "left_anti").withColumn("changed", F.lit(False))
-    merged = kept.unionByName(changes.withColumn("changed", F.lit(True)))
+    touched, _ = split_by_keys(history.select(*MERGED_COLUMNS).dropna(subset=SERIES), changes, SERIES)
+    both = touched.withColumn("changed", F.lit(False)).unionByName(changes.withColumn("changed", F.lit(True)))
+    next_date = F.lead("date").over(Window.partitionBy(*SERIES).orderBy("date", "changed"))
+    is_replaced = ~F.col("changed") & (next_date == F.col("date")).eqNullSafe(True)
+    merged = both.withColumn("is_replaced", is_replaced).where("NOT is_replaced").drop("is_replaced")
     marked = merged.withColumn("changed", _within_reach(F.col("changed"), lags, windows))
     return with_corrected_history(marked, lags, windows).where("changed").drop("changed")
 
