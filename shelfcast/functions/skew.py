@@ -4,9 +4,10 @@ Series and store-days are normally small, and then one shuffle by their key serv
 finds a hot one, the steps aggregate before they shuffle instead. Only the cost differs, never the result.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.keys import ROW_KEY
@@ -16,6 +17,9 @@ from shelfcast.sources.tables import materialize
 HOT_GROUP_ROWS = 15_000
 _PROBED_SHARE = 0.002
 
+# So many rows can be sorted in a task's memory even with all their features.
+TASK_ROWS = 400_000
+
 
 def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
     """Estimate whether any group is far larger than a calendar, from one scan of the grouping columns."""
@@ -47,6 +51,12 @@ def with_group_total(rows: DataFrame, by: Sequence[str], column: str, hot: bool)
     return rows.join(totals, list(by), "left").select(*rows.columns, "group_total")
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Whole waves of tasks that get at most ``TASK_ROWS`` rows on average, however many rows there are."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / cores / TASK_ROWS), 1)
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition for work that is heavy for its bytes, which Spark would otherwise coalesce into a few tasks."""
     spark = rows.sparkSession

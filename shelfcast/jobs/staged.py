@@ -50,7 +50,8 @@ def _steps(inputs: Inputs, output_dir: str) -> list[Callable[[DataFrame], DataFr
         return panel_of(inputs)
 
     def features(stored_panel: DataFrame) -> DataFrame:
-        return build_features(stored_panel, holidays=inputs.holidays, hot_store_days=inputs.has_hot_store_day)
+        layout = {"hot_store_days": inputs.has_hot_store_day, "store_tasks": inputs.store_tasks}
+        return build_features(stored_panel, holidays=inputs.holidays, **layout)
 
     def matrix(stored_features: DataFrame) -> DataFrame:
         kept = drop_warm_up(stored_features)

@@ -148,12 +148,16 @@ def build_features(
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
     hot_store_days: bool = False,
+    store_tasks: int | None = None,
 ) -> DataFrame:
     """The feature table of sales or of a merged panel; a source supplies only what the rows lack.
 
-    Set ``hot_store_days`` if one store's rows of one date may be too many for a task.
+    Set ``hot_store_days`` if one store's rows of one date may be too many for a task. With ``store_tasks``, whole
+    stores are dealt to that many tasks, so that the windows need one shuffle instead of two.
     """
     counted = rows if traffic is None else with_traffic(rows, traffic)
+    if store_tasks:
+        counted = counted.repartition(store_tasks, "store_nbr")
     return _with_features(counted, date_features(rows, oil, holidays), stores, lags, windows, hot_store_days)
 
 
@@ -171,7 +175,7 @@ def _with_features(
     windows: Sequence[int],
     hot_store_days: bool,
 ) -> DataFrame:
-    """Rows are shuffled by store-day and by series while they are narrow; dates and stores are attached after."""
+    """Rows are shuffled for their windows while they are narrow; dates and stores are attached after."""
     features = (
         rows.drop(*[name for name in calendar.columns if name != "date"])
         .transform(with_other_family_history, hot_store_days)

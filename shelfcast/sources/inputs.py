@@ -10,11 +10,11 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.joins import union_all
-from shelfcast.functions.skew import HOT_GROUP_ROWS, drop_copies, has_hot_group
+from shelfcast.functions.skew import HOT_GROUP_ROWS, TASK_ROWS, drop_copies, has_hot_group, tasks_for
 from shelfcast.keys import ROW_KEY, SERIES, STORE_DAY
 from shelfcast.session import map_concurrently
 from shelfcast.sources import files
@@ -32,6 +32,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Fewer stores cannot be dealt evenly to tasks.
+_FEWEST_STORES = 16
+
 # What Spark, Parquet and its codecs say about damaged files, as opposed to a lost executor or a throttled read.
 _SIGNS_OF_DAMAGE = re.compile(
     "is not a Parquet file|corrupted file|UNABLE_TO_INFER_SCHEMA|ParquetDecodingException|TProtocolException"
@@ -89,7 +92,20 @@ class Inputs:
     @cached_property
     def has_hot_store_day(self) -> bool:
         """Whether some store sent too many rows for one date to leave them to one task."""
-        return not self.store_day_counts.where(F.col("count") > HOT_GROUP_ROWS).isEmpty()
+        return self._sizes.largest_store_day > HOT_GROUP_ROWS
+
+    @cached_property
+    def store_tasks(self) -> int | None:
+        """How many tasks to deal whole stores to. None if a store is too large for one, or would hold up the rest."""
+        shares = max(2 * self.spark.sparkContext.defaultParallelism, _FEWEST_STORES)
+        fits = self._sizes.largest_store <= min(TASK_ROWS, self._sizes.total / shares)
+        return tasks_for(self.spark, self._sizes.total) if fits and not self.has_hot_store_day else None
+
+    @cached_property
+    def _sizes(self) -> Row:
+        stores = self.store_day_counts.groupBy("store_nbr").agg(F.sum("count").alias("n"), F.max("count").alias("day"))
+        sizes = {"total": F.sum("n"), "largest_store": F.max("n"), "largest_store_day": F.max("day")}
+        return stores.agg(*[F.zeroifnull(size).alias(name) for name, size in sizes.items()]).first()
 
     @cached_property
     def store_day_counts(self) -> DataFrame:

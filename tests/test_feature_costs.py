@@ -1,11 +1,33 @@
 """What building, refreshing and summarizing features shuffles and stores, which must stay small beside the sales."""
 
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import preparation_sql, staged
 from shelfcast.operators.corrections import history_changes, uncorrected
-from tests.builders import sales_table, series_rows, shuffled_rows
+from shelfcast.sources.inputs import Inputs
+from tests.builders import altered_inputs, day, sales_table, series_rows, shuffled_rows, stages_of, write_input
+from tests.comparison import assert_matches_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+N_STORES, N_FAMILIES, N_DAYS = 20, 15, 50
+N_SALES = N_STORES * N_FAMILIES * N_DAYS
+
+
+@pytest.fixture(scope="module")
+def chain_dir(odd_dir, tmp_path_factory):
+    """An input folder with many stores of one size."""
+    folder = altered_inputs(odd_dir, tmp_path_factory.mktemp("chain") / "inputs")
+    keys = product(map(day, range(N_DAYS)), range(N_STORES), [f"FAMILY {n}" for n in range(N_FAMILIES)])
+    write_input(folder, "daily_sales", [(n, *key, float(n * n % 7), n % 3) for n, key in enumerate(keys)])
+    return folder
+
+
+def sales_shuffles(spark, action) -> int:
+    """How often an action shuffles all the sales of ``chain_dir``."""
+    return sum(stage.shuffleWriteRecords() >= N_SALES for stage in stages_of(spark, action))
 
 
 def test_a_refresh_shuffles_the_changed_series_once_and_no_other(spark, configure):
@@ -15,3 +37,23 @@ def test_a_refresh_shuffles_the_changed_series_once_and_no_other(spark, configur
     assert shuffled_rows(spark, lambda: found.extend(history_changes(history, changes).collect())) < 1100
     found.sort(key=lambda row: row.date)
     assert [row.sales for row in found] == [8] + [1] * 28 and found[7].rolling_mean_7d == 2
+
+
+def test_the_panel_and_its_features_take_one_shuffle_each(spark, chain_dir, configure):
+    configure(NO_BROADCASTS)
+    assert sales_shuffles(spark, lambda: staged.run_stages(spark, chain_dir, stage="build_feature_table")) == 2
+
+
+def test_dealing_whole_stores_to_tasks_changes_no_row(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Inputs, "store_tasks", 3)
+    staged.run_stages(spark, odd_dir, str(tmp_path), "build_feature_table")
+    for stage, sql in zip(staged.STAGES, [preparation_sql.SALES_PANEL, preparation_sql.FEATURE_TABLE]):
+        assert_matches_sql(spark.read.parquet(str(tmp_path / stage)), sql, odd_dir)
+
+
+def test_a_dominant_store_is_not_left_to_one_task(spark, chain_dir, tmp_path):
+    def merged(row: dict) -> dict:
+        return {"store_nbr": 0, "family": f"{row['family']}/{row['store_nbr']}"} if row["store_nbr"] < 5 else {}
+
+    assert Inputs(spark, chain_dir).store_tasks
+    assert not Inputs(spark, altered_inputs(chain_dir, tmp_path / "inputs", daily_sales=merged)).store_tasks
