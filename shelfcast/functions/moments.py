@@ -122,13 +122,8 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _summarize_batch(batch: pa.RecordBatch) -> _Pairs:
     values = batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T
     present = ~np.isnan(values)
-    anchor = np.nan_to_num(np.take_along_axis(values, present.argmax(axis=1, keepdims=True), axis=1))
-    shifted = np.where(present, values - anchor, 0.0)
-
-    # Without nulls every column selects the same rows, and one mask stands for them all.
-    masks = (present[:1] if present.all() else present).astype(float)
-    products = shifted @ shifted.T
-    n, sums, squares = (np.broadcast_to(x @ masks.T, products.shape) for x in (masks, shifted, shifted**2))
+    anchor, products, *totals = _complete_sums(values) if present.all() else _masked_sums(values, present)
+    n, sums, squares = (np.broadcast_to(total, products.shape) for total in totals)
     offset = sums / np.maximum(n, 1)
     pairs = _Pairs(n, anchor + offset, squares - sums * offset, products - sums * offset.T)
 
@@ -141,6 +136,21 @@ def _summarize_batch(batch: pa.RecordBatch) -> _Pairs:
     return pairs
 
 
+def _complete_sums(values: np.ndarray) -> tuple:
+    """Without nulls every pair has the same rows, so the products hold the squares and nothing needs a mask."""
+    anchor = np.nan_to_num(values[:, :1])
+    shifted = values - anchor
+    products = shifted @ shifted.T
+    return anchor, products, float(values.shape[1]), shifted.sum(axis=1, keepdims=True), np.diag(products)[:, None]
+
+
+def _masked_sums(values: np.ndarray, present: np.ndarray) -> tuple:
+    """Each column's first value and, measured from it, each pair's products, rows, sums and squares."""
+    anchor = np.nan_to_num(np.take_along_axis(values, present.argmax(axis=1, keepdims=True), axis=1))
+    shifted, masks = np.where(present, values - anchor, 0.0), present.astype(float)
+    return anchor, shifted @ shifted.T, *(x @ masks.T for x in (masks, shifted, shifted**2))
+
+
 def _merge(left: _Pairs, right: _Pairs) -> _Pairs:
     n = left.n + right.n
     right_share = right.n / np.maximum(n, 1)

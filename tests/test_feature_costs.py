@@ -1,10 +1,14 @@
 """What building, refreshing and summarizing features shuffles and stores, which must stay small beside the sales."""
 
+import tracemalloc
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions import moments
 from shelfcast.jobs import preparation_sql, staged
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.sources.inputs import Inputs
@@ -57,3 +61,14 @@ def test_a_dominant_store_is_not_left_to_one_task(spark, chain_dir, tmp_path):
 
     assert Inputs(spark, chain_dir).store_tasks
     assert not Inputs(spark, altered_inputs(chain_dir, tmp_path / "inputs", daily_sales=merged)).store_tasks
+
+
+def test_moments_of_complete_rows_take_one_copy_of_them():
+    values = np.random.default_rng(3).random((10_000, 40))
+    batch = pa.record_batch({"numbers": pa.FixedSizeListArray.from_arrays(values.ravel(), 40)})
+    tracemalloc.start()
+    pairs = moments._summarize_batch(batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * values.nbytes
+    np.testing.assert_allclose(pairs.co / pairs.n, np.cov(values.T, bias=True), atol=1e-12)
