@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.arithmetic import total
 from shelfcast.functions.joins import union_all
-from shelfcast.keys import ROW_KEY
+from shelfcast.functions.skew import tasks_for
+from shelfcast.keys import ROW_KEY, SERIES
 from shelfcast.operators import dashboard, influences, profiling
 from shelfcast.operators.cannibalization import cannibal_pairs
 from shelfcast.operators.features import features_of
@@ -65,7 +66,7 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
         rows = write_table(flag_outliers(features_of(inputs)).drop("upper_fence"), files.child(output_dir, "features"))
         tables = {
             "describe_panel": lambda: profiling.describe_columns(rows, numeric_columns(panel_of(inputs))),
-            "weekly_decomposition": lambda: decompose(rows),
+            "weekly_decomposition": lambda: decompose(rows.repartition(tasks_for(spark, rows.count()), *SERIES)),
             "feature_correlation_matrix": lambda: profiling.correlation_matrix(rows),
             "sales_histogram": lambda: profiling.histogram(rows, value_bounds(rows, ["sales", "onpromotion"])),
             "sales_density": lambda: profiling.density(rows),

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions import moments
-from shelfcast.jobs import preparation_sql, staged
+from shelfcast.functions import moments, skew
+from shelfcast.jobs import preparation_sql, reports, staged
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.sources.inputs import Inputs
 from tests.builders import altered_inputs, day, sales_table, series_rows, shuffled_rows, stages_of, write_input
@@ -72,3 +72,9 @@ def test_moments_of_complete_rows_take_one_copy_of_them():
     tracemalloc.stop()
     assert peak < 1.5 * values.nbytes
     np.testing.assert_allclose(pairs.co / pairs.n, np.cov(values.T, bias=True), atol=1e-12)
+
+
+def test_the_exploration_takes_more_tasks_for_more_rows(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", N_SALES // 7)
+    stages = stages_of(spark, lambda: reports.eda_report(spark, chain_dir))
+    assert [stage.numTasks() for stage in stages if stage.outputRecords() == N_SALES] == [8, 8]
