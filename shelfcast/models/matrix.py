@@ -56,7 +56,7 @@ class TrainingData:
 
         def by_date() -> DataFrame:
             """In this order, Parquet's statistics let a holdout or a fold skip the other dates."""
-            return drop_warm_up(features_of(inputs)).sortWithinPartitions("date")
+            return drop_warm_up(features_of(inputs)).drop("id").sortWithinPartitions("date")
 
         features = get_or_build(spark, files.child(folder, "features"), by_date, origin)
 

@@ -78,3 +78,8 @@ def test_the_exploration_takes_more_tasks_for_more_rows(spark, chain_dir, monkey
     monkeypatch.setattr(skew, "TASK_ROWS", N_SALES // 7)
     stages = stages_of(spark, lambda: reports.eda_report(spark, chain_dir))
     assert [stage.numTasks() for stage in stages if stage.outputRecords() == N_SALES] == [8, 8]
+
+
+def test_the_features_stored_for_models_hold_only_what_models_read(odd_training_data):
+    read = {name.removesuffix("_code") for name in odd_training_data.matrix.columns}
+    assert set(odd_training_data.features.columns) == read - {"label"}
