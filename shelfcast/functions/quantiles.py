@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.joins import join_null_safe
+from shelfcast.functions.joins import join_null_safe, split_by_keys
 from shelfcast.functions.windows import so_far
 from shelfcast.sources.tables import materialize
 
@@ -22,6 +22,9 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 _CELLS_PER_E_FOLD = 16
 _CELLS_PER_BAND = 4096
 
+# More bands may be too large to broadcast, so values outside them are dropped before the join can shuffle them.
+_FEW_BANDS = 2000
+
 
 def describe_groups(
     rows: DataFrame,
@@ -29,16 +32,19 @@ def describe_groups(
     by: Sequence[str],
     quantiles: Mapping[str, float] = QUARTILES,
     max_band_rows: int = 1_000_000,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Per group with non-null values: ``n``, ``mean``, ``min``, quantiles and ``max``.
 
     Quantile p interpolates linearly between the sorted values around position ``(n - 1) * p``.
     ``max_band_rows`` is the most rows that one task may have to sort; it never affects the result.
+    A ``frequency`` column says for how many equal rows, at least one, each row stands.
     """
     levels = list(quantiles.values())
     x = F.col("_value")
+    times = F.col(frequency) if frequency else F.lit(1)
     values = (
-        rows.select(*by, F.col(value).cast("double").alias("_value"))
+        rows.select(*by, F.col(value).cast("double").alias("_value"), times.alias("_times"))
         .where(x.isNotNull())
         .withColumn("_coarse", F.floor(F.signum(x) * F.log(1 + F.abs(x)) * _CELLS_PER_E_FOLD))
     )
@@ -57,12 +63,12 @@ def describe_groups(
 
 
 def _cell_extent() -> list[Column]:
-    return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    return [F.sum("_times").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
 def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cells on a logarithmic scale, of which a group has a bounded number, with their group's totals."""
-    cells = values.groupBy(*by, "_coarse").agg(*_cell_extent(), F.sum("_value").alias("_sum"))
+    cells = values.groupBy(*by, "_coarse").agg(*_cell_extent(), F.expr("sum(_value * _times)").alias("_sum"))
     group = Window.partitionBy(*by)
     return cells.withColumns(
         {
@@ -78,6 +84,8 @@ def _coarse_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _split(bands: DataFrame, values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
     """Count the values of each band by ``cell``, which must not decrease as the value grows."""
     extents = bands.select(*by, "_coarse", "n", "_below", "_low", "_high")
+    if bands.count() > _FEW_BANDS:
+        values, _ = split_by_keys(values, bands, [*by, "_coarse"])
     inside = join_null_safe(values, extents, [*by, "_coarse"]).where(
         F.col("_value").between(F.col("_low"), F.col("_high"))
     )

@@ -60,7 +60,7 @@ def sampled_sales_histogram(spark: SparkSession, data_dir: str, size: int = 100_
 def sales_group_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of daily sales per store, family, store type and national holiday flag."""
     inputs = Inputs(spark, data_dir)
-    return influences.sales_spread_by_group(inputs.sales, inputs.stores, inputs.holidays)
+    return influences.sales_spread_by_group(inputs.series, inputs.stores, inputs.holidays)
 
 
 def holiday_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:

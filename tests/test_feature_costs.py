@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions import moments, skew
+from shelfcast.functions import moments, quantiles, skew
 from shelfcast.jobs import preparation_sql, reports, staged
 from shelfcast.operators.corrections import history_changes, uncorrected
+from shelfcast.plans import exploration, exploration_sql
 from shelfcast.sources.inputs import Inputs
 from tests.builders import altered_inputs, day, sales_table, series_rows, shuffled_rows, stages_of, write_input
 from tests.comparison import assert_matches_sql
@@ -83,3 +84,13 @@ def test_the_exploration_takes_more_tasks_for_more_rows(spark, chain_dir, monkey
 def test_the_features_stored_for_models_hold_only_what_models_read(odd_training_data):
     read = {name.removesuffix("_code") for name in odd_training_data.matrix.columns}
     assert set(odd_training_data.features.columns) == read - {"label"}
+
+
+def test_group_summaries_shuffle_the_sales_once_however_many_groups(spark, chain_dir, configure, monkeypatch):
+    def summarize():
+        summaries = exploration.sales_group_summaries(spark, chain_dir)
+        assert_matches_sql(summaries, exploration_sql.SALES_GROUP_SUMMARIES, chain_dir)
+
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(quantiles, "_FEW_BANDS", 0)
+    assert shuffled_rows(spark, summarize) < 2 * N_SALES
