@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions import moments, quantiles, skew
-from shelfcast.jobs import preparation_sql, reports, staged, trees
+from shelfcast.jobs import preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.plans import exploration, exploration_sql
 from shelfcast.sources.inputs import Inputs
@@ -98,3 +98,7 @@ def test_group_summaries_shuffle_the_sales_once_however_many_groups(spark, chain
 
 def test_explaining_the_trees_shuffles_the_sales_once(spark, chain_dir):
     assert sales_shuffles(spark, lambda: trees.tree_shapley_values(spark, chain_dir, n_estimators=1).toArrow()) == 1
+
+
+def test_selecting_features_shuffles_the_sales_once(spark, chain_dir):
+    assert sales_shuffles(spark, lambda: selection.refit_selected_features(spark, chain_dir, n_estimators=1)) == 1
