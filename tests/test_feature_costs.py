@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions import moments, quantiles, skew
-from shelfcast.jobs import preparation_sql, reports, selection, staged, trees
+from shelfcast.jobs import preparation, preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.plans import exploration, exploration_sql
 from shelfcast.sources.inputs import Inputs
@@ -102,3 +102,13 @@ def test_explaining_the_trees_shuffles_the_sales_once(spark, chain_dir):
 
 def test_selecting_features_shuffles_the_sales_once(spark, chain_dir):
     assert sales_shuffles(spark, lambda: selection.refit_selected_features(spark, chain_dir, n_estimators=1)) == 1
+
+
+FEATURE_JOBS = [
+    preparation.standardize_features,
+]
+
+
+@pytest.mark.parametrize("job", FEATURE_JOBS, ids=lambda job: job.__name__)
+def test_a_job_on_the_features_shuffles_the_sales_once(spark, chain_dir, job):
+    assert sales_shuffles(spark, lambda: job(spark, chain_dir).toArrow()) == 1
