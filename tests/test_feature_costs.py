@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import moments, quantiles, skew
 from shelfcast.jobs import forecasting, preparation, preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
-from shelfcast.plans import exploration, exploration_sql
+from shelfcast.plans import exploration, exploration_sql, modelling
 from shelfcast.sources.inputs import Inputs
 from tests.builders import altered_inputs, day, sales_table, series_rows, shuffled_rows, stages_of, write_input
 from tests.comparison import assert_matches_sql
@@ -108,6 +108,7 @@ FEATURE_JOBS = [
     preparation.standardize_features,
     forecasting.weekly_retrain_backtest,
     preparation.build_feature_table,
+    modelling.feature_screen,
 ]
 
 
