@@ -109,6 +109,7 @@ FEATURE_JOBS = [
     forecasting.weekly_retrain_backtest,
     preparation.build_feature_table,
     modelling.feature_screen,
+    modelling.time_series_cv,
 ]
 
 
