@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions import moments, quantiles, skew
-from shelfcast.jobs import forecasting, preparation, preparation_sql, reports, selection, staged, trees
+from shelfcast.jobs import baselines, forecasting, preparation, preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.plans import exploration, exploration_sql, modelling
 from shelfcast.sources.inputs import Inputs
@@ -110,6 +110,7 @@ FEATURE_JOBS = [
     preparation.build_feature_table,
     modelling.feature_screen,
     modelling.time_series_cv,
+    baselines.gd_linear_scores,
 ]
 
 
