@@ -111,6 +111,7 @@ FEATURE_JOBS = [
     modelling.feature_screen,
     modelling.time_series_cv,
     baselines.gd_linear_scores,
+    preparation.cache_model_features,
 ]
 
 
