@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -78,7 +79,15 @@ def stages_of(spark: SparkSession, action: Callable) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    records = []
+    for stage in stages:
+        try:
+            records.append(context._jsc.sc().statusStore().lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # In a long session Spark forgets skipped stages first, which did no work.
+            if "No stage with id" not in str(error):
+                raise
+    return records
 
 
 def shuffled_rows(spark: SparkSession, action: Callable) -> int:
