@@ -10,6 +10,7 @@ from shelfcast.operators.cannibalization import cannibal_pairs
 from shelfcast.operators.inventory import service_level
 from shelfcast.operators.promo_planning import net_promo_profit
 from shelfcast.operators.promotions import is_promoted, with_baseline
+from shelfcast.session import map_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import materialize, scratch_folder, write_table
@@ -24,10 +25,12 @@ def plan_stock_and_promotions(spark: SparkSession, data_dir: str, output_dir: st
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "plan")
-    based = materialize(with_baseline(inputs.series), "baselines")
+    promoted = with_baseline(inputs.series).withColumn("residual", F.when(is_promoted(), F.col("residual")))
+    based = materialize(promoted.drop("id", "baseline"), "baselines")
     pairs = materialize(cannibal_pairs(based), "pairs")
-    past = with_rival_promotions(based.drop("baseline", "residual"), pairs)
-    described = block_features(past, with_rival_promotions(inputs.future_days, pairs), inputs.stores, inputs.holidays)
+    periods = based.drop("residual"), inputs.future_days.drop("id")
+    past, future = map_concurrently(spark, lambda days: with_rival_promotions(days, pairs), periods)
+    described = block_features(past, future, inputs.stores, inputs.holidays)
     demand = PlanDemand.fit(described.dropna(subset="label"))
 
     requested = described.where(F.col("block") == REQUESTED_BLOCK).withColumn("planned", F.col("onpromotion"))

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import flag, non_negative, or_zero
-from shelfcast.keys import ROW_KEY
-from shelfcast.models.demand import as_effects, error_quantiles
+from shelfcast.models.demand import as_effects, rounded_error
 from shelfcast.models.horizon import HORIZON_MODEL
 from shelfcast.models.linear import Ridge
-from shelfcast.operators.cross_effects import rival_sums
+from shelfcast.operators.cross_effects import with_rival_sums
 from shelfcast.operators.promotions import is_promoted
 
 PLAN_MODEL = Ridge({**HORIZON_MODEL.terms, **as_effects({"rivals": "log1p(rivals_promoted)"})})
@@ -22,8 +21,8 @@ _POOLS, _QUANTILES = 25, 100
 
 def with_rival_promotions(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add or replace ``rivals_promoted``: how many of the row's rivals in ``pairs`` are promoted that day."""
-    counts = rival_sums(rows, pairs, flag(is_promoted()), wanted=F.lit(True))
-    return rows.join(counts, ROW_KEY, "left").withColumn("rivals_promoted", or_zero("rival_sum")).drop("rival_sum")
+    counted = with_rival_sums(rows, pairs, flag(is_promoted()))
+    return counted.withColumn("rivals_promoted", F.col("rival_sum")).drop("rival_sum")
 
 
 @dataclass(frozen=True)
@@ -39,10 +38,15 @@ class PlanDemand:
         """Learn from labelled ``block_features`` rows with their ``rivals_promoted``, in two passes."""
         model = PLAN_MODEL.fit(history)
         levels = [(step + 0.5) / _QUANTILES for step in range(_QUANTILES)]
-        summary = model.transform(history).rollup(_pool().alias("pool")).agg(
-            F.count("*").alias("n"),
-            error_quantiles(levels).alias("errors"),
-            F.try_divide(F.sum(non_negative("sales")), F.sum("prediction")).alias("to_mean"),
+        counted = model.transform(history).groupBy(_pool().alias("pool"), rounded_error().alias("error")).agg(
+            F.count("*").alias("rows"),
+            F.sum(non_negative("sales")).alias("sold"),
+            F.sum("prediction").alias("predicted"),
+        )
+        summary = counted.rollup("pool").agg(
+            F.sum("rows").alias("n"),
+            F.percentile("error", levels, F.col("rows")).alias("errors"),
+            F.try_divide(F.sum("sold"), F.sum("predicted")).alias("to_mean"),
         )
         pools = {row.pool: row for row in summary.collect() if row.pool is None or row.n >= _QUANTILES}
         errors = [error for pool in range(_POOLS) for error in pools.get(pool, pools[None]).errors]

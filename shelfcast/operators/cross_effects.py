@@ -23,25 +23,60 @@ def rival_sums(
 
     def summed(tile: pa.Table) -> pa.Table:
         calendar, values, is_wanted = as_matrices(tile)
-        rivals = tile["rivals"].combine_chunks()
-        # Rivals without rows point at an extra column.
-        found = pc.index_in(rivals.flatten(), tile["family"].combine_chunks()).fill_null(len(tile))
-        links = np.zeros((len(tile), len(tile) + 1))
-        links[pc.list_parent_indices(rivals).to_numpy(), found.to_numpy()] = 1
-        sums = links[:, :-1] @ np.nan_to_num(values)
+        sums = _summed_over_rivals(tile, values)
         series, days = np.nonzero((is_wanted == 1) & (sums != 0))
         keys = tile.select(SERIES).take(series).append_column("date", pa.array(calendar[days], pa.date32()))
         return keys.append_column("rival_sum", pa.array(sums[series, days]))
 
     cells = rows.select(*ROW_KEY, or_zero(value).alias("value"), flag(wanted).alias("wanted"))
-    rival_lists = rivalries(pairs).groupBy(*SERIES).agg(F.collect_list("rival").alias("rivals"))
-    vectors = packed_series(cells.where("value != 0 OR wanted = 1"), "value", "wanted").join(rival_lists, SERIES)
-    in_other_block = F.filter("rivals", lambda rival: block_of(rival) == F.col("other"))
-    tiles = in_tiles(vectors, families_per_block).withColumn("rivals", in_other_block)
+    vectors = packed_series(cells.where("value != 0 OR wanted = 1"), "value", "wanted")
+    tiles = _rival_tiles(vectors, pairs, families_per_block)
     partial = per_tile(tiles, summed, "store_nbr long, family string, date date, rival_sum double")
     return partial.groupBy(*ROW_KEY).agg(F.sum("rival_sum").alias("rival_sum"))
 
 
+def with_rival_sums(
+    rows: DataFrame, pairs: DataFrame, value: Column, families_per_block: int = FAMILIES_PER_BLOCK
+) -> DataFrame:
+    """Add the ``rival_sum`` of ``rival_sums`` to every row.
+
+    Only values other than 0 travel to the tiles, and a series' sums come back as one vector with an entry per day.
+    """
+
+    def summed(tile: pa.Table) -> pa.Table:
+        calendar, values = as_matrices(tile)
+        spans, vectors = zip(tile["first_day"].to_pylist(), tile["last_day"].to_pylist()), []
+        for (first, last), sums in zip(spans, _summed_over_rivals(tile, values)):
+            inside = (calendar >= first) & (calendar <= last)
+            vectors.append(np.bincount(calendar[inside] - first, sums[inside], last - first + 1).astype(float))
+        return tile.select([*SERIES, "first_day"]).append_column("sums", pa.array(vectors))
+
+    day = F.unix_date("date")
+    spans = rows.groupBy(*SERIES).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day")).dropna()
+    cells = packed_series(rows.select(*ROW_KEY, value.alias("value")).dropna().where("value != 0"), "value")
+    tiles = _rival_tiles(spans.join(cells, SERIES, "left"), pairs, families_per_block)
+    partial = per_tile(tiles, summed, "store_nbr long, family string, first_day int, sums array<double>")
+    added = "reduce(slice(parts, 2, size(parts)), parts[0], (so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))"
+    parts = partial.groupBy(*SERIES).agg(F.min("first_day").alias("first_day"), F.collect_list("sums").alias("parts"))
+    matched = rows.join(parts.select(*SERIES, "first_day", F.expr(added).alias("sums")).hint("merge"), SERIES, "left")
+    return matched.select(*rows.columns, or_zero(F.get("sums", day - F.col("first_day"))).alias("rival_sum"))
+
+
+def _rival_tiles(vectors: DataFrame, pairs: DataFrame, families_per_block: int) -> DataFrame:
+    rival_lists = rivalries(pairs).groupBy(*SERIES).agg(F.collect_list("rival").alias("rivals"))
+    in_other_block = F.filter("rivals", lambda rival: block_of(rival) == F.col("other"))
+    return in_tiles(vectors.join(rival_lists, SERIES), families_per_block).withColumn("rivals", in_other_block)
+
+
+def _summed_over_rivals(tile: pa.Table, values: np.ndarray) -> np.ndarray:
+    rivals = tile["rivals"].combine_chunks()
+    # Rivals without rows point at an extra column.
+    found = pc.index_in(rivals.flatten(), tile["family"].combine_chunks()).fill_null(len(tile))
+    links = np.zeros((len(tile), len(tile) + 1))
+    links[pc.list_parent_indices(rivals).to_numpy(), found.to_numpy()] = 1
+    return links[:, :-1] @ np.nan_to_num(values)
+
+
 def cross_promo_effects(based: DataFrame, families_per_block: int = FAMILIES_PER_BLOCK) -> DataFrame:
     """From ``with_baseline`` rows, what two families sold beyond their baselines while only the first was promoted.
 
