@@ -1,9 +1,10 @@
 """Shapley values of any model, estimated from its scores alone (Štrumbelj and Kononenko, 2014)."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.skew import spread
 from shelfcast.keys import ROW_KEY
 from shelfcast.models.matrix import FEATURES
+from shelfcast.models.stages import Batch, batch_scorer
 from shelfcast.operators.sampling import SEED
 
 _STEP_TYPE = "array<struct<background: array<double>, revealed: int, upcoming: int>>"
@@ -30,15 +32,50 @@ def explain_any_model(
     one by one in random order, and a feature is credited with the change in output as it is revealed. So
     contributions always sum to ``score - base_value``, and are exact for additive models.
 
-    Spark expands each row into its walks' steps, scores them with ``model.transform`` and folds them back
-    in the same task, so the steps are never shuffled.
+    A row's steps are scored and folded back in the task that holds it, so they are never shuffled. A model that can
+    score batches inside a task is asked for one step of many rows at a time. Any other gets a row per step.
     """
     background = rows.orderBy(*ROW_KEY).select(*features).take(background_rows)
-    steps = F.from_json(F.lit(json.dumps(list(_walk_steps(background, seed)))), _STEP_TYPE)
+    steps, dealt = list(_walk_steps(background, seed)), spread(rows, ROW_KEY)
+    if score := batch_scorer(model, features, output):
+        folded = _walk_in_batches(score, dealt, features, steps, len(background))
+    else:
+        folded = _walk_as_rows(model, output, dealt, features, steps, len(background))
+    per_feature = F.inline(F.arrays_zip(F.lit(list(features)).alias("feature"), "contribution"))
+    return folded.select(*ROW_KEY, per_feature, "base_value", "score")
 
+
+def _walk_in_batches(
+    score: Callable[[Batch], np.ndarray], rows: DataFrame, features: Sequence[str], steps: list[dict], walks: int
+) -> DataFrame:
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features)).T.copy()
+            credits, (starts, ends) = np.zeros_like(values), np.zeros((2, batch.num_rows))
+            for step in steps:
+                blended = (own if other is None else other for own, other in zip(values, step["background"]))
+                ends[:] = score(dict(zip(features, blended)))
+                if step["revealed"] >= 0:
+                    credits[step["revealed"]] += ends
+                else:
+                    starts += ends
+                if step["upcoming"] >= 0:
+                    credits[step["upcoming"]] -= ends
+            offsets = np.arange(0, credits.size + 1, len(features), dtype=np.int32)
+            contributions = pa.ListArray.from_arrays(offsets, credits.T.ravel() / walks)
+            folded = {"contribution": contributions, "base_value": starts / walks, "score": ends}
+            yield pa.record_batch({name: batch[name] for name in ROW_KEY} | folded)
+
+    schema = f"{rows.select(*ROW_KEY).schema.toDDL()}, contribution array<double>, base_value double, score double"
+    return rows.select(*ROW_KEY, F.array(*features).cast("array<double>").alias("values")).mapInArrow(walked, schema)
+
+
+def _walk_as_rows(
+    model: Transformer, output: str, rows: DataFrame, features: Sequence[str], steps: list[dict], walks: int
+) -> DataFrame:
     # A key column may also be a feature, so the explained row is tracked under other names.
     tracked = {f"explained_{name}": name for name in ROW_KEY}
-    blended = spread(rows, ROW_KEY).select("*", F.inline(steps)).selectExpr(
+    blended = rows.select("*", F.inline(F.from_json(F.lit(json.dumps(steps)), _STEP_TYPE))).selectExpr(
         *[f"{name} AS {alias}" for alias, name in tracked.items()],
         *[f"coalesce(background[{index}], `{name}`) AS `{name}`" for index, name in enumerate(features)],
         "revealed",
@@ -46,24 +83,22 @@ def explain_any_model(
     )
 
     def mean_output(condition: str) -> str:
-        return f"sum(if({condition}, `{output}`, 0)) / {len(background)}"
+        return f"sum(if({condition}, `{output}`, 0)) / {walks}"
 
     credits = [
-        f"sum(if(revealed = {index}, `{output}`, if(upcoming = {index}, -`{output}`, 0))) / {len(background)}"
+        f"sum(if(revealed = {index}, `{output}`, if(upcoming = {index}, -`{output}`, 0))) / {walks}"
         for index in range(len(features))
     ]
-    folded = (
+    return (
         model.transform(blended)
         .groupBy(*tracked)
         .agg(
-            F.lit(list(features)).alias("feature"),
             F.array(*map(F.expr, credits)).alias("contribution"),
             F.expr(mean_output("revealed = -1")).alias("base_value"),
             F.max(F.when(F.col("upcoming") == -1, F.col(output))).alias("score"),
         )
         .withColumnsRenamed(tracked)
     )
-    return folded.select(*ROW_KEY, F.inline(F.arrays_zip("feature", "contribution")), "base_value", "score")
 
 
 def _walk_steps(background: Sequence[Sequence[float]], seed: int) -> Iterator[dict]:

@@ -1,8 +1,11 @@
 """Fitted Spark ML stages, and the interface that all forecasters share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from operator import add
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.moments import Moments
 
+# A batch of rows by column. A single number stands for a column in which all rows are alike.
+Batch = dict[str, np.ndarray | float]
+
 
 class Forecaster(Protocol):
     """A model's settings. Fitting gives a ``PipelineModel``, which can be saved and loaded like any other.
@@ -92,6 +98,11 @@ class Standardizer(_FittedStage):
         scaled = [f"(`{name}` - {_exact(mean)}) / {_exact(scale)}" for name, mean, scale in self.statistics]
         return dataset.withColumns(dict(zip(self.outputs, map(F.expr, scaled))))
 
+    def on_batches(self) -> Callable[[Batch], Batch]:
+        """The same stage as a function that gives a batch's added columns."""
+        named = list(zip(self.outputs, self.statistics))
+        return lambda batch: {output: (batch[name] - mean) / scale for output, (name, mean, scale) in named}
+
 
 class LinearScore(_FittedStage):
     """Adds a weighted sum of plain columns, by default as ``score``. It stays in Spark's generated code."""
@@ -103,11 +114,41 @@ class LinearScore(_FittedStage):
     def __init__(self, output: str = "score", **params):
         super().__init__(output=output, **params)
 
+    @property
+    def outputs(self) -> list[str]:
+        """The one column that it adds."""
+        return self._fitted(self.output)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns, weights, intercept, output = self._fitted(self.columns, self.weights, self.intercept, self.output)
         terms = [f"`{name}` * {_exact(weight)}" for name, weight in zip(columns, weights, strict=True)]
         return dataset.withColumn(output, F.expr(" + ".join([_exact(intercept), *terms])))
 
+    def on_batches(self) -> Callable[[Batch], Batch]:
+        """The same stage as a function that gives a batch's added column."""
+        columns, weights, intercept, output = self._fitted(self.columns, self.weights, self.intercept, self.output)
+        terms = list(zip(columns, weights, strict=True))
+        return lambda batch: {output: reduce(add, (batch[name] * weight for name, weight in terms), intercept)}
+
+
+def batch_scorer(model: Transformer, inputs: Sequence[str], output: str) -> Callable[[Batch], np.ndarray] | None:
+    """A function from a batch of ``inputs`` to the model's ``output``, if its stages can run inside a task."""
+    known, steps, to_units = set(inputs), [], to_sales_units().getStatement()
+    for stage in model.stages if isinstance(model, PipelineModel) else [model]:
+        if output in known and isinstance(stage, SQLTransformer) and stage.getStatement() == to_units:
+            continue
+        if not hasattr(stage, "on_batches") or not known.issuperset(stage.getOrDefault("columns")):
+            return None
+        known.update(stage.outputs)
+        steps.append(stage.on_batches())
+    return partial(_scored, steps, output) if output in known else None
+
+
+def _scored(steps: Sequence[Callable[[Batch], Batch]], output: str, batch: Batch) -> np.ndarray:
+    for step in steps:
+        batch = batch | step(batch)
+    return batch[output]
+
 
 def _exact(number: float) -> str:
     return f"double('{number!r}')"
