@@ -21,6 +21,7 @@ from shelfcast.session import run_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import (
+    DENSE,
     StoredTable,
     get_or_build,
     materialize,
@@ -130,8 +131,8 @@ def standardize_features(
     save_stage(spark, scaler, files.child(output_dir, "scaler"))
 
     scaled = scaler.transform(data.matrix).select(*ROW_KEY, split.label.alias("split"), "label", *scaler.outputs)
-    stored = write_table(scaled, files.child(output_dir, "standardized"))
-    extremes = value_bounds(stored.where(split.test.condition), scaler.outputs)
+    write_table(scaled, files.child(output_dir, "standardized"), options=DENSE)
+    extremes = value_bounds(scaled.where(split.test.condition), scaler.outputs)
     return small_table(
         spark,
         [(*statistics, *extremes[name]) for statistics, name in zip(scaler.statistics, scaler.outputs)],

@@ -4,7 +4,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -19,6 +19,14 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 
+# For wide results that are read whole: long pages and a deeper search let zstd find more repeated numbers.
+DENSE = {
+    "parquet.compression.codec.zstd.level": 7,
+    "parquet.page.row.count.limit": 250_000,
+    "parquet.page.size": 2 << 20,
+    "parquet.size.statistics.enabled": False,
+}
+
 # What Spark leaves in the folder of a table or a model, whether or not the write finished.
 _SIGNS_OF_A_WRITE = "{_SUCCESS,_temporary,part-00000*,*=*/part-*,metadata/_SUCCESS,metadata/_temporary}"
 
@@ -57,14 +65,16 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the zstd Parquet table at ``path`` and return that table.
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Store ``rows`` as the zstd Parquet table at ``path`` and return that table. ``options`` go to the writer.
 
     Only text gets dictionaries. Plain numbers compress as well, and are faster to write and to read.
     """
     spark = rows.sparkSession
     dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    writer = rows.write.mode("overwrite").options(compression="zstd", **dictionaries)
+    writer = rows.write.mode("overwrite").options(compression="zstd", **{**dictionaries, **(options or {})})
     writer.partitionBy(*partition_by).parquet(replaceable(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from shelfcast.jobs import baselines, forecasting, preparation, preparation_sql,
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.plans import exploration, exploration_sql, modelling
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import write_table
 from tests.builders import altered_inputs, day, sales_table, series_rows, shuffled_rows, stages_of, write_input
 from tests.comparison import assert_matches_sql
 
@@ -119,3 +121,22 @@ FEATURE_JOBS = [
 @pytest.mark.parametrize("job", FEATURE_JOBS, ids=lambda job: job.__name__)
 def test_a_job_on_the_features_shuffles_the_sales_once(spark, chain_dir, job):
     assert sales_shuffles(spark, lambda: job(spark, chain_dir).toArrow()) == 1
+
+
+def share_of_usual_size(spark, table) -> float:
+    """The bytes of a table's columns, against those of the same files written with the usual settings."""
+
+    def size(folder) -> int:
+        described = [pq.read_metadata(path).to_dict() for path in folder.rglob("part-*.parquet")]
+        groups = [group for file in described for group in file["row_groups"]]
+        return sum(column["total_compressed_size"] for group in groups for column in group["columns"])
+
+    usual = table.with_name("usual")
+    for number, path in enumerate(table.glob("part-*.parquet")):
+        write_table(spark.read.parquet(str(path)), str(usual / str(number)))
+    return size(table) / size(usual)
+
+
+def test_standardized_rows_are_stored_densely(spark, medium_dir, tmp_path):
+    preparation.standardize_features(spark, medium_dir, str(tmp_path))
+    assert share_of_usual_size(spark, tmp_path / "standardized") < 0.95
