@@ -77,14 +77,29 @@ def with_rolling_stats(rows: DataFrame, column: str, lengths: Sequence[int]) ->
     length of whole weeks is pooled from lags of one week's statistics instead, at under half the cost.
     """
     weeks = range(max((n // WEEK for n in lengths if n % WEEK == 0), default=0))
-    last_week = dict(zip(("_mean", "_variance"), _sliding_moments(column, WEEK)))
-    by_week = {f"{name}{week}": rows_back(name, week * WEEK) for name in last_week for week in weeks}
+    last_week = ("_mean", "_variance")
+    by_week = {f"{name}{n}": rows_back(name, n * WEEK) if n else F.col(name) for name in last_week for n in weeks}
     statistics = {}
     for n in lengths:
         mean, variance = _sliding_moments(column, n) if n % WEEK else _pooled_moments(n // WEEK)
         statistics[f"rolling_mean_{n}d"] = mean
         statistics[f"rolling_std_{n}d"] = F.sqrt(F.try_divide(variance * n, F.lit(n - 1)))
-    return rows.withColumns(last_week).withColumns(by_week).withColumns(statistics).drop(*last_week, *by_week)
+    return _with_last_week(rows, column).withColumns(by_week).withColumns(statistics).drop(*last_week, *by_week)
+
+
+def _with_last_week(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``_mean`` and population ``_variance`` of the previous seven rows, if all have a value.
+
+    These are the steps of ``avg`` and ``var_pop``, taken on lags, which keeps them in Spark's generated code.
+    """
+    lags = {f"_lag{n}": rows_back(column, n) for n in range(WEEK, 0, -1)}
+    rows = rows.withColumns(lags | {"_mean": F.lit(0.0), "_squares": F.lit(0.0)})
+    for count, lag in enumerate(lags, 1):
+        gap = f"(double({lag}) - _mean)"
+        mean, squares = F.expr(f"_mean + {gap} / {count}"), F.expr(f"_squares + {gap} * ({gap} - {gap} / {count})")
+        rows = rows.withColumns({"_mean": mean, "_squares": squares})
+    total = F.expr(" + ".join(["0D", *(f"double({lag})" for lag in lags)]))
+    return rows.withColumns({"_mean": total / WEEK, "_variance": F.col("_squares") / WEEK}).drop(*lags, "_squares")
 
 
 def _sliding_moments(column: str, rows: int) -> tuple[Column, Column]:

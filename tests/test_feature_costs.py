@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions import moments, quantiles, skew
+from shelfcast.functions import moments, quantiles, skew, windows
 from shelfcast.jobs import baselines, forecasting, preparation, preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
 from shelfcast.plans import exploration, exploration_sql, modelling
@@ -140,3 +140,13 @@ def share_of_usual_size(spark, table) -> float:
 def test_standardized_rows_are_stored_densely(spark, medium_dir, tmp_path):
     preparation.standardize_features(spark, medium_dir, str(tmp_path))
     assert share_of_usual_size(spark, tmp_path / "standardized") < 0.95
+
+
+def test_weekly_statistics_need_no_sliding_aggregate_and_equal_it_exactly(spark, capsys):
+    rows = sales_table(spark, series_rows([None if n == 20 else n * n % 13 / 7 for n in range(60)]))
+    found = windows.with_rolling_stats(rows, "sales", [7, 28])
+    found.explain()
+    assert "var_pop" not in capsys.readouterr().out
+    mean, variance = windows._sliding_moments("sales", 7)
+    expected = rows.select("date", mean, F.sqrt(variance * 7 / 6))
+    assert sorted(found.select("date", "rolling_mean_7d", "rolling_std_7d").collect()) == sorted(expected.collect())
