@@ -17,7 +17,7 @@ from shelfcast.operators.narrowing import narrow_types, numeric_columns, value_b
 from shelfcast.operators.panel import MERGED_COLUMNS, ordered_panel_of, panel_of, with_stores
 from shelfcast.operators.series import flag_outliers
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS
-from shelfcast.session import run_concurrently
+from shelfcast.session import freeing_shuffles, run_concurrently
 from shelfcast.sources import files
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import (
@@ -60,7 +60,9 @@ def build_feature_table(
 ) -> DataFrame:
     """Store the forecasting features: calendar, holiday distance, and the history of sales and its influences."""
     features = features_of(Inputs(spark, data_dir), lags=lags, windows=windows)
-    return write_table(features, files.child(output_dir or scratch_folder(spark, "features"), "feature_table"))
+    path = files.child(output_dir or scratch_folder(spark, "features"), "feature_table")
+    with freeing_shuffles(spark):
+        return write_table(features, path, options=DENSE)
 
 
 def compact_features(inputs: Inputs, folder: str, columns: Sequence[str] = ("*",)) -> StoredTable:

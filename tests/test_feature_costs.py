@@ -150,3 +150,8 @@ def test_weekly_statistics_need_no_sliding_aggregate_and_equal_it_exactly(spark,
     mean, variance = windows._sliding_moments("sales", 7)
     expected = rows.select("date", mean, F.sqrt(variance * 7 / 6))
     assert sorted(found.select("date", "rolling_mean_7d", "rolling_std_7d").collect()) == sorted(expected.collect())
+
+
+def test_the_feature_table_is_stored_densely(spark, medium_dir, tmp_path):
+    preparation.build_feature_table(spark, medium_dir, str(tmp_path))
+    assert share_of_usual_size(spark, tmp_path / "feature_table") < 0.95
