@@ -22,6 +22,12 @@ CODE_COLUMNS = [f"{name}_code" for name in CATEGORIES]
 MEASURES = ["onpromotion", *(name for name in feature_columns() if name not in CATEGORIES)]
 FEATURES = ("store_nbr", *CODE_COLUMNS, *MEASURES)
 
+# Models choose their rows by date, so the writer need not track the extremes and sizes of the other columns.
+_WRITER_OPTIONS = {
+    "parquet.size.statistics.enabled": False,
+    **{f"parquet.column.statistics.enabled#{name}": False for name in ("sales", *CATEGORIES, *MEASURES)},
+}
+
 
 def drop_warm_up(features: DataFrame) -> DataFrame:
     """Drop the rows without a two-week lag, and the yearly lag, which is null for a whole year."""
@@ -59,7 +65,7 @@ class TrainingData:
             return drop_warm_up(features_of(inputs)).drop("id").sortWithinPartitions("date")
 
         with freeing_shuffles(spark):
-            features = get_or_build(spark, files.child(folder, "features"), by_date, origin)
+            features = get_or_build(spark, files.child(folder, "features"), by_date, origin, options=_WRITER_OPTIONS)
 
         def stored_codes() -> CategoryCodes:
             path = files.child(folder, "category_codes")

@@ -121,6 +121,7 @@ def get_or_build(
     build: Callable[[], DataFrame],
     built_from: Any = None,
     columns: Sequence[str] = ("*",),
+    options: Mapping[str, Any] | None = None,
 ) -> StoredTable:
     """Read the chosen ``columns`` of the table at ``path``, first building it if need be.
 
@@ -133,7 +134,7 @@ def get_or_build(
     reused = manifest.get("built_from") == origin
     log.info("Stored table %s: %s", path, "hit" if reused else "miss")
     if not reused:
-        schema = write_table(build(), path).schema
+        schema = write_table(build(), path, options=options).schema
         manifest = {"built_from": origin, "build_id": uuid.uuid4().hex, "schema": schema.jsonValue()}
         files.write_json(spark, files.child(path, MANIFEST), manifest)
     rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(path)

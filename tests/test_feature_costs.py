@@ -155,3 +155,9 @@ def test_weekly_statistics_need_no_sliding_aggregate_and_equal_it_exactly(spark,
 def test_the_feature_table_is_stored_densely(spark, medium_dir, tmp_path):
     preparation.build_feature_table(spark, medium_dir, str(tmp_path))
     assert share_of_usual_size(spark, tmp_path / "feature_table") < 0.95
+
+
+def test_the_features_stored_for_models_keep_statistics_only_of_date_and_store(odd_training_data):
+    group = pq.read_metadata(max(odd_training_data.features.inputFiles())).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    assert {column.path_in_schema for column in columns if column.has_column_index} == {"date", "store_nbr"}
