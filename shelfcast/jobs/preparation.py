@@ -13,7 +13,7 @@ from shelfcast.models.persistence import save_stage
 from shelfcast.models.stages import Standardizer
 from shelfcast.operators.encoding import CategoryCodes
 from shelfcast.operators.features import LAGS, WINDOWS, features_of
-from shelfcast.operators.narrowing import narrow_types, numeric_columns, value_bounds
+from shelfcast.operators.narrowing import INTEGER_BITS, narrow_types, numeric_columns, value_bounds
 from shelfcast.operators.panel import MERGED_COLUMNS, ordered_panel_of, panel_of, with_stores
 from shelfcast.operators.series import flag_outliers
 from shelfcast.operators.splits import BASELINE_HOLDOUT_DAYS
@@ -69,11 +69,14 @@ def compact_features(inputs: Inputs, folder: str, columns: Sequence[str] = ("*",
     """The all-numeric feature table with outlier flags and narrow types, built only if ``folder`` lacks it."""
 
     def build() -> DataFrame:
-        rows = materialize(flag_outliers(drop_warm_up(features_of(inputs))).drop("upper_fence"), "features")
+        flagged = flag_outliers(drop_warm_up(features_of(inputs))).drop("upper_fence")
+        # Only integers have to wait for their bounds, so doubles are never stored at their full width.
+        integers = [name for name, kind in flagged.dtypes if kind in INTEGER_BITS]
+        rows = materialize(narrow_types(flagged, exclude=integers), "features")
         return narrow_types(CategoryCodes.fit(rows).save(files.child(folder, "compact_codes")).apply(rows))
 
     path = files.child(folder, "compact_features")
-    return get_or_build(inputs.spark, path, build, inputs.fingerprint(FEATURE_SOURCES), columns)
+    return get_or_build(inputs.spark, path, build, inputs.fingerprint(FEATURE_SOURCES), columns, DENSE)
 
 
 def cache_model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -161,3 +161,14 @@ def test_the_features_stored_for_models_keep_statistics_only_of_date_and_store(o
     group = pq.read_metadata(max(odd_training_data.features.inputFiles())).row_group(0)
     columns = map(group.column, range(group.num_columns))
     assert {column.path_in_schema for column in columns if column.has_column_index} == {"date", "store_nbr"}
+
+
+def test_compact_features_are_never_stored_as_doubles(spark, odd_dir, monkeypatch):
+    def recorded(rows, name):
+        kinds.update(kind for _, kind in rows.dtypes)
+        return materialize(rows, name)
+
+    kinds, materialize = set(), preparation.materialize
+    monkeypatch.setattr(preparation, "materialize", recorded)
+    assert not preparation.cache_model_features(spark, odd_dir).isEmpty()
+    assert "float" in kinds and "double" not in kinds
