@@ -70,6 +70,11 @@ def full_trailing_mean(column: str, rows: int, order: WindowSpec) -> Column:
     return F.when(F.count(column).over(frame) == rows, F.avg(column).over(frame))
 
 
+def mean_of_last_week(column: str) -> Column:
+    """The same for a series' seven previous rows. Their lags cost less than a frame that is summed anew per row."""
+    return sum((rows_back(column, n).cast("double") for n in range(WEEK, 0, -1)), F.lit(0.0)) / WEEK
+
+
 def with_rolling_stats(rows: DataFrame, column: str, lengths: Sequence[int]) -> DataFrame:
     """Add ``rolling_mean_<n>d`` and the sample ``rolling_std_<n>d`` of each series' n previous rows.
 

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arithmetic import flag
 from shelfcast.functions.joins import join_calendar
 from shelfcast.functions.skew import with_group_total
-from shelfcast.functions.windows import (
-    days_back,
-    full_trailing_mean,
-    rows_back,
-    series_order,
-    with_rolling_stats,
-)
+from shelfcast.functions.windows import days_back, mean_of_last_week, rows_back, with_rolling_stats
 from shelfcast.keys import STORE_DAY
 from shelfcast.operators.holidays import with_holiday_distance, with_national_holiday
 from shelfcast.operators.oil import PRICE, with_oil, with_oil_history
@@ -104,7 +98,7 @@ def with_promotion_history(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "onpromotion_lag_1d": rows_back("onpromotion", 1),
-            "onpromotion_rolling_7d": full_trailing_mean("onpromotion", 7, series_order()),
+            "onpromotion_rolling_7d": mean_of_last_week("onpromotion"),
         }
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import moments, quantiles, skew, windows
 from shelfcast.jobs import baselines, forecasting, preparation, preparation_sql, reports, selection, staged, trees
 from shelfcast.operators.corrections import history_changes, uncorrected
+from shelfcast.operators.features import with_promotion_history
 from shelfcast.plans import exploration, exploration_sql, modelling
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import write_table
@@ -172,3 +173,12 @@ def test_compact_features_are_never_stored_as_doubles(spark, odd_dir, monkeypatc
     monkeypatch.setattr(preparation, "materialize", recorded)
     assert not preparation.cache_model_features(spark, odd_dir).isEmpty()
     assert "float" in kinds and "double" not in kinds
+
+
+def test_the_promotion_mean_needs_no_sliding_aggregate_and_equals_it_exactly(spark, capsys):
+    rows = sales_table(spark, series_rows([1.0] * 30, [None if n == 12 else 2**31 - 1 - n % 5 for n in range(30)]))
+    found = with_promotion_history(rows).select("date", "onpromotion_rolling_7d")
+    found.explain()
+    assert "avg(" not in capsys.readouterr().out
+    expected = rows.select("date", windows.full_trailing_mean("onpromotion", 7, windows.series_order()))
+    assert sorted(found.collect()) == sorted(expected.collect())
